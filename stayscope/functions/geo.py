@@ -62,10 +62,9 @@ def grid_cell(point: Column, side: Column | float) -> Column:
 
 def z_order(latitude: Column, longitude: Column) -> Column:
     """A sort key that interleaves the bits of both coordinates, keeping near points together."""
-    scale = (2**_CURVE_BITS - 1) / 360
-    row, column = F.floor((latitude + 90) * scale), F.floor((longitude + 180) * scale)
-    return F.aggregate(
-        F.sequence(F.lit(_CURVE_BITS - 1), F.lit(0)),
-        F.lit(0).cast("bigint"),
-        lambda key, bit: key * 4 + F.getbit(row, bit) * 2 + F.getbit(column, bit),
-    )
+
+    def spread_bits(degrees: Column) -> Column:
+        # Reading binary digits in base 4 puts a zero bit between every two of them.
+        return F.conv(F.bin(F.floor(degrees / 360 * (2**_CURVE_BITS - 1))), 4, 10).cast("bigint")
+
+    return 2 * spread_bits(latitude + 90) + spread_bits(longitude + 180)

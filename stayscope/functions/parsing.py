@@ -5,6 +5,8 @@ Spark's own casts are too lenient to be used alone: they read ``7d`` as 7, ``nan
 above every other and ``2026`` as a date.
 """
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,29 +24,46 @@ ROOM_TYPES = {
     "Hotel room": ("hotel room",),
 }
 
-_MARKER_ARRAY = "array({})".format(", ".join(f"'{marker}'" for marker in MISSING_MARKERS))
+_LONGEST_MARKER = max(map(len, MISSING_MARKERS))
 _NUMBER = r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
 _INTEGER = r"\A\s*+[+-]?\d++\s*+\z"
 _ISO_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
 _PADDING = r"\p{IsWhite_Space}*+"
 
 
+@cache
+def _marker_literals() -> list[Column]:
+    return [F.lit(marker) for marker in MISSING_MARKERS]
+
+
 def _text(field: Column | str) -> Column:
     return (F.col(field) if isinstance(field, str) else field).cast("string")
 
 
+def computed_once(value: Column) -> Column:
+    """The value, as a column that a later filter reads instead of parsing the text a second time.
+
+    Spark pushes a filter through a projection by copying the expression, but not through a generator.
+    """
+    return F.explode(F.array(value))
+
+
 def null_if_missing(field: Column | str) -> Column:
     """The text unchanged, or null where it is one of the missing markers."""
     text = _text(field)
-    return F.when(~F.array_contains(F.expr(_MARKER_ARRAY), text), text)
+    return F.when((F.octet_length(text) > _LONGEST_MARKER) | ~text.isin(_marker_literals()), text)
+
+
+def _finite_double(text: Column, accepted: Column) -> Column:
+    # The remainder keeps finite values and turns an overflow into NaN, without parsing twice.
+    return F.nanvl(F.when(accepted, text.try_cast("double")) % float("inf"), F.lit(None))
 
 
 def parse_number(field: Column | str) -> Column:
     """A finite double from a signed decimal with optional exponent and surrounding white space."""
     text = _text(field)
-    number = F.when(text.rlike(_NUMBER), text.try_cast("double"))
-    # The remainder keeps finite values and turns an overflow into NaN, without parsing twice.
-    return F.nanvl(number % float("inf"), F.lit(None))
+    # Whatever can begin a number sorts before the colon, so words never reach the pattern.
+    return _finite_double(text, (text < ":") & text.rlike(_NUMBER))
 
 
 def parse_integer(field: Column | str) -> Column:
@@ -55,7 +74,12 @@ def parse_integer(field: Column | str) -> Column:
 
 def parse_money(field: Column | str) -> Column:
     """A number once dollar signs and commas are removed; other currency signs give null."""
-    return parse_number(F.replace(F.replace(_text(field), F.lit("$")), F.lit(",")))
+    text = _text(field)
+    bare = F.replace(F.replace(text, F.lit("$")), F.lit(","))
+    # Between two digits the cast is lenient only about hexadecimal, so usual prices skip the pattern.
+    starts_and_ends_in_digit = (text >= "$0") & (text < "$:") & text.substr(-1, 1).between("0", "9")
+    usual = starts_and_ends_in_digit & ~text.contains("x") & ~text.contains("X")
+    return _finite_double(bare, usual | bare.rlike(_NUMBER))
 
 
 def parse_percent(field: Column | str) -> Column:

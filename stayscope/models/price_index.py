@@ -9,12 +9,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayscope.operators.nights import keyed_nights
+from stayscope.operators.nights import keyed_nights, priced_nights
 
 
 def _normal_equations(calendar: DataFrame) -> DataFrame:
     """One row per city and two months that share a listing. The diagonal carries the right-hand side."""
-    offered = keyed_nights(calendar).where(F.col("available") & (F.col("price") > 0))
+    offered = priced_nights(keyed_nights(calendar).where("available"))
     cells = offered.groupBy("city", "listing_id", F.trunc("date", "month").alias("month")).agg(
         F.log(F.avg("price")).alias("level")
     )

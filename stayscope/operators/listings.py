@@ -51,11 +51,11 @@ def clean_listings(listings: DataFrame, date_pattern: str | None = None) -> Data
         {
             "host_since": parse_date("host_since", date_pattern),
             "last_review": parse_date("last_review", date_pattern),
+            "room_type": normalize_room_type("room_type"),
             "reviews_per_month": F.coalesce(parse_number("reviews_per_month"), F.lit(0.0)),
         }
     )
-    normalized = null_missing_markers(typed).withColumn("room_type", normalize_room_type("room_type"))
-    return normalized.withColumn("is_valid", F.col("room_type").isNotNull())
+    return typed.withColumn("is_valid", F.col("room_type").isNotNull())
 
 
 def price_per_bedroom(price: Column, bedrooms: Column) -> Column:

@@ -28,7 +28,8 @@ def _join_on_grid(left: DataFrame, right: DataFrame, keys: Sequence[str], reach:
         touched = F.sequence(F.floor((here - reach) / side), F.floor((here + reach) / side))
         left = left.withColumn(cube, F.explode(touched))
         right = right.withColumn(cube, F.floor(F.col("other.at")[axis] / side))
-    pairs = left.join(right, [*keys, *_CUBE]).drop(*_CUBE)
+    # Spark's size estimates ignore the exploded copies, so a broadcast is ruled out.
+    pairs = left.join(right.hint("merge"), [*keys, *_CUBE]).drop(*_CUBE)
     return pairs.withColumn("chord", chord(F.col("at"), F.col("other.at"))).where(F.col("chord") <= reach)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayscope.functions.arithmetic import positive
-from stayscope.functions.parsing import parse_date, parse_flag, parse_money
+from stayscope.functions.parsing import computed_once, parse_date, parse_flag, parse_money
 
 NIGHT_KEY = ("listing_id", "date")
 
@@ -18,9 +18,19 @@ def type_nights(calendar: DataFrame) -> DataFrame:
     )
 
 
+def dated_nights(calendar: DataFrame) -> DataFrame:
+    """The typed rows that have a valid date."""
+    return type_nights(calendar).withColumn("date", computed_once(F.col("date"))).where(F.col("date").isNotNull())
+
+
 def keyed_nights(calendar: DataFrame) -> DataFrame:
     """The typed rows that have a listing id and a valid date."""
-    return type_nights(calendar).where(F.col("listing_id").isNotNull() & F.col("date").isNotNull())
+    return dated_nights(calendar.where(F.col("listing_id").isNotNull()))
+
+
+def priced_nights(nights: DataFrame) -> DataFrame:
+    """The typed nights whose price is above zero."""
+    return nights.withColumn("price", computed_once(F.col("price"))).where(F.col("price") > 0)
 
 
 def is_booked() -> Column:

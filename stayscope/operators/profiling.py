@@ -11,15 +11,15 @@ from pyspark.sql import functions as F
 
 from stayscope.functions.arithmetic import round_half_even
 from stayscope.functions.parsing import null_if_missing, parse_integer, parse_number
+from stayscope.session import concurrently
 from stayscope.sources.city_csv import CityRecords
 from stayscope.sources.records import source_fields
-from stayscope.sources.scratch import materialize
+from stayscope.sources.scratch import materialize, materialize_with_values
 
 SAMPLE_SIZE = 5
 COLUMN_KEY = ["city", "column_name"]
 
-_HEAD_ROWS = 64
-_WIDEST_PLAIN_KEY = 12
+_HEAD_ROWS = 40
 
 
 def cells(rows: DataFrame, *kept: str, fields: Mapping[str, Column] | None = None) -> DataFrame:
@@ -41,15 +41,12 @@ def header_columns(headers: DataFrame) -> DataFrame:
 def table_shape(rows: DataFrame) -> DataFrame:
     """Each city's ``row_count`` and ``duplicate_count``, the rows that equal an earlier one as text.
 
-    Wide rows are compared by their SHA-256 digest, so that their text is never shuffled.
+    Rows are compared by a 128-bit fingerprint, so that their text is never shuffled.
     """
-    fields = source_fields(rows).values()
-    if len(fields) <= _WIDEST_PLAIN_KEY:
-        identity = [null_if_missing(field) for field in fields]
-    else:
-        values = F.transform(F.array(*fields), lambda field: null_if_missing(field))
-        identity = [F.unhex(F.sha2(F.to_json(values), 256))]
-    distinct_rows = rows.groupBy("city", *identity).agg(F.count("*").alias("copies"))
+    row = F.transform(F.array(*source_fields(rows).values()), lambda field: F.nvl(null_if_missing(field), F.lit("")))
+    texts = rows.select("city", row.alias("row"))
+    fingerprint = [F.xxhash64(F.lit(seed), "row") for seed in (1, 2)]
+    distinct_rows = texts.groupBy("city", *fingerprint).agg(F.count("*").alias("copies"))
     return distinct_rows.groupBy("city").agg(
         F.sum("copies").alias("row_count"), F.sum(F.col("copies") - 1).alias("duplicate_count")
     )
@@ -57,7 +54,7 @@ def table_shape(rows: DataFrame) -> DataFrame:
 
 def _column_totals(values: DataFrame) -> DataFrame:
     value, copies = F.col("value"), F.col("copies")
-    says_boolean = (F.octet_length(value) <= 5) & value.rlike(r"\A(?i:true|false)\z")
+    says_boolean = F.col("number").isNull() & (F.octet_length(value) <= 5) & value.rlike(r"\A(?i:true|false)\z")
     typed = values.withColumn("number", parse_number(value))
     typed = typed.withColumn("whole", F.when(F.col("number").isNotNull(), parse_integer(value)))
     return typed.groupBy(*COLUMN_KEY).agg(
@@ -107,33 +104,42 @@ def profile_columns(records: CityRecords, repetitive: bool = False) -> DataFrame
     )
 
 
-def _first_values(rows: DataFrame, columns: DataFrame, size: int) -> DataFrame:
-    wanted = {row.column_name for row in columns.select("column_name").distinct().collect()}
-    fields = {name: field for name, field in source_fields(rows).items() if name in wanted}
-    values = cells(rows, "city", "row_ord", fields=fields or None).join(columns, COLUMN_KEY, "left_semi")
+def _first_values(values: DataFrame, size: int) -> DataFrame:
     firsts = values.groupBy(*COLUMN_KEY, "value").agg(F.min("row_ord").alias("first_seen"))
     position = F.row_number().over(Window.partitionBy(*COLUMN_KEY).orderBy("first_seen"))
     ranked = firsts.select(*COLUMN_KEY, position.alias("position"), F.col("value").alias("sample_value"))
     return ranked.where(F.col("position") <= size)
 
 
-def _city_heads(rows: DataFrame) -> DataFrame:
+def _early_samples(rows: DataFrame, size: int) -> DataFrame:
     low, high = F.min("row_ord").cast("double"), F.max("row_ord").cast("double")
     ends = rows.groupBy("city").agg((low + (high - low) * _HEAD_ROWS / F.count("*")).alias("_head_end"))
-    return rows.join(materialize(ends), "city").where(F.col("row_ord") <= F.col("_head_end")).drop("_head_end")
+    heads = rows.join(materialize(ends), "city").where(F.col("row_ord") <= F.col("_head_end"))
+    return materialize(_first_values(cells(heads.drop("_head_end"), "city", "row_ord"), size))
 
 
-def string_samples(rows: DataFrame, profile: DataFrame, size: int = SAMPLE_SIZE) -> DataFrame:
-    """The first ``size`` distinct values of each column that ``profile`` calls text, in source order.
+def profile_with_samples(records: CityRecords, size: int = SAMPLE_SIZE) -> tuple[DataFrame, DataFrame]:
+    """The column profile, and the first ``size`` distinct values of each text column in source order.
 
     A varied column shows that many values within a city's first rows, and is settled there. Only
     the others are searched to the end, and they have few values to shuffle.
     """
-    text_columns = materialize(profile.where(F.col("kind") == "text").select(*COLUMN_KEY))
-    early = materialize(_first_values(_city_heads(rows), text_columns, size))
-    settled = early.where(F.col("position") == size)
-    unsettled = text_columns.join(settled, COLUMN_KEY, "left_anti")
-    return early.join(settled, COLUMN_KEY, "left_semi").unionByName(_first_values(rows, unsettled, size))
+    profile, early = concurrently(
+        records.rows.sparkSession,
+        lambda: materialize(profile_columns(records)),
+        lambda: _early_samples(records.rows, size),
+    )
+    complete = early.where(F.col("position") == size).select(*COLUMN_KEY, F.lit(True).alias("settled"))
+    text_columns = profile.where(F.col("kind") == "text").join(complete, COLUMN_KEY, "left")
+    unsettled, names = materialize_with_values(
+        text_columns.where(F.col("settled").isNull()).select(*COLUMN_KEY), "column_name"
+    )
+    samples = early.join(text_columns.where("settled"), COLUMN_KEY, "left_semi")
+    if names:
+        fields = {name: field for name, field in source_fields(records.rows).items() if name in names}
+        remaining = cells(records.rows, "city", "row_ord", fields=fields).join(unsettled, COLUMN_KEY, "left_semi")
+        samples = samples.unionByName(_first_values(remaining, size))
+    return profile, samples
 
 
 def _in_header_order(section: Column, included: Column) -> Column:

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from stayscope.operators.keys import last_row
 from stayscope.operators.listings import type_offer
-from stayscope.operators.nights import NIGHT_KEY, is_booked, type_nights
+from stayscope.operators.nights import NIGHT_KEY, is_booked, keyed_nights, type_nights
 from stayscope.plans.star import NIGHT_COLUMNS
 from stayscope.sources.landed import batch_numbers
-from stayscope.sources.scratch import materialize
+from stayscope.sources.scratch import materialize_with_values
 from stayscope.sources.tables import BUCKETS, Table, hash_bucket
 
 
@@ -74,7 +74,7 @@ class FreshestNights:
 
     def load(self, batch: DataFrame) -> None:
         """Merge raw calendar updates, skipping those without a full key. A stopped merge can be rerun."""
-        updates = type_nights(batch).dropna(subset=NIGHT_KEY).withColumn("month", F.trunc("date", "month"))
+        updates = keyed_nights(batch).withColumn("month", F.trunc("date", "month"))
         self.table.merge_latest(updates, self._key, ["scraped_at", "update_id"])
 
 
@@ -99,12 +99,13 @@ class CityListings:
 
     def refresh(self, updates: DataFrame) -> None:
         """Replace each updated city by the priced listings of its newest snapshot, even if there are none."""
-        newest = materialize(updates.groupBy("city").agg(F.max("snapshot_date").alias("snapshot_date")))
+        dates = updates.groupBy("city").agg(F.max("snapshot_date").alias("snapshot_date"))
+        newest, cities = materialize_with_values(dates, "city")
         sent = type_offer(updates.join(newest, ["city", "snapshot_date"], "left_semi")).select(
             *self.table.columns, "update_id", F.when(F.col("id").isNull(), F.col("update_id")).alias("unkeyed")
         )
         priced = last_row(sent, ["city", "id", "unkeyed"], ["update_id"]).where(F.col("price") > 0)
-        self.table.rewrite_partitions(newest, lambda _: priced)
+        self.table.rewrite_partitions(cities, lambda _: priced)
 
 
 def listing_versions(observations: DataFrame) -> DataFrame:
@@ -140,7 +141,7 @@ class ListingHistory:
         validity = {"valid_from": "date", "valid_to": "date", "is_current": "boolean", "bucket": "int"}
         versioned = {"id": "bigint", "version": "int"} | offer | validity
         self.observations = Table(spark, f"{folder}/observations", observed)
-        self.versions = Table(spark, f"{folder}/versions", versioned, partition="bucket")
+        self.versions = Table(spark, f"{folder}/versions", versioned, partition="bucket", gather=True)
         self._buckets = buckets
 
     def load(self, batch: DataFrame) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayscope.functions.parsing import parse_integer
-from stayscope.operators.listings import null_missing_markers, with_exact_ids
+from stayscope.operators.listings import with_exact_ids
 from stayscope.operators.nights import type_nights
 from stayscope.plans.star import NIGHT_COLUMNS
 from stayscope.session import concurrently
@@ -73,6 +73,14 @@ def problem() -> Column:
     return F.when(F.col("verdict") != "ok", words)
 
 
+def require_sound(checks: DataFrame) -> DataFrame:
+    """The checks, if all files passed; otherwise raise an error that names a fault."""
+    fault = checks.select("city", problem().alias("problem")).dropna().first()
+    if fault:
+        raise ValueError(f"{fault.city}: {fault.problem}")
+    return checks
+
+
 def _named(checks: DataFrame, name: str) -> DataFrame:
     return checks.where(F.col("file_name") == name)
 
@@ -106,7 +114,8 @@ def _store(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def _list_skipped(skipped: DataFrame, path: str) -> None:
+def list_skipped(skipped: DataFrame, path: str) -> None:
+    """Store the city, path and ``reason`` of checked files that gave no rows."""
     _store(skipped.select("city", "path", problem().alias("reason")), path)
 
 
@@ -117,8 +126,8 @@ def land_listings(spark: SparkSession, raw_dir: str, landing_dir: str) -> CityRe
     headers, rows, _ = concurrently(
         spark,
         lambda: _store(records.headers, f"{landing_dir}/listings_headers"),
-        lambda: _store(null_missing_markers(records.rows), f"{landing_dir}/listings"),
-        lambda: _list_skipped(checks.where(F.col("header").isNull()), f"{landing_dir}/listings_skipped"),
+        lambda: _store(records.rows, f"{landing_dir}/listings"),
+        lambda: list_skipped(checks.where(F.col("header").isNull()), f"{landing_dir}/listings_skipped"),
     )
     return CityRecords(headers, rows)
 
@@ -130,6 +139,6 @@ def land_calendar(spark: SparkSession, raw_dir: str, landing_dir: str) -> DataFr
     concurrently(
         spark,
         lambda: table.replace(type_nights(read_calendar(checks))),
-        lambda: _list_skipped(checks.where(F.col("verdict") != "ok"), f"{landing_dir}/calendar_skipped"),
+        lambda: list_skipped(checks.where(F.col("verdict") != "ok"), f"{landing_dir}/calendar_skipped"),
     )
     return table.read()

@@ -38,3 +38,8 @@ class Layout:
     def runs(self) -> str:
         """One JSON record per load run."""
         return f"{self.root}/runs"
+
+    @property
+    def streams(self) -> str:
+        """The progress and the tables of each streaming job."""
+        return f"{self.root}/streams"

@@ -2,7 +2,7 @@
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayscope.functions.parsing import parse_money
@@ -37,12 +37,12 @@ def publish(loadable: Snapshot, profiled: Snapshot, layout: Layout, as_of: date
     return warehouse
 
 
-def rebuild_warehouse(snapshot: Snapshot, out_dir: str, as_of: date | None = None) -> DataFrame:
-    """Replace the warehouse by all cities whose header is complete, and report each city's rows.
+def rebuild_warehouse(spark: SparkSession, data_dir: str, out_dir: str, as_of: date | None = None) -> DataFrame:
+    """Replace the warehouse by all landed cities whose header is complete, and report each city's rows.
 
     A failed city is still profiled, but adds no rows and wins no key.
     """
-    start, layout = datetime.now(), Layout(out_dir)
+    start, snapshot, layout = datetime.now(), Snapshot.read(spark, data_dir), Layout(out_dir)
     statuses = check_headers(snapshot.sources)
     succeeded = F.col("status") == "success"
     warehouse = publish(snapshot.of_cities(statuses.where(succeeded)), snapshot, layout, as_of)

@@ -82,7 +82,7 @@ def full_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile, clean, enrich and load all landed cities, replacing the star schema."""
-    return loads.rebuild_warehouse(Snapshot.read(spark, data_dir), _new_layout(spark).root, REPORTING_DATE)
+    return loads.rebuild_warehouse(spark, data_dir, _new_layout(spark).root, REPORTING_DATE)
 
 
 def city_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,30 +147,30 @@ def model_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     return sheet.select("report", "position", F.lit(city).alias("city"), *sheet.columns[2:])
 
 
-def _stored_star_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    warehouse = Warehouse(spark, _new_layout(spark).warehouse)
-    warehouse.load_table(name, Snapshot.read(spark, data_dir))
-    return warehouse.tables[name].read()
+def _stored_as(name: str, rows: DataFrame) -> DataFrame:
+    table = Warehouse(rows.sparkSession, _new_layout(rows.sparkSession).warehouse).tables[name]
+    table.replace(rows)
+    return table.read()
 
 
 def dim_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the listing dimension; the first city to hold an id keeps it."""
-    return _stored_star_table(spark, data_dir, "dim_listing")
+    return _stored_as("dim_listing", star.dim_listing(*read_tables(spark, data_dir, "raw_listings", "city_sources")))
 
 
 def dim_host(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the host dimension: one whole first row per host, across all cities."""
-    return _stored_star_table(spark, data_dir, "dim_host")
+    return _stored_as("dim_host", star.dim_host(read_table(spark, data_dir, "raw_listings")))
 
 
 def dim_neighbourhood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the neighbourhood dimension: each distinct name per city."""
-    return _stored_star_table(spark, data_dir, "dim_neighbourhood")
+    return _stored_as("dim_neighbourhood", star.dim_neighbourhood(read_table(spark, data_dir, "raw_neighbourhoods")))
 
 
 def fact_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the nightly fact table; the first city to hold a listing and date keeps it."""
-    return _stored_star_table(spark, data_dir, "fact_availability")
+    return _stored_as("fact_availability", star.fact_availability(read_table(spark, data_dir, "raw_calendar")))
 
 
 def append_new_nights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,15 +8,14 @@ from pyspark.sql import functions as F
 
 from stayscope.functions.parsing import parse_number
 from stayscope.operators.listings import clean_listings, enrich_listings, with_exact_ids
-from stayscope.operators.profiling import profile_columns, profile_reports, string_samples
-from stayscope.plans.landing import LISTINGS_FILE, check_files, files_in_folders, read_listings
+from stayscope.operators.profiling import profile_reports, profile_with_samples
+from stayscope.plans.landing import LISTINGS_FILE, check_files, files_in_folders, list_skipped, read_listings
 from stayscope.plans.warehouse import Warehouse
 from stayscope.reports.standard import report_sheet
 from stayscope.sources.city_csv import CityRecords, read_city_csv, write_city_csv
 from stayscope.sources.files import write_documents
 from stayscope.sources.landed import REQUIRED_LISTING_COLUMNS, Snapshot
 from stayscope.sources.records import with_absent_as_null
-from stayscope.sources.scratch import materialize
 from stayscope.sources.storage import Location
 
 CLEANED = "listings_clean"
@@ -55,9 +54,14 @@ def read_enriched(spark: SparkSession, processed_dir: str) -> CityRecords:
 
 
 def clean_stage(spark: SparkSession, source: CityRecords | str, processed_dir: str) -> None:
-    """Write each city's cleaned CSV, from landed records or a folder of ``<city>/listings.csv.gz``."""
+    """Write each city's cleaned CSV, from landed records or a folder of ``<city>/listings.csv.gz``.
+
+    Files of such a folder that are missing or unreadable are listed in the table ``listings_skipped``.
+    """
     if isinstance(source, str):
-        source = read_listings(check_files(files_in_folders(spark, source, [LISTINGS_FILE])))
+        checks = check_files(files_in_folders(spark, source, [LISTINGS_FILE]))
+        list_skipped(checks.where(F.col("header").isNull()), f"{processed_dir}/listings_skipped")
+        source = read_listings(checks).materialized()
     write_city_csv(cleaned(source), f"{processed_dir}/{CLEANED}")
 
 
@@ -73,9 +77,8 @@ def enrich_stage(spark: SparkSession, processed_dir: str, as_of: date | None = N
 
 def write_profiles(records: CityRecords, profile_dir: str, suffix: str = "") -> DataFrame:
     """Write ``<city><suffix>_profile.json`` for every city, and return the profile as a table."""
-    profile = materialize(profile_columns(records))
-    reports = profile_reports(records.headers, profile, string_samples(records.rows, profile), suffix)
-    documents = reports.select(
+    profile, samples = profile_with_samples(records)
+    documents = profile_reports(records.headers, profile, samples, suffix).select(
         F.concat("filename", F.lit("_profile.json")).alias("file_name"),
         F.to_json(F.struct("*"), {"ignoreNullFields": "false", "pretty": "true"}).alias("document"),
     )
@@ -90,8 +93,13 @@ def profile_raw(raw: CityRecords, profile_dir: str) -> DataFrame:
 
 def profile_stage(spark: SparkSession, processed_dir: str, profile_dir: str) -> DataFrame:
     """Profile every city's cleaned CSV, also where cleaning left nothing."""
-    text = read_city_csv(spark, f"{processed_dir}/{CLEANED}")
-    return write_profiles(replace(text, rows=materialize(text.rows)), profile_dir)
+    return write_profiles(read_city_csv(spark, f"{processed_dir}/{CLEANED}").materialized(), profile_dir)
+
+
+def standard_reports(warehouse: Warehouse) -> DataFrame:
+    """The three standard reports on what a warehouse stores."""
+    stored = warehouse.read()
+    return report_sheet(stored["dim_listing"], stored["dim_host"], stored["fact_availability"])
 
 
 def model_stage(
@@ -107,5 +115,4 @@ def model_stage(
         raise FileNotFoundError(f"{processed_dir} has no cleaned listings of {city}; run the clean stage first")
     sources = clean.headers.withColumnRenamed("header", "listings_header")
     warehouse.load(Snapshot(*map(alone, (sources, clean.rows, calendar, neighbourhoods))))
-    stored = warehouse.read()
-    return report_sheet(stored["dim_listing"], stored["dim_host"], stored["fact_availability"])
+    return standard_reports(warehouse)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stayscope.functions.parsing import normalize_room_type, null_if_missing
 from stayscope.operators.listings import distinct_listings
-from stayscope.operators.nights import keyed_nights, type_nights
+from stayscope.operators.nights import dated_nights, keyed_nights, priced_nights
 from stayscope.operators.ordered import count_before
 from stayscope.operators.profiling import COLUMN_KEY, header_columns
 from stayscope.sources.city_csv import CityRecords
@@ -43,7 +43,7 @@ def column_cardinality(records: CityRecords) -> DataFrame:
 
 def price_quantiles(calendar: DataFrame) -> DataFrame:
     """Estimated quantiles of the positive nightly prices per city and month, each a price that occurs."""
-    nights = type_nights(calendar).where(F.col("date").isNotNull() & (F.col("price") > 0))
+    nights = priced_nights(dated_nights(calendar))
     months = nights.groupBy("city", F.trunc("date", "month").alias("month")).agg(
         F.count("*").alias("night_count"),
         F.percentile_approx("price", list(PRICE_QUANTILES.values()), _QUANTILE_ACCURACY).alias("quantiles"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stayscope.operators.listings import keep_priced
 from stayscope.operators.nights import NIGHT_KEY, type_nights
-from stayscope.operators.profiling import profile_columns, string_samples
+from stayscope.operators.profiling import profile_with_samples
 from stayscope.plans import star
 from stayscope.quality import audits, columns, estimates, reliability
 from stayscope.session import concurrently
@@ -28,8 +28,8 @@ def cleaning_counters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_string_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the first five distinct values of every text column in each city's raw listings."""
-    records = read_listing_records(spark, data_dir)
-    return string_samples(records.rows, profile_columns(records))
+    _, samples = profile_with_samples(read_listing_records(spark, data_dir))
+    return samples
 
 
 def profile_calendar(spark: SparkSession, data_dir: str) -> DataFrame:

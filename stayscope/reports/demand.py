@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from stayscope.functions.arithmetic import percent, positive
 from stayscope.functions.parsing import parse_date
-from stayscope.operators.nights import is_booked, keyed_nights, type_nights, with_stretch
+from stayscope.operators.nights import dated_nights, is_booked, keyed_nights, with_stretch
 
 
 def daily_occupancy_trend(calendar: DataFrame, trailing_days: int = 7) -> DataFrame:
     """Each city's occupancy on every date, and over the calendar days that end on it."""
-    days = type_nights(calendar).dropna(subset="date").groupBy("city", "date").agg(
+    days = dated_nights(calendar).groupBy("city", "date").agg(
         F.count("*").alias("total_nights"), F.count_if(is_booked()).alias("booked_nights")
     )
     span = Window.partitionBy("city").orderBy(F.unix_date("date")).rangeBetween(1 - trailing_days, 0)

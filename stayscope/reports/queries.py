@@ -10,10 +10,10 @@ from stayscope.sources.landed import read_table, read_tables
 from stayscope.sources.scratch import materialize
 
 
-def _listings_and_nights(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+def _listings_and_nights(spark: SparkSession, data_dir: str, sources: DataFrame | None = None) -> list[DataFrame]:
     return concurrently(
         spark,
-        lambda: star.dim_listing(*read_tables(spark, data_dir, "raw_listings", "city_sources")),
+        lambda: star.dim_listing(read_table(spark, data_dir, "raw_listings"), sources),
         lambda: star.fact_availability(read_table(spark, data_dir, "raw_calendar")),
     )
 
@@ -29,7 +29,8 @@ def _listings_hosts_and_nights(spark: SparkSession, data_dir: str) -> list[DataF
 
 def price_by_neighbourhood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the ten dearest neighbourhoods by mean nightly calendar price."""
-    return standard.price_by_neighbourhood(*_listings_and_nights(spark, data_dir))
+    sources = read_table(spark, data_dir, "city_sources")
+    return standard.price_by_neighbourhood(*_listings_and_nights(spark, data_dir, sources))
 
 
 def superhost_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +50,8 @@ def occupancy_by_room_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_neighbourhoods_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each city's ten dearest neighbourhoods."""
-    return standard.top_neighbourhoods_per_city(*_listings_and_nights(spark, data_dir))
+    sources = read_table(spark, data_dir, "city_sources")
+    return standard.top_neighbourhoods_per_city(*_listings_and_nights(spark, data_dir, sources))
 
 
 def market_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyarrow.fs import FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stayscope.functions.parsing import null_if_missing
 from stayscope.sources.csv_reader import read_csv, read_header
 from stayscope.sources.files import list_folder, rename_file, visit_files
 from stayscope.sources.records import header_names, source_fields
@@ -40,6 +41,10 @@ class CityRecords:
         """The names that occur in any header."""
         return header_names(self.headers)
 
+    def materialized(self) -> "CityRecords":
+        """The same records as a scratch table, for work that would otherwise parse their files repeatedly."""
+        return CityRecords(self.headers, materialize(self.rows))
+
     def extended(self, rows: DataFrame, *names: str) -> "CityRecords":
         """The same cities with other rows, whose headers end in the added ``names``."""
         header = F.array_union("header", F.array(*map(F.lit, names)))
@@ -113,6 +118,7 @@ def write_city_csv(records: CityRecords, root: str, rows_per_part: int = ROWS_PE
     Spark's CSV sink takes one column order per job, so the lines are rendered by expression and
     written as text. One job then serves any number of headers, and a large city is cut into
     ranges of ``row_ord`` that are written in parallel. Folders of other cities stay as they are.
+    Nulls and missing markers are written as empty fields.
     """
     cities, tasks = _plan_parts(records, rows_per_part)
     fields = source_fields(records.rows)
@@ -127,8 +133,9 @@ def write_city_csv(records: CityRecords, root: str, rows_per_part: int = ROWS_PE
         F.lit(None).cast("bigint").alias("row_ord"),
         _csv_line(F.col("header")).alias("line"),
     )
+    values = F.transform(F.array(*fields.values()), null_if_missing)
     record_lines = (
-        records.rows.select("city", "row_ord", F.array(*fields.values()).alias("values"))
+        records.rows.select("city", "row_ord", values.alias("values"))
         .join(cities.withColumn("places", places), "city")
         .select(
             "city",

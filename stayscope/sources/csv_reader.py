@@ -13,10 +13,13 @@ import zlib
 from collections.abc import Iterator, Sequence
 from itertools import islice
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from stayscope.functions.parsing import MISSING_MARKERS
 from stayscope.sources.files import open_file, spread, visit_files
 from stayscope.sources.records import column_for
 
@@ -72,23 +75,26 @@ def inspect_csv(files: DataFrame) -> DataFrame:
 
 
 def _file_columns(path: str, names: Sequence[str]) -> Iterator[list[pa.Array]]:
+    """Batches of a file as its record numbers followed by one array for each name."""
     records = _records(path)
     header = next(records)
-    places = [header.index(name) if name in header else None for name in names]
+    places = {name: header.index(name) for name in names if name in header}
     done = 0
     while chunk := list(islice(records, 1 + _FIELDS_PER_BATCH // len(header))):
-        fields = list(zip(*chunk))
-        absent = pa.nulls(len(chunk), pa.string())
-        numbers = pa.array(range(done + 1, done + len(chunk) + 1), pa.int64())
-        yield [numbers, *(absent if at is None else pa.array(fields[at], pa.string()) for at in places)]
-        done += len(chunk)
+        size = len(chunk)
+        text = pa.array([record[place] for place in places.values() for record in chunk], pa.string())
+        values = pc.if_else(pc.is_in(text, pa.array(MISSING_MARKERS)), None, text)
+        fields = {name: values.slice(index * size, size) for index, name in enumerate(places)}
+        numbers, absent = pa.array(np.arange(done + 1, done + size + 1)), pa.nulls(size, pa.string())
+        yield [numbers, *(fields.get(name, absent) for name in names)]
+        done += size
 
 
 def read_csv(files: DataFrame, names: Sequence[str]) -> DataFrame:
     """The records of the readable file at each row's ``path``.
 
     A record has the other columns of its file's row, its place in the file from 1 as ``row_ord``,
-    and the named fields as untouched text, null where the file's header lacks the name.
+    and the named fields as untouched text, null for a missing marker or a name that the header lacks.
     """
     carried = files.drop("path").schema
     fields = [StructField(column_for(name), StringType()) for name in names]

@@ -30,7 +30,7 @@ def source_fields(records: DataFrame) -> dict[str, Column]:
         if column not in BOOKKEEPING:
             encoded = column.startswith(_ENCODED)
             name = bytes.fromhex(column.removeprefix(_ENCODED)).decode() if encoded else column
-            fields[name] = F.col(f"`{column}`").cast("string")
+            fields[name] = F.expr(f"CAST(`{column}` AS STRING)")
     return fields
 
 

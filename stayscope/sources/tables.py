@@ -13,11 +13,14 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from stayscope.operators.keys import last_row, without_keys
-from stayscope.sources.scratch import materialize, scratch_scope
+from stayscope.sources.scratch import materialize_with_values, scratch_scope
 from stayscope.sources.storage import Location, NewFolder
 
 BUCKETS = 8
 
+# Up to this many cores, every task can write its own file in each partition without making too many.
+_MAX_DIRECT_WRITERS = 64
+
 
 def schema_text(columns: Mapping[str, str]) -> str:
     """Names and Spark types as a schema that readers accept."""
@@ -35,12 +38,17 @@ def hash_bucket(key: str, buckets: int = BUCKETS) -> Column:
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. ``columns`` maps names to Spark types; ``partition`` names one of them."""
+    """A stored table. ``columns`` maps names to Spark types, and ``partition`` names one of them.
+
+    With ``gather``, and on any large cluster, each partition's rows are brought together before they
+    are written, into files of even size: small partitions share a task and a large one is split.
+    """
 
     spark: SparkSession
     path: str
     columns: Mapping[str, str]
     partition: str | None = None
+    gather: bool = False
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Bind rows to the declared columns by name, so that no batch can change a type."""
@@ -77,10 +85,10 @@ class Table:
         The partition column must follow from the key. Only partitions with changes are rewritten.
         """
         with scratch_scope(self.spark):
-            changes = materialize(changes)
+            changes, partitions = materialize_with_values(changes, self.partition)
             kept = self.conform(changes if keep is None else changes.where(keep))
             self.rewrite_partitions(
-                changes, lambda stored: stored.join(changes, list(keys), "left_anti").unionByName(kept)
+                partitions, lambda stored: stored.join(changes, list(keys), "left_anti").unionByName(kept)
             )
 
     def merge_latest(self, updates: DataFrame, keys: Sequence[str], version: Sequence[str]) -> None:
@@ -93,23 +101,24 @@ class Table:
         def merged(stored: DataFrame) -> DataFrame:
             versioned = F.col(version[0]).isNotNull()
             latest = last_row(stored.where(versioned).unionByName(updates), keys, version)
-            return latest.unionByName(stored.where(~versioned).join(updates, list(keys), "left_anti"))
+            return latest.unionByName(without_keys(stored.where(~versioned), updates, keys))
 
         with scratch_scope(self.spark):
-            updates = materialize(last_row(self.conform(updates), keys, version))
-            self.rewrite_partitions(updates, merged)
+            updates, partitions = materialize_with_values(self.conform(updates), self.partition)
+            self.rewrite_partitions(partitions, merged)
 
-    def rewrite_partitions(self, touched: DataFrame, rebuild: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the partitions named in ``touched`` by what ``rebuild`` makes of their stored rows.
+    def rewrite_partitions(self, partitions: list[str], rebuild: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the partitions with these values by what ``rebuild`` makes of their stored rows.
 
         The new rows are first written beside the table and noted as pending. If the process stops
         while they are copied in, the next call finishes that copy before it reads anything.
         """
         self._finish_pending()
-        values = touched.select(F.col(self.partition).cast("string")).distinct()
-        partitions = [row[0] for row in values.collect()]
         if not partitions:
             return
+        if self._partition_folders(self.path).keys().isdisjoint(partitions):
+            self.append(rebuild(self._no_rows()))
+            return
         stored = self.read().where(F.col(self.partition).cast("string").isin(partitions))
         staged = NewFolder(self.spark, f"{self.path}/_pending")
         self._writer(rebuild(stored)).mode("append").parquet(staged.uri)
@@ -140,10 +149,12 @@ class Table:
         return {unquote(name.removeprefix(prefix)): f"{root}/{name}" for name in names}
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        rows = self.conform(rows)
         if not self.partition:
-            return self.conform(rows).write
-        # Rebalancing gathers small partitions into few files and splits a large one over many tasks.
-        return self.conform(rows).hint("rebalance", self.partition).write.partitionBy(self.partition)
+            return rows.write
+        if self.gather or self.spark.sparkContext.defaultParallelism > _MAX_DIRECT_WRITERS:
+            rows = rows.hint("rebalance", self.partition)
+        return rows.write.partitionBy(self.partition)
 
     def _read(self, path: str) -> DataFrame:
         return self.spark.read.schema(schema_text(self.columns)).parquet(path).select(*self.columns)

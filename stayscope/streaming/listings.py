@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from stayscope.operators.keys import last_row
-from stayscope.operators.listings import clean_listings, enrich_listings, keep_priced, type_offer
+from stayscope.operators.listings import clean_listings, enrich_listings, keep_priced, null_missing_markers, type_offer
 from stayscope.operators.ordered import max_before
 from stayscope.sources.scratch import materialize
 from stayscope.sources.tables import Table, hash_bucket
@@ -30,7 +30,7 @@ class CleanListings(StreamJob):
         self._path = f"{folder}/enriched_listings"
 
     def sink(self, updates: DataFrame) -> DataStreamWriter:
-        enriched = enrich_listings(clean_listings(updates), self._as_of)
+        enriched = enrich_listings(clean_listings(null_missing_markers(updates)), self._as_of)
         return enriched.writeStream.format("parquet").option("path", self._path)
 
     def result(self) -> DataFrame:
@@ -58,7 +58,7 @@ class CurrentListings(TableJob):
             "price": "double",
             "bucket": "int",
         }
-        self.listings = Table(spark, f"{folder}/current_listings", columns, partition="bucket")
+        self.listings = Table(spark, f"{folder}/current_listings", columns, partition="bucket", gather=True)
 
     def changes(self, updates: DataFrame) -> DataFrame:
         typed = type_offer(updates.dropna(subset="id")).withColumn("bucket", hash_bucket("id"))

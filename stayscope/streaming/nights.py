@@ -86,7 +86,7 @@ class NeighbourhoodPrices(TableJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         totals = {"neighbourhood": "string", "nights": "bigint", "price_count": "bigint", "price_sum": "double"}
-        self.matched = Table(spark, f"{folder}/matched_listings", self._KEY | totals, partition="snapshot_date")
+        self.matched = Table(spark, f"{folder}/matched", self._KEY | totals, partition="snapshot_date", gather=True)
 
     def changes(self, listing_updates: DataFrame, calendar_updates: DataFrame) -> DataFrame:
         listing = F.struct("batch_no", "update_id", null_if_missing("neighbourhood_cleansed").alias("area"))
@@ -121,7 +121,7 @@ class FeedQuality(TableJob):
         super().__init__(spark, folder)
         counts = dict.fromkeys(("row_count", "null_ids", "bad_dates", "bad_flags", "bad_prices"), "bigint")
         columns = {"city": "string", "hour_start": "timestamp_ntz", "month": "date"} | counts
-        self.hours = Table(spark, f"{folder}/hours", columns, partition="month")
+        self.hours = Table(spark, f"{folder}/hours", columns, partition="month", gather=True)
 
     def changes(self, updates: DataFrame) -> DataFrame:
         return type_nights(updates).groupBy("city", hour_start(F.col("scraped_at")).alias("hour_start")).agg(

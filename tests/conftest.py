@@ -1,16 +1,16 @@
 """Fixtures shared by all tests."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from stayscope.crosscheck import crosscheck_sql
 from stayscope.session import build_session
 from tests.awkward import write_awkward_tables
-
-pytest.register_assert_rewrite("tests.support")
+from tests.support import in_order, run_sql
 
 
 @pytest.fixture(scope="session")
@@ -19,11 +19,12 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -57,3 +58,24 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """Landed tables that name their cities but hold no other rows."""
     return write_awkward_tables(tmp_path_factory.mktemp("empty"), empty=True)
+
+
+@pytest.fixture(scope="session")
+def expected_rows(awkward_dir: str) -> Callable[[str], list[tuple]]:
+    """What a query's SQL gives on the awkward tables."""
+    return lambda name: in_order(run_sql(awkward_dir, crosscheck_sql()[name])[1])
+
+
+@pytest.fixture
+def with_settings(spark: SparkSession) -> Iterator[Callable[[dict], None]]:
+    """Change session settings until the test ends."""
+    originals = {}
+
+    def change(settings: dict) -> None:
+        for name, value in settings.items():
+            originals[name] = spark.conf.get(name)
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in originals.items():
+        spark.conf.set(name, value)
