@@ -74,9 +74,9 @@ def list_folder(uri: str, kind: fs.FileType) -> list[str]:
 def path_segment(name: Column) -> Column:
     """A name from the data as one path segment that cannot lead out of its folder.
 
-    Only ``%``, ``/`` and names made of dots alone are percent-encoded; all else stays readable.
+    Only ``/``, names made of dots alone and a ``%`` that would read as an escape are percent-encoded.
     """
-    escaped = F.replace(F.replace(name, F.lit("%"), F.lit("%25")), F.lit("/"), F.lit("%2F"))
+    escaped = F.replace(F.regexp_replace(name, r"%(?=\p{XDigit}{2})", "%25"), F.lit("/"), F.lit("%2F"))
     dots_encoded = F.replace(name, F.lit("."), F.lit("%2E"))
     return F.when(name == "", "%").when(name.isin(".", ".."), dots_encoded).otherwise(escaped)
 
