@@ -5,7 +5,8 @@ Spark's own casts are too lenient to be used alone: they read ``7d`` as 7, ``nan
 above every other and ``2026`` as a date.
 """
 
-from functools import cache
+from collections.abc import Callable
+from functools import cache, wraps
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -40,6 +41,17 @@ def _text(field: Column | str) -> Column:
     return (F.col(field) if isinstance(field, str) else field).cast("string")
 
 
+def _parser(build: Callable[..., Column]) -> Callable[..., Column]:
+    """Reuse the expression for a column name: building one takes dozens of calls into the JVM."""
+    by_name = cache(build)
+
+    @wraps(build)
+    def parse(field: Column | str, *options: str | None, **named: str | None) -> Column:
+        return (by_name if isinstance(field, str) else build)(field, *options, **named)
+
+    return parse
+
+
 def computed_once(value: Column) -> Column:
     """The value, as a column that a later filter reads instead of parsing the text a second time.
 
@@ -48,6 +60,7 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+@_parser
 def null_if_missing(field: Column | str) -> Column:
     """The text unchanged, or null where it is one of the missing markers."""
     text = _text(field)
@@ -59,6 +72,7 @@ def _finite_double(text: Column, accepted: Column) -> Column:
     return F.nanvl(F.when(accepted, text.try_cast("double")) % float("inf"), F.lit(None))
 
 
+@_parser
 def parse_number(field: Column | str) -> Column:
     """A finite double from a signed decimal with optional exponent and surrounding white space."""
     text = _text(field)
@@ -66,12 +80,14 @@ def parse_number(field: Column | str) -> Column:
     return _finite_double(text, (text < ":") & text.rlike(_NUMBER))
 
 
+@_parser
 def parse_integer(field: Column | str) -> Column:
     """An exact 64-bit integer written without point or exponent; 19-digit ids keep every digit."""
     text = _text(field)
     return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
 
 
+@_parser
 def parse_money(field: Column | str) -> Column:
     """A number once dollar signs and commas are removed; other currency signs give null."""
     text = _text(field)
@@ -82,11 +98,13 @@ def parse_money(field: Column | str) -> Column:
     return _finite_double(bare, usual | bare.rlike(_NUMBER))
 
 
+@_parser
 def parse_percent(field: Column | str) -> Column:
     """A number once percent signs are removed, so ``95%`` gives 95."""
     return parse_number(F.replace(_text(field), F.lit("%")))
 
 
+@_parser
 def parse_date(field: Column | str, pattern: str | None = None) -> Column:
     """A real day written exactly as ``yyyy-MM-dd``, or in the given Spark datetime pattern."""
     text = _text(field)
@@ -95,17 +113,20 @@ def parse_date(field: Column | str, pattern: str | None = None) -> Column:
     return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
 
 
+@_parser
 def parse_flag(field: Column | str) -> Column:
     """True for ``t`` and false for ``f``, in either case and untrimmed."""
     text = _text(field)
     return F.when(text.isin("t", "T"), True).when(text.isin("f", "F"), False)
 
 
+@_parser
 def parse_bathrooms_text(field: Column | str) -> Column:
     """The first run of digits and dots as a number: 1.5 for ``1.5 baths``, null for ``Half-bath``."""
     return parse_number(F.regexp_extract(_text(field), "[0-9.]+", 0))
 
 
+@_parser
 def normalize_room_type(field: Column | str) -> Column:
     """One of the four room types, whatever the case and outer white space; otherwise null."""
     text = _text(field)

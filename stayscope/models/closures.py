@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from stayscope.functions.arithmetic import percent
 from stayscope.functions.parsing import parse_date, parse_number
+from stayscope.operators import day_sets
+from stayscope.operators.day_sets import both, other_days
 from stayscope.operators.nights import keyed_nights
-from stayscope.sources.scratch import materialize
 
 LONG_STRETCH_NIGHTS = 28
 DORMANT_STRETCH_NIGHTS = 7
@@ -28,38 +29,55 @@ UNLIKELY = 0.01
 
 REASONS = ("never_open", "reopened", "dormant", "too_long")
 _LISTING = ["city", "listing_id"]
+_SPAN = [*_LISTING, "span"]
+
+
+def _open_and_closed(calendar: DataFrame, *keys: str) -> DataFrame:
+    """The sets of ``open`` and ``closed`` days in each span. A day is closed if any of its rows says so."""
+    available = F.col("available")
+    closed = day_sets.days_where(~available)
+    spans = day_sets.with_day_bit(keyed_nights(calendar)).groupBy(*_SPAN, *keys)
+    return spans.agg(both(day_sets.days_where(available), other_days(closed)).alias("open"), closed.alias("closed"))
 
 
 def _night_states(calendar: DataFrame, calendar_updates: DataFrame) -> DataFrame:
-    """Each calendar night of known state, ``open`` or not, and ``open_later`` if an update saw it."""
-    night = [*_LISTING, "date"]
-    first, later = (keyed_nights(rows).dropna(subset="available") for rows in (calendar, calendar_updates))
-    latest = F.max_by("available", F.struct("scraped_at", "update_id")).alias("open_later")
-    states = first.groupBy(*night).agg(F.bool_and("available").alias("open"))
-    return states.join(later.groupBy(*night).agg(latest), night, "left")
+    """Each span's open and closed days, and how the latest snapshot to cover them saw them later."""
+    known = F.col("open").bitwiseOR(F.col("closed"))
+    newer = Window.partitionBy(*_SPAN).orderBy(F.desc("snapshot_date")).rowsBetween(Window.unboundedPreceding, -1)
+    snapshots = _open_and_closed(calendar_updates, "snapshot_date")
+    latest = snapshots.withColumn("final", other_days(F.bit_or(known).over(newer))).groupBy(*_SPAN).agg(
+        *(F.bit_or(both(F.col("final"), F.col(state))).alias(f"{state}_later") for state in ("open", "closed"))
+    )
+    return _open_and_closed(calendar).where(known != 0).join(latest, _SPAN, "left").fillna(0)
 
 
 def _stretches(states: DataFrame) -> DataFrame:
-    """The runs of closed nights, with their listing's totals. Only an open night ends a run."""
-    listing, is_open, closed = Window.partitionBy(*_LISTING), F.col("open"), ~F.col("open")
-    runs = states.withColumn("run", F.count_if(is_open).over(listing.orderBy("date"))).groupBy(*_LISTING, "run")
-    runs = runs.agg(
-        F.min(F.when(closed, F.col("date"))).alias("start_date"),
-        F.max(F.when(closed, F.col("date"))).alias("end_date"),
-        F.count_if(closed).alias("nights"),
-        F.count_if(closed & F.col("open_later")).alias("reopened_nights"),
-        F.count_if(is_open & ~F.col("open_later")).alias("taken_nights"),
-        F.min("date").alias("first_date"),
-    )
-    return runs.withColumns(
+    """The runs of closed nights, with their listing's totals.
+
+    Only an open night ends a run, so the number of open nights before a run names it across spans.
+    """
+    listing, is_open, run = Window.partitionBy(*_LISTING), F.col("open"), F.col("run")
+    open_count = F.bit_count(is_open)
+    spans = states.withColumns(
         {
-            "open_nights": F.max("run").over(listing),
-            "closed_nights": F.sum("nights").over(listing),
-            "stretches": F.count_if(F.col("nights") > 0).over(listing),
-            "taken_nights": F.sum("taken_nights").over(listing),
-            "first_date": F.min("first_date").over(listing),
+            "open_before": F.sum(open_count).over(listing.orderBy("span")) - open_count,
+            "open_nights": F.sum(open_count).over(listing),
+            "taken_nights": F.sum(F.bit_count(both(is_open, F.col("closed_later")))).over(listing),
+            "first_date": F.min(day_sets.first_date(is_open.bitwiseOR(F.col("closed")))).over(listing),
         }
     )
+    stretch = F.col("open_before") + F.bit_count(both(is_open, day_sets.days_before(run)))
+    runs = day_sets.split_runs(spans, other_days(is_open))
+    runs = runs.withColumns({"stretch": stretch, "run": both(run, F.col("closed"))})
+    stretches = runs.groupBy(*_LISTING, "open_nights", "taken_nights", "first_date", "stretch").agg(
+        F.min(day_sets.first_date(run)).alias("start_date"),
+        F.max(day_sets.last_date(run)).alias("end_date"),
+        F.sum(F.bit_count(run)).alias("nights"),
+        F.sum(F.bit_count(both(run, F.col("open_later")))).alias("reopened_nights"),
+    )
+    return stretches.withColumns(
+        {"closed_nights": F.sum("nights").over(listing), "stretches": F.count_if(F.col("nights") > 0).over(listing)}
+    )
 
 
 def _listing_evidence(listings: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -96,8 +114,7 @@ def _judged_stretches(
     listings: DataFrame, calendar: DataFrame, calendar_updates: DataFrame, reviews: DataFrame
 ) -> DataFrame:
     stretches = _stretches(_night_states(calendar, calendar_updates))
-    evidence = materialize(_listing_evidence(listings, reviews))
-    return stretches.join(evidence, _LISTING, "left").withColumn("reason", _reason())
+    return stretches.join(_listing_evidence(listings, reviews), _LISTING, "left").withColumn("reason", _reason())
 
 
 def blocked_stretches(

@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stayscope.operators.day_sets import both, other_days, with_day_bit
 from stayscope.sources.scratch import materialize
 
 
@@ -26,22 +27,26 @@ def last_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Data
 
 
 def _pack(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
-    """Restate each key as a slot and a ``_bit`` in that slot's mask, and name the slot's columns.
+    """Restate each key as a slot and a ``bit`` in that slot's mask, and name the slot's columns.
 
-    If the key has a date, 64 consecutive days share a slot, so a year of one listing's nights
-    shrinks to half a dozen masks before any shuffle. Any other key has a slot of its own.
+    If the key has a date, the days of a span share a slot. Any other key has a slot of its own.
     """
     types = dict(rows.dtypes)
     date = next((key for key in keys if types[key] == "date"), None)
-    day = F.unix_date(date) if date else F.lit(0)
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), day.bitwiseAND(63))
-    packed = rows.withColumns({"_span": F.shiftright(day, 6), "_bit": bit})
-    return packed, [*(key for key in keys if key != date), "_span"]
+    if date is None:
+        return rows.withColumn("bit", F.lit(1)), list(keys)
+    return with_day_bit(rows, date), [*(key for key in keys if key != date), "span"]
 
 
-def _drop_masked(packed: DataFrame, masks: DataFrame, on: list[str]) -> DataFrame:
-    masked = F.coalesce(F.col("_bit").bitwiseAND(F.col("_mask")), F.lit(0)) != 0
-    return packed.join(materialize(masks), on, "left").where(~masked)
+def _held(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    packed, slot = _pack(rows, keys)
+    return packed.groupBy(*slot).agg(F.bit_or("bit").alias("_mask"))
+
+
+def _drop_masked(rows: DataFrame, masks: DataFrame, keys: Sequence[str]) -> DataFrame:
+    packed, slot = _pack(rows, keys)
+    unmasked = both(F.col("bit"), F.col("_mask")).eqNullSafe(0) | F.col("_mask").isNull()
+    return packed.join(materialize(masks), slot, "left").where(unmasked).select(*rows.columns)
 
 
 def first_source_wins(rows: DataFrame, keys: Sequence[str], source: str = "source_ord") -> DataFrame:
@@ -50,19 +55,37 @@ def first_source_wins(rows: DataFrame, keys: Sequence[str], source: str = "sourc
     The result equals loading the sources one by one, each adding only keys not yet stored. Only
     the keys that a later source loses are looked up, so the rows are not shuffled if those are few.
     """
-    packed, slot = _pack(rows, keys)
+    held = _held(rows, [*keys, source])
+    slot = held.drop(source, "_mask").columns
     earlier = Window.partitionBy(*slot).orderBy(source).rowsBetween(Window.unboundedPreceding, -1)
-    held = packed.groupBy(*slot, source).agg(F.bit_or("_bit").alias("_mask"))
-    lost = held.withColumn("_mask", F.col("_mask").bitwiseAND(F.bit_or("_mask").over(earlier)))
-    return _drop_masked(packed, lost.where(F.col("_mask") != 0), [*slot, source]).select(*rows.columns)
+    lost = held.withColumn("_mask", both(F.col("_mask"), F.bit_or("_mask").over(earlier)))
+    return _drop_masked(rows, lost.where(F.col("_mask") != 0), [*keys, source])
 
 
-def without_keys(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in ``stored``; a null equals nothing.
+def new_keys_only(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a batch whose key does not occur in a much larger table; a null equals nothing.
 
     ``stored`` is read once, during the call, so it may be appended to afterwards.
     """
+    offered = _held(batch, keys).drop("_mask")
+    return _drop_masked(batch, _held(stored, keys).join(offered, offered.columns, "left_semi"), keys)
+
+
+def without_keys(rows: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a large table whose key does not occur in a batch; a null equals nothing."""
+    return _drop_masked(rows, _held(batch, keys), keys)
+
+
+def possible_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose non-null key occurs more than once, and few others; the rest need no grouping.
+
+    A key that occurs an even number of times cancels out of its slot's XOR. Where those keys,
+    counted twice each, do not explain all the slot's rows, the whole slot is kept.
+    """
     packed, slot = _pack(rows, keys)
-    held = _pack(stored, keys)[0].groupBy(*slot).agg(F.bit_or("_bit").alias("_mask"))
-    relevant = held.join(packed.select(*slot).distinct(), slot, "left_semi")
-    return _drop_masked(packed, relevant, slot).select(*rows.columns)
+    held = F.bit_or("bit")
+    even = both(held, other_days(F.bit_xor("bit")))
+    explained = F.count("*") == F.bit_count(held) + F.bit_count(even)
+    suspects = packed.groupBy(*slot).agg(F.when(explained, even).otherwise(held).alias("_mask"))
+    marked = packed.join(materialize(suspects.where(F.col("_mask") != 0)), slot)
+    return marked.where(both(F.col("bit"), F.col("_mask")) != 0).select(*rows.columns)

@@ -14,12 +14,13 @@ from stayscope.functions.parsing import null_if_missing, parse_integer, parse_nu
 from stayscope.session import concurrently
 from stayscope.sources.city_csv import CityRecords
 from stayscope.sources.records import source_fields
-from stayscope.sources.scratch import materialize, materialize_with_values
+from stayscope.sources.scratch import materialize
 
 SAMPLE_SIZE = 5
 COLUMN_KEY = ["city", "column_name"]
 
 _HEAD_ROWS = 40
+_NARROW_TABLE_COLUMNS = 16
 
 
 def cells(rows: DataFrame, *kept: str, fields: Mapping[str, Column] | None = None) -> DataFrame:
@@ -38,13 +39,27 @@ def header_columns(headers: DataFrame) -> DataFrame:
     return columns.withColumn("position", F.col("position") + 1)
 
 
+def _row_text(rows: DataFrame) -> Column:
+    """A row's fields as an array, with empty text for every kind of missing value.
+
+    A narrow table gets compiled code for each column. For a wide one that code grows too large for
+    the JVM to optimise, and one loop over the array is faster.
+    """
+
+    def filled(field: Column) -> Column:
+        return F.coalesce(null_if_missing(field), F.lit(""))
+
+    fields = source_fields(rows).values()
+    narrow = len(fields) <= _NARROW_TABLE_COLUMNS
+    return F.array(*map(filled, fields)) if narrow else F.transform(F.array(*fields), filled)
+
+
 def table_shape(rows: DataFrame) -> DataFrame:
     """Each city's ``row_count`` and ``duplicate_count``, the rows that equal an earlier one as text.
 
     Rows are compared by a 128-bit fingerprint, so that their text is never shuffled.
     """
-    row = F.transform(F.array(*source_fields(rows).values()), lambda field: F.nvl(null_if_missing(field), F.lit("")))
-    texts = rows.select("city", row.alias("row"))
+    texts = rows.select("city", _row_text(rows).alias("row"))
     fingerprint = [F.xxhash64(F.lit(seed), "row") for seed in (1, 2)]
     distinct_rows = texts.groupBy("city", *fingerprint).agg(F.count("*").alias("copies"))
     return distinct_rows.groupBy("city").agg(
@@ -131,9 +146,8 @@ def profile_with_samples(records: CityRecords, size: int = SAMPLE_SIZE) -> tuple
     )
     complete = early.where(F.col("position") == size).select(*COLUMN_KEY, F.lit(True).alias("settled"))
     text_columns = profile.where(F.col("kind") == "text").join(complete, COLUMN_KEY, "left")
-    unsettled, names = materialize_with_values(
-        text_columns.where(F.col("settled").isNull()).select(*COLUMN_KEY), "column_name"
-    )
+    unsettled = materialize(text_columns.where(F.col("settled").isNull()).select(*COLUMN_KEY))
+    names = {row.column_name for row in unsettled.select("column_name").distinct().collect()}
     samples = early.join(text_columns.where("settled"), COLUMN_KEY, "left_semi")
     if names:
         fields = {name: field for name, field in source_fields(records.rows).items() if name in names}

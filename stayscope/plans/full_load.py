@@ -22,8 +22,9 @@ from stayscope.plans.layout import Layout
 from stayscope.plans.loads import publish
 from stayscope.plans.run_records import record_run, status_of, timed
 from stayscope.session import concurrently
+from stayscope.sources.files import list_folders
 from stayscope.sources.landed import Snapshot
-from stayscope.sources.scratch import materialize
+from stayscope.sources.scratch import materialize, scratch_scope
 from stayscope.sources.storage import Location
 
 CITIES_PER_WAVE = 20_000
@@ -85,7 +86,8 @@ class FullLoad:
         pending = self._pending_cities()
         waves = max(1, math.ceil(pending.count() / cities_per_wave))
         for wave in range(waves):
-            self.begin_wave(pending.where(F.pmod(F.hash("city"), F.lit(waves)) == wave)).complete()
+            with scratch_scope(self._spark):
+                self.begin_wave(pending.where(F.pmod(F.hash("city"), F.lit(waves)) == wave)).complete()
 
         statuses = materialize(last_row(self._committed("statuses"), ["city"], ["attempt"]))
         tables = (self._committed(table) for table in ("listings", "calendar", "neighbourhoods"))
@@ -96,24 +98,25 @@ class FullLoad:
         outcomes = statuses.select("city", "source_ord", "status", "error", "attempt")
         return materialize(warehouse.with_row_counts(outcomes))
 
-    def begin_wave(self, cities: DataFrame) -> Wave:
+    def begin_wave(self, manifest: DataFrame) -> Wave:
         """Fetch and check the files of some manifest rows. Nothing counts until the wave is completed."""
         start = datetime.now()
-        receipts = ingest(cities, self._layout.raw, self._store)
-        checks = landing.check_files(landing.files_received(cities, receipts))
+        receipts = ingest(manifest, self._layout.raw, self._store)
+        checks = landing.check_files(landing.files_received(manifest, receipts))
         error = F.nullif(F.array_join(F.sort_array(F.collect_list(landing.problem())), "; "), F.lit(""))
         header = F.max(F.when(F.col("file_name") == landing.LISTINGS_FILE, F.col("header")))
-        statuses = materialize(
+        cities = materialize(
             checks.groupBy("city", "source_ord").agg(
                 status_of(error).alias("status"),
                 error.alias("error"),
                 header.alias("listings_header"),
                 F.lit(self._attempt).alias("attempt"),
+                F.collect_list(F.struct("file_name", "verdict", "header", "parts")).alias("files"),
             )
         )
-        sound_files = checks.join(statuses.where(F.col("status") == "success"), "city", "left_semi")
+        sound_files = cities.where(F.col("status") == "success").select("city", "source_ord", F.inline("files"))
         self._waves_begun += 1
-        return Wave(f"{self._run}/{self._attempt}/{self._waves_begun}", start, statuses, sound_files)
+        return Wave(f"{self._run}/{self._attempt}/{self._waves_begun}", start, cities.drop("files"), sound_files)
 
     def _pending_cities(self) -> DataFrame:
         if not self._committed_waves():
@@ -130,7 +133,7 @@ class FullLoad:
         return self._spark.read.parquet(*paths, mergeSchema=table == "listings")
 
     def _folders(self, parent: str) -> list[str]:
-        return [f"{parent}/{name}" for name in Location(self._spark, parent).folder_names()]
+        return [f"{parent}/{name}" for name in list_folders(Location(self._spark, parent).uri)]
 
     def _exists(self, path: str) -> bool:
         return Location(self._spark, path).exists()

@@ -10,7 +10,7 @@ from stayscope.operators.listings import type_offer
 from stayscope.operators.nights import NIGHT_KEY, is_booked, keyed_nights, type_nights
 from stayscope.plans.star import NIGHT_COLUMNS
 from stayscope.sources.landed import batch_numbers
-from stayscope.sources.scratch import materialize_with_values
+from stayscope.sources.scratch import materialize
 from stayscope.sources.tables import BUCKETS, Table, hash_bucket
 
 
@@ -72,10 +72,13 @@ class FreshestNights:
         unversioned = {"update_id": F.lit(None), "scraped_at": F.lit(None), "month": F.trunc("date", "month")}
         self.table.replace(fact.withColumns(unversioned))
 
-    def load(self, batch: DataFrame) -> None:
-        """Merge raw calendar updates, skipping those without a full key. A stopped merge can be rerun."""
+    def load(self, batch: DataFrame) -> list[str]:
+        """Merge the raw calendar updates that have a full key, and name the months that were rewritten.
+
+        A stopped merge can be rerun.
+        """
         updates = keyed_nights(batch).withColumn("month", F.trunc("date", "month"))
-        self.table.merge_latest(updates, self._key, ["scraped_at", "update_id"])
+        return self.table.merge_latest(updates, self._key, ["scraped_at", "update_id"])
 
 
 class CityListings:
@@ -99,13 +102,12 @@ class CityListings:
 
     def refresh(self, updates: DataFrame) -> None:
         """Replace each updated city by the priced listings of its newest snapshot, even if there are none."""
-        dates = updates.groupBy("city").agg(F.max("snapshot_date").alias("snapshot_date"))
-        newest, cities = materialize_with_values(dates, "city")
+        newest = materialize(updates.groupBy("city").agg(F.max("snapshot_date").alias("snapshot_date")))
         sent = type_offer(updates.join(newest, ["city", "snapshot_date"], "left_semi")).select(
             *self.table.columns, "update_id", F.when(F.col("id").isNull(), F.col("update_id")).alias("unkeyed")
         )
         priced = last_row(sent, ["city", "id", "unkeyed"], ["update_id"]).where(F.col("price") > 0)
-        self.table.rewrite_partitions(cities, lambda _: priced)
+        self.table.replace_partitions(priced, self.table.partitions_of(newest))
 
 
 def listing_versions(observations: DataFrame) -> DataFrame:

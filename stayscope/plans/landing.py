@@ -1,7 +1,6 @@
 """Check the cities' raw CSV files and land their records as Parquet.
 
-A gzip file cannot be split, so it is parsed here, one file to a task, and all later work runs on
-the landed tables.
+The files are parsed once, here, and all later work runs on the landed tables.
 """
 
 from collections.abc import Sequence
@@ -87,7 +86,7 @@ def _named(checks: DataFrame, name: str) -> DataFrame:
 
 def _read(files: DataFrame, names: Sequence[str]) -> DataFrame:
     labels = [column for column in ("city", "source_ord") if column in files.columns]
-    return read_csv(files.select(*labels, "path"), names)
+    return read_csv(files.select(*labels, F.inline("parts")), names)
 
 
 def read_listings(checks: DataFrame) -> CityRecords:

@@ -8,17 +8,25 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# No result depends on these, so every job also runs on a session made elsewhere.
+TUNING = {
+    "spark.ui.enabled": "false",
+    # A megabyte of calendar Parquet holds about a million rows, so even small files are worth splitting.
+    "spark.sql.files.openCostInBytes": "256k",
+    # One load compiles more than the default hundred pieces of code, and repeats them for every wave or batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording a call site for every column expression takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Tables have a folder per city, and the default lists each folder in a task of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+}
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """Return a session for the command line and for tests.
 
-    No result depends on these settings, so every job also runs on a session made elsewhere.
-    Without ``master``, the one given to ``spark-submit`` applies.
-    """
-    builder = SparkSession.builder.appName("stayscope").config("spark.ui.enabled", "false")
-    if master:
-        builder = builder.master(master)
-    return builder.config(map=settings or {}).getOrCreate()
+def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+    """A session tuned for these jobs. Without ``master``, the one given to ``spark-submit`` applies."""
+    builder = SparkSession.builder.appName("stayscope").config(map=TUNING | (settings or {}))
+    return (builder.master(master) if master else builder).getOrCreate()
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

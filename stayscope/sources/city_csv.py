@@ -11,13 +11,12 @@ from dataclasses import dataclass
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyarrow.fs import FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayscope.functions.parsing import null_if_missing
-from stayscope.sources.csv_reader import read_csv, read_header
-from stayscope.sources.files import list_folder, rename_file, visit_files
+from stayscope.sources.csv_reader import PART_COLUMNS, read_csv, read_header
+from stayscope.sources.files import list_files, list_folders, rename_file, run_for_effect, visit_files
 from stayscope.sources.records import header_names, source_fields
 from stayscope.sources.scratch import materialize
 from stayscope.sources.storage import Location
@@ -54,21 +53,24 @@ class CityRecords:
 def city_folders(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
     """The ``city`` and ``folder`` of every folder under ``root`` named ``<prefix><city>``."""
     uri = Location(spark, root).uri
-    names = [name for name in list_folder(uri, FileType.Directory) if name.startswith(prefix)]
+    names = [name for name in list_folders(uri) if name.startswith(prefix)]
     cities = pa.array([unquote(name.removeprefix(prefix)) for name in names], pa.string())
     folders = pa.array([f"{uri}/{name}" for name in names], pa.string())
     return spark.createDataFrame(pa.table({"city": cities, "folder": folders}))
 
 
-def _part_names(folder: str) -> list[str]:
-    parts = filter(None, map(_PART_NAME.match, list_folder(folder, FileType.File)))
-    return [part.string for part in sorted(parts, key=lambda part: int(part[1]))]
+def _part_sizes(folder: str) -> dict[str, int]:
+    sizes = list_files(folder)
+    parts = sorted(filter(None, map(_PART_NAME.match, sizes)), key=lambda part: int(part[1]))
+    return {part.string: sizes[part.string] for part in parts}
 
 
 def _describe_parts(city: dict) -> Iterator[dict]:
-    paths = [f"{city['folder']}/{name}" for name in _part_names(city["folder"])]
-    for part, path in enumerate(paths):
-        yield {"_part": part, "path": path, "header": read_header(path) if part == 0 else None}
+    """Each part numbers its records in a range of its own, so ``row_ord`` keeps their order but has gaps."""
+    for place, (name, size) in enumerate(_part_sizes(city["folder"]).items()):
+        path = f"{city['folder']}/{name}"
+        header = read_header(path) if place == 0 else None
+        yield {"path": path, "byte_count": size, "records_before": place << 32, "header": header}
 
 
 def read_city_csv(spark: SparkSession, root: str, city: str | None = None) -> CityRecords:
@@ -76,10 +78,9 @@ def read_city_csv(spark: SparkSession, root: str, city: str | None = None) -> Ci
     folders = city_folders(spark, root, "city=")
     if city is not None:
         folders = folders.where(F.col("city") == city)
-    parts = materialize(visit_files(folders, _describe_parts, "_part bigint, path string, header array<string>"))
-    records = read_csv(parts.select("city", "_part", "path"), header_names(parts))
-    rows = records.withColumn("row_ord", F.shiftleft("_part", 32) + F.col("row_ord")).drop("_part")
-    return CityRecords(parts.where(F.col("_part") == 0).select("city", "header"), rows)
+    parts = materialize(visit_files(folders, _describe_parts, f"{PART_COLUMNS}, header array<string>"))
+    headers = parts.select("city", "header").dropna()
+    return CityRecords(headers, read_csv(parts.drop("folder", "header"), header_names(headers)))
 
 
 def _csv_field(value: Column) -> Column:
@@ -105,11 +106,11 @@ def _plan_parts(records: CityRecords, rows_per_part: int) -> tuple[DataFrame, in
     return cities.withColumns({"parts": parts, "first_task": first_task}), tasks
 
 
-def _name_parts_csv(city: dict) -> Iterator[dict]:
-    for name in _part_names(city["folder"]):
+def _name_parts_csv(city: dict) -> list[dict]:
+    for name in _part_sizes(city["folder"]):
         if name.endswith(".txt"):
             rename_file(f"{city['folder']}/{name}", f"{name.removesuffix('.txt')}.csv")
-            yield {"part": name}
+    return []
 
 
 def write_city_csv(records: CityRecords, root: str, rows_per_part: int = ROWS_PER_PART) -> None:
@@ -149,4 +150,4 @@ def write_city_csv(records: CityRecords, root: str, rows_per_part: int = ROWS_PE
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("city").text(root)
 
     written = city_folders(cities.sparkSession, root, "city=").join(cities, "city", "left_semi")
-    visit_files(written, _name_parts_csv, "part string").write.format("noop").mode("append").save()
+    run_for_effect(visit_files(written, _name_parts_csv))

@@ -1,110 +1,193 @@
 """Read many CSV files, each by its own header, in one Spark job.
 
 Spark's CSV source binds all files of a scan to one column order, replaces broken UTF-8 without
-notice, rewrites line ends inside quotes and fails the whole scan on one damaged file. Here each
-task streams its files through the standard CSV reader instead, in batches of bounded size.
-Typing and everything after it happens in Spark.
+notice, rewrites line ends inside quotes, fails the whole scan on one damaged file, and leaves a
+gzip file of any size to one task. Here a first pass unzips and checks each file and cuts a large
+one into parts of whole records. Spark deals the parts over all cores, where Arrow splits them into
+columns. Typing and everything after it happens in Spark.
 """
 
-import csv
+import codecs
 import gzip
-import io
+import math
+import re
+import uuid
 import zlib
-from collections.abc import Iterator, Sequence
-from itertools import islice
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyarrow import csv
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from stayscope.functions.parsing import MISSING_MARKERS
-from stayscope.sources.files import open_file, spread, visit_files
+from stayscope.sources.files import open_file, save_file, spread, visit_files
 from stayscope.sources.records import column_for
+from stayscope.sources.scratch import scratch_path
+
+# A part is a CSV file with a header. Its records are numbered on from ``records_before``.
+PART_COLUMNS = "path string, byte_count bigint, records_before bigint"
+PART_BYTES = 8 << 20
+
+_TASK_BYTES = 256 << 20
+_LONGEST_RECORD_BYTES = 256 << 20
+
+# A quote opens a field only at its start, and must then close at its end. Elsewhere it is text.
+_QUOTED = rb'(?<![^,\r\n])"[^"]*+(?:""[^"]*+)*+"(?=[,\r\n])'
+_RECORD = rb'[^"\n]*+(?:(?:' + _QUOTED + rb'|(?<=[^,\r\n])")[^"\n]*+)*+\n'
+_RECORDS = re.compile(rb"(?:" + _RECORD + rb")*+")
+_HEADER = re.compile(rb"[\r\n]*+" + _RECORD)
+
+
+class _Malformed(Exception):
+    """Text that is not a header followed by whole records."""
 
-_FIELDS_PER_BATCH = 200_000
-_LONGEST_FIELD = 2**31 - 1
 
 # Faults in the content. Any other error, such as a storage outage, fails the task so that Spark retries it.
-_DAMAGE = (EOFError, gzip.BadGzipFile, zlib.error, UnicodeDecodeError, csv.Error)
+_DAMAGE = (EOFError, gzip.BadGzipFile, zlib.error, UnicodeDecodeError, pa.ArrowInvalid, _Malformed)
 
 
-def _records(path: str) -> Iterator[list[str]]:
-    csv.field_size_limit(_LONGEST_FIELD)
-    with open_file(path) as stored:
-        content = gzip.GzipFile(fileobj=stored, mode="rb") if path.endswith(".gz") else stored
-        text = io.TextIOWrapper(content, encoding="utf-8-sig", newline="")
-        yield from filter(None, csv.reader(text, strict=True))
+def _chunks(path: str, size: int) -> Iterator[bytes]:
+    with open_file(path) as content:
+        if path.endswith(".gz"):
+            content = gzip.GzipFile(fileobj=content, mode="rb")
+        elif path.endswith(".lz4"):
+            content = pa.CompressedInputStream(content, "lz4")
+        yield from iter(partial(content.read, size), b"")
 
 
-def read_header(path: str) -> list[str]:
-    """The column names of a readable file."""
-    return next(_records(path))
+def _pieces(path: str, size: int = PART_BYTES) -> Iterator[tuple[bytes, bool]]:
+    """The file as CSV texts of about ``size`` bytes that each begin with its header, and whether each is the last."""
+    chunks = _chunks(path, size)
+    text = next(chunks, b"").removeprefix(codecs.BOM_UTF8)
+    for chunk in chunks:
+        header, end = _HEADER.match(text), _RECORDS.match(text).end()
+        if header and end > header.end():
+            yield text[:end], False
+            text = header[0] + text[end:]
+        if len(text) > _LONGEST_RECORD_BYTES:
+            raise _Malformed("a quote stays open or a record never ends")
+        text += chunk
+    yield text + b"\n", True
 
 
-def _check_to_end(path: str) -> dict:
-    records = _records(path)
-    header = next(records, None)
-    if header is None:
-        raise csv.Error("the file has no header")
-    count = 0
-    for count, record in enumerate(records, start=1):
-        if len(record) != len(header):
-            raise csv.Error(f"record {count} has {len(record)} fields, the header has {len(header)}")
-    return {"header": header, "record_count": count}
+def _parse(text: bytes, wanted: csv.ConvertOptions | None = None, on_wrong_width=None) -> pa.Table:
+    reading = csv.ReadOptions(use_threads=False, block_size=len(text))
+    parsing = csv.ParseOptions(newlines_in_values=True, invalid_row_handler=on_wrong_width)
+    return csv.read_csv(pa.BufferReader(text), reading, parsing, wanted)
 
 
-def _inspect(file: dict) -> Iterator[dict]:
-    try:
-        yield {"found": True, **_check_to_end(file["path"])} if file["path"] else {"found": False}
-    except FileNotFoundError:
-        yield {"found": False}
-    except _DAMAGE as damage:
-        yield {"found": True, "damage": str(damage)}
+def _header_of(text: bytes) -> list[str]:
+    if not (header := _HEADER.match(text)):
+        raise _Malformed("the file has no header")
+    return _parse(header[0]).column_names
 
 
-def inspect_csv(files: DataFrame) -> DataFrame:
+def read_header(path: str) -> list[str]:
+    """The column names of a readable file."""
+    text, _ = next(_pieces(path, 1 << 16))
+    return _header_of(text)
+
+
+def _as_text(names: Sequence[str]) -> csv.ConvertOptions:
+    return csv.ConvertOptions(
+        include_columns=names,
+        include_missing_columns=True,
+        column_types=dict.fromkeys(names, pa.string()),
+        null_values=MISSING_MARKERS,
+        strings_can_be_null=True,
+    )
+
+
+def _count_records(text: bytes, header: list[str]) -> int:
+    faults = []
+
+    def note(record: csv.InvalidRow) -> str:
+        faults.append(f"a record has {record.actual_columns} fields, the header has {record.expected_columns}")
+        return "skip"
+
+    count = _parse(text, _as_text(header[:1]), note).num_rows
+    if faults:
+        raise _Malformed(faults[0])
+    return count
+
+
+def _check_and_cut(path: str, parts_dir: str, part_bytes: int) -> dict:
+    parts, count = [], 0
+    for text, is_last in _pieces(path, part_bytes):
+        text.decode("utf-8")
+        if is_last and not _RECORDS.fullmatch(text):
+            raise _Malformed("a quote stays open")
+        header = _header_of(text)
+        part = {"path": path, "byte_count": len(text), "records_before": count}
+        count += _count_records(text, header)
+        if parts or not is_last:
+            part["path"] = f"{parts_dir}/{uuid.uuid4().hex}.csv.lz4"
+            save_file(part["path"], [pa.compress(text, "lz4")])
+        parts.append(part)
+    return {"header": header, "record_count": count, "parts": parts}
+
+
+def inspect_csv(files: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
     """Read the file at each row's ``path`` to its end, and add what was seen.
 
     ``found`` says whether it exists. ``damage`` describes broken gzip or UTF-8, a missing header,
-    an open quote or a record of the wrong width. A sound file has ``header`` and ``record_count``.
+    an open quote or a record of the wrong width. A sound file has ``header``, ``record_count`` and
+    the ``parts`` to read it from: the file itself if it is small, else pieces in scratch space.
     """
+    parts_dir = scratch_path(files.sparkSession, "parts")
+
+    def inspect(file: dict) -> Iterator[dict]:
+        try:
+            yield {"found": True, **_check_and_cut(file["path"], parts_dir, part_bytes)} if file["path"] else {}
+        except FileNotFoundError:
+            yield {}
+        except _DAMAGE as damage:
+            yield {"found": True, "damage": str(damage)}
+
     findings = "found boolean, damage string, header array<string>, record_count bigint"
-    return visit_files(files, _inspect, findings)
-
-
-def _file_columns(path: str, names: Sequence[str]) -> Iterator[list[pa.Array]]:
-    """Batches of a file as its record numbers followed by one array for each name."""
-    records = _records(path)
-    header = next(records)
-    places = {name: header.index(name) for name in names if name in header}
-    done = 0
-    while chunk := list(islice(records, 1 + _FIELDS_PER_BATCH // len(header))):
-        size = len(chunk)
-        text = pa.array([record[place] for place in places.values() for record in chunk], pa.string())
-        values = pc.if_else(pc.is_in(text, pa.array(MISSING_MARKERS)), None, text)
-        fields = {name: values.slice(index * size, size) for index, name in enumerate(places)}
-        numbers, absent = pa.array(np.arange(done + 1, done + size + 1)), pa.nulls(size, pa.string())
-        yield [numbers, *(fields.get(name, absent) for name in names)]
-        done += size
-
-
-def read_csv(files: DataFrame, names: Sequence[str]) -> DataFrame:
-    """The records of the readable file at each row's ``path``.
-
-    A record has the other columns of its file's row, its place in the file from 1 as ``row_ord``,
-    and the named fields as untouched text, null for a missing marker or a name that the header lacks.
+    return visit_files(files, inspect, f"{findings}, parts array<struct<{PART_COLUMNS}>>").fillna({"found": False})
+
+
+def _combined(tables: Iterable[pa.Table]) -> Iterator[pa.RecordBatch]:
+    """Join the tables of small files into batches that are worth handing to Spark."""
+    held, size = [], 0
+    for table in tables:
+        held.append(table)
+        size += table.get_total_buffer_size()
+        if size >= PART_BYTES:
+            yield from pa.concat_tables(held).combine_chunks().to_batches()
+            held, size = [], 0
+    if held:
+        yield from pa.concat_tables(held).combine_chunks().to_batches()
+
+
+def read_csv(parts: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The records of readable parts, which are rows with the ``PART_COLUMNS``.
+
+    A record has the other columns of its part, its number as ``row_ord``, and the named fields as
+    untouched text, null for a missing marker or a name that the header lacks.
     """
-    carried = files.drop("path").schema
+    carried = parts.drop("path", "byte_count", "records_before").schema
     fields = [StructField(column_for(name), StringType()) for name in names]
     schema = StructType([*carried, StructField("row_ord", LongType()), *fields])
+    arrow_schema = to_arrow_schema(schema)
 
-    def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        wanted = _as_text(names)
         for batch in batches:
-            for index, path in enumerate(batch["path"].to_pylist()):
-                for columns in _file_columns(path, names):
-                    labels = [pa.repeat(batch[name][index], len(columns[0])) for name in carried.names]
-                    yield pa.RecordBatch.from_arrays(labels + columns, schema.names)
-
-    return spread(files).mapInArrow(read_batches, schema)
+            for index, part in enumerate(batch.to_pylist()):
+                done = part["records_before"]
+                for text, _ in _pieces(part["path"], 2 * PART_BYTES):
+                    records = _parse(text, wanted)
+                    labels = [pa.repeat(batch[name][index], len(records)) for name in carried.names]
+                    numbers = pa.array(done + 1 + np.arange(len(records)))
+                    yield pa.table([*labels, numbers, *records.columns], schema=arrow_schema)
+                    done += len(records)
+
+    tasks = math.ceil((parts.agg(F.sum("byte_count")).first()[0] or 0) / _TASK_BYTES)
+    return spread(parts, tasks).mapInArrow(lambda batches: _combined(tables(batches)), schema)

@@ -11,21 +11,24 @@ from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 _URI = re.compile(r"(?P<scheme>[a-z][a-z0-9]*):(?://(?P<authority>[^/]*))?(?P<path>/.*)", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3"}
+_CONNECTIONS: dict[str, tuple[fs.FileSystem, str]] = {}
 
 
 def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
     parts = _URI.fullmatch(uri)
     if not parts:
         raise ValueError(f"not an absolute path with a scheme: {uri}")
-    scheme = _ARROW_SCHEMES.get(parts["scheme"], parts["scheme"])
-    system, root = fs.FileSystem.from_uri(f"{scheme}://{parts['authority'] or ''}/")
+    store = f"{_ARROW_SCHEMES.get(parts['scheme'], parts['scheme'])}://{parts['authority'] or ''}/"
+    if store not in _CONNECTIONS:
+        _CONNECTIONS[store] = fs.FileSystem.from_uri(store)
+    system, root = _CONNECTIONS[store]
     return system, root.rstrip("/") + parts["path"]
 
 
@@ -64,11 +67,19 @@ def rename_file(uri: str, name: str) -> None:
     system.move(path, f"{path.rpartition('/')[0]}/{name}")
 
 
-def list_folder(uri: str, kind: fs.FileType) -> list[str]:
-    """Names of the files or folders directly inside a folder; none if it is absent."""
+def _entries(uri: str) -> list[fs.FileInfo]:
     system, path = _resolve(uri)
-    entries = system.get_file_info(fs.FileSelector(path, allow_not_found=True))
-    return sorted(entry.base_name for entry in entries if entry.type == kind)
+    return system.get_file_info(fs.FileSelector(path, allow_not_found=True))
+
+
+def list_files(uri: str) -> dict[str, int]:
+    """The names and sizes of the files directly inside a folder; none if it is absent."""
+    return {entry.base_name: entry.size for entry in _entries(uri) if entry.is_file}
+
+
+def list_folders(uri: str) -> list[str]:
+    """The sorted names of the folders directly inside a folder; none if it is absent."""
+    return sorted(entry.base_name for entry in _entries(uri) if entry.type == fs.FileType.Directory)
 
 
 def path_segment(name: Column) -> Column:
@@ -81,18 +92,18 @@ def path_segment(name: Column) -> Column:
     return F.when(name == "", "%").when(name.isin(".", ".."), dots_encoded).otherwise(escaped)
 
 
-def spread(files: DataFrame) -> DataFrame:
-    """Deal a list of files over all cores; Spark would size its tasks by the list, not the files."""
-    return files.repartition(files.sparkSession.sparkContext.defaultParallelism)
+def spread(files: DataFrame, tasks: int = 0) -> DataFrame:
+    """Deal a list of files over all cores, or more ``tasks``; Spark would size tasks by the list, not the files."""
+    return files.repartition(max(tasks, files.sparkSession.sparkContext.defaultParallelism))
 
 
-def visit_files(files: DataFrame, visit: Callable[[dict], Iterable[dict]], findings: str) -> DataFrame:
+def visit_files(files: DataFrame, visit: Callable[[dict], Iterable[dict]], findings: str = "") -> DataFrame:
     """Call ``visit`` in a task for each row that describes a file or folder.
 
     Each dictionary that it yields holds the columns declared in ``findings`` and becomes an
     output row, next to the columns of the input row.
     """
-    schema = StructType([*files.schema, *StructType.fromDDL(findings)])
+    schema = StructType([*files.schema, *StructType.fromDDL(f"struct<{findings}>")])
     arrow_schema = to_arrow_schema(schema)
 
     def visit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,6 +114,29 @@ def visit_files(files: DataFrame, visit: Callable[[dict], Iterable[dict]], findi
     return spread(files).mapInArrow(visit_batches, schema)
 
 
+def run_for_effect(rows: DataFrame) -> None:
+    """Compute rows whose tasks write files, and keep none of them."""
+    rows.write.format("noop").mode("append").save()
+
+
+def _copy(file: dict) -> list[dict]:
+    (system, source), (_, target) = _resolve(file["source"]), _resolve(file["target"])
+    system.create_dir(target.rpartition("/")[0])
+    system.copy_file(source, target)
+    return []
+
+
+def copy_folders(spark: SparkSession, folders: Iterable[str], parent: str) -> None:
+    """Copy the files of some folders into folders of the same names under ``parent``, on the same storage."""
+    files = [
+        {"source": f"{folder}/{name}", "target": f"{parent}/{folder.rpartition('/')[2]}/{name}"}
+        for folder in folders
+        for name in list_files(folder)
+    ]
+    if files:
+        run_for_effect(visit_files(spark.createDataFrame(pa.Table.from_pylist(files)), _copy))
+
+
 def saving_files(files: DataFrame) -> DataFrame:
     """The rows without ``content``; computing them saves each content under its non-null ``path``."""
 
@@ -122,4 +156,4 @@ def write_documents(documents: DataFrame, folder_uri: str) -> None:
         F.concat(F.lit(f"{folder_uri}/"), path_segment(F.col("file_name"))).alias("path"),
         F.col("document").cast("binary").alias("content"),
     )
-    saving_files(files).write.format("noop").mode("append").save()
+    run_for_effect(saving_files(files))

@@ -62,9 +62,3 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_path(spark, "rows")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
-
-
-def materialize_with_values(rows: DataFrame, column: str) -> tuple[DataFrame, list[str]]:
-    """Materialize the rows, and list as text the distinct values of a column that names partitions or fields."""
-    stored = materialize(rows)
-    return stored, [row[0] for row in stored.select(F.col(column).cast("string")).distinct().collect()]

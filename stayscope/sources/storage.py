@@ -22,10 +22,9 @@ class Location:
         """Whether a file or folder is there."""
         return self._files.exists(self._path)
 
-    def folder_names(self) -> list[str]:
-        """The sorted names of the folders directly inside; none if the path is absent."""
-        entries = self._files.listStatus(self._path) if self.exists() else []
-        return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+    def make_folder(self) -> None:
+        """Create the folder, with its parents, unless it is there."""
+        self._files.mkdirs(self._path)
 
     def read_text(self) -> str:
         """The content of a small UTF-8 file; empty if it is absent."""
@@ -51,7 +50,13 @@ class NewFolder(Location):
 
     def __init__(self, spark: SparkSession, parent: str):
         super().__init__(spark, f"{parent}/stayscope-{uuid.uuid4().hex}")
-        self._files.mkdirs(self._path)
+        self.make_folder()
+
+    def hand_over(self, name: str, target: Location) -> None:
+        """Move a folder that was written in here to a new place, where all its files appear at once."""
+        self._files.mkdirs(target._path.getParent())
+        if target.exists() or not self._files.rename(self._path.suffix(f"/{name}"), target._path):
+            raise OSError(f"cannot move {self.uri}/{name} to {target.uri}")
 
     def remove(self) -> None:
         """Remove the folder now."""

@@ -12,8 +12,9 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from stayscope.operators.keys import last_row, without_keys
-from stayscope.sources.scratch import materialize_with_values, scratch_scope
+from stayscope.operators.keys import last_row, new_keys_only, without_keys
+from stayscope.sources.files import copy_folders, list_files, list_folders
+from stayscope.sources.scratch import materialize, scratch_scope
 from stayscope.sources.storage import Location, NewFolder
 
 BUCKETS = 8
@@ -62,22 +63,30 @@ class Table:
         """Make ``rows`` the whole content."""
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Make ``rows`` the content of the partitions that they fall into; the others stay."""
+    def replace_partitions(self, rows: DataFrame, partitions: Sequence[str] = ()) -> None:
+        """Make ``rows`` the content of the partitions that they fall into, and of the named ``partitions``.
+
+        A named partition that gets no rows ends up empty. All other partitions stay.
+        """
+        stored = self._partition_folders() if partitions else {}
+        old_files = {stored[value]: list_files(stored[value]) for value in partitions if value in stored}
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        # A dynamic overwrite passes over the partitions that are left without rows.
+        for folder, files in old_files.items():
+            if list_files(folder) == files:
+                self._no_rows().drop(self.partition).write.mode("overwrite").parquet(folder)
 
     def append(self, rows: DataFrame) -> None:
         """Add every row, creating the table if it is absent."""
         self._writer(rows).mode("append").parquet(self.path)
 
-    def append_new(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Add and return the rows whose key is not stored yet; stored rows never change.
+    def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Add the rows whose key is not stored yet; stored rows never change.
 
         Every repeat of a new key goes in, and so does every row with a null in its key.
         """
-        new_rows = without_keys(self.conform(rows), self.read(), keys)
-        self.append(new_rows)
-        return new_rows
+        with scratch_scope(self.spark):
+            self.append(new_keys_only(self.conform(rows), self.read(), keys))
 
     def merge(self, changes: DataFrame, keys: Sequence[str], keep: Column | None = None) -> None:
         """Replace all stored rows of the keys in ``changes``; a change that fails ``keep`` only deletes.
@@ -85,67 +94,70 @@ class Table:
         The partition column must follow from the key. Only partitions with changes are rewritten.
         """
         with scratch_scope(self.spark):
-            changes, partitions = materialize_with_values(changes, self.partition)
+            changes = materialize(changes)
             kept = self.conform(changes if keep is None else changes.where(keep))
-            self.rewrite_partitions(
-                partitions, lambda stored: stored.join(changes, list(keys), "left_anti").unionByName(kept)
-            )
+            self._rewrite(changes, lambda stored: stored.join(changes, list(keys), "left_anti").unionByName(kept))
 
-    def merge_latest(self, updates: DataFrame, keys: Sequence[str], version: Sequence[str]) -> None:
-        """Leave each updated key with its one row of highest ``version``, whether new or stored.
+    def merge_latest(self, updates: DataFrame, keys: Sequence[str], version: Sequence[str]) -> list[str]:
+        """Leave each updated key with its one row of highest ``version``, and name the partitions rewritten.
 
         Stored rows without a version lose to any update and otherwise stay, repeats included.
         The order of merges makes no difference, and repeating one changes nothing.
         """
+        updates = self.conform(updates)
 
         def merged(stored: DataFrame) -> DataFrame:
             versioned = F.col(version[0]).isNotNull()
             latest = last_row(stored.where(versioned).unionByName(updates), keys, version)
-            return latest.unionByName(without_keys(stored.where(~versioned), updates, keys))
+            unversioned = stored.where(~versioned)
+            return latest if unversioned.isEmpty() else latest.unionByName(without_keys(unversioned, updates, keys))
 
         with scratch_scope(self.spark):
-            updates, partitions = materialize_with_values(self.conform(updates), self.partition)
-            self.rewrite_partitions(partitions, merged)
+            return self._rewrite(updates, merged)
 
-    def rewrite_partitions(self, partitions: list[str], rebuild: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the partitions with these values by what ``rebuild`` makes of their stored rows.
+    def read_partitions(self, partitions: Sequence[str]) -> DataFrame:
+        """The stored rows of the partitions whose values read as these texts."""
+        return self.read().where(F.col(self.partition).cast("string").isin(list(partitions)))
 
-        The new rows are first written beside the table and noted as pending. If the process stops
-        while they are copied in, the next call finishes that copy before it reads anything.
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The values, as text, of the partitions that some rows fall into."""
+        values = rows.select(self.partition).distinct()
+        return [row[0] for row in values.select(F.col(self.partition).cast("string")).collect()]
+
+    def _rewrite(self, changes: DataFrame, rebuild: Callable[[DataFrame], DataFrame]) -> list[str]:
+        """Replace the partitions that have changes by what ``rebuild`` makes of their stored rows.
+
+        An overwrite that is cut short can lose a partition, so their files are first copied aside,
+        byte for byte, and noted. While that note stands, the next merge begins by restoring them.
         """
-        self._finish_pending()
-        if not partitions:
-            return
-        if self._partition_folders(self.path).keys().isdisjoint(partitions):
+        self._roll_back()
+        partitions, stored = self.partitions_of(changes), self._partition_folders()
+        folders = [stored[value] for value in partitions if value in stored]
+        if not folders:
             self.append(rebuild(self._no_rows()))
-            return
-        stored = self.read().where(F.col(self.partition).cast("string").isin(partitions))
-        staged = NewFolder(self.spark, f"{self.path}/_pending")
-        self._writer(rebuild(stored)).mode("append").parquet(staged.uri)
-        self._pending_note().write_text(json.dumps({"rows": staged.uri, "partitions": partitions}))
-        self._finish_pending()
-        staged.remove()
-
-    def _finish_pending(self) -> None:
+            return partitions
+        backup = NewFolder(self.spark, f"{self.path}/_backup")
+        copy_folders(self.spark, folders, backup.uri)
+        self._backup_note().write_text(json.dumps({"rows": backup.uri, "partitions": partitions}))
+        self.replace_partitions(rebuild(self._read(backup.uri)), partitions)
+        self._backup_note().write_text("")
+        backup.remove()
+        return partitions
+
+    def _roll_back(self) -> None:
         try:
-            pending = json.loads(self._pending_note().read_text())
+            backup = json.loads(self._backup_note().read_text())
         except json.JSONDecodeError:
-            return  # Without a complete note, no copy has begun.
-        writer = self._read(pending["rows"]).write.partitionBy(self.partition)
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
-        # A dynamic overwrite passes over the partitions that are left without rows.
-        emptied = set(pending["partitions"]) - self._partition_folders(pending["rows"]).keys()
-        for value, folder in self._partition_folders(self.path).items() if emptied else ():
-            if value in emptied:
-                self._no_rows().drop(self.partition).write.mode("overwrite").parquet(folder)
-        self._pending_note().write_text("")
+            return  # Without a complete note, no overwrite is under way.
+        self.replace_partitions(self._read(backup["rows"]), backup["partitions"])
+        self._backup_note().write_text("")
 
-    def _pending_note(self) -> Location:
-        return Location(self.spark, f"{self.path}/_pending/note.json")
+    def _backup_note(self) -> Location:
+        return Location(self.spark, f"{self.path}/_backup/note.json")
 
-    def _partition_folders(self, root: str) -> dict[str, str]:
-        prefix = f"{self.partition}="
-        names = [name for name in Location(self.spark, root).folder_names() if name.startswith(prefix)]
+    def _partition_folders(self) -> dict[str, str]:
+        root, prefix = Location(self.spark, self.path).uri, f"{self.partition}="
+        names = [name for name in list_folders(root) if name.startswith(prefix)]
         return {unquote(name.removeprefix(prefix)): f"{root}/{name}" for name in names}
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:

@@ -4,8 +4,10 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stayscope.sources.landed import ARRIVAL_COLUMNS
+from stayscope.sources.storage import Location
 from stayscope.sources.tables import Table, schema_text
 
 _LISTING_TEXT = (
@@ -22,13 +24,20 @@ class Feed:
     columns: Mapping[str, str]
 
     def stream(self, spark: SparkSession, inbox: str) -> DataFrame:
-        """The rows of the files in ``<inbox>/<table>``, as they arrive."""
-        return spark.readStream.schema(schema_text(self.columns)).parquet(f"{inbox}/{self.table}")
+        """The rows of the files under ``<inbox>/<table>``, at any depth, as they arrive."""
+        Location(spark, f"{inbox}/{self.table}").make_folder()
+        files = spark.readStream.schema(schema_text(self.columns)).option("recursiveFileLookup", True)
+        return files.parquet(f"{inbox}/{self.table}")
 
     def deliver(self, rows: DataFrame, inbox: str) -> None:
         """Put rows into the inbox as new files."""
         Table(rows.sparkSession, f"{inbox}/{self.table}", self.columns).append(rows)
 
+    def pack(self, archive: DataFrame, folder: str) -> None:
+        """Write archived rows to ``<folder>/<table>/batch=<batch_no>``, ready to be moved into an inbox."""
+        batches = Table(archive.sparkSession, f"{folder}/{self.table}", self.columns | {"batch": "int"}, "batch")
+        batches.append(archive.withColumn("batch", F.col("batch_no")))
+
 
 LISTING_FEED = Feed(
     "listing_updates",

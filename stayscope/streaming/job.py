@@ -5,13 +5,15 @@ instead, and grows with listings or hours rather than with rows.
 """
 
 from abc import ABC, abstractmethod
+from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from stayscope.sources.landed import batch_numbers, read_table
+from stayscope.sources.files import list_folders
+from stayscope.sources.landed import read_table
 from stayscope.sources.scratch import scratch_scope
+from stayscope.sources.storage import Location, NewFolder
 from stayscope.streaming.feeds import Feed
 
 
@@ -43,14 +45,20 @@ class StreamJob(ABC):
 
         The batches arrive in order. The job stops after each one and resumes from saved progress.
         """
-        inbox = f"{self.folder}/inbox"
-        archives = [read_table(self.spark, data_dir, feed.table) for feed in self.feeds]
-        numbers = {number for archive in archives for number in batch_numbers(archive)}
+        inbox, waiting = f"{self.folder}/inbox", NewFolder(self.spark, self.folder)
+        deliveries = defaultdict(list)
+        for feed in self.feeds:
+            feed.pack(read_table(self.spark, data_dir, feed.table), waiting.uri)
+            for name in list_folders(f"{waiting.uri}/{feed.table}"):
+                deliveries[int(name.removeprefix("batch="))].append(f"{feed.table}/{name}")
         # An archive without rows still gets one empty batch, which creates the output.
-        for number in sorted(numbers) or [0]:
-            for feed, archive in zip(self.feeds, archives):
-                feed.deliver(archive.where(F.col("batch_no") == number), inbox)
+        for feed in () if deliveries else self.feeds:
+            feed.deliver(read_table(self.spark, data_dir, feed.table), inbox)
+        for number in sorted(deliveries) or [0]:
+            for batch in deliveries[number]:
+                waiting.hand_over(batch, Location(self.spark, f"{inbox}/{batch}"))
             self.start(inbox).awaitTermination()
+        waiting.remove()
         return self.result()
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stayscope.functions.arithmetic import percent, positive
 from stayscope.functions.parsing import normalize_room_type, null_if_missing
 from stayscope.functions.times import hour_start
-from stayscope.operators.keys import first_source_wins, without_keys
+from stayscope.operators.keys import first_source_wins, new_keys_only
 from stayscope.operators.listings import distinct_listings, keep_priced
 from stayscope.operators.nights import NIGHT_KEY, night_totals, type_nights
 from stayscope.plans.incremental import FreshestNights
@@ -36,7 +36,7 @@ class AppendNights(TableJob):
 
     def store(self, changes: DataFrame, epoch: int) -> None:
         earlier = self.nights.read().where(F.col("epoch") < epoch)
-        new_nights = without_keys(first_source_wins(changes, NIGHT_KEY, "batch_no"), earlier, NIGHT_KEY)
+        new_nights = new_keys_only(first_source_wins(changes, NIGHT_KEY, "batch_no"), earlier, NIGHT_KEY)
         self.nights.replace_partitions(new_nights.withColumn("epoch", F.lit(epoch)))
 
     def result(self) -> DataFrame:
@@ -47,14 +47,16 @@ class OccupancyByRoomType(TableJob):
     """Keep the occupancy of each city and room type current, every night counting in its freshest state.
 
     The nights are far too many for a state store, so they are merged into a table stored by month.
+    Only the months that a batch rewrites are counted again; the report adds up the monthly counts.
     """
 
     feeds = (CALENDAR_FEED,)
 
     def __init__(self, spark: SparkSession, folder: str, listings: DataFrame):
         super().__init__(spark, folder)
-        counts = {"total_nights": "bigint", "booked_nights": "bigint", "occupancy_rate_pct": "double"}
-        self.report = Table(spark, f"{folder}/report", {"city": "string", "room_type": "string"} | counts)
+        counts = {"city": "string", "room_type": "string", "total_nights": "bigint", "booked_nights": "bigint"}
+        self.report = Table(spark, f"{folder}/report", counts | {"occupancy_rate_pct": "double"})
+        self.months = Table(spark, f"{folder}/months", counts | {"month": "date"}, partition="month")
         self.nights = FreshestNights(spark, f"{folder}/nights", key=("city", *NIGHT_KEY))
         self._homes = materialize(distinct_listings(listings, room_type=normalize_room_type("room_type")))
 
@@ -62,11 +64,11 @@ class OccupancyByRoomType(TableJob):
         return updates
 
     def store(self, changes: DataFrame, epoch: int) -> None:
-        self.nights.load(changes)
-        matched = night_totals(self.nights.table.read(), "city").join(self._homes, ["city", "id"])
-        totals = matched.groupBy("city", "room_type").agg(
-            F.sum("total_nights").alias("total_nights"), F.sum("booked_nights").alias("booked_nights")
-        )
+        sums = [F.sum(name).alias(name) for name in ("total_nights", "booked_nights")]
+        rewritten = self.nights.table.read_partitions(self.nights.load(changes))
+        matched = night_totals(rewritten, "city", "month").join(self._homes, ["city", "id"])
+        self.months.replace_partitions(matched.groupBy("city", "room_type", "month").agg(*sums))
+        totals = self.months.read().groupBy("city", "room_type").agg(*sums)
         self.report.replace(totals.withColumn("occupancy_rate_pct", percent("booked_nights", "total_nights")))
 
     def result(self) -> DataFrame:

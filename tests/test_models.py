@@ -181,7 +181,8 @@ def test_each_sign_of_a_closed_calendar_is_recognised(spark):
             7: "." + "#" * 35 + ".",
         }
     )
-    updates = nights({2: "....#", 5: "#"}).withColumns({"scraped_at": F.lit(1), "update_id": F.lit(1)})
+    superseded = nights({0: "." * 12, 2: "#####"}).withColumn("snapshot_date", F.lit(date(2026, 2, 1)))
+    updates = superseded.union(nights({0: "..###..####.", 2: "....#", 5: "#"}).select("*", F.lit(date(2026, 3, 1))))
     stale = {"last_review": "2024-01-01"}
     listings = raw_listings(spark, [{}, {}, {}, stale, {}, stale, stale, {"minimum_nights": "30"}])
     reviews = spark.createDataFrame([("A", 6, "2026-02-01")], "city string, listing_id bigint, date string")

@@ -1,15 +1,16 @@
 """The shared operators, against direct computations in Python."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import date, timedelta
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from stayscope.operators import day_sets
 from stayscope.operators.components import connected_components
-from stayscope.operators.keys import first_row, first_source_wins, without_keys
+from stayscope.operators.keys import first_row, first_source_wins, new_keys_only, possible_repeats, without_keys
 from stayscope.operators.listings import clean_listings, enrich_listings, resolve_drifted_columns
 from stayscope.operators.ordered import count_before, exact_quantiles, max_before
 from stayscope.sources.landed import read_table
@@ -33,13 +34,32 @@ def test_first_source_wins_equals_loading_sources_in_turn(spark):
     assert_same_rows(first_source_wins(spark.createDataFrame(rows, NIGHTS), KEY), stored)
 
 
-def test_without_keys_lets_null_keys_and_repeats_through(spark):
+@pytest.mark.parametrize("anti_join", [new_keys_only, without_keys])
+def test_anti_joins_let_null_keys_and_repeats_through(spark, anti_join):
     rows, stored = random_nights(2, 600), random_nights(3, 400)
     held = {row[:2] for row in stored if None not in row}
-    unseen = without_keys(spark.createDataFrame(rows, NIGHTS), spark.createDataFrame(stored, NIGHTS), KEY)
+    unseen = anti_join(spark.createDataFrame(rows, NIGHTS), spark.createDataFrame(stored, NIGHTS), KEY)
     assert_same_rows(unseen, [row for row in rows if row[:2] not in held])
 
 
+def test_possible_repeats_hold_every_repeat_and_leave_most_single_rows_out(spark):
+    rows = random_nights(7, 150) + [(2, date(1970, 1, 1), 0)] * 3
+    copies = Counter(row[:2] for row in rows if None not in row)
+    kept = Counter(rows_of(possible_repeats(spark.createDataFrame(rows, NIGHTS), KEY), *KEY))
+    assert all(kept[key] == count for key, count in copies.items() if count > 1)
+    assert {2, 3} <= set(copies.values()) and len(kept) < len(copies) / 2
+
+
+def test_day_sets_split_into_their_unbroken_runs(spark):
+    span_start = date(1970, 1, 1) - timedelta(day_sets.SPAN_DAYS)
+    runs = [(0, 0), (2, 5), (60, 61), (62, 123), (130, 130)]
+    days = [(span_start + timedelta(day),) for first, last in runs for day in range(first, last + 1)]
+    spans = day_sets.with_day_bit(spark.createDataFrame(days * 2, "date date")).groupBy("span")
+    found = day_sets.split_runs(spans.agg(F.bit_or("bit").alias("days")), F.col("days"))
+    ends = found.select(day_sets.first_date(F.col("run")), day_sets.last_date(F.col("run")))
+    assert rows_of(ends) == [tuple(span_start + timedelta(day) for day in run) for run in runs]
+
+
 def test_first_row_keeps_its_nulls(spark):
     rows = spark.createDataFrame([(1, 2, "later"), (1, 1, None)], "key int, place int, name string")
     assert rows_of(first_row(rows, ["key"], ["place"])) == [(1, 1, None)]

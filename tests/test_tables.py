@@ -55,21 +55,20 @@ def test_merge_inserts_updates_and_deletes_in_touched_partitions_only(table, bat
     assert set(Path(table.path, "part=c").iterdir()) == untouched
 
 
-def test_merge_that_stops_with_a_partition_cleared_loses_nothing(table, batch, monkeypatch):
-    table.replace(batch((1, "old", "a"), (2, "only here", "a")))
-    note = Path(table.path, "_pending", "note.json")
+@pytest.mark.parametrize(("next_change", "value_of_first"), [((1, "new", "a"), "new"), ((3, "old", "b"), "old")])
+def test_merge_that_stops_with_a_partition_cleared_loses_nothing(table, batch, monkeypatch, next_change, value_of_first):
+    table.replace(batch((1, "old", "a"), (2, "only here", "a"), (3, "old", "b")))
 
-    def stop_in_mid_copy(_table):
-        if note.exists():
-            batch().drop("part").write.mode("overwrite").parquet(f"{table.path}/part=a")
-            raise InterruptedError
+    def stop_in_mid_overwrite(*_):
+        batch().drop("part").write.mode("overwrite").parquet(f"{table.path}/part=a")
+        raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Table, "_finish_pending", stop_in_mid_copy)
+        patch.setattr(Table, "replace_partitions", stop_in_mid_overwrite)
         table.merge(batch((1, "new", "a")), ["key"])
-    assert table.read().isEmpty()
-    table.merge(batch((1, "new", "a")), ["key"])
-    assert rows_of(table.read()) == [(1, "new", "a"), (2, "only here", "a")]
+    assert table.read_partitions(["a"]).isEmpty()
+    table.merge(batch(next_change), ["key"])
+    assert rows_of(table.read()) == [(1, value_of_first, "a"), (2, "only here", "a"), (3, "old", "b")]
 
 
 def test_freshest_nights_ignore_batch_order_and_repeats(spark, awkward_dir, tmp_path, expected_rows):
