@@ -1,6 +1,7 @@
 """The command line: one subcommand for each job."""
 
 import argparse
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -8,17 +9,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayscope.catalog import QUERIES
-from stayscope.plans import landing, loads, stages
+from stayscope.plans import landing, loads, run_records, stages, updates
 from stayscope.plans.full_load import FullLoad
 from stayscope.plans.ingest import ingest
 from stayscope.plans.layout import Layout
+from stayscope.plans.snapshot import land_tables
 from stayscope.plans.warehouse import LOAD_MODES, Warehouse
+from stayscope.quality.reliability import city_reliability
 from stayscope.session import build_session
 from stayscope.sources.landed import Snapshot, read_listing_records, read_table, read_tables
 from stayscope.sources.manifest import read_manifest
 from stayscope.streaming.listings import CleanListings, CurrentListings, PriceChanges
 from stayscope.streaming.nights import AppendNights, FeedQuality, NeighbourhoodPrices, OccupancyByRoomType
 
+_UPDATE_JOBS = {
+    "new-nights": updates.append_new_nights,
+    "freshest-nights": updates.upsert_nights,
+    "city-listings": updates.replace_city_listings,
+}
+_HISTORY_JOBS = {"nights": updates.append_all_nights, "listings": updates.listing_history}
 _STREAM_JOBS = {
     "clean-listings": CleanListings,
     "current-listings": CurrentListings,
@@ -44,6 +53,11 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return ingest(read_manifest(spark, options.manifest), Layout(options.out).raw, _store(spark, options))
 
 
+def _land(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Turn the files that a manifest lists into landed tables, in <out>/tables."""
+    return land_tables(read_manifest(spark, options.manifest), options.out, _store(spark, options))
+
+
 def _validate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Check the input files of every city in the raw folder."""
     checks = landing.check_files(landing.files_in_folders(spark, Layout(options.out).raw))
@@ -97,6 +111,26 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return stages.standard_reports(Warehouse(spark, Layout(options.out).warehouse))
 
 
+def _runs(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Summarise the recorded load runs, by run or by city."""
+    log = run_records.read_run_log(spark, Layout(options.out).runs)
+    if options.by_city:
+        return city_reliability(log).orderBy(F.desc("failures_since"), "city")
+    return run_records.run_summary(run_records.run_records(log)).orderBy(F.desc("run_start"))
+
+
+def _update(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Apply later snapshots to a stored table of nights or listings."""
+    folder = f"{Layout(options.out).updated}/{options.table}"
+    return _UPDATE_JOBS[options.table](spark, options.data, folder, options.start)
+
+
+def _history(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Add later snapshots to the stored history of nights or listings."""
+    folder = f"{Layout(options.out).updated}/{options.subject}-history"
+    return _HISTORY_JOBS[options.subject](spark, options.data, folder)
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run a streaming job on the files that arrive in an inbox."""
     kind = _STREAM_JOBS[options.job]
@@ -119,12 +153,16 @@ _ARGUMENTS = {
     "out": {"help": "output folder"},
     "city": {"help": "name of the city"},
     "inbox": {"help": "folder with the subfolders listing_updates and calendar_updates"},
+    "table": {"choices": list(_UPDATE_JOBS)},
+    "subject": {"choices": list(_HISTORY_JOBS)},
     "job": {"choices": list(_STREAM_JOBS)},
     "query": {"choices": list(QUERIES), "metavar": "query", "help": "one of: %(choices)s"},
     "--data": {"help": "folder of landed Parquet tables"},
     "--store": {"help": "Parquet table of url and content to take the files from, instead of fetching them"},
     "--as-of": {"type": date.fromisoformat, "help": "day to count review age to (default: today)"},
     "--mode": {"choices": LOAD_MODES, "default": "append"},
+    "--start": {"action": "store_true", "help": "first begin the table afresh from the first snapshot"},
+    "--by-city": {"action": "store_true", "help": "show how reliably each city loads"},
     "--every": {"help": "keep running, at an interval such as '1 minute' (default: stop when drained)"},
     "--save": {"help": "also write the whole result to this new Parquet folder"},
     "--show": {"type": int, "default": 40, "help": "rows of the result to print (default: %(default)s)"},
@@ -132,6 +170,7 @@ _ARGUMENTS = {
 _COMMANDS: dict[str, tuple[Callable, Sequence[str]]] = {
     "load": (_load, ["manifest", "out", "--store", "--as-of"]),
     "ingest": (_ingest, ["manifest", "out", "--store"]),
+    "land": (_land, ["manifest", "out", "--store"]),
     "validate": (_validate, ["out"]),
     "clean": (_clean, ["out", "--data"]),
     "enrich": (_enrich, ["out", "--as-of"]),
@@ -140,6 +179,9 @@ _COMMANDS: dict[str, tuple[Callable, Sequence[str]]] = {
     "rebuild": (_rebuild, ["data", "out", "--as-of"]),
     "add-city": (_add_city, ["city", "data", "out", "--mode", "--as-of"]),
     "report": (_report, ["out"]),
+    "runs": (_runs, ["out", "--by-city"]),
+    "update": (_update, ["table", "data", "out", "--start"]),
+    "history": (_history, ["subject", "data", "out"]),
     "stream": (_stream, ["job", "inbox", "out", "--data", "--every"]),
     "query": (_query, ["query", "data"]),
 }
@@ -159,6 +201,8 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one subcommand and print the start of its result."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("stayscope").setLevel(logging.INFO)
     spark = build_session()
     result = options.run(spark, options)
     if result is None:

@@ -92,9 +92,8 @@ def parse_money(field: Column | str) -> Column:
     """A number once dollar signs and commas are removed; other currency signs give null."""
     text = _text(field)
     bare = F.replace(F.replace(text, F.lit("$")), F.lit(","))
-    # Between two digits the cast is lenient only about hexadecimal, so usual prices skip the pattern.
-    starts_and_ends_in_digit = (text >= "$0") & (text < "$:") & text.substr(-1, 1).between("0", "9")
-    usual = starts_and_ends_in_digit & ~text.contains("x") & ~text.contains("X")
+    # From a first digit of 1 to 9 to a last digit the cast is strict, so usual prices skip the pattern.
+    usual = (text >= "$1") & (text < "$:") & text.substr(-1, 1).between("0", "9")
     return _finite_double(bare, usual | bare.rlike(_NUMBER))
 
 

@@ -19,7 +19,7 @@ from stayscope.functions.arithmetic import percent
 from stayscope.functions.parsing import parse_date, parse_number
 from stayscope.operators import day_sets
 from stayscope.operators.day_sets import both, other_days
-from stayscope.operators.nights import keyed_nights
+from stayscope.operators.nights import CITY_LISTING, open_and_closed_days
 
 LONG_STRETCH_NIGHTS = 28
 DORMANT_STRETCH_NIGHTS = 7
@@ -28,27 +28,18 @@ TYPICAL_STAY_NIGHTS = 3
 UNLIKELY = 0.01
 
 REASONS = ("never_open", "reopened", "dormant", "too_long")
-_LISTING = ["city", "listing_id"]
-_SPAN = [*_LISTING, "span"]
-
-
-def _open_and_closed(calendar: DataFrame, *keys: str) -> DataFrame:
-    """The sets of ``open`` and ``closed`` days in each span. A day is closed if any of its rows says so."""
-    available = F.col("available")
-    closed = day_sets.days_where(~available)
-    spans = day_sets.with_day_bit(keyed_nights(calendar)).groupBy(*_SPAN, *keys)
-    return spans.agg(both(day_sets.days_where(available), other_days(closed)).alias("open"), closed.alias("closed"))
+_SPAN = [*CITY_LISTING, "span"]
 
 
 def _night_states(calendar: DataFrame, calendar_updates: DataFrame) -> DataFrame:
     """Each span's open and closed days, and how the latest snapshot to cover them saw them later."""
     known = F.col("open").bitwiseOR(F.col("closed"))
     newer = Window.partitionBy(*_SPAN).orderBy(F.desc("snapshot_date")).rowsBetween(Window.unboundedPreceding, -1)
-    snapshots = _open_and_closed(calendar_updates, "snapshot_date")
+    snapshots = open_and_closed_days(calendar_updates, "snapshot_date")
     latest = snapshots.withColumn("final", other_days(F.bit_or(known).over(newer))).groupBy(*_SPAN).agg(
         *(F.bit_or(both(F.col("final"), F.col(state))).alias(f"{state}_later") for state in ("open", "closed"))
     )
-    return _open_and_closed(calendar).where(known != 0).join(latest, _SPAN, "left").fillna(0)
+    return open_and_closed_days(calendar).where(known != 0).join(latest, _SPAN, "left").fillna(0)
 
 
 def _stretches(states: DataFrame) -> DataFrame:
@@ -56,7 +47,7 @@ def _stretches(states: DataFrame) -> DataFrame:
 
     Only an open night ends a run, so the number of open nights before a run names it across spans.
     """
-    listing, is_open, run = Window.partitionBy(*_LISTING), F.col("open"), F.col("run")
+    listing, is_open, run = Window.partitionBy(*CITY_LISTING), F.col("open"), F.col("run")
     open_count = F.bit_count(is_open)
     spans = states.withColumns(
         {
@@ -69,7 +60,7 @@ def _stretches(states: DataFrame) -> DataFrame:
     stretch = F.col("open_before") + F.bit_count(both(is_open, day_sets.days_before(run)))
     runs = day_sets.split_runs(spans, other_days(is_open))
     runs = runs.withColumns({"stretch": stretch, "run": both(run, F.col("closed"))})
-    stretches = runs.groupBy(*_LISTING, "open_nights", "taken_nights", "first_date", "stretch").agg(
+    stretches = runs.groupBy(*CITY_LISTING, "open_nights", "taken_nights", "first_date", "stretch").agg(
         F.min(day_sets.first_date(run)).alias("start_date"),
         F.max(day_sets.last_date(run)).alias("end_date"),
         F.sum(F.bit_count(run)).alias("nights"),
@@ -88,8 +79,8 @@ def _listing_evidence(listings: DataFrame, reviews: DataFrame) -> DataFrame:
         parse_date("last_review").alias("reviewed"),
         parse_number("minimum_nights").alias("minimum_stay"),
     )
-    filed = reviews.select(*_LISTING, parse_date("date").alias("reviewed"))
-    return claimed.unionByName(filed, allowMissingColumns=True).groupBy(*_LISTING).agg(
+    filed = reviews.select(*CITY_LISTING, parse_date("date").alias("reviewed"))
+    return claimed.unionByName(filed, allowMissingColumns=True).groupBy(*CITY_LISTING).agg(
         F.max("reviewed").alias("last_review"), F.min("minimum_stay").alias("minimum_stay")
     )
 
@@ -114,7 +105,7 @@ def _judged_stretches(
     listings: DataFrame, calendar: DataFrame, calendar_updates: DataFrame, reviews: DataFrame
 ) -> DataFrame:
     stretches = _stretches(_night_states(calendar, calendar_updates))
-    return stretches.join(_listing_evidence(listings, reviews), _LISTING, "left").withColumn("reason", _reason())
+    return stretches.join(_listing_evidence(listings, reviews), CITY_LISTING, "left").withColumn("reason", _reason())
 
 
 def blocked_stretches(
@@ -122,7 +113,7 @@ def blocked_stretches(
 ) -> DataFrame:
     """Every stretch of unavailable nights that looks closed by its host, with the ``reason``."""
     judged = _judged_stretches(listings, calendar, calendar_updates, reviews).dropna(subset="reason")
-    return judged.select(*_LISTING, "start_date", "end_date", "nights", "reason")
+    return judged.select(*CITY_LISTING, "start_date", "end_date", "nights", "reason")
 
 
 def booked_or_blocked(
@@ -138,7 +129,7 @@ def booked_or_blocked(
 
     reason, open_nights = F.col("reason"), F.max("open_nights")
     booked, blocked = nights_where(reason.isNull()), nights_where(reason.isNotNull())
-    return _judged_stretches(listings, calendar, calendar_updates, reviews).groupBy(*_LISTING).agg(
+    return _judged_stretches(listings, calendar, calendar_updates, reviews).groupBy(*CITY_LISTING).agg(
         open_nights.alias("open_nights"),
         booked.alias("booked_nights"),
         blocked.alias("blocked_nights"),

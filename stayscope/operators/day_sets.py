@@ -43,6 +43,16 @@ def days_before(days: Column) -> Column:
     return both(days - 1, other_days(days))
 
 
+def days_from(start: Column, count: int) -> Column:
+    """The days of the row's ``span`` that are among the ``count`` days from the date ``start``."""
+
+    def below(offset: Column) -> Column:
+        return _bit(F.least(F.greatest(offset, F.lit(0)), F.lit(SPAN_DAYS))) - 1
+
+    first = F.unix_date(start) - F.col("span")
+    return below(first + count) - below(first)
+
+
 def first_date(days: Column) -> Column:
     """The earliest date of a set in the row's ``span``; null if the set is empty."""
     return F.when(days != 0, F.date_from_unix_date(F.col("span") + F.bit_count(days_before(days))))

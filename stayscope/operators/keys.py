@@ -45,7 +45,7 @@ def _held(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _drop_masked(rows: DataFrame, masks: DataFrame, keys: Sequence[str]) -> DataFrame:
     packed, slot = _pack(rows, keys)
-    unmasked = both(F.col("bit"), F.col("_mask")).eqNullSafe(0) | F.col("_mask").isNull()
+    unmasked = F.coalesce(both(F.col("bit"), F.col("_mask")), F.lit(0)) == 0
     return packed.join(materialize(masks), slot, "left").where(unmasked).select(*rows.columns)
 
 
@@ -87,5 +87,6 @@ def possible_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     even = both(held, other_days(F.bit_xor("bit")))
     explained = F.count("*") == F.bit_count(held) + F.bit_count(even)
     suspects = packed.groupBy(*slot).agg(F.when(explained, even).otherwise(held).alias("_mask"))
-    marked = packed.join(materialize(suspects.where(F.col("_mask") != 0)), slot)
-    return marked.where(both(F.col("bit"), F.col("_mask")) != 0).select(*rows.columns)
+    suspects = materialize(suspects.where(F.col("_mask") != 0))
+    marked = [*(packed[name] == suspects[name] for name in slot), both(F.col("bit"), F.col("_mask")) != 0]
+    return packed.join(suspects, marked, "left_semi").select(*rows.columns)

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from stayscope.functions.arithmetic import positive
 from stayscope.functions.parsing import computed_once, parse_date, parse_flag, parse_money
+from stayscope.operators.day_sets import both, days_where, other_days, with_day_bit
 
 NIGHT_KEY = ("listing_id", "date")
+CITY_LISTING = ["city", "listing_id"]
 
 
 def type_nights(calendar: DataFrame) -> DataFrame:
@@ -56,6 +58,17 @@ def night_totals(nights: DataFrame, *keys: Column | str) -> DataFrame:
     )
 
 
+def open_and_closed_days(calendar: DataFrame, *keys: str) -> DataFrame:
+    """A raw calendar as sets of ``open`` and ``closed`` days, per city, listing, span and any further keys.
+
+    A day is closed if any of its rows says so. One without a readable flag is in neither set.
+    """
+    available = F.col("available")
+    closed = days_where(~available)
+    spans = with_day_bit(keyed_nights(calendar)).groupBy(*CITY_LISTING, "span", *keys)
+    return spans.agg(both(days_where(available), other_days(closed)).alias("open"), closed.alias("closed"))
+
+
 def with_stretch(dates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``stretch``, a number that a key's consecutive dates share.
 

@@ -8,6 +8,7 @@ to them where, or how often, the load was stopped.
     landing/<manifest fingerprint>/<run start>/<attempt>/<wave>/
 """
 
+import logging
 import math
 from dataclasses import dataclass
 from datetime import date, datetime
@@ -20,7 +21,7 @@ from stayscope.plans import landing
 from stayscope.plans.ingest import ingest
 from stayscope.plans.layout import Layout
 from stayscope.plans.loads import publish
-from stayscope.plans.run_records import record_run, status_of, timed
+from stayscope.plans.run_records import record_run, timed
 from stayscope.session import concurrently
 from stayscope.sources.files import list_folders
 from stayscope.sources.landed import Snapshot
@@ -29,6 +30,7 @@ from stayscope.sources.storage import Location
 
 CITIES_PER_WAVE = 20_000
 _RUN_FOLDER = "%Y%m%dT%H%M%S.%f"
+_log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -86,9 +88,11 @@ class FullLoad:
         pending = self._pending_cities()
         waves = max(1, math.ceil(pending.count() / cities_per_wave))
         for wave in range(waves):
+            _log.info("attempt %d at %s: landing wave %d of %d", self._attempt, self._run, wave + 1, waves)
             with scratch_scope(self._spark):
                 self.begin_wave(pending.where(F.pmod(F.hash("city"), F.lit(waves)) == wave)).complete()
 
+        _log.info("building profiles, enriched files and tables in %s", self._layout.root)
         statuses = materialize(last_row(self._committed("statuses"), ["city"], ["attempt"]))
         tables = (self._committed(table) for table in ("listings", "calendar", "neighbourhoods"))
         snapshot = Snapshot(statuses.where(F.col("status") == "success"), *tables)
@@ -102,21 +106,11 @@ class FullLoad:
         """Fetch and check the files of some manifest rows. Nothing counts until the wave is completed."""
         start = datetime.now()
         receipts = ingest(manifest, self._layout.raw, self._store)
-        checks = landing.check_files(landing.files_received(manifest, receipts))
-        error = F.nullif(F.array_join(F.sort_array(F.collect_list(landing.problem())), "; "), F.lit(""))
-        header = F.max(F.when(F.col("file_name") == landing.LISTINGS_FILE, F.col("header")))
-        cities = materialize(
-            checks.groupBy("city", "source_ord").agg(
-                status_of(error).alias("status"),
-                error.alias("error"),
-                header.alias("listings_header"),
-                F.lit(self._attempt).alias("attempt"),
-                F.collect_list(F.struct("file_name", "verdict", "header", "parts")).alias("files"),
-            )
-        )
-        sound_files = cities.where(F.col("status") == "success").select("city", "source_ord", F.inline("files"))
+        cities = landing.judge_cities(landing.check_files(landing.files_received(manifest, receipts)))
+        statuses = cities.drop("warning", "files").withColumn("attempt", F.lit(self._attempt))
         self._waves_begun += 1
-        return Wave(f"{self._run}/{self._attempt}/{self._waves_begun}", start, cities.drop("files"), sound_files)
+        folder = f"{self._run}/{self._attempt}/{self._waves_begun}"
+        return Wave(folder, start, statuses, landing.files_to_load(cities))
 
     def _pending_cities(self) -> DataFrame:
         if not self._committed_waves():

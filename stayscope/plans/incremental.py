@@ -1,6 +1,4 @@
-"""Apply later snapshots to stored tables, one batch at a time."""
-
-from collections.abc import Iterator
+"""Stored tables that take later snapshots one batch at a time, each by its own rule."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,16 +7,10 @@ from stayscope.operators.keys import last_row
 from stayscope.operators.listings import type_offer
 from stayscope.operators.nights import NIGHT_KEY, is_booked, keyed_nights, type_nights
 from stayscope.plans.star import NIGHT_COLUMNS
-from stayscope.sources.landed import batch_numbers
 from stayscope.sources.scratch import materialize
 from stayscope.sources.tables import BUCKETS, Table, hash_bucket
 
 
-def in_batches(updates: DataFrame) -> Iterator[DataFrame]:
-    """The updates one ``batch_no`` at a time, oldest first."""
-    return (updates.where(F.col("batch_no") == number) for number in batch_numbers(updates))
-
-
 class FirstSeenNights:
     """A fact table that keeps each night as it was first loaded, with the ``batch_no`` that brought it."""
 

@@ -3,7 +3,7 @@
 The files are parsed once, here, and all later work runs on the landed tables.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from stayscope.functions.parsing import parse_integer
 from stayscope.operators.listings import with_exact_ids
 from stayscope.operators.nights import type_nights
+from stayscope.plans.run_records import status_of
 from stayscope.plans.star import NIGHT_COLUMNS
 from stayscope.session import concurrently
 from stayscope.sources.city_csv import CityRecords, city_folders
@@ -19,6 +20,8 @@ from stayscope.sources.landed import (
     REQUIRED_CALENDAR_COLUMNS,
     REQUIRED_LISTING_COLUMNS,
     REQUIRED_NEIGHBOURHOOD_COLUMNS,
+    REQUIRED_REVIEW_COLUMNS,
+    REVIEW_COLUMNS,
     absent_names,
 )
 from stayscope.sources.records import header_names, with_absent_as_null
@@ -28,33 +31,37 @@ from stayscope.sources.tables import Table
 LISTINGS_FILE = "listings.csv.gz"
 CALENDAR_FILE = "calendar.csv.gz"
 NEIGHBOURHOODS_FILE = "neighbourhoods.csv"
+REVIEWS_FILE = "reviews.csv.gz"
+
+# The files without which a city cannot be loaded, each with its required columns.
 INPUT_FILES = {
     LISTINGS_FILE: REQUIRED_LISTING_COLUMNS,
     CALENDAR_FILE: REQUIRED_CALENDAR_COLUMNS,
     NEIGHBOURHOODS_FILE: REQUIRED_NEIGHBOURHOOD_COLUMNS,
 }
+KNOWN_FILES = INPUT_FILES | {REVIEWS_FILE: REQUIRED_REVIEW_COLUMNS}
 
 
-def _one_row_per_file(cities: DataFrame, names: Sequence[str]) -> DataFrame:
+def _one_row_per_file(cities: DataFrame, names: Iterable[str]) -> DataFrame:
     return cities.withColumn("file_name", F.explode(F.lit(list(names))))
 
 
-def files_in_folders(spark: SparkSession, raw_dir: str, names: Sequence[str] = tuple(INPUT_FILES)) -> DataFrame:
+def files_in_folders(spark: SparkSession, raw_dir: str, names: Iterable[str] = INPUT_FILES) -> DataFrame:
     """The ``path`` at which each city folder under ``raw_dir`` would hold each named file."""
     files = _one_row_per_file(city_folders(spark, raw_dir), names)
     return files.select("city", "file_name", F.concat_ws("/", "folder", "file_name").alias("path"))
 
 
-def files_received(manifest: DataFrame, receipts: DataFrame) -> DataFrame:
+def files_received(manifest: DataFrame, receipts: DataFrame, names: Iterable[str] = INPUT_FILES) -> DataFrame:
     """Every city's input files, with a ``path`` only if it has just arrived: an old copy never counts."""
-    expected = _one_row_per_file(manifest.select("city", "source_ord"), tuple(INPUT_FILES))
+    expected = _one_row_per_file(manifest.select("city", "source_ord"), names)
     arrived = receipts.select("city", "file_name", "path").dropna().distinct()
     return expected.join(arrived, ["city", "file_name"], "left")
 
 
 def check_files(files: DataFrame) -> DataFrame:
     """Read each file to its end and add a ``verdict``: missing, unreadable, missing_columns or ok."""
-    required = F.create_map(*(F.lit(part) for name, needs in INPUT_FILES.items() for part in (name, list(needs))))
+    required = F.create_map(*(F.lit(part) for name, needs in KNOWN_FILES.items() for part in (name, list(needs))))
     verdict = (
         F.when(~F.col("found"), "missing")
         .when(F.col("damage").isNotNull(), "unreadable")
@@ -72,6 +79,33 @@ def problem() -> Column:
     return F.when(F.col("verdict") != "ok", words)
 
 
+def judge_cities(checks: DataFrame) -> DataFrame:
+    """One row per city: its ``status``, its ``listings_header`` and its checked ``files``.
+
+    Problems with the input files are its ``error`` and fail it. Those of any other file are a ``warning``.
+    """
+
+    def problems(of_files: Column) -> Column:
+        words = F.sort_array(F.collect_list(F.when(of_files, problem())))
+        return F.nullif(F.array_join(words, "; "), F.lit(""))
+
+    is_input = F.col("file_name").isin(*INPUT_FILES)
+    return materialize(
+        checks.groupBy("city", "source_ord").agg(
+            status_of(problems(is_input)).alias("status"),
+            problems(is_input).alias("error"),
+            problems(~is_input).alias("warning"),
+            F.max(F.when(F.col("file_name") == LISTINGS_FILE, F.col("header"))).alias("listings_header"),
+            F.collect_list(F.struct("file_name", "verdict", "header", "record_count", "parts")).alias("files"),
+        )
+    )
+
+
+def files_to_load(cities: DataFrame) -> DataFrame:
+    """The checked files of the judged cities that succeeded."""
+    return cities.where(F.col("status") == "success").select("city", "source_ord", F.inline("files"))
+
+
 def require_sound(checks: DataFrame) -> DataFrame:
     """The checks, if all files passed; otherwise raise an error that names a fault."""
     fault = checks.select("city", problem().alias("problem")).dropna().first()
@@ -80,8 +114,8 @@ def require_sound(checks: DataFrame) -> DataFrame:
     return checks
 
 
-def _named(checks: DataFrame, name: str) -> DataFrame:
-    return checks.where(F.col("file_name") == name)
+def _sound(checks: DataFrame, name: str) -> DataFrame:
+    return checks.where((F.col("file_name") == name) & (F.col("verdict") == "ok"))
 
 
 def _read(files: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -91,31 +125,37 @@ def _read(files: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def read_listings(checks: DataFrame) -> CityRecords:
     """The readable listings files as one table with every column of any header, and the required ones."""
-    files = _named(checks, LISTINGS_FILE).where(F.col("header").isNotNull())
+    files = checks.where((F.col("file_name") == LISTINGS_FILE) & F.col("header").isNotNull())
     rows = with_absent_as_null(_read(files, header_names(files)), REQUIRED_LISTING_COLUMNS)
     return CityRecords(files.select("city", "header"), with_exact_ids(rows))
 
 
-def read_calendar(checks: DataFrame) -> DataFrame:
-    """The required columns of the sound calendar files, as text but for the exact ``listing_id``."""
-    rows = _read(_named(checks, CALENDAR_FILE).where(F.col("verdict") == "ok"), REQUIRED_CALENDAR_COLUMNS)
+def read_calendar(checks: DataFrame, names: Sequence[str] = REQUIRED_CALENDAR_COLUMNS) -> DataFrame:
+    """The named columns of the sound calendar files, as text but for the exact ``listing_id``."""
+    rows = _read(_sound(checks, CALENDAR_FILE), names)
     return rows.withColumn("listing_id", parse_integer("listing_id")).drop("row_ord")
 
 
 def read_neighbourhoods(checks: DataFrame) -> DataFrame:
     """The names in the sound neighbourhood files."""
-    files = _named(checks, NEIGHBOURHOODS_FILE).where(F.col("verdict") == "ok")
-    return _read(files, REQUIRED_NEIGHBOURHOOD_COLUMNS).drop("row_ord")
+    return _read(_sound(checks, NEIGHBOURHOODS_FILE), REQUIRED_NEIGHBOURHOOD_COLUMNS).drop("row_ord")
+
+
+def read_reviews(checks: DataFrame) -> DataFrame:
+    """The sound reviews files, as text but for their exact ids."""
+    rows = _read(_sound(checks, REVIEWS_FILE), REVIEW_COLUMNS).drop("source_ord", "row_ord")
+    return rows.withColumns({name: parse_integer(name) for name in ("listing_id", "id", "reviewer_id")})
 
 
-def _store(rows: DataFrame, path: str) -> DataFrame:
+def store_table(rows: DataFrame, path: str) -> DataFrame:
+    """Replace a Parquet table whose columns follow from the files, and return it as stored."""
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def list_skipped(skipped: DataFrame, path: str) -> None:
     """Store the city, path and ``reason`` of checked files that gave no rows."""
-    _store(skipped.select("city", "path", problem().alias("reason")), path)
+    store_table(skipped.select("city", "path", problem().alias("reason")), path)
 
 
 def land_listings(spark: SparkSession, raw_dir: str, landing_dir: str) -> CityRecords:
@@ -124,8 +164,8 @@ def land_listings(spark: SparkSession, raw_dir: str, landing_dir: str) -> CityRe
     records = read_listings(checks)
     headers, rows, _ = concurrently(
         spark,
-        lambda: _store(records.headers, f"{landing_dir}/listings_headers"),
-        lambda: _store(records.rows, f"{landing_dir}/listings"),
+        lambda: store_table(records.headers, f"{landing_dir}/listings_headers"),
+        lambda: store_table(records.rows, f"{landing_dir}/listings"),
         lambda: list_skipped(checks.where(F.col("header").isNull()), f"{landing_dir}/listings_skipped"),
     )
     return CityRecords(headers, rows)

@@ -19,6 +19,11 @@ class Layout:
         """The records of those files as Parquet, and the progress of each full load."""
         return f"{self.root}/landing"
 
+    @property
+    def tables(self) -> str:
+        """The landed tables of one snapshot, which the named queries take as their data folder."""
+        return f"{self.root}/tables"
+
     @property
     def processed(self) -> str:
         """The cleaned and the enriched CSV of each city."""
@@ -39,6 +44,11 @@ class Layout:
         """One JSON record per load run."""
         return f"{self.root}/runs"
 
+    @property
+    def updated(self) -> str:
+        """The tables that later snapshots are applied to, one folder for each job."""
+        return f"{self.root}/updated"
+
     @property
     def streams(self) -> str:
         """The progress and the tables of each streaming job."""

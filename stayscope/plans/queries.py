@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from stayscope.functions.parsing import parse_number
 from stayscope.operators.listings import REPORTING_DATE, keep_priced
 from stayscope.operators.ordered import count_before, magnitude_block
-from stayscope.plans import incremental, landing, loads, run_records, stages, star
+from stayscope.plans import landing, loads, run_records, stages, star, updates
 from stayscope.plans.full_load import FullLoad
 from stayscope.plans.ingest import ingest
 from stayscope.plans.layout import Layout
+from stayscope.plans.snapshot import land_tables
 from stayscope.plans.warehouse import Warehouse
 from stayscope.sources.landed import Snapshot, read_listing_records, read_table, read_tables
 from stayscope.sources.records import with_absent_as_null
@@ -61,6 +62,12 @@ def land_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.land_calendar(spark, layout.raw, layout.landing)
 
 
+def land_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land every sound city's four files as the tables that all other queries read, and count their rows."""
+    manifest, store = read_tables(spark, data_dir, "town_manifest", "town_files")
+    return land_tables(manifest, _new_layout(spark).root, store)
+
+
 def full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every city from its CSV files to the warehouse, carrying on past those that fail."""
     manifest, store = read_tables(spark, data_dir, "town_manifest", "town_files")
@@ -136,6 +143,11 @@ def profile_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     return stages.profile_stage(spark, layout.processed, layout.profiles)
 
 
+def profile_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write one quality report for all reviews, the only input that no load checks."""
+    return stages.profile_dataset(read_table(spark, data_dir, "raw_reviews"), "reviews", _new_layout(spark).profiles)
+
+
 def model_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the star schema of the largest city alone, and run the three standard reports on it."""
     snapshot, layout = Snapshot.read(spark, data_dir), _new_layout(spark)
@@ -175,47 +187,27 @@ def fact_availability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_new_nights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load later calendar batches into the fact table, inserting only nights that it lacks."""
-    calendar, updates = read_tables(spark, data_dir, "raw_calendar", "calendar_updates")
-    nights = incremental.FirstSeenNights(spark, scratch_path(spark, "nights"))
-    nights.start_from(star.fact_availability(calendar))
-    for batch in incremental.in_batches(updates):
-        nights.load(batch)
-    return nights.table.read()
+    return updates.append_new_nights(spark, data_dir, scratch_path(spark, "nights"), start=True)
 
 
 def append_all_nights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append every calendar batch to a history table, and total what it then holds."""
-    history = incremental.NightObservations(spark, scratch_path(spark, "nights"))
-    for batch in incremental.in_batches(read_table(spark, data_dir, "calendar_updates")):
-        history.load(batch)
-    return history.totals()
+    return updates.append_all_nights(spark, data_dir, scratch_path(spark, "nights"))
 
 
 def upsert_nights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge later calendar batches into the fact table, so that each night shows its freshest state."""
-    calendar, updates = read_tables(spark, data_dir, "raw_calendar", "calendar_updates")
-    nights = incremental.FreshestNights(spark, scratch_path(spark, "nights"))
-    nights.start_from(star.fact_availability(calendar))
-    for batch in incremental.in_batches(updates):
-        nights.load(batch)
-    return nights.table.read().drop("scraped_at", "month")
+    return updates.upsert_nights(spark, data_dir, scratch_path(spark, "nights"), start=True)
 
 
 def replace_city_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the stored listings city by city from each city's newest snapshot."""
-    listings, updates = read_tables(spark, data_dir, "raw_listings", "listing_updates")
-    stored = incremental.CityListings(spark, scratch_path(spark, "listings"))
-    stored.start_from(listings)
-    stored.refresh(updates)
-    return stored.table.read()
+    return updates.replace_city_listings(spark, data_dir, scratch_path(spark, "listings"), start=True)
 
 
 def listing_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep dated versions of each listing's name, room type and price across snapshots."""
-    history = incremental.ListingHistory(spark, scratch_path(spark, "history"))
-    for batch in incremental.in_batches(read_table(spark, data_dir, "listing_updates")):
-        history.load(batch)
-    return history.versions.read().drop("bucket")
+    return updates.listing_history(spark, data_dir, scratch_path(spark, "history"))
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:

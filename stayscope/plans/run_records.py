@@ -6,7 +6,7 @@ A run log has one row per run and city: ``run_start``, ``run_end``, ``source_ord
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayscope.functions.arithmetic import round_half_even
@@ -19,6 +19,9 @@ _JSON_OPTIONS = {
     "pretty": "true",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
+_LOGGED_FIELDS = """run_start timestamp_ntz, run_end timestamp_ntz, cities array<struct<
+    source_ord: bigint, city: string, start_time: timestamp_ntz, end_time: timestamp_ntz,
+    status: string, error: string>>"""
 
 
 def status_of(error: Column) -> Column:
@@ -74,6 +77,12 @@ def record_run(statuses: DataFrame, run_start: datetime, runs_dir: str) -> None:
     write_run_records(run_records(run_log), runs_dir)
 
 
+def read_run_log(spark: SparkSession, runs_dir: str) -> DataFrame:
+    """The saved records of a folder as a run log."""
+    records = spark.read.schema(_LOGGED_FIELDS).json(runs_dir, multiLine=True, mode="FAILFAST")
+    return records.select("run_start", "run_end", F.inline("cities"))
+
+
 def run_summary(records: DataFrame) -> DataFrame:
     """The records as a flat table, with the names of the failed cities joined by ``|``."""
     failed = F.filter("cities", lambda city: city["status"] == "failed")

@@ -15,7 +15,7 @@ from stayscope.reports.standard import report_sheet
 from stayscope.sources.city_csv import CityRecords, read_city_csv, write_city_csv
 from stayscope.sources.files import write_documents
 from stayscope.sources.landed import REQUIRED_LISTING_COLUMNS, Snapshot
-from stayscope.sources.records import with_absent_as_null
+from stayscope.sources.records import column_for, with_absent_as_null
 from stayscope.sources.storage import Location
 
 CLEANED = "listings_clean"
@@ -91,6 +91,14 @@ def profile_raw(raw: CityRecords, profile_dir: str) -> DataFrame:
     return write_profiles(raw, profile_dir, "_raw")
 
 
+def profile_dataset(rows: DataFrame, name: str, profile_dir: str) -> DataFrame:
+    """Profile any table as a whole, as if it were exported to CSV, and write ``<name>_profile.json``."""
+    fields = rows.toDF(*map(column_for, rows.columns))
+    records = fields.withColumns({"city": F.lit(name), "row_ord": F.monotonically_increasing_id()})
+    header = rows.sparkSession.range(1).select(F.lit(name).alias("city"), F.lit(rows.columns).alias("header"))
+    return write_profiles(CityRecords(header, records).materialized(), profile_dir).drop("city")
+
+
 def profile_stage(spark: SparkSession, processed_dir: str, profile_dir: str) -> DataFrame:
     """Profile every city's cleaned CSV, also where cleaning left nothing."""
     return write_profiles(read_city_csv(spark, f"{processed_dir}/{CLEANED}").materialized(), profile_dir)

@@ -27,17 +27,19 @@ _SAMPLE_BLOCK_SHIFT = 52
 
 def column_cardinality(records: CityRecords) -> DataFrame:
     """Per city and header column, the exact number of values and an estimate of the distinct ones."""
-    fields = {name: null_if_missing(field) for name, field in source_fields(records.rows).items()}
+    fields = source_fields(records.rows)
+    rows = records.rows.select("city", F.transform(F.array(*fields.values()), null_if_missing).alias("fields"))
+    # One wide aggregate per city: Spark sorts its input once sketches have more than 128 groups.
     summaries = (
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(value).alias("non_null_count"),
-            F.hll_sketch_estimate(F.hll_sketch_agg(value, _HLL_PRECISION)).alias("distinct_estimate"),
+        F.expr(
+            f"""struct(count(fields[{place}]) AS non_null_count,
+                hll_sketch_estimate(hll_sketch_agg(fields[{place}], {_HLL_PRECISION})) AS distinct_estimate)"""
         )
-        for name, value in fields.items()
+        for place in range(len(fields))
     )
-    cities = records.rows.groupBy("city").agg(F.array(*summaries).alias("columns"))
-    estimates = cities.select("city", F.inline("columns"))
+    cities = rows.groupBy("city").agg(F.map_from_arrays(F.lit(list(fields)), F.array(*summaries)).alias("columns"))
+    columns = cities.select("city", F.explode("columns").alias("column_name", "summary"))
+    estimates = columns.select(*COLUMN_KEY, "summary.*")
     return header_columns(records.headers).select(*COLUMN_KEY).join(estimates, COLUMN_KEY, "left").fillna(0)
 
 

@@ -93,6 +93,12 @@ def review_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.review_reconciliation(*read_tables(spark, data_dir, "raw_listings", "raw_reviews"))
 
 
+def availability_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check each listing's claimed open nights in the next thirty days against its calendar."""
+    snapshot = Snapshot.read(spark, data_dir)
+    return audits.availability_reconciliation(snapshot.sources, snapshot.listings, snapshot.calendar)
+
+
 def city_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the cities whose loads fail often, run slowly or have not succeeded lately."""
     return reliability.city_reliability(read_table(spark, data_dir, "run_log"))

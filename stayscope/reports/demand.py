@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stayscope.functions.arithmetic import percent, positive
 from stayscope.functions.parsing import parse_date
-from stayscope.operators.nights import dated_nights, is_booked, keyed_nights, with_stretch
+from stayscope.operators.nights import CITY_LISTING, dated_nights, is_booked, keyed_nights, with_stretch
 
 
 def daily_occupancy_trend(calendar: DataFrame, trailing_days: int = 7) -> DataFrame:
@@ -30,10 +30,9 @@ def booked_stretches(calendar: DataFrame) -> DataFrame:
 
     A date is booked if any of its rows says so, and earns the lowest positive price among those rows.
     """
-    listing = ["city", "listing_id"]
     booked = keyed_nights(calendar).where(is_booked())
-    dates = booked.groupBy(*listing, "date").agg(F.min(positive(F.col("price"))).alias("price"))
-    stretches = with_stretch(dates, listing).groupBy(*listing, "stretch").agg(
+    dates = booked.groupBy(*CITY_LISTING, "date").agg(F.min(positive(F.col("price"))).alias("price"))
+    stretches = with_stretch(dates, CITY_LISTING).groupBy(*CITY_LISTING, "stretch").agg(
         F.min("date").alias("start_date"),
         F.max("date").alias("end_date"),
         F.count("*").alias("nights"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stayscope.operators.listings import REPORTING_DATE
 from stayscope.plans import star
-from stayscope.reports import demand, performance, pricing, standard
+from stayscope.reports import demand, performance, pricing, standard, supply
 from stayscope.session import concurrently
 from stayscope.sources.landed import read_table, read_tables
 from stayscope.sources.scratch import materialize
@@ -106,6 +106,16 @@ def nearby_comparables(spark: SparkSession, data_dir: str) -> DataFrame:
     return pricing.nearby_comparables(read_table(spark, data_dir, "raw_listings"))
 
 
+def market_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far each city's listings lie in the hands of a few hosts."""
+    return supply.market_concentration(read_table(spark, data_dir, "raw_listings"))
+
+
+def unbookable_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find open gaps between bookings that are too short for the listing's minimum stay."""
+    return supply.unbookable_gaps(*read_tables(spark, data_dir, "raw_listings", "raw_calendar"))
+
+
 def daily_occupancy_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each city's occupancy day by day, with a trailing seven-day rate."""
     return demand.daily_occupancy_trend(read_table(spark, data_dir, "raw_calendar"))

@@ -38,8 +38,9 @@ _LONGEST_RECORD_BYTES = 256 << 20
 
 # A quote opens a field only at its start, and must then close at its end. Elsewhere it is text.
 _QUOTED = rb'(?<![^,\r\n])"[^"]*+(?:""[^"]*+)*+"(?=[,\r\n])'
-_RECORD = rb'[^"\n]*+(?:(?:' + _QUOTED + rb'|(?<=[^,\r\n])")[^"\n]*+)*+\n'
-_RECORDS = re.compile(rb"(?:" + _RECORD + rb")*+")
+_RECORD = rb'[^"\n]*+(?:(?:%b|(?<=[^,\r\n])")[^"\n]*+)*+\n' % _QUOTED
+_LINES_WITHOUT_QUOTES = rb'[^"]*\n'
+_RECORDS = re.compile(rb"(?:%b|%b)*+" % (_LINES_WITHOUT_QUOTES, _RECORD))
 _HEADER = re.compile(rb"[\r\n]*+" + _RECORD)
 
 
@@ -190,4 +191,6 @@ def read_csv(parts: DataFrame, names: Sequence[str]) -> DataFrame:
                     done += len(records)
 
     tasks = math.ceil((parts.agg(F.sum("byte_count")).first()[0] or 0) / _TASK_BYTES)
-    return spread(parts, tasks).mapInArrow(lambda batches: _combined(tables(batches)), schema)
+    # Spark would take the records to be as small as the list of parts, and broadcast them. An RDD has no size.
+    unsized = parts.sparkSession.createDataFrame(parts.rdd, parts.schema)
+    return spread(unsized, tasks).mapInArrow(lambda batches: _combined(tables(batches)), schema)

@@ -14,6 +14,18 @@ REQUIRED_LISTING_COLUMNS = (
 )
 REQUIRED_CALENDAR_COLUMNS = ("listing_id", "date", "available", "price")
 REQUIRED_NEIGHBOURHOOD_COLUMNS = ("neighbourhood",)
+REQUIRED_REVIEW_COLUMNS = ("listing_id", "id", "date", "reviewer_id")
+
+# The further columns that analyses read. Landed tables have them, as nulls where a file does not.
+ANALYSED_LISTING_COLUMNS = (
+    "latitude", "longitude", "property_type", "accommodates", "amenities", "license", "price_quote_raw",
+    "minimum_nights", "instant_bookable", "host_acceptance_rate", "host_identity_verified",
+    "neighbourhood_cleansed", "availability_30", "availability_60", "availability_90", "availability_365",
+    "number_of_reviews", "number_of_reviews_ltm", "review_scores_rating", "review_scores_cleanliness",
+    "review_scores_communication",
+)
+CALENDAR_COLUMNS = (*REQUIRED_CALENDAR_COLUMNS, "adjusted_price", "minimum_nights", "maximum_nights")
+REVIEW_COLUMNS = (*REQUIRED_REVIEW_COLUMNS, "reviewer_name", "comments")
 
 # What a row of a later snapshot carries ahead of its source fields.
 ARRIVAL_COLUMNS = {
@@ -35,11 +47,6 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def batch_numbers(updates: DataFrame) -> list[int]:
-    """The load batches that a table of updates holds, oldest first."""
-    return sorted(row.batch_no for row in updates.select("batch_no").distinct().collect())
-
-
 def absent_names(header: Column, required: Column) -> Column:
     """The required names that a header lacks, sorted and joined by commas; null if it has all."""
     return F.nullif(F.array_join(F.sort_array(F.array_except(required, header)), ","), F.lit(""))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stayscope.functions.arithmetic import percent, positive
 from stayscope.functions.parsing import normalize_room_type, null_if_missing
 from stayscope.functions.times import hour_start
-from stayscope.operators.keys import first_source_wins, new_keys_only
+from stayscope.operators.keys import first_source_wins
 from stayscope.operators.listings import distinct_listings, keep_priced
 from stayscope.operators.nights import NIGHT_KEY, night_totals, type_nights
 from stayscope.plans.incremental import FreshestNights
@@ -35,8 +35,10 @@ class AppendNights(TableJob):
         return type_nights(updates)
 
     def store(self, changes: DataFrame, epoch: int) -> None:
-        earlier = self.nights.read().where(F.col("epoch") < epoch)
-        new_nights = new_keys_only(first_source_wins(changes, NIGHT_KEY, "batch_no"), earlier, NIGHT_KEY)
+        # The stored keys take part without a batch number, which ranks them before every new batch.
+        stored = self.nights.read().where(F.col("epoch") < epoch).select(*NIGHT_KEY)
+        winners = first_source_wins(changes.unionByName(stored, allowMissingColumns=True), NIGHT_KEY, "batch_no")
+        new_nights = winners.where(F.col("batch_no").isNotNull())
         self.nights.replace_partitions(new_nights.withColumn("epoch", F.lit(epoch)))
 
     def result(self) -> DataFrame:

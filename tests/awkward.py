@@ -70,6 +70,7 @@ LISTING_FIELDS = {
     "price": _PRICES,
     "price_quote_raw": _QUOTES,
     "minimum_nights": ["1", "2", "30", "99999999999999999999"],
+    "availability_30": [None, "0", "3", "12", "30", "many"],
     "calendar_updated": [None, "", "None"],
     "number_of_reviews": _NUMBERS,
     "number_of_reviews_ltm": ["1e2", "2.50", None],
@@ -146,6 +147,12 @@ def _listings(rng: random.Random) -> list[dict]:
     return [{"row_ord": place} | row | dict.fromkeys(blanks[row["city"]]) for place, row in zip(places, rows)]
 
 
+def _reviews(rng: random.Random) -> list[dict]:
+    fields = {"listing_id": _IDS, "id": [None, *range(300)], "date": _DATES, "reviewer_id": _HOSTS}
+    fields |= {"reviewer_name": _TEXT, "comments": _TEXT}
+    return [{name: row[name] for name in ("city", *fields)} for row in _city_rows(rng, fields, 700)]
+
+
 def _updates(rng: random.Random, fields: dict[str, list], count: int) -> list[dict]:
     arrival = {
         "batch_no": [1, 2, 5],
@@ -244,7 +251,6 @@ def _towns(rng: random.Random) -> tuple[list[dict], list[dict]]:
 def write_awkward_tables(folder: Path, empty: bool = False, seed: int = 0) -> str:
     """Write all landed tables to a folder and return its path. With ``empty``, only the cities have rows."""
     rng = random.Random(seed)
-    review_fields = {"listing_id": _IDS, "id": [None, *range(300)], "date": _DATES, "reviewer_id": _HOSTS}
     sources = [
         {
             "city": city,
@@ -260,7 +266,7 @@ def write_awkward_tables(folder: Path, empty: bool = False, seed: int = 0) -> st
         "raw_listings": _listings(rng),
         "raw_calendar": _city_rows(rng, _CALENDAR_FIELDS, 6000),
         "raw_neighbourhoods": _city_rows(rng, {"neighbourhood_group": _TEXT, "neighbourhood": _AREAS}, 50),
-        "raw_reviews": _city_rows(rng, review_fields, 700),
+        "raw_reviews": _reviews(rng),
         "listing_updates": _listing_updates(rng),
         "calendar_updates": _updates(rng, _CALENDAR_FIELDS, 3000),
         "town_manifest": manifest,

@@ -35,3 +35,16 @@ def test_a_streaming_job_drains_its_inbox(spark, awkward_dir, tmp_path, expected
     CALENDAR_FEED.deliver(read_table(spark, awkward_dir, CALENDAR_FEED.table), f"{tmp_path}/inbox")
     main(["stream", "feed-quality", f"{tmp_path}/inbox", f"{tmp_path}/out", "--save", f"{tmp_path}/result"])
     assert_same_rows(spark.read.parquet(f"{tmp_path}/result"), expected_rows("stream_feed_quality"))
+
+
+def test_updates_go_into_what_an_earlier_run_stored(spark, awkward_dir, tmp_path, expected_rows):
+    main(["update", "city-listings", awkward_dir, f"{tmp_path}/out", "--start"])
+    main(["update", "city-listings", awkward_dir, f"{tmp_path}/out", "--save", f"{tmp_path}/result"])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/result"), expected_rows("replace_city_listings"))
+
+
+def test_recorded_runs_can_be_summarised_by_city(spark, awkward_dir, tmp_path):
+    for _ in range(2):
+        main(["add-city", "_Île+Ré", awkward_dir, f"{tmp_path}/out"])
+    main(["runs", f"{tmp_path}/out", "--by-city", "--save", f"{tmp_path}/result"])
+    assert rows_of(spark.read.parquet(f"{tmp_path}/result"), "city", "failures_since") == [("_Île+Ré", 2)]

@@ -35,6 +35,13 @@ def test_one_large_gzip_file_is_parsed_by_many_tasks_in_its_order(spark, tmp_pat
     assert rows.select(F.spark_partition_id()).distinct().count() == spark.sparkContext.defaultParallelism
 
 
+def test_records_are_never_planned_as_the_small_side_of_a_join(spark, tmp_path, capsys):
+    checks = inspected(spark, tmp_path, {"any.csv": b"key\n1\n"}, part_bytes=200)
+    large = spark.range(10**9).select(F.col("id").cast("string").alias("key"))
+    read_csv(checks.select(F.inline("parts")), ["key"]).join(large, "key").explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("part_bytes", [5, 1000])
 def test_random_text_is_judged_and_read_as_a_direct_reading_does(spark, tmp_path, part_bytes):
     # Deliberately corrupted files, made up for the test.

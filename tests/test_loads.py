@@ -6,11 +6,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from stayscope.catalog import QUERIES
 from stayscope.crosscheck import crosscheck_sql
 from stayscope.plans import queries
 from stayscope.plans.full_load import FullLoad
 from stayscope.plans.loads import load_city, rebuild_warehouse
-from stayscope.plans.run_records import run_records, write_run_records
+from stayscope.plans.run_records import read_run_log, run_records, write_run_records
+from stayscope.plans.snapshot import land_tables
 from stayscope.plans.warehouse import STAR_TABLES, Warehouse
 from stayscope.sources.landed import Snapshot, read_table, read_tables
 from tests.support import assert_same_rows, rows_of, run_sql
@@ -78,6 +80,26 @@ def test_resumed_load_stores_every_row_once_without_fetching_finished_cities(spa
     assert (record["success_count"], record["failure_count"]) == (len(sound), len(towns) - len(sound))
 
 
+def test_landed_tables_give_the_warehouse_of_a_full_load_and_serve_the_analyses(spark, awkward_dir, tmp_path):
+    manifest, store = read_tables(spark, awkward_dir, "town_manifest", "town_files")
+    report, tables = land_tables(manifest, f"{tmp_path}/out", store), f"{tmp_path}/out/tables"
+    assert "reviews.csv.gz: unreadable" in dict(rows_of(report, "city", "warning"))["_Last: 007"]
+    for name, rows in expected_tables(awkward_dir, tmp_path).items():
+        assert_same_rows(QUERIES[name](spark, tables), rows)
+    places, cities = zip(*rows_of(read_table(spark, tables, "raw_listings"), "row_ord", "source_ord"))
+    assert list(places) == list(range(1, len(places) + 1)) and list(cities) == sorted(cities)
+    for name in ("availability_reconciliation", "review_reconciliation", "profile_calendar"):
+        assert_same_rows(QUERIES[name](spark, tables), run_sql(tables, crosscheck_sql()[name])[1])
+
+
+def test_landing_a_snapshot_counts_the_records_of_every_sound_city(spark, sample_dir):
+    expected = [
+        (town.city, *(len(file.records) if town.sound and file.verdict == "ok" else 0 for file in town.all_files))
+        for town in read_towns(sample_dir)
+    ]
+    assert_same_rows(queries.land_snapshot(spark, sample_dir).drop("status", "error", "warning"), expected)
+
+
 def test_loads_replace_append_or_leave_the_warehouse_as_they_should(spark, awkward_dir, tmp_path):
     snapshot = Snapshot.read(spark, awkward_dir)
     rebuild_warehouse(spark, awkward_dir, str(tmp_path))
@@ -127,3 +149,5 @@ def test_run_records_add_up_even_when_runs_share_a_second(spark, awkward_dir, tm
     for record in records:
         assert record["cities"] == sorted(record["cities"], key=lambda city: city["source_ord"])
         assert all(("error" in city) == (city.get("status") == "failed") for city in record["cities"])
+    one_end_per_run = log.distinct().withColumn("run_end", F.expr("max(run_end) OVER (PARTITION BY run_start)"))
+    assert rows_of(read_run_log(spark, f"{tmp_path}/runs"), *log.columns) == rows_of(one_end_per_run)

@@ -9,7 +9,14 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from stayscope.functions.parsing import MISSING_MARKERS
-from stayscope.plans.landing import CALENDAR_FILE, INPUT_FILES, LISTINGS_FILE, NEIGHBOURHOODS_FILE
+from stayscope.plans.landing import (
+    CALENDAR_FILE,
+    INPUT_FILES,
+    KNOWN_FILES,
+    LISTINGS_FILE,
+    NEIGHBOURHOODS_FILE,
+    REVIEWS_FILE,
+)
 
 _FIELD = re.compile(r'(?:"((?:[^"]|"")*)"|([^",\r\n][^,\r\n]*|))(,|\r?\n|\Z)')
 
@@ -54,17 +61,23 @@ class TownFile:
             records = [{key: _value(key, field) for key, field in zip(header, row, strict=True)} for row in rows]
         except (ValueError, OSError, EOFError):
             return cls("unreadable")
-        lacking = ",".join(sorted(set(INPUT_FILES[name]) - set(header)))
+        lacking = ",".join(sorted(set(KNOWN_FILES[name]) - set(header)))
         return cls("missing_columns" if lacking else "ok", header, records, lacking or None)
 
 
 @dataclass
 class Town:
-    """A manifest row with its three input files."""
+    """A manifest row with its three input files and its reviews."""
 
     city: str
     source_ord: int
     files: dict[str, TownFile]
+    reviews: TownFile
+
+    @property
+    def all_files(self) -> list[TownFile]:
+        """The listings, calendar, neighbourhoods and reviews."""
+        return [*self.files.values(), self.reviews]
 
     @property
     def sound(self) -> bool:
@@ -80,7 +93,8 @@ def read_towns(data_dir: str) -> list[Town]:
         urls = [entry["url"] for entry in row["files"] if entry["url"] in store]
         landed = {url.rpartition("/")[2]: store[url] for url in urls}
         files = {name: TownFile.read(name, landed.get(name)) for name in INPUT_FILES}
-        towns.append(Town(row["city"], row["source_ord"], files))
+        reviews = TownFile.read(REVIEWS_FILE, landed.get(REVIEWS_FILE))
+        towns.append(Town(row["city"], row["source_ord"], files, reviews))
     return sorted(towns, key=lambda town: town.source_ord)
 
 
