@@ -60,11 +60,17 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+@_parser
+def holds_value(field: Column | str) -> Column:
+    """Whether the text is something other than a missing marker."""
+    text = _text(field)
+    return (F.octet_length(text) > _LONGEST_MARKER) | ~text.isin(_marker_literals())
+
+
 @_parser
 def null_if_missing(field: Column | str) -> Column:
     """The text unchanged, or null where it is one of the missing markers."""
-    text = _text(field)
-    return F.when((F.octet_length(text) > _LONGEST_MARKER) | ~text.isin(_marker_literals()), text)
+    return F.when(holds_value(field), _text(field))
 
 
 def _finite_double(text: Column, accepted: Column) -> Column:

@@ -4,39 +4,38 @@ Fields are unpivoted into (city, column, value) cells, so one small set of aggre
 number of columns, and every task reduces its cells to one row per city and column.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayscope.functions.arithmetic import round_half_even
-from stayscope.functions.parsing import null_if_missing, parse_integer, parse_number
-from stayscope.session import concurrently
+from stayscope.functions.parsing import holds_value, null_if_missing, parse_integer, parse_number
 from stayscope.sources.city_csv import CityRecords
-from stayscope.sources.records import source_fields
+from stayscope.sources.records import names_of, place_of, source_fields, texts_of
 from stayscope.sources.scratch import materialize
 
 SAMPLE_SIZE = 5
 COLUMN_KEY = ["city", "column_name"]
+PROFILE_COLUMNS = (
+    *COLUMN_KEY, "row_count", "column_count", "duplicate_count", "null_rate_pct", "kind",
+    "min_value", "max_value", "mean_value", "min_whole", "max_whole",
+)
 
-_HEAD_ROWS = 40
 _NARROW_TABLE_COLUMNS = 16
 
 
-def cells(rows: DataFrame, *kept: str, fields: Mapping[str, Column] | None = None) -> DataFrame:
+def cells(rows: DataFrame, *kept: str) -> DataFrame:
     """One row per field that holds a value: the ``kept`` columns, ``column_name`` and ``value``."""
-    fields = source_fields(rows) if fields is None else fields
-    exploded = rows.select(*kept, F.posexplode(F.array(*fields.values())).alias("place", "value"))
-    name = F.get(F.array(*map(F.lit, fields)), "place").alias("column_name")
-    return exploded.where(null_if_missing("value").isNotNull()).select(*kept, name, "value")
+    fields = source_fields(rows)
+    exploded = rows.select(*kept, F.posexplode(texts_of(fields)).alias("place", "value"))
+    name = F.get(names_of(fields), "place").alias("column_name")
+    return exploded.where(holds_value("value")).select(*kept, name, "value")
 
 
 def header_columns(headers: DataFrame) -> DataFrame:
-    """One row per ``city`` and ``column_name`` in its header, with ``position`` and ``column_count``."""
-    columns = headers.select(
-        "city", F.posexplode("header").alias("position", "column_name"), F.size("header").alias("column_count")
-    )
-    return columns.withColumn("position", F.col("position") + 1)
+    """One row per ``city`` and ``column_name`` in its header, with its ``position`` and the ``column_count``."""
+    names = headers.withColumn("column_name", F.explode(F.array_distinct("header")))
+    position = F.array_position("header", F.col("column_name")).cast("int")
+    return names.select(*COLUMN_KEY, position.alias("position"), F.size("header").alias("column_count"))
 
 
 def _row_text(rows: DataFrame) -> Column:
@@ -46,12 +45,12 @@ def _row_text(rows: DataFrame) -> Column:
     the JVM to optimise, and one loop over the array is faster.
     """
 
-    def filled(field: Column) -> Column:
+    def filled(field: Column | str) -> Column:
         return F.coalesce(null_if_missing(field), F.lit(""))
 
-    fields = source_fields(rows).values()
+    fields = source_fields(rows)
     narrow = len(fields) <= _NARROW_TABLE_COLUMNS
-    return F.array(*map(filled, fields)) if narrow else F.transform(F.array(*fields), filled)
+    return F.array(*map(filled, fields.values())) if narrow else F.transform(texts_of(fields), filled)
 
 
 def table_shape(rows: DataFrame) -> DataFrame:
@@ -67,11 +66,11 @@ def table_shape(rows: DataFrame) -> DataFrame:
     )
 
 
-def _column_totals(values: DataFrame) -> DataFrame:
+def _column_totals(values: DataFrame, *further: Column) -> DataFrame:
     value, copies = F.col("value"), F.col("copies")
     says_boolean = F.col("number").isNull() & (F.octet_length(value) <= 5) & value.rlike(r"\A(?i:true|false)\z")
-    typed = values.withColumn("number", parse_number(value))
-    typed = typed.withColumn("whole", F.when(F.col("number").isNotNull(), parse_integer(value)))
+    typed = values.withColumn("number", parse_number("value"))
+    typed = typed.withColumn("whole", F.when(F.col("number").isNotNull(), parse_integer("value")))
     return typed.groupBy(*COLUMN_KEY).agg(
         F.sum(copies).alias("filled"),
         F.bool_and(F.col("number").isNotNull()).alias("all_numbers"),
@@ -82,78 +81,75 @@ def _column_totals(values: DataFrame) -> DataFrame:
         (F.sum(F.col("number") * copies) / F.sum(copies)).alias("mean_value"),
         F.min("whole").alias("min_whole"),
         F.max("whole").alias("max_whole"),
+        *further,
     )
 
 
-def profile_columns(records: CityRecords, repetitive: bool = False) -> DataFrame:
-    """One row per city and header column: the city's shape, and the column's null rate, kind and range.
-
-    ``kind`` is what a CSV reader would infer: 'numeric' if every value is a number, 'boolean' if
-    every row says true or false, else 'text', as it is for a city without rows. ``min_whole`` and
-    ``max_whole`` are exact where a double would round a long id. Set ``repetitive`` for tables
-    with few distinct values, which are then counted first and parsed only once.
-    """
-    values = cells(records.rows, "city")
-    if repetitive:
-        values = values.groupBy(*COLUMN_KEY, "value").agg(F.count("*").alias("copies"))
-    else:
-        values = values.withColumn("copies", F.lit(1))
+def _profile(records: CityRecords, totals: DataFrame) -> DataFrame:
     columns = (
         header_columns(records.headers)
+        .join(totals, COLUMN_KEY, "left")
         .join(table_shape(records.rows), "city", "left")
-        .join(_column_totals(values), COLUMN_KEY, "left")
         .fillna({"row_count": 0, "duplicate_count": 0, "filled": 0, "all_numbers": True})
     )
     row_count, filled = F.col("row_count"), F.col("filled")
     numeric = (row_count > 0) & F.col("all_numbers")
     boolean = (filled == row_count) & F.col("all_booleans")
-    return columns.select(
-        *COLUMN_KEY,
-        "row_count",
-        "column_count",
-        "duplicate_count",
-        round_half_even(F.try_divide(row_count - filled, row_count) * 100).alias("null_rate_pct"),
-        F.when(numeric, "numeric").when(boolean, "boolean").otherwise("text").alias("kind"),
-        *(F.when(numeric, F.col(name)).alias(name) for name in ("min_value", "max_value", "mean_value")),
-        *(F.when(F.col("all_whole"), F.col(name)).alias(name) for name in ("min_whole", "max_whole")),
+    return columns.withColumns(
+        {
+            "null_rate_pct": round_half_even(F.try_divide(row_count - filled, row_count) * 100),
+            "kind": F.when(numeric, "numeric").when(boolean, "boolean").otherwise("text"),
+            **{name: F.when(numeric, F.col(name)) for name in ("min_value", "max_value", "mean_value")},
+            **{name: F.when(F.col("all_whole"), F.col(name)) for name in ("min_whole", "max_whole")},
+        }
     )
 
 
-def _first_values(values: DataFrame, size: int) -> DataFrame:
-    firsts = values.groupBy(*COLUMN_KEY, "value").agg(F.min("row_ord").alias("first_seen"))
-    position = F.row_number().over(Window.partitionBy(*COLUMN_KEY).orderBy("first_seen"))
-    ranked = firsts.select(*COLUMN_KEY, position.alias("position"), F.col("value").alias("sample_value"))
-    return ranked.where(F.col("position") <= size)
+def profile_columns(records: CityRecords) -> DataFrame:
+    """One row per city and header column: the city's shape, and the column's null rate, kind and range.
+
+    ``kind`` is what a CSV reader would infer: 'numeric' if every value is a number, 'boolean' if
+    every row says true or false, else 'text', as it is for a city without rows. ``min_whole`` and
+    ``max_whole`` are exact where a double would round a long id. Equal values are counted first and
+    parsed only once, which suits tables with few distinct values, such as calendars.
+    """
+    values = cells(records.rows, "city").groupBy(*COLUMN_KEY, "value").agg(F.count("*").alias("copies"))
+    return _profile(records, _column_totals(values)).select(*PROFILE_COLUMNS)
+
 
+def _samples_end(size: int) -> Column:
+    """A ``row_ord`` by which a column is sure to have shown ``size`` distinct values; null if none is known.
 
-def _early_samples(rows: DataFrame, size: int) -> DataFrame:
-    low, high = F.min("row_ord").cast("double"), F.max("row_ord").cast("double")
-    ends = rows.groupBy("city").agg((low + (high - low) * _HEAD_ROWS / F.count("*")).alias("_head_end"))
-    heads = rows.join(materialize(ends), "city").where(F.col("row_ord") <= F.col("_head_end"))
-    return materialize(_first_values(cells(heads.drop("_head_end"), "city", "row_ord"), size))
+    Values in different hash buckets differ, so it is the row that fills the ``size``-th bucket.
+    """
+    firsts = (F.expr(f"min(row_ord) FILTER (WHERE bucket = {bucket})") for bucket in range(2 * size))
+    return F.get(F.sort_array(F.array_compact(F.array(*firsts))), size - 1).alias("samples_end")
+
+
+def _first_values(rows: DataFrame, profile: DataFrame, size: int) -> DataFrame:
+    text_columns = profile.where((F.col("kind") == "text") & (F.col("row_count") > 0))
+    names = {row.column_name for row in text_columns.select("column_name").distinct().collect()}
+    fields = source_fields(rows, only=names) or source_fields(rows)
+    wanted = text_columns.select(*COLUMN_KEY, place_of(F.col("column_name"), fields).alias("place"), "samples_end")
+    candidates = rows.select("city", "row_ord", texts_of(fields).alias("fields")).join(wanted, "city", "left")
+    early = candidates.where(F.col("samples_end").isNull() | (F.col("row_ord") <= F.col("samples_end")))
+    values = early.groupBy(*COLUMN_KEY, F.get("fields", "place").alias("sample_value"))
+    firsts = values.agg(F.min("row_ord").alias("first_seen")).where(holds_value("sample_value"))
+    position = F.row_number().over(Window.partitionBy(*COLUMN_KEY).orderBy("first_seen"))
+    return firsts.select(*COLUMN_KEY, position.alias("position"), "sample_value").where(F.col("position") <= size)
 
 
 def profile_with_samples(records: CityRecords, size: int = SAMPLE_SIZE) -> tuple[DataFrame, DataFrame]:
-    """The column profile, and the first ``size`` distinct values of each text column in source order.
+    """The profile with each column's ``position``, and the first ``size`` distinct values of each text column.
 
-    A varied column shows that many values within a city's first rows, and is settled there. Only
-    the others are searched to the end, and they have few values to shuffle.
+    A varied column is sampled only up to the row that is known to complete its samples, so its
+    long texts are never shuffled. The others are searched to the end, but have few values.
     """
-    profile, early = concurrently(
-        records.rows.sparkSession,
-        lambda: materialize(profile_columns(records)),
-        lambda: _early_samples(records.rows, size),
+    values = cells(records.rows, "city", "row_ord").withColumns(
+        {"copies": F.lit(1), "bucket": F.pmod(F.xxhash64("value"), 2 * size)}
     )
-    complete = early.where(F.col("position") == size).select(*COLUMN_KEY, F.lit(True).alias("settled"))
-    text_columns = profile.where(F.col("kind") == "text").join(complete, COLUMN_KEY, "left")
-    unsettled = materialize(text_columns.where(F.col("settled").isNull()).select(*COLUMN_KEY))
-    names = {row.column_name for row in unsettled.select("column_name").distinct().collect()}
-    samples = early.join(text_columns.where("settled"), COLUMN_KEY, "left_semi")
-    if names:
-        fields = {name: field for name, field in source_fields(records.rows).items() if name in names}
-        remaining = cells(records.rows, "city", "row_ord", fields=fields).join(unsettled, COLUMN_KEY, "left_semi")
-        samples = samples.unionByName(_first_values(remaining, size))
-    return profile, samples
+    profile = materialize(_profile(records, _column_totals(values, _samples_end(size))))
+    return profile.select(*PROFILE_COLUMNS, "position"), _first_values(records.rows, profile, size)
 
 
 def _in_header_order(section: Column, included: Column) -> Column:
@@ -163,7 +159,7 @@ def _in_header_order(section: Column, included: Column) -> Column:
     return F.map_from_arrays(ordered["column_name"], ordered["section"])
 
 
-def profile_reports(headers: DataFrame, profile: DataFrame, samples: DataFrame, suffix: str = "") -> DataFrame:
+def profile_reports(profile: DataFrame, samples: DataFrame, suffix: str = "") -> DataFrame:
     """One nested report per city, named ``<city><suffix>``, whose sections map columns to findings."""
 
     def extreme(end: str) -> Column:
@@ -171,9 +167,7 @@ def profile_reports(headers: DataFrame, profile: DataFrame, samples: DataFrame,
         return F.coalesce(F.col(f"{end}_whole").cast("variant"), F.col(f"{end}_value").cast("variant"))
 
     ordered_samples = F.array_sort(F.collect_list(F.struct("position", "sample_value")))["sample_value"]
-    places = header_columns(headers).groupBy(*COLUMN_KEY).agg(F.min("position").alias("position"))
-    columns = profile.distinct().join(places, COLUMN_KEY)
-    columns = columns.join(samples.groupBy(*COLUMN_KEY).agg(ordered_samples.alias("samples")), COLUMN_KEY, "left")
+    columns = profile.join(samples.groupBy(*COLUMN_KEY).agg(ordered_samples.alias("samples")), COLUMN_KEY, "left")
     statistics = F.struct(extreme("min").alias("min"), extreme("max").alias("max"), F.col("mean_value").alias("mean"))
     filename = F.concat("city", F.lit(suffix)).alias("filename")
     return columns.groupBy(filename, "row_count", "column_count", "duplicate_count").agg(

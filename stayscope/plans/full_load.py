@@ -12,6 +12,7 @@ import logging
 import math
 from dataclasses import dataclass
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -71,7 +72,8 @@ class FullLoad:
     def __init__(self, manifest: DataFrame, out_dir: str, store: DataFrame | None = None):
         self._spark = manifest.sparkSession
         self._manifest, self._store, self._layout = manifest, store, Layout(out_dir)
-        fingerprint = manifest.agg(F.hex(F.bit_xor(F.xxhash64("city", "source_ord", "files")))).first()[0]
+        summary = manifest.agg(F.hex(F.bit_xor(F.xxhash64("city", "source_ord", "files"))), F.count("*"))
+        fingerprint, self._city_count = summary.first()
         runs = f"{self._layout.landing}/{fingerprint or 'empty'}"
         unfinished = [run for run in self._folders(runs) if not self._exists(f"{run}/_FINISHED")]
         self._run = unfinished[-1] if unfinished else f"{runs}/{datetime.now().strftime(_RUN_FOLDER)}"
@@ -86,21 +88,24 @@ class FullLoad:
         column. It then adds no rows, stops no other city, and is tried again if the run resumes.
         """
         pending = self._pending_cities()
-        waves = max(1, math.ceil(pending.count() / cities_per_wave))
+        waves = max(1, math.ceil(self._city_count / cities_per_wave))
         for wave in range(waves):
             _log.info("attempt %d at %s: landing wave %d of %d", self._attempt, self._run, wave + 1, waves)
             with scratch_scope(self._spark):
                 self.begin_wave(pending.where(F.pmod(F.hash("city"), F.lit(waves)) == wave)).complete()
 
         _log.info("building profiles, enriched files and tables in %s", self._layout.root)
-        statuses = materialize(last_row(self._committed("statuses"), ["city"], ["attempt"]))
-        tables = (self._committed(table) for table in ("listings", "calendar", "neighbourhoods"))
+        statuses, *tables = concurrently(
+            self._spark,
+            lambda: materialize(last_row(self._committed("statuses"), ["city"], ["attempt"])),
+            *(partial(self._committed, table) for table in ("listings", "calendar", "neighbourhoods")),
+        )
         snapshot = Snapshot(statuses.where(F.col("status") == "success"), *tables)
-        warehouse = publish(snapshot, snapshot, self._layout, as_of)
+        outcomes = statuses.select("city", "source_ord", "status", "error", "attempt")
+        report = publish(snapshot, snapshot, outcomes, self._layout, as_of)
         record_run(statuses, datetime.strptime(self._run.rpartition("/")[2], _RUN_FOLDER), self._layout.runs)
         Location(self._spark, f"{self._run}/_FINISHED").write_text("")
-        outcomes = statuses.select("city", "source_ord", "status", "error", "attempt")
-        return materialize(warehouse.with_row_counts(outcomes))
+        return report
 
     def begin_wave(self, manifest: DataFrame) -> Wave:
         """Fetch and check the files of some manifest rows. Nothing counts until the wave is completed."""

@@ -22,19 +22,25 @@ def check_headers(sources: DataFrame) -> DataFrame:
     return sources.select("city", "source_ord", status_of(error).alias("status"), error.alias("error"))
 
 
-def publish(loadable: Snapshot, profiled: Snapshot, layout: Layout, as_of: date | None) -> Warehouse:
+def publish(
+    loadable: Snapshot, profiled: Snapshot, statuses: DataFrame, layout: Layout, as_of: date | None
+) -> DataFrame:
     """Profile one snapshot, and replace the enriched files and the warehouse from its loadable part.
 
-    If no city is loadable, the older tables stay.
+    Returns the cities' ``statuses`` with their rows in each table. If no city is loadable, the older tables stay.
     """
-    spark = loadable.sources.sparkSession
-    warehouse = Warehouse(spark, layout.warehouse)
-    steps = [lambda: profile_raw(profiled.listing_records(), layout.profiles)]
-    if not loadable.sources.isEmpty():
+    spark, any_loadable = statuses.sparkSession, not loadable.sources.isEmpty()
+
+    def fill_warehouse() -> DataFrame:
+        warehouse = Warehouse(spark, layout.warehouse)
+        if any_loadable:
+            warehouse.load(loadable)
+        return materialize(warehouse.with_row_counts(statuses))
+
+    steps = [fill_warehouse, lambda: profile_raw(profiled.listing_records(), layout.profiles)]
+    if any_loadable:
         steps.append(lambda: write_enriched(cleaned(loadable.listing_records()), layout.processed, as_of))
-        steps.append(lambda: warehouse.load(loadable))
-    concurrently(spark, *steps)
-    return warehouse
+    return concurrently(spark, *steps)[0]
 
 
 def rebuild_warehouse(spark: SparkSession, data_dir: str, out_dir: str, as_of: date | None = None) -> DataFrame:
@@ -45,16 +51,15 @@ def rebuild_warehouse(spark: SparkSession, data_dir: str, out_dir: str, as_of: d
     start, snapshot, layout = datetime.now(), Snapshot.read(spark, data_dir), Layout(out_dir)
     statuses = check_headers(snapshot.sources)
     succeeded = F.col("status") == "success"
-    warehouse = publish(snapshot.of_cities(statuses.where(succeeded)), snapshot, layout, as_of)
-    record_run(timed(statuses, start), start, layout.runs)
-
     sizes = snapshot.listings.groupBy("city").agg(
         F.count("*").alias("raw_rows"), F.count_if(parse_money("price") > 0).alias("priced_rows")
     )
-    report = statuses.join(sizes, "city", "left").select(
+    outcomes = statuses.join(sizes, "city", "left").select(
         "city", "status", "raw_rows", F.when(succeeded, F.col("priced_rows")).alias("enriched_rows")
     )
-    return materialize(warehouse.with_row_counts(report.fillna(0)))
+    report = publish(snapshot.of_cities(statuses.where(succeeded)), snapshot, outcomes.fillna(0), layout, as_of)
+    record_run(timed(statuses, start), start, layout.runs)
+    return report
 
 
 def _load_checked_city(own: Snapshot, layout: Layout, mode: str, as_of: date | None) -> DataFrame:

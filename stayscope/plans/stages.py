@@ -78,12 +78,12 @@ def enrich_stage(spark: SparkSession, processed_dir: str, as_of: date | None = N
 def write_profiles(records: CityRecords, profile_dir: str, suffix: str = "") -> DataFrame:
     """Write ``<city><suffix>_profile.json`` for every city, and return the profile as a table."""
     profile, samples = profile_with_samples(records)
-    documents = profile_reports(records.headers, profile, samples, suffix).select(
+    documents = profile_reports(profile, samples, suffix).select(
         F.concat("filename", F.lit("_profile.json")).alias("file_name"),
         F.to_json(F.struct("*"), {"ignoreNullFields": "false", "pretty": "true"}).alias("document"),
     )
     write_documents(documents, Location(profile.sparkSession, profile_dir).uri)
-    return profile
+    return profile.drop("position")
 
 
 def profile_raw(raw: CityRecords, profile_dir: str) -> DataFrame:

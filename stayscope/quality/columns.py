@@ -10,7 +10,7 @@ from stayscope.functions.arithmetic import percent
 from stayscope.operators.profiling import COLUMN_KEY, cells, header_columns, profile_columns
 from stayscope.sources.city_csv import CityRecords
 from stayscope.sources.landed import ARRIVAL_COLUMNS, REQUIRED_LISTING_COLUMNS
-from stayscope.sources.records import source_fields
+from stayscope.sources.records import names_of, source_fields
 
 Parsers = Mapping[str, Callable[[str], Column]]
 
@@ -32,10 +32,10 @@ CALENDAR_PARSERS: Parsers = {
 }
 
 
-def profile_table(rows: DataFrame, repetitive: bool = False) -> DataFrame:
+def profile_table(rows: DataFrame) -> DataFrame:
     """The quality profile, per city, of any raw table whose cities all have the same columns."""
-    headers = rows.select("city").distinct().withColumn("header", F.lit(list(source_fields(rows))))
-    return profile_columns(CityRecords(headers, rows), repetitive).drop("column_count")
+    headers = rows.select("city").distinct().withColumn("header", names_of(source_fields(rows)))
+    return profile_columns(CityRecords(headers, rows)).drop("column_count")
 
 
 def header_drift(records: CityRecords) -> DataFrame:
@@ -43,7 +43,7 @@ def header_drift(records: CityRecords) -> DataFrame:
     names = sorted({*records.names(), *REQUIRED_LISTING_COLUMNS})
     filled = cells(records.rows, "city").groupBy(*COLUMN_KEY).agg(F.count("*").alias("filled_rows"))
     grid = (
-        records.headers.select("city", F.explode(F.lit(names)).alias("column_name"))
+        records.headers.select("city", F.explode(names_of(names)).alias("column_name"))
         .join(header_columns(records.headers), COLUMN_KEY, "left")
         .join(filled, COLUMN_KEY, "left")
         .fillna({"filled_rows": 0})

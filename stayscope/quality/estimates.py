@@ -11,7 +11,7 @@ from stayscope.operators.nights import dated_nights, keyed_nights, priced_nights
 from stayscope.operators.ordered import count_before
 from stayscope.operators.profiling import COLUMN_KEY, header_columns
 from stayscope.sources.city_csv import CityRecords
-from stayscope.sources.records import source_fields
+from stayscope.sources.records import names_of, source_fields, texts_of
 from stayscope.sources.scratch import materialize
 
 KEY_LISTING_COLUMNS = ("host_id", "name", "license", "neighbourhood_cleansed", "property_type", "price")
@@ -28,7 +28,7 @@ _SAMPLE_BLOCK_SHIFT = 52
 def column_cardinality(records: CityRecords) -> DataFrame:
     """Per city and header column, the exact number of values and an estimate of the distinct ones."""
     fields = source_fields(records.rows)
-    rows = records.rows.select("city", F.transform(F.array(*fields.values()), null_if_missing).alias("fields"))
+    rows = records.rows.select("city", F.transform(texts_of(fields), null_if_missing).alias("fields"))
     # One wide aggregate per city: Spark sorts its input once sketches have more than 128 groups.
     summaries = (
         F.expr(
@@ -37,7 +37,7 @@ def column_cardinality(records: CityRecords) -> DataFrame:
         )
         for place in range(len(fields))
     )
-    cities = rows.groupBy("city").agg(F.map_from_arrays(F.lit(list(fields)), F.array(*summaries)).alias("columns"))
+    cities = rows.groupBy("city").agg(F.map_from_arrays(names_of(fields), F.array(*summaries)).alias("columns"))
     columns = cities.select("city", F.explode("columns").alias("column_name", "summary"))
     estimates = columns.select(*COLUMN_KEY, "summary.*")
     return header_columns(records.headers).select(*COLUMN_KEY).join(estimates, COLUMN_KEY, "left").fillna(0)

@@ -34,7 +34,7 @@ def profile_string_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the largest input, each city's raw calendar."""
-    return columns.profile_table(read_table(spark, data_dir, "raw_calendar"), repetitive=True)
+    return columns.profile_table(read_table(spark, data_dir, "raw_calendar"))
 
 
 def parse_losses(spark: SparkSession, data_dir: str) -> DataFrame:

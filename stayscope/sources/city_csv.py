@@ -14,10 +14,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayscope.functions.parsing import null_if_missing
+from stayscope.functions.parsing import holds_value
 from stayscope.sources.csv_reader import PART_COLUMNS, read_csv, read_header
 from stayscope.sources.files import list_files, list_folders, rename_file, run_for_effect, visit_files
-from stayscope.sources.records import header_names, source_fields
+from stayscope.sources.records import header_names, place_of, source_fields, texts_of
 from stayscope.sources.scratch import materialize
 from stayscope.sources.storage import Location
 
@@ -89,8 +89,8 @@ def _csv_field(value: Column) -> Column:
     return F.when(special, quoted).otherwise(value)
 
 
-def _csv_line(values: Column) -> Column:
-    return F.array_join(F.transform(values, _csv_field), ",", null_replacement="")
+def _csv_line(fields: Column) -> Column:
+    return F.array_join(fields, ",", null_replacement="")
 
 
 def _plan_parts(records: CityRecords, rows_per_part: int) -> tuple[DataFrame, int]:
@@ -123,8 +123,7 @@ def write_city_csv(records: CityRecords, root: str, rows_per_part: int = ROWS_PE
     """
     cities, tasks = _plan_parts(records, rows_per_part)
     fields = source_fields(records.rows)
-    names = F.array(*map(F.lit, fields))
-    places = F.transform("header", lambda name: F.array_position(names, name).cast("int") - 1)
+    places = F.transform("header", lambda name: place_of(name, fields))
     progress = (F.col("row_ord").cast("double") - F.col("low")) / (F.col("high") + 1.0 - F.col("low"))
     last_task = F.col("first_task") + F.col("parts") - 1
 
@@ -132,9 +131,9 @@ def write_city_csv(records: CityRecords, root: str, rows_per_part: int = ROWS_PE
         "city",
         F.explode(F.sequence("first_task", last_task)).alias("task"),
         F.lit(None).cast("bigint").alias("row_ord"),
-        _csv_line(F.col("header")).alias("line"),
+        _csv_line(F.transform("header", _csv_field)).alias("line"),
     )
-    values = F.transform(F.array(*fields.values()), null_if_missing)
+    values = F.transform(texts_of(fields), lambda text: F.when(holds_value(text), _csv_field(text)))
     record_lines = (
         records.rows.select("city", "row_ord", values.alias("values"))
         .join(cities.withColumn("places", places), "city")

@@ -1,10 +1,12 @@
 """Landed input: a folder with one Parquet table for each kind of record."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stayscope.session import concurrently
 from stayscope.sources.city_csv import CityRecords
 
 # The columns without which a city's file cannot be loaded.
@@ -44,7 +46,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Several landed tables, in the order named."""
-    return [read_table(spark, data_dir, name) for name in names]
+    return concurrently(spark, *(partial(read_table, spark, data_dir, name) for name in names))
 
 
 def absent_names(header: Column, required: Column) -> Column:

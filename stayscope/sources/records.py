@@ -1,7 +1,7 @@
 """The shape of landed CSV records: bookkeeping columns beside one column per header name."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Container, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,17 +23,33 @@ def column_for(name: str) -> str:
     return _ENCODED + name.encode().hex()
 
 
-def source_fields(records: DataFrame) -> dict[str, Column]:
-    """Every column but the bookkeeping ones, as text, under its header name."""
+def source_fields(records: DataFrame, only: Container[str] | None = None) -> dict[str, str]:
+    """The header name of every column but the bookkeeping ones, with the column that holds it."""
     fields = {}
     for column in records.columns:
-        if column not in BOOKKEEPING:
-            encoded = column.startswith(_ENCODED)
-            name = bytes.fromhex(column.removeprefix(_ENCODED)).decode() if encoded else column
-            fields[name] = F.expr(f"CAST(`{column}` AS STRING)")
+        encoded = column.startswith(_ENCODED)
+        name = bytes.fromhex(column.removeprefix(_ENCODED)).decode() if encoded else column
+        if column not in BOOKKEEPING and (only is None or name in only):
+            fields[name] = column
     return fields
 
 
+def texts_of(fields: Mapping[str, str]) -> Column:
+    """A row's fields as an array of text."""
+    return F.expr(f"array({', '.join(f'string(`{column}`)' for column in fields.values())})")
+
+
+def names_of(fields: Iterable[str]) -> Column:
+    """The fields' names as a constant array, which reaches the JVM in one call rather than in several per name."""
+    literals = (f"string(X'{name.encode().hex()}')" for name in fields)
+    return F.expr(f"array({', '.join(literals)})")
+
+
+def place_of(name: Column, fields: Mapping[str, str]) -> Column:
+    """Where the field of that name lies in ``texts_of``, from 0; -1 if there is none."""
+    return F.array_position(names_of(fields), name).cast("int") - 1
+
+
 def with_absent_as_null(records: DataFrame, names: Iterable[str]) -> DataFrame:
     """Add the named columns that the records lack, as null text."""
     present = set(records.columns)

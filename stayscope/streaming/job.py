@@ -6,6 +6,8 @@ instead, and grows with listings or hours rather than with rows.
 
 from abc import ABC, abstractmethod
 from collections import defaultdict
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -16,6 +18,24 @@ from stayscope.sources.scratch import scratch_scope
 from stayscope.sources.storage import Location, NewFolder
 from stayscope.streaming.feeds import Feed
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+@contextmanager
+def _state_partition_per_core(spark: SparkSession) -> Iterator[None]:
+    """Size the state of streams that start in this block by the cluster, unless the session names a size.
+
+    A stream keeps its first number of partitions for good, and commits a file for each in every batch.
+    """
+    if spark.conf.get(_SHUFFLE_PARTITIONS, None):
+        yield
+        return
+    spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_SHUFFLE_PARTITIONS)
+
 
 class StreamJob(ABC):
     """A job whose progress and output live in one folder; a new instance there resumes the old one."""
@@ -38,7 +58,8 @@ class StreamJob(ABC):
         """Follow the inbox at an interval such as '1 minute'; without one, stop when it is drained."""
         writer = self.sink(*(feed.stream(self.spark, inbox) for feed in self.feeds))
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return writer.option("checkpointLocation", f"{self.folder}/progress").start()
+        with _state_partition_per_core(self.spark):
+            return writer.option("checkpointLocation", f"{self.folder}/progress").start()
 
     def replay(self, data_dir: str) -> DataFrame:
         """Backfill a new job from the archived updates in ``data_dir``, and return its result.
