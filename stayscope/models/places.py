@@ -1,6 +1,6 @@
 """Patterns in where listings are: dense hotspots, and one home listed under several ids."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayscope.functions.geo import arc_of_chord, chord
@@ -21,24 +21,35 @@ def listing_hotspots(listings: DataFrame, within_m: float = 200.0, min_listings:
     return sized.select("city", "id", "role", "hotspot_id", "hotspot_size")
 
 
-def _lookalikes(homes: DataFrame) -> DataFrame:
-    """Place listings in ``lookalike`` groups: the same city, bedrooms and name, but for one added word.
+def _shortened_names(homes: DataFrame) -> DataFrame:
+    """Each name's ``signature`` when ``whole``, without any one word, and without any ending of up to half its words.
 
-    A name's signature is the XOR of its distinct words' hashes, so leaving one word out is one more
-    XOR. A group forms only around a name that some listing really has, which keeps 'flat with stove'
-    apart from 'flat with desk'.
+    A signature is the XOR of the distinct words' hashes, so leaving words out is one more XOR.
     """
     words = F.array_distinct(F.regexp_extract_all(F.lower("name"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
-    no_word = F.lit(0).cast("bigint")
-    hashed = homes.withColumn("words", F.transform(words, lambda word: F.xxhash64(word))).where(F.size("words") > 0)
-    signed = hashed.withColumn("signature", F.aggregate("words", no_word, lambda left, right: left.bitwiseXOR(right)))
-    variants = signed.withColumn("left_out", F.explode(F.array_append("words", no_word))).select(
-        "city",
-        F.xxhash64("bedrooms", F.col("signature").bitwiseXOR(F.col("left_out"))).alias("lookalike"),
-        (F.col("left_out") == no_word).alias("whole"),
-        "id",
-        "at",
+    spelt = homes.select("city", "id", "at", "host_id", "bedrooms", F.posexplode(words).alias("place", "word"))
+    name, word, count = Window.partitionBy("city", "id"), F.xxhash64("word"), F.col("place") + 1
+    length = F.count("*").over(name)
+    up_to_here = F.when(2 * count >= length, F.bit_xor(word).over(name.orderBy("place")))
+    without_word = F.when(length > 1, F.bit_xor(word).over(name).bitwiseXOR(word))
+    forms = F.array(
+        F.struct(up_to_here.alias("signature"), (count == length).alias("whole")),
+        F.struct(F.when(count < length, without_word).alias("signature"), F.lit(False).alias("whole")),
     )
+    shortened = spelt.withColumn("forms", forms).select(*spelt.drop("place", "word").columns, F.inline("forms"))
+    return shortened.dropna(subset="signature")
+
+
+def _lookalikes(homes: DataFrame) -> DataFrame:
+    """Place listings in ``lookalike`` groups: the same city, a like name, and the same bedrooms or host.
+
+    A group forms only around a name that some listing really has, which keeps 'flat with stove'
+    apart from 'flat with desk'.
+    """
+    same_size = F.xxhash64(F.lit("size"), "bedrooms", "signature")
+    same_host = F.when(F.col("host_id").isNotNull(), F.xxhash64(F.lit("host"), "host_id", "signature"))
+    keyed = _shortened_names(homes).withColumn("lookalike", F.explode(F.array(same_size, same_host)))
+    variants = keyed.select("city", "lookalike", "whole", "id", "at").dropna(subset="lookalike")
     groups = variants.groupBy("city", "lookalike").agg((F.bool_or("whole") & (F.count("*") > 1)).alias("shared"))
     members = variants.join(materialize(groups.where("shared")), ["city", "lookalike"], "left_semi")
     return materialize(members.drop("whole"))
@@ -48,8 +59,9 @@ def relisted_homes(listings: DataFrame, within_m: float = 60.0) -> DataFrame:
     """The listings that share a home with another id, so that supply can be counted once per home.
 
     Two listings of a city are one home if they lie within ``within_m``, have the same number of
-    bedrooms, and their names differ at most in case, punctuation, word order and one added word
-    such as 'new'. Matches chain. ``home_id`` is the home's lowest id, and the others are duplicates.
+    bedrooms or the same host, and their names differ at most in case, punctuation, word order and
+    either one added word, such as 'new', or an added ending. Matches chain. ``home_id`` is the
+    home's lowest id, and the others are duplicates.
     """
     described = listings.dropna(subset="id").withColumns(
         {"name": null_if_missing("name"), "bedrooms": parse_number("bedrooms")}

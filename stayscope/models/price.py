@@ -79,7 +79,8 @@ def price_model(listings: DataFrame, sources: DataFrame | None = None) -> DataFr
     described = resolve_drifted_columns(listings.dropna(subset="id"), sources).withColumns(
         {"price": positive(parse_money("price")), "traits": _traits()}
     )
-    homes = first_row(described.select("id", "row_ord", "city", "neighbourhood", "price", "traits"), ["id"], ["row_ord"])
+    rows = described.select("id", "row_ord", "city", "neighbourhood", "price", "traits")
+    homes = first_row(rows, ["id"], ["row_ord"])
     homes = materialize(homes.withColumn("split", split_by_id("id", "price", "unpriced")))
     summary = F.count("*"), F.avg(F.log("price")), F.min("price"), F.max("price")
     training_rows, mean, lowest, highest = homes.where(F.col("split") == "train").agg(*summary).first()

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from stayscope.functions.geo import AXES, box_gap, chord, chord_of_arc, grid_cell
 from stayscope.operators.components import connected_components
+from stayscope.operators.keys import top_rows
 from stayscope.operators.neighbours import pairs_within
 from stayscope.sources.scratch import materialize
 
@@ -108,23 +109,17 @@ def chain_clusters(
     return _in_cells(points, side).join(labels, [*keys, "cell"]).select(*keys, "id", "cluster")
 
 
-def _first_few(rows: DataFrame, group: Sequence[str], order: str, count: int) -> DataFrame:
-    """Up to ``count`` rows of each group. Spark applies the limit in every task before it shuffles."""
-    place = F.row_number().over(Window.partitionBy(*group).orderBy(order))
-    return rows.withColumn("_place", place).where(F.col("_place") <= count).drop("_place")
-
-
 def _sparse_points(points: DataFrame, keys: Sequence[str], reach: float, min_points: int) -> DataFrame:
     """The points with fewer than ``min_points`` neighbours, each with the complete list of them.
 
     Counting stops at ``min_points``, both in a cell and around a point: that many prove density.
     """
     cell = [*keys, "cell"]
-    counted = _first_few(_in_cells(points, _cell_side(reach)), cell, "id", min_points)
+    counted = top_rows(_in_cells(points, _cell_side(reach)), cell, ["id"], min_points)
     counted = counted.withColumn("_count", F.count("*").over(Window.partitionBy(*cell)))
     doubtful = counted.where(F.col("_count") < min_points).select(*keys, "id", "at")
     pairs = pairs_within(doubtful, points, keys, reach).select(*keys, "id", F.col("other.id").alias("neighbour"))
-    listed = _first_few(pairs, [*keys, "id"], "neighbour", min_points)
+    listed = top_rows(pairs, [*keys, "id"], ["neighbour"], min_points)
     neighbourhoods = listed.groupBy(*keys, "id").agg(F.collect_list("neighbour").alias("neighbours"))
     return neighbourhoods.where(F.size("neighbours") < min_points)
 

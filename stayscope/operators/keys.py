@@ -26,6 +26,19 @@ def last_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Data
     return _one_row(rows, keys, order, F.max_by)
 
 
+def top_rows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, place: str | None = None
+) -> DataFrame:
+    """Each key's first ``count`` rows in ``order``, numbered from 1 in the column ``place`` if one is named.
+
+    Spark applies a limit of up to a thousand inside every task before the shuffle, so a hot key
+    sends only ``count`` rows from each.
+    """
+    number = place or "_place"
+    numbered = rows.withColumn(number, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    return numbered.where(F.col(number) <= count).drop("_place")
+
+
 def _pack(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
     """Restate each key as a slot and a ``bit`` in that slot's mask, and name the slot's columns.
 

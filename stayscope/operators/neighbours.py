@@ -8,10 +8,11 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayscope.functions.geo import AXES, arc_of_chord, chord, chord_of_arc, z_order
+from stayscope.operators.keys import top_rows
 from stayscope.sources.scratch import materialize
 
 _CUBE = tuple(f"_cube_{axis}" for axis in AXES)
@@ -87,13 +88,12 @@ def nearest(points: DataFrame, keys: Sequence[str], count: int, within_m: float)
     levels = materialize(seekers.groupBy(*keys).agg(F.collect_set("level").alias("levels")))
 
     # Ties go to the lower id, so only the first few of the points on one spot can ever be chosen.
-    spot = Window.partitionBy(*keys, "latitude", "longitude").orderBy("id")
-    eligible = points.withColumn("_place", F.row_number().over(spot)).where(F.col("_place") <= count + 1)
-    others = _as_other(eligible.drop("_place", "latitude", "longitude"), keys).join(levels, list(keys))
+    eligible = top_rows(points, [*keys, "latitude", "longitude"], ["id"], count + 1)
+    others = _as_other(eligible.drop("latitude", "longitude"), keys).join(levels, list(keys))
     on_every_grid = others.select(*keys, "other", F.explode("levels").alias("level"))
 
     pairs = _join_on_grid(seekers, on_every_grid, [*keys, "level"], F.col("reach"), F.pow(2.0, F.col("level")))
     millimetres = F.floor(arc_of_chord(F.col("chord")) * 1000 + 0.5)
-    nearness = Window.partitionBy(*keys, "id").orderBy(millimetres, "other.id")
-    ranked = pairs.where(F.col("id") != F.col("other.id")).withColumn("rank", F.row_number().over(nearness))
-    return ranked.where(F.col("rank") <= count).select(*keys, "id", "rank", "other")
+    distinct = pairs.where(F.col("id") != F.col("other.id"))
+    ranked = top_rows(distinct, [*keys, "id"], [millimetres, "other.id"], count, "rank")
+    return ranked.select(*keys, "id", "rank", "other")

@@ -4,11 +4,12 @@ Fields are unpivoted into (city, column, value) cells, so one small set of aggre
 number of columns, and every task reduces its cells to one row per city and column.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayscope.functions.arithmetic import round_half_even
 from stayscope.functions.parsing import holds_value, null_if_missing, parse_integer, parse_number
+from stayscope.operators.keys import top_rows
 from stayscope.sources.city_csv import CityRecords
 from stayscope.sources.records import names_of, place_of, source_fields, texts_of
 from stayscope.sources.scratch import materialize
@@ -135,8 +136,8 @@ def _first_values(rows: DataFrame, profile: DataFrame, size: int) -> DataFrame:
     early = candidates.where(F.col("samples_end").isNull() | (F.col("row_ord") <= F.col("samples_end")))
     values = early.groupBy(*COLUMN_KEY, F.get("fields", "place").alias("sample_value"))
     firsts = values.agg(F.min("row_ord").alias("first_seen")).where(holds_value("sample_value"))
-    position = F.row_number().over(Window.partitionBy(*COLUMN_KEY).orderBy("first_seen"))
-    return firsts.select(*COLUMN_KEY, position.alias("position"), "sample_value").where(F.col("position") <= size)
+    samples = top_rows(firsts, COLUMN_KEY, ["first_seen"], size, "position")
+    return samples.select(*COLUMN_KEY, "position", "sample_value")
 
 
 def profile_with_samples(records: CityRecords, size: int = SAMPLE_SIZE) -> tuple[DataFrame, DataFrame]:

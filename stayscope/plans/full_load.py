@@ -111,7 +111,7 @@ class FullLoad:
         """Fetch and check the files of some manifest rows. Nothing counts until the wave is completed."""
         start = datetime.now()
         receipts = ingest(manifest, self._layout.raw, self._store)
-        cities = landing.judge_cities(landing.check_files(landing.files_received(manifest, receipts)))
+        cities = landing.city_statuses(landing.check_files(landing.files_received(manifest, receipts)))
         statuses = cities.drop("warning", "files").withColumn("attempt", F.lit(self._attempt))
         self._waves_begun += 1
         folder = f"{self._run}/{self._attempt}/{self._waves_begun}"

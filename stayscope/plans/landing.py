@@ -79,7 +79,7 @@ def problem() -> Column:
     return F.when(F.col("verdict") != "ok", words)
 
 
-def judge_cities(checks: DataFrame) -> DataFrame:
+def city_statuses(checks: DataFrame) -> DataFrame:
     """One row per city: its ``status``, its ``listings_header`` and its checked ``files``.
 
     Problems with the input files are its ``error`` and fail it. Those of any other file are a ``warning``.
@@ -102,7 +102,7 @@ def judge_cities(checks: DataFrame) -> DataFrame:
 
 
 def files_to_load(cities: DataFrame) -> DataFrame:
-    """The checked files of the judged cities that succeeded."""
+    """The checked files of the cities whose status is success."""
     return cities.where(F.col("status") == "success").select("city", "source_ord", F.inline("files"))
 
 

@@ -44,7 +44,7 @@ def land_tables(manifest: DataFrame, out_dir: str, store: DataFrame | None = Non
     layout = Layout(out_dir)
     receipts = ingest(manifest, layout.raw, store)
     checks = landing.check_files(landing.files_received(manifest, receipts, landing.KNOWN_FILES))
-    cities = landing.judge_cities(checks)
+    cities = landing.city_statuses(checks)
 
     def land(kind: str) -> DataFrame:
         rows = _READERS[kind](landing.files_to_load(cities))

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayscope.functions.arithmetic import percent, round_half_away
+from stayscope.operators.keys import top_rows
 from stayscope.operators.nights import night_totals
 
 TOP_NEIGHBOURHOODS = 10
@@ -111,9 +112,9 @@ def top_neighbourhoods_per_city(
         _mean_price().alias("avg_price"),
     )
     # Comparing six decimals keeps the order of summation from breaking a tie.
-    order = Window.partitionBy("city").orderBy(F.round("avg_price", 6).desc(), F.asc_nulls_last("neighbourhood"))
-    ranked = areas.dropna(subset="avg_price").withColumn("position", F.row_number().over(order))
-    return ranked.where(F.col("position") <= limit).select("city", "position", *areas.columns[1:])
+    order = [F.round("avg_price", 6).desc(), F.asc_nulls_last("neighbourhood")]
+    ranked = top_rows(areas.dropna(subset="avg_price"), ["city"], order, limit, "position")
+    return ranked.select("city", "position", *areas.columns[1:])
 
 
 def market_rollup(listings: DataFrame, nights: DataFrame) -> DataFrame:

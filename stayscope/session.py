@@ -3,23 +3,26 @@
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from functools import cache
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# No result depends on these, so every job also runs on a session made elsewhere.
-TUNING = {
-    "spark.ui.enabled": "false",
+# No result depends on any of these settings.
+_SCAN_TUNING = {
     # A megabyte of calendar Parquet holds about a million rows, so even small files are worth splitting.
     "spark.sql.files.openCostInBytes": "256k",
+    # Tables have a folder per city, and the default lists each folder in a task of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+}
+TUNING = _SCAN_TUNING | {
+    "spark.ui.enabled": "false",
     # One load compiles more than the default hundred pieces of code, and repeats them for every wave or batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
     # Recording a call site for every column expression takes longer than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Tables have a folder per city, and the default lists each folder in a task of its own.
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
 }
 
 
@@ -29,6 +32,14 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@cache
+def tune_scans(spark: SparkSession) -> None:
+    """Give a session that was made elsewhere those scan settings that its owner has left unset."""
+    for name, value in _SCAN_TUNING.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run steps that do not depend on each other at once, and return their results in order.
 

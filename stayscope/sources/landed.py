@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayscope.session import concurrently
+from stayscope.session import concurrently, tune_scans
 from stayscope.sources.city_csv import CityRecords
 
 # The columns without which a city's file cannot be loaded.
@@ -41,6 +41,7 @@ ARRIVAL_COLUMNS = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The landed table ``<data_dir>/<name>.parquet``."""
+    tune_scans(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

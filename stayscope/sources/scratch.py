@@ -8,7 +8,6 @@ from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stayscope.sources.storage import NewFolder
 

@@ -12,7 +12,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from stayscope.operators.keys import last_row, new_keys_only, without_keys
+from stayscope.operators.keys import new_keys_only, top_rows, without_keys
 from stayscope.sources.files import copy_folders, list_files, list_folders
 from stayscope.sources.scratch import materialize, scratch_scope
 from stayscope.sources.storage import Location, NewFolder
@@ -108,7 +108,7 @@ class Table:
 
         def merged(stored: DataFrame) -> DataFrame:
             versioned = F.col(version[0]).isNotNull()
-            latest = last_row(stored.where(versioned).unionByName(updates), keys, version)
+            latest = top_rows(stored.where(versioned).unionByName(updates), keys, list(map(F.desc, version)), 1)
             unversioned = stored.where(~versioned)
             return latest if unversioned.isEmpty() else latest.unionByName(without_keys(unversioned, updates, keys))
 

@@ -59,7 +59,7 @@ class OccupancyByRoomType(TableJob):
         counts = {"city": "string", "room_type": "string", "total_nights": "bigint", "booked_nights": "bigint"}
         self.report = Table(spark, f"{folder}/report", counts | {"occupancy_rate_pct": "double"})
         self.months = Table(spark, f"{folder}/months", counts | {"month": "date"}, partition="month")
-        self.nights = FreshestNights(spark, f"{folder}/nights", key=("city", *NIGHT_KEY))
+        self.nights = FreshestNights(spark, f"{folder}/nights", key=(*NIGHT_KEY, "city"))
         self._homes = materialize(distinct_listings(listings, room_type=normalize_room_type("room_type")))
 
     def changes(self, updates: DataFrame) -> DataFrame:

@@ -182,7 +182,8 @@ def _run_log(rng: random.Random) -> list[dict]:
             times = {"start_time": start, "end_time": rng.choice([None, start + timedelta(seconds=rng.random())])}
             error = 'bad "file"\nsecond line' if status == "failed" else None
             run_times = {"run_start": run_start, "run_end": rng.choice([None, run_end])}
-            rows.append(run_times | {"source_ord": _ORDER[city], "city": city, "status": status, "error": error} | times)
+            outcome = {"source_ord": _ORDER[city], "city": city, "status": status, "error": error}
+            rows.append(run_times | outcome | times)
     return rows + rng.choices(rows, k=10)
 
 
@@ -256,7 +257,9 @@ def write_awkward_tables(folder: Path, empty: bool = False, seed: int = 0) -> st
             "city": city,
             "source_ord": _ORDER[city],
             "snapshot_date": date(2026, 2, 20),
-            "listings_header": sorted((name for name in LISTING_FIELDS if name not in lacks), key=lambda _: rng.random()),
+            "listings_header": sorted(
+                (name for name in LISTING_FIELDS if name not in lacks), key=lambda _: rng.random()
+            ),
         }
         for city, lacks in _CITIES.items()
     ]

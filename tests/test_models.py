@@ -137,7 +137,7 @@ def test_price_index_follows_chains_of_listings_and_is_null_beyond_them(spark):
     assert_same_rows(index, [(1, 100.0), (2, 110.0), (3, 220.0), (4, None), (5, None), (9, 100.0)])
 
 
-def test_relisted_homes_need_a_like_name_the_same_size_and_nearly_the_same_place(spark):
+def test_relisted_homes_need_a_like_name_the_same_size_or_host_and_nearly_the_same_place(spark):
     def listing(name, metres_north=0, **others):
         return {"name": name, "latitude": str(metres_north * METRE), "longitude": "180", "bedrooms": "2"} | others
 
@@ -152,10 +152,15 @@ def test_relisted_homes_need_a_like_name_the_same_size_and_nearly_the_same_place
         listing("Quiet flat with stove", 500, id=5),
         listing(None),
         listing("N/A"),
+        listing("Tiled loft by the mill", 900, host_id=1),
+        listing("Tiled loft by the mill\nAsk us anything", 910),
+        listing("Tiled loft by the mill", 920, host_id=1, bedrooms=None),
+        listing("Tiled loft", 900),
     ]
     found = places.relisted_homes(raw_listings(spark, listings))
     assert rows_of(found, "id", "home_id", "home_listings", "is_duplicate", "distance_m") == [
         (0, 0, 3, False, 0.0), (1, 0, 3, True, 40.0), (2, 0, 3, True, 80.0),
+        (10, 10, 3, False, 0.0), (11, 10, 3, True, 10.0), (12, 10, 3, True, 20.0),
     ]
 
 
@@ -187,7 +192,8 @@ def test_each_sign_of_a_closed_calendar_is_recognised(spark):
     listings = raw_listings(spark, [{}, {}, {}, stale, {}, stale, stale, {"minimum_nights": "30"}])
     reviews = spark.createDataFrame([("A", 6, "2026-02-01")], "city string, listing_id bigint, date string")
 
-    assert rows_of(closures.blocked_stretches(listings, calendar, updates, reviews), "listing_id", "nights", "reason") == [
+    blocked = closures.blocked_stretches(listings, calendar, updates, reviews)
+    assert rows_of(blocked, "listing_id", "nights", "reason") == [
         (1, 40, "never_open"), (2, 4, "reopened"), (3, 8, "dormant"), (4, 40, "too_long"),
     ]
     summary = closures.booked_or_blocked(listings, calendar, updates, reviews).where("listing_id IN (1, 4)")

@@ -55,8 +55,8 @@ def test_merge_inserts_updates_and_deletes_in_touched_partitions_only(table, bat
     assert set(Path(table.path, "part=c").iterdir()) == untouched
 
 
-@pytest.mark.parametrize(("next_change", "value_of_first"), [((1, "new", "a"), "new"), ((3, "old", "b"), "old")])
-def test_merge_that_stops_with_a_partition_cleared_loses_nothing(table, batch, monkeypatch, next_change, value_of_first):
+@pytest.mark.parametrize(("next_change", "first_value"), [((1, "new", "a"), "new"), ((3, "old", "b"), "old")])
+def test_merge_that_stops_with_a_partition_cleared_loses_nothing(table, batch, monkeypatch, next_change, first_value):
     table.replace(batch((1, "old", "a"), (2, "only here", "a"), (3, "old", "b")))
 
     def stop_in_mid_overwrite(*_):
@@ -68,7 +68,7 @@ def test_merge_that_stops_with_a_partition_cleared_loses_nothing(table, batch, m
         table.merge(batch((1, "new", "a")), ["key"])
     assert table.read_partitions(["a"]).isEmpty()
     table.merge(batch(next_change), ["key"])
-    assert rows_of(table.read()) == [(1, value_of_first, "a"), (2, "only here", "a"), (3, "old", "b")]
+    assert rows_of(table.read()) == [(1, first_value, "a"), (2, "only here", "a"), (3, "old", "b")]
 
 
 def test_freshest_nights_ignore_batch_order_and_repeats(spark, awkward_dir, tmp_path, expected_rows):

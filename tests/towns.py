@@ -53,7 +53,7 @@ class TownFile:
 
     @classmethod
     def read(cls, name: str, content: bytes | None) -> "TownFile":
-        """Judge and parse a file's bytes."""
+        """Check and parse a file's bytes."""
         if content is None:
             return cls("missing")
         try:
