@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stayscope.functions.parsing import null_if_missing
 from stayscope.operators.components import connected_components
+from stayscope.operators.lookups import lookup_table
 from stayscope.sources.scratch import materialize
 
 
@@ -21,7 +22,7 @@ def host_networks(listings: DataFrame) -> DataFrame:
     hosted = listings.dropna(subset="host_id")
     holders = materialize(hosted.select(F.col("host_id").alias("a"), licence_number().alias("licence")).distinct())
     # Linking each holder to a licence's lowest holder connects them all without listing their pairs.
-    lowest = materialize(holders.dropna().groupBy("licence").agg(F.min("a").alias("b")))
+    lowest = lookup_table(holders.dropna().groupBy("licence").agg(F.min("a").alias("b")))
     roots = connected_components(holders.join(lowest, "licence")).withColumnRenamed("node", "host_id")
 
     def in_networks(rows: DataFrame) -> DataFrame:
@@ -30,5 +31,5 @@ def host_networks(listings: DataFrame) -> DataFrame:
     networks = in_networks(hosted).groupBy("network_id").agg(
         F.count_distinct("host_id").alias("network_hosts"), F.count_distinct("id").alias("network_listings")
     )
-    members = in_networks(hosted.select("host_id").distinct()).join(materialize(networks), "network_id")
+    members = in_networks(hosted.select("host_id").distinct()).join(lookup_table(networks), "network_id")
     return members.select("host_id", *networks.columns)

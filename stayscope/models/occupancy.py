@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayscope.functions.arithmetic import clamp
+from stayscope.operators.lookups import lookup_table
 from stayscope.operators.nights import is_booked, keyed_nights
 from stayscope.sources.scratch import materialize
 
@@ -47,7 +48,7 @@ def occupancy_model(calendar: DataFrame, horizon: int = HORIZON_DAYS) -> DataFra
     With too few listings to learn from, the prediction is the listing's earlier booked share.
     """
     nights = keyed_nights(calendar)
-    ends = materialize(nights.groupBy("city").agg(F.max("date").alias("last_date")))
+    ends = lookup_table(nights.groupBy("city").agg(F.max("date").alias("last_date")))
     aged = nights.join(ends, "city").withColumns(
         {"days_left": F.datediff("last_date", "date"), "booked": is_booked().cast("double")}
     )

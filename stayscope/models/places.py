@@ -9,6 +9,7 @@ from stayscope.operators.components import connected_components
 from stayscope.operators.density import chain_clusters, density_clusters
 from stayscope.operators.keys import first_row
 from stayscope.operators.listings import located_listings, with_position
+from stayscope.operators.lookups import lookup_table
 from stayscope.sources.scratch import materialize
 
 
@@ -17,7 +18,7 @@ def listing_hotspots(listings: DataFrame, within_m: float = 200.0, min_listings:
     clustered = density_clusters(located_listings(listings), ["city"], within_m, min_listings)
     members = materialize(clustered.withColumnRenamed("cluster", "hotspot_id"))
     sizes = members.groupBy("city", "hotspot_id").agg(F.count("*").alias("hotspot_size"))
-    sized = members.join(materialize(sizes), ["city", "hotspot_id"], "left")
+    sized = members.join(lookup_table(sizes), ["city", "hotspot_id"], "left")
     return sized.select("city", "id", "role", "hotspot_id", "hotspot_size")
 
 
@@ -51,7 +52,7 @@ def _lookalikes(homes: DataFrame) -> DataFrame:
     keyed = _shortened_names(homes).withColumn("lookalike", F.explode(F.array(same_size, same_host)))
     variants = keyed.select("city", "lookalike", "whole", "id", "at").dropna(subset="lookalike")
     groups = variants.groupBy("city", "lookalike").agg((F.bool_or("whole") & (F.count("*") > 1)).alias("shared"))
-    members = variants.join(materialize(groups.where("shared")), ["city", "lookalike"], "left_semi")
+    members = variants.join(lookup_table(groups.where("shared")), ["city", "lookalike"], "left_semi")
     return materialize(members.drop("whole"))
 
 
@@ -75,7 +76,7 @@ def relisted_homes(listings: DataFrame, within_m: float = 60.0) -> DataFrame:
     originals = originals.selectExpr("city", "id AS home_id", "count + 1 AS home_listings", "at AS home_at")
     labelled = homes.join(roots.withColumnRenamed("node", "id"), ["city", "id"], "left")
     labelled = labelled.withColumn("home_id", F.coalesce("root", "id"))
-    return labelled.join(materialize(originals), ["city", "home_id"]).select(
+    return labelled.join(lookup_table(originals), ["city", "home_id"]).select(
         "city",
         "home_id",
         "id",

@@ -19,6 +19,7 @@ from stayscope.functions.parsing import normalize_room_type, null_if_missing, pa
 from stayscope.models.holdout import split_by_id
 from stayscope.operators.keys import first_row
 from stayscope.operators.listings import resolve_drifted_columns
+from stayscope.operators.lookups import lookup_table
 from stayscope.sources.scratch import materialize
 
 # A place's mean counts for half once it rests on this many listings.
@@ -56,7 +57,7 @@ def _training(rows: DataFrame) -> DataFrame:
 
 def _add_level(rows: DataFrame, place: Sequence[str], prior_rows: int) -> DataFrame:
     levels = _training(rows).groupBy(*place).agg((F.sum("residual") / (F.count("*") + prior_rows)).alias("level"))
-    levelled = rows.join(materialize(levels), list(place), "left").fillna({"level": 0})
+    levelled = rows.join(lookup_table(levels), list(place), "left").fillna({"level": 0})
     return levelled.withColumn("estimate", F.col("estimate") + F.col("level")).drop("level")
 
 

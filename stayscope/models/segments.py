@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from stayscope.functions.parsing import parse_number
 from stayscope.operators.listings import distinct_listings
+from stayscope.operators.lookups import lookup_table
 from stayscope.operators.nights import night_totals, type_nights
 from stayscope.sources.scratch import materialize
 
@@ -20,7 +21,7 @@ def _segment_traits(listings: DataFrame, calendar: DataFrame) -> DataFrame:
         "city", "id", (F.col("booked_nights") / F.col("total_nights")).alias("booked_share")
     )
     homes = materialize(sized.join(shares, ["city", "id"]))
-    city_prices = materialize(homes.groupBy("city").agg(F.avg("price").alias("city_price")))
+    city_prices = lookup_table(homes.groupBy("city").agg(F.avg("price").alias("city_price")))
     return homes.join(city_prices, "city").select(
         "city", "id", (F.col("price") / F.col("city_price")).alias("price_ratio"), "bedrooms", "booked_share"
     )

@@ -12,6 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stayscope.operators.lookups import broadcast_if_small, lookup_table
 from stayscope.sources.scratch import materialize
 
 EDGES_PER_CHUNK = 1_000_000
@@ -53,7 +54,7 @@ def _contract(edges: DataFrame, keys: Sequence[str], chunk_size: int) -> DataFra
 
 
 def _lowest_neighbours(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return materialize(edges.groupBy(*keys, "node").agg(F.min("root").alias("lowest")))
+    return lookup_table(edges.groupBy(*keys, "node").agg(F.min("root").alias("lowest")))
 
 
 def _large_star(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -89,4 +90,4 @@ def connected_components(
     edges = _contract(edges, keys, chunk_size)
     while not _only_stars(edges, keys):
         edges = _contract(_small_star(_large_star(edges, keys), keys), keys, chunk_size)
-    return edges
+    return broadcast_if_small(edges)

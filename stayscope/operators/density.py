@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from stayscope.functions.geo import AXES, box_gap, chord, chord_of_arc, grid_cell
 from stayscope.operators.components import connected_components
 from stayscope.operators.keys import top_rows
+from stayscope.operators.lookups import lookup_table
 from stayscope.operators.neighbours import pairs_within
 from stayscope.sources.scratch import materialize
 
@@ -106,7 +107,7 @@ def chain_clusters(
     roots = connected_components(_cell_links(points, boxes, keys, reach, leaf_points), keys)
     cells = boxes.select(*keys, "box.cell", F.col("box.id").alias("node")).join(roots, [*keys, "node"], "left")
     labels = cells.select(*keys, "cell", F.coalesce("root", "node").alias("cluster"))
-    return _in_cells(points, side).join(labels, [*keys, "cell"]).select(*keys, "id", "cluster")
+    return _in_cells(points, side).join(lookup_table(labels), [*keys, "cell"]).select(*keys, "id", "cluster")
 
 
 def _sparse_points(points: DataFrame, keys: Sequence[str], reach: float, min_points: int) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayscope.operators.day_sets import both, other_days, with_day_bit
-from stayscope.sources.scratch import materialize
+from stayscope.operators.lookups import lookup_table
 
 
 def _one_row(
@@ -59,7 +59,7 @@ def _held(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _drop_masked(rows: DataFrame, masks: DataFrame, keys: Sequence[str]) -> DataFrame:
     packed, slot = _pack(rows, keys)
     unmasked = F.coalesce(both(F.col("bit"), F.col("_mask")), F.lit(0)) == 0
-    return packed.join(materialize(masks), slot, "left").where(unmasked).select(*rows.columns)
+    return packed.join(lookup_table(masks), slot, "left").where(unmasked).select(*rows.columns)
 
 
 def first_source_wins(rows: DataFrame, keys: Sequence[str], source: str = "source_ord") -> DataFrame:
@@ -100,6 +100,6 @@ def possible_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     even = both(held, other_days(F.bit_xor("bit")))
     explained = F.count("*") == F.bit_count(held) + F.bit_count(even)
     suspects = packed.groupBy(*slot).agg(F.when(explained, even).otherwise(held).alias("_mask"))
-    suspects = materialize(suspects.where(F.col("_mask") != 0))
+    suspects = lookup_table(suspects.where(F.col("_mask") != 0))
     marked = [*(packed[name] == suspects[name] for name in slot), both(F.col("bit"), F.col("_mask")) != 0]
     return packed.join(suspects, marked, "left_semi").select(*rows.columns)

@@ -19,6 +19,7 @@ from stayscope.functions.parsing import (
     parse_percent,
 )
 from stayscope.operators.keys import first_row
+from stayscope.operators.lookups import broadcast_if_small
 from stayscope.sources.records import BOOKKEEPING, with_absent_as_null
 
 # The day against which the named queries measure review age, fixed so that their results repeat.
@@ -111,7 +112,7 @@ def resolve_drifted_columns(listings: DataFrame, sources: DataFrame | None = Non
     listings = with_absent_as_null(listings, [*preferred, "neighbourhood", "bathrooms_text"])
     if sources is not None:
         in_header = F.struct(*(F.array_contains("listings_header", name).alias(name) for name in preferred))
-        listings = listings.join(sources.select("city", in_header.alias("_has")), "city", "left")
+        listings = listings.join(broadcast_if_small(sources.select("city", in_header.alias("_has"))), "city", "left")
         has = {name: F.coalesce(F.col("_has")[name], has[name]) for name in preferred}
     area = F.when(has["neighbourhood_cleansed"], F.col("neighbourhood_cleansed"))
     bathrooms = F.when(has["bathrooms"], parse_number("bathrooms"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from stayscope.functions.geo import AXES, arc_of_chord, chord, chord_of_arc, z_order
 from stayscope.operators.keys import top_rows
+from stayscope.operators.lookups import lookup_table
 from stayscope.sources.scratch import materialize
 
 _CUBE = tuple(f"_cube_{axis}" for axis in AXES)
@@ -85,7 +86,7 @@ def nearest(points: DataFrame, keys: Sequence[str], count: int, within_m: float)
     """
     reaching = _with_search_reach(points, keys, count, chord_of_arc(within_m))
     seekers = materialize(reaching.withColumn("level", F.ceil(F.log2(2 * F.col("reach")))))
-    levels = materialize(seekers.groupBy(*keys).agg(F.collect_set("level").alias("levels")))
+    levels = lookup_table(seekers.groupBy(*keys).agg(F.collect_set("level").alias("levels")))
 
     # Ties go to the lower id, so only the first few of the points on one spot can ever be chosen.
     eligible = top_rows(points, [*keys, "latitude", "longitude"], ["id"], count + 1)

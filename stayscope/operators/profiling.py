@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stayscope.functions.arithmetic import round_half_even
 from stayscope.functions.parsing import holds_value, null_if_missing, parse_integer, parse_number
 from stayscope.operators.keys import top_rows
+from stayscope.operators.lookups import broadcast_if_small
 from stayscope.sources.city_csv import CityRecords
 from stayscope.sources.records import names_of, place_of, source_fields, texts_of
 from stayscope.sources.scratch import materialize
@@ -132,7 +133,8 @@ def _first_values(rows: DataFrame, profile: DataFrame, size: int) -> DataFrame:
     names = {row.column_name for row in text_columns.select("column_name").distinct().collect()}
     fields = source_fields(rows, only=names) or source_fields(rows)
     wanted = text_columns.select(*COLUMN_KEY, place_of(F.col("column_name"), fields).alias("place"), "samples_end")
-    candidates = rows.select("city", "row_ord", texts_of(fields).alias("fields")).join(wanted, "city", "left")
+    candidates = rows.select("city", "row_ord", texts_of(fields).alias("fields"))
+    candidates = candidates.join(broadcast_if_small(wanted), "city", "left")
     early = candidates.where(F.col("samples_end").isNull() | (F.col("row_ord") <= F.col("samples_end")))
     values = early.groupBy(*COLUMN_KEY, F.get("fields", "place").alias("sample_value"))
     firsts = values.agg(F.min("row_ord").alias("first_seen")).where(holds_value("sample_value"))

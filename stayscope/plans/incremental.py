@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from stayscope.operators.keys import last_row
 from stayscope.operators.listings import type_offer
+from stayscope.operators.lookups import lookup_table
 from stayscope.operators.nights import NIGHT_KEY, is_booked, keyed_nights, type_nights
 from stayscope.plans.star import NIGHT_COLUMNS
-from stayscope.sources.scratch import materialize
 from stayscope.sources.tables import BUCKETS, Table, hash_bucket
 
 
@@ -94,7 +94,7 @@ class CityListings:
 
     def refresh(self, updates: DataFrame) -> None:
         """Replace each updated city by the priced listings of its newest snapshot, even if there are none."""
-        newest = materialize(updates.groupBy("city").agg(F.max("snapshot_date").alias("snapshot_date")))
+        newest = lookup_table(updates.groupBy("city").agg(F.max("snapshot_date").alias("snapshot_date")))
         sent = type_offer(updates.join(newest, ["city", "snapshot_date"], "left_semi")).select(
             *self.table.columns, "update_id", F.when(F.col("id").isNull(), F.col("update_id")).alias("unkeyed")
         )
@@ -142,6 +142,6 @@ class ListingHistory:
         """Store a batch of listing updates and redo the versions of its ids. A rerun changes no version."""
         identified = batch.where(F.col("id").isNotNull())
         self.observations.append(type_offer(identified))
-        affected = self.observations.read().join(identified.select("id"), "id", "left_semi")
+        affected = self.observations.read().join(lookup_table(identified.select("id").distinct()), "id", "left_semi")
         versions = listing_versions(affected).withColumn("bucket", hash_bucket("id", self._buckets))
         self.versions.merge(versions, ["id"])

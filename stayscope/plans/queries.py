@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from stayscope.functions.parsing import parse_number
 from stayscope.operators.listings import REPORTING_DATE, keep_priced
+from stayscope.operators.lookups import broadcast_if_small
 from stayscope.operators.ordered import count_before, magnitude_block
 from stayscope.plans import landing, loads, run_records, stages, star, updates
 from stayscope.plans.full_load import FullLoad
@@ -52,7 +53,7 @@ def land_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     widths = landed.headers.select("city", F.size("header").alias("column_count"))
     records = with_absent_as_null(landed.rows, shown).select("city", F.col("row_ord").alias("record_no"), *shown)
-    return records.join(widths, "city").select("city", "record_no", "column_count", *shown)
+    return records.join(broadcast_if_small(widths), "city").select("city", "record_no", "column_count", *shown)
 
 
 def land_calendar(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,20 +3,21 @@
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
-from functools import cache
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # No result depends on any of these settings.
-_SCAN_TUNING = {
+_RUN_TIME_TUNING = {
     # A megabyte of calendar Parquet holds about a million rows, so even small files are worth splitting.
     "spark.sql.files.openCostInBytes": "256k",
     # Tables have a folder per city, and the default lists each folder in a task of its own.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+    # Split a join's hot key even where the next step would have reused the join's partitioning.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
-TUNING = _SCAN_TUNING | {
+TUNING = _RUN_TIME_TUNING | {
     "spark.ui.enabled": "false",
     # One load compiles more than the default hundred pieces of code, and repeats them for every wave or batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -32,10 +33,9 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-@cache
-def tune_scans(spark: SparkSession) -> None:
-    """Give a session that was made elsewhere those scan settings that its owner has left unset."""
-    for name, value in _SCAN_TUNING.items():
+def tune(spark: SparkSession) -> None:
+    """Give a session that was made elsewhere those run-time settings that its owner has left unset."""
+    for name, value in _RUN_TIME_TUNING.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
 

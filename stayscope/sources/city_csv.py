@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayscope.functions.parsing import holds_value
+from stayscope.operators.lookups import broadcast_if_small
 from stayscope.sources.csv_reader import PART_COLUMNS, read_csv, read_header
 from stayscope.sources.files import list_files, list_folders, rename_file, run_for_effect, visit_files
 from stayscope.sources.records import header_names, place_of, source_fields, texts_of
@@ -136,7 +137,7 @@ def write_city_csv(records: CityRecords, root: str, rows_per_part: int = ROWS_PE
     values = F.transform(texts_of(fields), lambda text: F.when(holds_value(text), _csv_field(text)))
     record_lines = (
         records.rows.select("city", "row_ord", values.alias("values"))
-        .join(cities.withColumn("places", places), "city")
+        .join(broadcast_if_small(cities.withColumn("places", places)), "city")
         .select(
             "city",
             F.least(F.col("first_task") + F.floor(progress * F.col("parts")), last_task).alias("task"),

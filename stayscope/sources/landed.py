@@ -6,7 +6,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayscope.session import concurrently, tune_scans
+from stayscope.operators.lookups import broadcast_if_small
+from stayscope.session import concurrently, tune
 from stayscope.sources.city_csv import CityRecords
 
 # The columns without which a city's file cannot be loaded.
@@ -41,7 +42,7 @@ ARRIVAL_COLUMNS = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The landed table ``<data_dir>/<name>.parquet``."""
-    tune_scans(spark)
+    tune(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -93,5 +94,5 @@ class Snapshot:
 
     def of_cities(self, cities: DataFrame) -> "Snapshot":
         """The part that belongs to the cities in a table."""
-        names = cities.select("city")
+        names = broadcast_if_small(cities.select("city"))
         return Snapshot(*(table.join(names, "city", "left_semi") for table in vars(self).values()))

@@ -102,8 +102,9 @@ class PriceChanges(TableJob):
         return priced.select(*_UPDATE, "batch_no", F.col("price").alias("new_price"))
 
     def store(self, changes: DataFrame, epoch: int) -> None:
-        earlier = self.accepted.read().where(F.col("epoch") < epoch).join(changes, "id", "left_semi")
-        last_accepted = materialize(last_row(earlier.select(*changes.columns), ["id"], ["scraped_at"]))
+        earlier = self.accepted.read().where(F.col("epoch") < epoch).select(*changes.columns)
+        updated = changes.select("id").distinct()
+        last_accepted = materialize(last_row(earlier, ["id"], ["scraped_at"]).join(updated, "id", "left_semi"))
         self.accepted.replace_partitions(accept_fresher(changes, last_accepted).withColumn("epoch", F.lit(epoch)))
         fresh = self.accepted.read().where(F.col("epoch") == epoch)
         self.alerts.replace_partitions(fresh.where(F.col("old_price") != F.col("new_price")))

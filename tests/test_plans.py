@@ -3,10 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from stayscope.catalog import QUERIES
 from stayscope.crosscheck import crosscheck_sql
 from stayscope.operators.listings import clean_listings, enrich_listings
+from stayscope.operators.lookups import lookup_table
 from stayscope.plans import star
 from stayscope.sources.landed import read_table
 from tests.support import assert_same_rows, run_sql
@@ -43,12 +45,29 @@ def test_top_rows_of_a_group_are_cut_in_each_task_before_the_shuffle(spark, samp
     assert not re.search("Cartesian|NestedLoop", plan)
 
 
-@pytest.mark.parametrize("name", ["fact_availability", "host_portfolios", "clean_stage", "host_networks"])
+@pytest.mark.parametrize("broadcast_limit", [1 << 20, -1])
+def test_a_hot_key_is_joined_by_several_tasks_whatever_the_size_of_the_lookup(
+    spark, with_settings, monkeypatch, broadcast_limit
+):
+    small_partitions = ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes")
+    with_settings({f"spark.sql.adaptive.{name}": "1k" for name in small_partitions})
+    with_settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    monkeypatch.setattr("stayscope.operators.lookups.MAX_BROADCAST_BYTES", broadcast_limit)
+    rows = spark.range(40_000, numPartitions=8).selectExpr("if(id % 10 = 0, id % 70, 0) AS key", "id AS row")
+    joined = rows.join(lookup_table(spark.range(70).toDF("key")), "key")
+    shares = joined.groupBy("key", F.spark_partition_id()).agg(F.count("*").alias("rows"), F.max("row")).collect()
+    assert sum(share.rows for share in shares) == 40_000 and max(share.rows for share in shares) <= 5_000
+
+
+@pytest.mark.parametrize(
+    "name", ["fact_availability", "host_portfolios", "clean_stage", "host_networks", "calendar_coverage"]
+)
 def test_results_hold_on_the_paths_that_only_a_large_cluster_takes(
     spark, awkward_dir, with_settings, monkeypatch, expected_rows, name
 ):
     with_settings({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.ansi.enabled": False})
     monkeypatch.setattr("stayscope.sources.tables._MAX_DIRECT_WRITERS", 0)
+    monkeypatch.setattr("stayscope.operators.lookups.MAX_BROADCAST_BYTES", -1)
     assert_same_rows(QUERIES[name](spark, awkward_dir), expected_rows(name))
 
 
