@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayscope.operators.day_sets import both, other_days, with_day_bit
-from stayscope.operators.lookups import lookup_table
+from stayscope.operators.lookups import lookup_table, sift
 
 
 def _one_row(
@@ -57,16 +57,18 @@ def _held(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _drop_masked(rows: DataFrame, masks: DataFrame, keys: Sequence[str]) -> DataFrame:
-    packed, slot = _pack(rows, keys)
+    masks = lookup_table(masks)
+    candidates, unmatched = sift(rows, masks, [key for key in keys if key in masks.columns])
+    packed, slot = _pack(candidates, keys)
     unmasked = F.coalesce(both(F.col("bit"), F.col("_mask")), F.lit(0)) == 0
-    return packed.join(lookup_table(masks), slot, "left").where(unmasked).select(*rows.columns)
+    return packed.join(masks, slot, "left").where(unmasked).select(*rows.columns).union(unmatched)
 
 
 def first_source_wins(rows: DataFrame, keys: Sequence[str], source: str = "source_ord") -> DataFrame:
     """For each key keep all rows of the lowest ``source`` that has it; rows with a null in the key stay.
 
     The result equals loading the sources one by one, each adding only keys not yet stored. Only
-    the keys that a later source loses are looked up, so the rows are not shuffled if those are few.
+    the keys that a later source loses are looked up, so few rows, or none, are shuffled.
     """
     held = _held(rows, [*keys, source])
     slot = held.drop(source, "_mask").columns

@@ -1,10 +1,12 @@
-"""The right side of a join whose left side may have hot keys, such as one giant city or host.
+"""Look up a large table's rows in a smaller one, where a giant city, host or listing may be a hot key.
 
-A table that is known to be small is broadcast, so the left side is not shuffled at all. A larger
-one is joined by shuffle, and adaptive execution splits the hot keys over many tasks. It can do so
-only where the table is read straight from storage, which is also what makes its size known.
+A table that is known to be small is broadcast, so the rows are not shuffled at all. A larger one is
+joined by shuffle, and adaptive execution splits the hot keys over many tasks. It can do so only
+where the table is read straight from storage, which is also what makes its size known.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,11 +15,17 @@ from stayscope.sources.scratch import materialize
 
 MAX_BROADCAST_BYTES = 16 << 20
 
+# The size of a hash filter, whatever the data: 32 MB, in at most 4,194,304 words.
+FILTER_BITS = 1 << 28
+
+
+def _is_small(stored: DataFrame) -> bool:
+    return stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= MAX_BROADCAST_BYTES
+
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Rows or columns of a stored table, marked for broadcast only if its files are within the limit."""
-    size = stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if size <= MAX_BROADCAST_BYTES:
+    if _is_small(stored):
         return F.broadcast(stored)
     tune(stored.sparkSession)
     return stored
@@ -26,3 +34,26 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
 def lookup_table(rows: DataFrame) -> DataFrame:
     """Store computed rows, and mark them for broadcast if they turn out to be small."""
     return broadcast_if_small(materialize(rows))
+
+
+def sift(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that have to be joined with a ``lookup_table``, and those that are sure to have no match.
+
+    A table too large to broadcast is summed up in a Bloom filter of fixed size, which is broadcast
+    instead and spares most unmatched rows the shuffle. The keys must have the same types on both sides.
+    """
+    if _is_small(lookup):
+        return rows, rows.limit(0)
+    place = F.pmod(F.xxhash64(*keys), FILTER_BITS).cast("int")
+    word, bit = F.shiftright(place, 6), F.call_function("shiftleft", F.lit(1).cast("bigint"), place % 64)
+    words = materialize(lookup.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    probed = rows.join(F.broadcast(words), word == F.col("_word"), "left")
+    may_match = F.coalesce(bit.bitwiseAND(F.col("_bits")), F.lit(0)) != 0
+    return probed.where(may_match).select(*rows.columns), probed.where(~may_match).select(*rows.columns)
+
+
+def rows_with_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The few rows of a large table whose key is one of the distinct rows of ``wanted``."""
+    lookup = lookup_table(wanted)
+    candidates, _ = sift(rows, lookup, wanted.columns)
+    return candidates.join(lookup, wanted.columns, "left_semi")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stayscope.operators.keys import last_row
 from stayscope.operators.listings import type_offer
-from stayscope.operators.lookups import lookup_table
+from stayscope.operators.lookups import lookup_table, rows_with_keys
 from stayscope.operators.nights import NIGHT_KEY, is_booked, keyed_nights, type_nights
 from stayscope.plans.star import NIGHT_COLUMNS
 from stayscope.sources.tables import BUCKETS, Table, hash_bucket
@@ -140,8 +140,8 @@ class ListingHistory:
 
     def load(self, batch: DataFrame) -> None:
         """Store a batch of listing updates and redo the versions of its ids. A rerun changes no version."""
-        identified = batch.where(F.col("id").isNotNull())
-        self.observations.append(type_offer(identified))
-        affected = self.observations.read().join(lookup_table(identified.select("id").distinct()), "id", "left_semi")
+        observed = self.observations.conform(type_offer(batch.dropna(subset="id")))
+        self.observations.append(observed)
+        affected = rows_with_keys(self.observations.read(), observed.select("id").distinct())
         versions = listing_versions(affected).withColumn("bucket", hash_bucket("id", self._buckets))
         self.versions.merge(versions, ["id"])

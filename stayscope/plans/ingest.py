@@ -53,7 +53,8 @@ def fetch(url: str, path: str) -> dict | None:
     for attempt in range(1, ATTEMPTS + 1):
         try:
             return save_file(path, _read_url(url))
-        except (FileNotFoundError, ValueError):
+        except (FileNotFoundError, ValueError) as error:
+            logging.getLogger(__name__).warning("cannot fetch %s: %s", url, error)
             break
         except (OSError, HTTPException) as error:
             logging.getLogger(__name__).warning("attempt %d to fetch %s failed: %s", attempt, url, error)

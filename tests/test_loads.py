@@ -4,6 +4,7 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from stayscope.catalog import QUERIES
@@ -14,6 +15,7 @@ from stayscope.plans.loads import load_city, rebuild_warehouse
 from stayscope.plans.run_records import read_run_log, run_records, write_run_records
 from stayscope.plans.snapshot import land_tables
 from stayscope.plans.warehouse import STAR_TABLES, Warehouse
+from stayscope.sources.files import save_file
 from stayscope.sources.landed import Snapshot, read_table, read_tables
 from tests.support import assert_same_rows, rows_of, run_sql
 from tests.towns import read_towns, write_as_landed
@@ -80,6 +82,25 @@ def test_resumed_load_stores_every_row_once_without_fetching_finished_cities(spa
     assert (record["success_count"], record["failure_count"]) == (len(sound), len(towns) - len(sound))
 
 
+def test_full_load_survives_tasks_that_die_after_writing_some_files(spark, awkward_dir, tmp_path, monkeypatch):
+    deaths = f"file:{tmp_path}/deaths"
+
+    def save_and_die_once(uri, chunks):
+        copy, task = save_file(uri, chunks), TaskContext.get()
+        if task.attemptNumber() == 0:
+            save_file(f"{deaths}/stage-{task.stageId()}", [])
+            raise OSError("a failure made up for the test")
+        return copy
+
+    monkeypatch.setattr("stayscope.sources.files.save_file", save_and_die_once)
+    manifest, store = read_tables(spark, awkward_dir, "town_manifest", "town_files")
+    report = FullLoad(manifest, f"{tmp_path}/out", store).run()
+    assert_same_rows(report.drop("source_ord", "error", "attempt"), expected_outcomes(awkward_dir, tmp_path))
+    (record,) = records_in(tmp_path / "out")
+    assert len(list(tmp_path.glob("out/profiles/*"))) == record["success_count"]
+    assert len(list(tmp_path.glob("deaths/stage-*"))) == 3
+
+
 def test_landed_tables_give_the_warehouse_of_a_full_load_and_serve_the_analyses(spark, awkward_dir, tmp_path):
     manifest, store = read_tables(spark, awkward_dir, "town_manifest", "town_files")
     report, tables = land_tables(manifest, f"{tmp_path}/out", store), f"{tmp_path}/out/tables"

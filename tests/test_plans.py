@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from stayscope.catalog import QUERIES
 from stayscope.crosscheck import crosscheck_sql
 from stayscope.operators.listings import clean_listings, enrich_listings
-from stayscope.operators.lookups import lookup_table
+from stayscope.operators.lookups import lookup_table, sift
 from stayscope.plans import star
 from stayscope.sources.landed import read_table
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, rows_of, run_sql
 
 
 @pytest.fixture
@@ -45,6 +45,14 @@ def test_top_rows_of_a_group_are_cut_in_each_task_before_the_shuffle(spark, samp
     assert not re.search("Cartesian|NestedLoop", plan)
 
 
+def test_a_lookup_too_large_to_broadcast_meets_its_matches_and_few_other_rows(spark, monkeypatch):
+    monkeypatch.setattr("stayscope.operators.lookups.MAX_BROADCAST_BYTES", -1)
+    monkeypatch.setattr("stayscope.operators.lookups.FILTER_BITS", 4096)
+    candidates, unmatched = map(rows_of, sift(spark.range(10_000), lookup_table(spark.range(200)), ["id"]))
+    assert sorted(candidates + unmatched) == [(number,) for number in range(10_000)]
+    assert min(unmatched) >= (200,) and len(candidates) < 1_000
+
+
 @pytest.mark.parametrize("broadcast_limit", [1 << 20, -1])
 def test_a_hot_key_is_joined_by_several_tasks_whatever_the_size_of_the_lookup(
     spark, with_settings, monkeypatch, broadcast_limit
@@ -60,7 +68,11 @@ def test_a_hot_key_is_joined_by_several_tasks_whatever_the_size_of_the_lookup(
 
 
 @pytest.mark.parametrize(
-    "name", ["fact_availability", "host_portfolios", "clean_stage", "host_networks", "calendar_coverage"]
+    "name",
+    [
+        "fact_availability", "host_portfolios", "clean_stage", "host_networks", "calendar_coverage",
+        "key_collisions", "stream_append_nights",
+    ],
 )
 def test_results_hold_on_the_paths_that_only_a_large_cluster_takes(
     spark, awkward_dir, with_settings, monkeypatch, expected_rows, name
