@@ -68,7 +68,7 @@ def _clean(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write each city's cleaned CSV, from the raw folder or from landed tables."""
     layout = Layout(options.out)
     source = read_listing_records(spark, options.data) if options.data else layout.raw
-    stages.clean_stage(spark, source, layout.processed)
+    stages.clean_stage(spark, source, layout.processed, options.date_pattern)
 
 
 def _enrich(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -160,6 +160,7 @@ _ARGUMENTS = {
     "--data": {"help": "folder of landed Parquet tables"},
     "--store": {"help": "Parquet table of url and content to take the files from, instead of fetching them"},
     "--as-of": {"type": date.fromisoformat, "help": "day to count review age to (default: today)"},
+    "--date-pattern": {"help": "Spark pattern of the source's dates (default: yyyy-MM-dd)"},
     "--mode": {"choices": LOAD_MODES, "default": "append"},
     "--start": {"action": "store_true", "help": "first begin the table afresh from the first snapshot"},
     "--by-city": {"action": "store_true", "help": "show how reliably each city loads"},
@@ -172,7 +173,7 @@ _COMMANDS: dict[str, tuple[Callable, Sequence[str]]] = {
     "ingest": (_ingest, ["manifest", "out", "--store"]),
     "land": (_land, ["manifest", "out", "--store"]),
     "validate": (_validate, ["out"]),
-    "clean": (_clean, ["out", "--data"]),
+    "clean": (_clean, ["out", "--data", "--date-pattern"]),
     "enrich": (_enrich, ["out", "--as-of"]),
     "profile": (_profile, ["out"]),
     "model": (_model, ["city", "out", "--data"]),

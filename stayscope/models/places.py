@@ -1,15 +1,15 @@
 """Patterns in where listings are: dense hotspots, and one home listed under several ids."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayscope.functions.geo import arc_of_chord, chord
-from stayscope.functions.parsing import null_if_missing, parse_number
+from stayscope.functions.parsing import computed_once, null_if_missing, parse_number
 from stayscope.operators.components import connected_components
 from stayscope.operators.density import chain_clusters, density_clusters
 from stayscope.operators.keys import first_row
 from stayscope.operators.listings import located_listings, with_position
-from stayscope.operators.lookups import lookup_table
+from stayscope.operators.lookups import lookup_table, rows_with_keys
 from stayscope.sources.scratch import materialize
 
 
@@ -22,23 +22,25 @@ def listing_hotspots(listings: DataFrame, within_m: float = 200.0, min_listings:
     return sized.select("city", "id", "role", "hotspot_id", "hotspot_size")
 
 
-def _shortened_names(homes: DataFrame) -> DataFrame:
-    """Each name's ``signature`` when ``whole``, without any one word, and without any ending of up to half its words.
+def _with_signatures(homes: DataFrame) -> DataFrame:
+    """Add the signature of the ``whole`` name, and those of its ``shortened`` forms.
 
-    A signature is the XOR of the distinct words' hashes, so leaving words out is one more XOR.
+    A signature is the XOR of the distinct words' hashes, so leaving a word out is one more XOR.
+    A name is shortened by any one word, or by an ending of up to half its words.
     """
+
+    def extend(signatures: Column, word: Column) -> Column:
+        return F.array_append(signatures, F.element_at(signatures, -1).bitwiseXOR(word))
+
     words = F.array_distinct(F.regexp_extract_all(F.lower("name"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
-    spelt = homes.select("city", "id", "at", "host_id", "bedrooms", F.posexplode(words).alias("place", "word"))
-    name, word, count = Window.partitionBy("city", "id"), F.xxhash64("word"), F.col("place") + 1
-    length = F.count("*").over(name)
-    up_to_here = F.when(2 * count >= length, F.bit_xor(word).over(name.orderBy("place")))
-    without_word = F.when(length > 1, F.bit_xor(word).over(name).bitwiseXOR(word))
-    forms = F.array(
-        F.struct(up_to_here.alias("signature"), (count == length).alias("whole")),
-        F.struct(F.when(count < length, without_word).alias("signature"), F.lit(False).alias("whole")),
-    )
-    shortened = spelt.withColumn("forms", forms).select(*spelt.drop("place", "word").columns, F.inline("forms"))
-    return shortened.dropna(subset="signature")
+    hashed = homes.withColumn("words", computed_once(F.transform(words, lambda word: F.xxhash64(word))))
+    by_length = F.aggregate("words", F.array(F.lit(0)).cast("array<bigint>"), extend)
+    signed = hashed.where(F.size("words") > 0).withColumn("by_length", by_length)
+
+    whole, longest_ending = F.element_at("by_length", -1), F.shiftright(F.size("words"), 1)
+    without_word = F.transform("words", lambda word: whole.bitwiseXOR(word))
+    without_ending = F.slice("by_length", -1 - longest_ending, longest_ending)
+    return signed.withColumns({"whole": whole, "shortened": F.array_union(without_word, without_ending)})
 
 
 def _lookalikes(homes: DataFrame) -> DataFrame:
@@ -47,13 +49,19 @@ def _lookalikes(homes: DataFrame) -> DataFrame:
     A group forms only around a name that some listing really has, which keeps 'flat with stove'
     apart from 'flat with desk'.
     """
-    same_size = F.xxhash64(F.lit("size"), "bedrooms", "signature")
-    same_host = F.when(F.col("host_id").isNotNull(), F.xxhash64(F.lit("host"), "host_id", "signature"))
-    keyed = _shortened_names(homes).withColumn("lookalike", F.explode(F.array(same_size, same_host)))
-    variants = keyed.select("city", "lookalike", "whole", "id", "at").dropna(subset="lookalike")
-    groups = variants.groupBy("city", "lookalike").agg((F.bool_or("whole") & (F.count("*") > 1)).alias("shared"))
-    members = variants.join(lookup_table(groups.where("shared")), ["city", "lookalike"], "left_semi")
-    return materialize(members.drop("whole"))
+    signed = _with_signatures(homes)
+    same_size = F.xxhash64(F.lit("size"), "city", "bedrooms", "signature")
+    same_host = F.when(F.col("host_id").isNotNull(), F.xxhash64(F.lit("host"), "city", "host_id", "signature"))
+
+    def grouped_by(signature: Column) -> DataFrame:
+        lookalike = F.explode(F.array(same_size, same_host)).alias("lookalike")
+        return signed.withColumn("signature", signature).select("city", "id", "at", lookalike).dropna()
+
+    founders = grouped_by(F.col("whole"))
+    joiners = rows_with_keys(grouped_by(F.explode("shortened")), founders.select("lookalike").distinct())
+    members = materialize(founders.unionByName(joiners))
+    shared = members.groupBy("lookalike").count().where(F.col("count") > 1)
+    return materialize(rows_with_keys(members, shared.select("lookalike")))
 
 
 def relisted_homes(listings: DataFrame, within_m: float = 60.0) -> DataFrame:

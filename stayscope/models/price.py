@@ -30,24 +30,24 @@ TRAIT_PRIOR_ROWS = 8
 # The regression has one weight for each of the commonest traits, up to this many.
 TRAIT_WEIGHTS = 1024
 _LARGEST_SIZE_STEP = 12
+_SIZES = ("bedrooms", "bathrooms", "accommodates")
 
 
 def _traits() -> Column:
     """A home as words, such as ``room=Private room``. Three bedrooms give ``bedrooms>0`` to ``bedrooms>2``."""
 
-    def tagged(tag: str, values: Column) -> Column:
-        words = F.transform(values, lambda value: F.concat_ws("", F.lit(tag), value.cast("string")))
-        return F.coalesce(words, F.array(F.lit(tag)))
+    def or_unknown(words: Column, name: str) -> Column:
+        return F.coalesce(words, F.lit([f"{name}=unknown"]))
 
-    def steps(size: Column) -> Column:
-        count = F.ceil(clamp(size, 0, _LARGEST_SIZE_STEP)).cast("int")
-        return F.slice(F.sequence(F.lit(0), F.lit(_LARGEST_SIZE_STEP)), 1, count)
+    def steps(name: str) -> Column:
+        count = F.ceil(clamp(parse_number(name), 0, _LARGEST_SIZE_STEP)).cast("int")
+        return or_unknown(F.slice(F.lit([f"{name}>{step}" for step in range(_LARGEST_SIZE_STEP)]), 1, count), name)
 
+    kinds = {"room": normalize_room_type("room_type"), "property": null_if_missing("property_type")}
     return F.concat(
-        tagged("room=", F.array(normalize_room_type("room_type"))),
-        tagged("property=", F.array(null_if_missing("property_type"))),
-        *(tagged(f"{name}>", steps(parse_number(name))) for name in ("bedrooms", "bathrooms", "accommodates")),
-        tagged("has=", parse_string_set(F.col("amenities"))),
+        F.array(*(F.concat_ws("=", F.lit(name), kind) for name, kind in kinds.items())),
+        *map(steps, _SIZES),
+        or_unknown(parse_string_set(F.col("amenities")), "amenities"),
     )
 
 
@@ -77,11 +77,12 @@ def price_model(listings: DataFrame, sources: DataFrame | None = None) -> DataFr
     Only rows of ``split`` 'train' are learned from, so the 'test' rows measure the error. A
     prediction never leaves the range of the training prices, and is null if there are none.
     """
-    described = resolve_drifted_columns(listings.dropna(subset="id"), sources).withColumns(
-        {"price": positive(parse_money("price")), "traits": _traits()}
+    rows = resolve_drifted_columns(listings.dropna(subset="id"), sources).select(
+        "id", "row_ord", "city", "neighbourhood", "price", "room_type", "property_type", "amenities", *_SIZES
+    )
+    homes = first_row(rows, ["id"], ["row_ord"]).select(
+        "id", "city", "neighbourhood", positive(parse_money("price")).alias("price"), _traits().alias("traits")
     )
-    rows = described.select("id", "row_ord", "city", "neighbourhood", "price", "traits")
-    homes = first_row(rows, ["id"], ["row_ord"])
     homes = materialize(homes.withColumn("split", split_by_id("id", "price", "unpriced")))
     summary = F.count("*"), F.avg(F.log("price")), F.min("price"), F.max("price")
     training_rows, mean, lowest, highest = homes.where(F.col("split") == "train").agg(*summary).first()

@@ -22,9 +22,9 @@ CLEANED = "listings_clean"
 ENRICHED = "listings_enriched"
 
 
-def cleaned(raw: CityRecords) -> CityRecords:
+def cleaned(raw: CityRecords, date_pattern: str | None = None) -> CityRecords:
     """Each city's cleaned listings, under its own header followed by ``is_valid``."""
-    return raw.extended(clean_listings(raw.rows), "is_valid")
+    return raw.extended(clean_listings(raw.rows, date_pattern), "is_valid")
 
 
 def enriched(clean: CityRecords, as_of: date | None) -> CityRecords:
@@ -53,7 +53,9 @@ def read_enriched(spark: SparkSession, processed_dir: str) -> CityRecords:
     return replace(records, rows=with_absent_as_null(records.rows, derived).withColumns(derived))
 
 
-def clean_stage(spark: SparkSession, source: CityRecords | str, processed_dir: str) -> None:
+def clean_stage(
+    spark: SparkSession, source: CityRecords | str, processed_dir: str, date_pattern: str | None = None
+) -> None:
     """Write each city's cleaned CSV, from landed records or a folder of ``<city>/listings.csv.gz``.
 
     Files of such a folder that are missing or unreadable are listed in the table ``listings_skipped``.
@@ -62,7 +64,7 @@ def clean_stage(spark: SparkSession, source: CityRecords | str, processed_dir: s
         checks = check_files(files_in_folders(spark, source, [LISTINGS_FILE]))
         list_skipped(checks.where(F.col("header").isNull()), f"{processed_dir}/listings_skipped")
         source = read_listings(checks).materialized()
-    write_city_csv(cleaned(source), f"{processed_dir}/{CLEANED}")
+    write_city_csv(cleaned(source, date_pattern), f"{processed_dir}/{CLEANED}")
 
 
 def write_enriched(clean: CityRecords, processed_dir: str, as_of: date | None = None) -> None:

@@ -85,6 +85,7 @@ def report_sheet(listings: DataFrame, hosts: DataFrame, nights: DataFrame) -> Da
     """The three standard reports in one table, each row with its ``report``, ``position`` and ``label``."""
 
     def lines(name: str, report: DataFrame, order: list[Column]) -> DataFrame:
+        # A report has ten rows at most, so one window can number them.
         label, count, *measures = report.columns
         return report.select(
             F.lit(name).alias("report"),

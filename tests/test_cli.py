@@ -1,7 +1,10 @@
 """The command line, from files to reports."""
 
+from pathlib import Path
+
 import pytest
 
+from stayscope.catalog import QUERIES
 from stayscope.cli import main
 from stayscope.sources.landed import read_table
 from stayscope.streaming.feeds import CALENDAR_FEED
@@ -48,3 +51,8 @@ def test_recorded_runs_can_be_summarised_by_city(spark, awkward_dir, tmp_path):
         main(["add-city", "_Île+Ré", awkward_dir, f"{tmp_path}/out"])
     main(["runs", f"{tmp_path}/out", "--by-city", "--save", f"{tmp_path}/result"])
     assert rows_of(spark.read.parquet(f"{tmp_path}/result"), "city", "failures_since") == [("_Île+Ré", 2)]
+
+
+def test_the_documentation_describes_every_named_query():
+    page = (Path(__file__).parents[1] / "docs/queries.md").read_text(encoding="utf-8")
+    assert [name for name, query in QUERIES.items() if f"| `{name}` | {query.__doc__} |" not in page] == []
