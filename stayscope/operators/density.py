@@ -113,13 +113,14 @@ def chain_clusters(
 def _sparse_points(points: DataFrame, keys: Sequence[str], reach: float, min_points: int) -> DataFrame:
     """The points with fewer than ``min_points`` neighbours, each with the complete list of them.
 
-    Counting stops at ``min_points``, both in a cell and around a point: that many prove density.
+    Counting stops at ``min_points``, in a cell, on one spot and around a point: that many prove density.
     """
     cell = [*keys, "cell"]
     counted = top_rows(_in_cells(points, _cell_side(reach)), cell, ["id"], min_points)
     counted = counted.withColumn("_count", F.count("*").over(Window.partitionBy(*cell)))
     doubtful = counted.where(F.col("_count") < min_points).select(*keys, "id", "at")
-    pairs = pairs_within(doubtful, points, keys, reach).select(*keys, "id", F.col("other.id").alias("neighbour"))
+    witnesses = top_rows(points, [*keys, "at"], ["id"], min_points)
+    pairs = pairs_within(doubtful, witnesses, keys, reach).select(*keys, "id", F.col("other.id").alias("neighbour"))
     listed = top_rows(pairs, [*keys, "id"], ["neighbour"], min_points)
     neighbourhoods = listed.groupBy(*keys, "id").agg(F.collect_list("neighbour").alias("neighbours"))
     return neighbourhoods.where(F.size("neighbours") < min_points)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from stayscope.functions.arithmetic import percent, positive, round_half_away
 from stayscope.functions.parsing import normalize_room_type, parse_date
 from stayscope.operators.listings import distinct_listings, review_age
+from stayscope.operators.lookups import lookup_table
 from stayscope.operators.nights import night_totals, type_nights
 from stayscope.operators.ordered import exact_quantiles, value_distribution
 from stayscope.sources.scratch import materialize
@@ -42,7 +43,8 @@ def listing_performance(listings: DataFrame, calendar: DataFrame) -> DataFrame:
     ranks = value_distribution(performance, ["city"], "booked_revenue").select(
         "city", "booked_revenue", (earning_more + 1).alias("revenue_rank")
     )
-    return performance.join(ranks, ["city", "booked_revenue"]).select(*performance.columns, "revenue_rank")
+    ranked = performance.join(lookup_table(ranks), ["city", "booked_revenue"])
+    return ranked.select(*performance.columns, "revenue_rank")
 
 
 def _age_band(days: Column) -> Column:

@@ -13,7 +13,7 @@ import math
 import re
 import uuid
 import zlib
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -76,7 +76,7 @@ def _pieces(path: str, size: int = PART_BYTES) -> Iterator[tuple[bytes, bool]]:
     yield text + b"\n", True
 
 
-def _parse(text: bytes, wanted: csv.ConvertOptions | None = None, on_wrong_width=None) -> pa.Table:
+def _parse(text: bytes, wanted: csv.ConvertOptions | None = None, on_wrong_width: Callable | None = None) -> pa.Table:
     reading = csv.ReadOptions(use_threads=False, block_size=len(text))
     parsing = csv.ParseOptions(newlines_in_values=True, invalid_row_handler=on_wrong_width)
     return csv.read_csv(pa.BufferReader(text), reading, parsing, wanted)
@@ -142,16 +142,18 @@ def inspect_csv(files: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
     """
     parts_dir = scratch_path(files.sparkSession, "parts")
 
-    def inspect(file: dict) -> Iterator[dict]:
+    def inspect(file: dict) -> list[dict]:
+        if file["path"] is None:
+            return [{"found": False}]
         try:
-            yield {"found": True, **_check_and_cut(file["path"], parts_dir, part_bytes)} if file["path"] else {}
+            return [{"found": True, **_check_and_cut(file["path"], parts_dir, part_bytes)}]
         except FileNotFoundError:
-            yield {}
+            return [{"found": False}]
         except _DAMAGE as damage:
-            yield {"found": True, "damage": str(damage)}
+            return [{"found": True, "damage": str(damage)}]
 
     findings = "found boolean, damage string, header array<string>, record_count bigint"
-    return visit_files(files, inspect, f"{findings}, parts array<struct<{PART_COLUMNS}>>").fillna({"found": False})
+    return visit_files(files, inspect, f"{findings}, parts array<struct<{PART_COLUMNS}>>")
 
 
 def _combined(tables: Iterable[pa.Table]) -> Iterator[pa.RecordBatch]:

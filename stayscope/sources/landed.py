@@ -21,9 +21,9 @@ REQUIRED_REVIEW_COLUMNS = ("listing_id", "id", "date", "reviewer_id")
 
 # The further columns that analyses read. Landed tables have them, as nulls where a file does not.
 ANALYSED_LISTING_COLUMNS = (
-    "latitude", "longitude", "property_type", "accommodates", "amenities", "license", "price_quote_raw",
-    "minimum_nights", "instant_bookable", "host_acceptance_rate", "host_identity_verified",
-    "neighbourhood_cleansed", "availability_30", "availability_60", "availability_90", "availability_365",
+    "latitude", "longitude", "neighbourhood_cleansed", "property_type", "accommodates", "bathrooms", "amenities",
+    "license", "price_quote_raw", "minimum_nights", "instant_bookable", "host_acceptance_rate",
+    "host_identity_verified", "availability_30", "availability_60", "availability_90", "availability_365",
     "number_of_reviews", "number_of_reviews_ltm", "review_scores_rating", "review_scores_cleanliness",
     "review_scores_communication",
 )

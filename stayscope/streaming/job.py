@@ -67,21 +67,28 @@ class StreamJob(ABC):
         The batches arrive in order. The job stops after each one and resumes from saved progress.
         """
         inbox, waiting = f"{self.folder}/inbox", NewFolder(self.spark, self.folder)
-        deliveries = defaultdict(list)
-        for feed in self.feeds:
-            feed.pack(read_table(self.spark, data_dir, feed.table), waiting.uri)
-            for name in list_folders(f"{waiting.uri}/{feed.table}"):
-                deliveries[int(name.removeprefix("batch="))].append(f"{feed.table}/{name}")
-        # An archive without rows still gets one empty batch, which creates the output.
-        for feed in () if deliveries else self.feeds:
-            feed.deliver(read_table(self.spark, data_dir, feed.table), inbox)
-        for number in sorted(deliveries) or [0]:
-            for batch in deliveries[number]:
-                waiting.hand_over(batch, Location(self.spark, f"{inbox}/{batch}"))
+        batches = self._pack(data_dir, waiting.uri)
+        for number in sorted(batches):
+            for folder in batches[number]:
+                waiting.hand_over(folder, Location(self.spark, f"{inbox}/{folder}"))
             self.start(inbox).awaitTermination()
         waiting.remove()
+        if not batches:
+            # An archive without rows still gets one empty batch, which creates the output.
+            for feed in self.feeds:
+                feed.deliver(read_table(self.spark, data_dir, feed.table), inbox)
+            self.start(inbox).awaitTermination()
         return self.result()
 
+    def _pack(self, data_dir: str, root: str) -> dict[int, list[str]]:
+        """Pack every feed's archive under ``root``, and name the folders there that make up each batch."""
+        batches = defaultdict(list)
+        for feed in self.feeds:
+            feed.pack(read_table(self.spark, data_dir, feed.table), root)
+            for name in list_folders(f"{root}/{feed.table}"):
+                batches[int(name.removeprefix("batch="))].append(f"{feed.table}/{name}")
+        return batches
+
 
 class TableJob(StreamJob):
     """A job that applies each micro-batch to stored tables.

@@ -49,7 +49,7 @@ class OccupancyByRoomType(TableJob):
     """Keep the occupancy of each city and room type current, every night counting in its freshest state.
 
     The nights are far too many for a state store, so they are merged into a table stored by month.
-    Only the months that a batch rewrites are counted again; the report adds up the monthly counts.
+    Only the months that a batch rewrites are counted again, so the listings must stay the same on a restart.
     """
 
     feeds = (CALENDAR_FEED,)
