@@ -2,10 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import cache
+from functools import cache, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,6 +50,11 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+def _stored_at(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into a scratch Parquet table and return that table.
 
@@ -57,7 +62,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     planned. Under ``spark.sql.autoBroadcastJoinThreshold`` it is broadcast and the other side is
     never shuffled; above it, the join is a plain shuffle whose hot keys adaptive execution splits.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored_at(rows, scratch_path(rows.sparkSession, "rows"))
+
+
+def frees_scratch(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator on a DataFrame store its result and free all other scratch space that it took."""
+
+    @wraps(operator)
+    def run(rows: DataFrame, *args, **kwargs) -> DataFrame:
+        path = scratch_path(rows.sparkSession, operator.__name__.strip("_"))
+        with scratch_scope(rows.sparkSession):
+            return _stored_at(operator(rows, *args, **kwargs), path)
+
+    return run
