@@ -1,8 +1,9 @@
-"""Connected components of a graph with 64-bit node ids.
+"""Connected components of a graph whose node ids are numbers or bytes.
 
 Large-star and small-star steps (Kiveris et al., "Connected Components in MapReduce and Beyond",
 2014) shorten even long chains in a logarithmic number of passes, using only aggregates and joins.
-Between passes every task contracts the edges that it holds, which removes most passes.
+Between passes every task contracts the edges that it holds, which removes most passes, and
+once the edges left are no more than one task's chunk, a last contraction ends the work.
 """
 
 from collections.abc import Iterator, Sequence
@@ -49,8 +50,7 @@ def _contract(edges: DataFrame, keys: Sequence[str], chunk_size: int) -> DataFra
         if chunk:
             yield _contract_chunk(pd.concat(chunk), keys)
 
-    gathered = edges.hint("rebalance", *keys, "root")
-    return materialize(gathered.mapInPandas(contract_batches, edges.schema))
+    return materialize(edges.mapInPandas(contract_batches, edges.schema))
 
 
 def _lowest_neighbours(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -87,7 +87,10 @@ def connected_components(
     edges = links.where(F.col("a") != F.col("b")).select(
         *keys, F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")
     )
-    edges = _contract(edges, keys, chunk_size)
-    while not _only_stars(edges, keys):
-        edges = _contract(_small_star(_large_star(edges, keys), keys), keys, chunk_size)
-    return broadcast_if_small(edges)
+    edges = materialize(edges)
+    while edges.count() > chunk_size:
+        edges = _contract(edges.hint("rebalance", *keys, "root"), keys, chunk_size)
+        if _only_stars(edges, keys):
+            return broadcast_if_small(edges)
+        edges = materialize(_small_star(_large_star(edges, keys), keys))
+    return broadcast_if_small(_contract(edges.coalesce(1), keys, chunk_size))
