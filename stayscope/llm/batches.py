@@ -14,34 +14,36 @@ from stayscope.llm.corpus import whole_text
 PORTION_BYTES = 512 << 10
 
 
-def portions(texts: pa.Array, size: int = PORTION_BYTES) -> Iterator[slice]:
-    """Consecutive slices of non-null texts, each of at most ``size`` bytes besides its last text."""
+def portions(texts: pa.Array) -> Iterator[slice]:
+    """Consecutive slices of non-null texts, each of at most ``PORTION_BYTES`` besides its last text."""
     lengths = pc.binary_length(texts).to_numpy().astype(np.int64) + 64
-    portion = (np.cumsum(lengths) - lengths) // size
+    portion = (np.cumsum(lengths) - lengths) // PORTION_BYTES
     cuts = [0, *(np.flatnonzero(np.diff(portion)) + 1).tolist(), len(texts)]
     return map(slice, cuts, cuts[1:])
 
 
-def over_texts(
-    kernel: Callable[[list[bytes]], pa.Array], result_type: str, text: Column | None = None, size: int = PORTION_BYTES
-) -> Column:
-    """A column computed by ``kernel``, which turns a list of UTF-8 texts into one value for each."""
+def over_texts(kernel: Callable[..., pa.Array], result_type: str, *more: Column, text: Column | None = None) -> Column:
+    """A column computed by ``kernel`` from a list of UTF-8 texts, and a list of values for each of ``more``.
 
-    def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(texts[portion].to_pylist()) for portion in portions(texts, size)])
+    The texts are those of the documents unless ``text`` gives others.
+    """
+
+    def apply(*columns: pa.Array) -> pa.Array:
+        parts = ([column[portion].to_pylist() for column in columns] for portion in portions(columns[0]))
+        return pa.concat_arrays([kernel(*part) for part in parts])
 
     source = whole_text() if text is None else F.coalesce(text, F.lit(""))
-    return F.arrow_udf(apply, result_type)(source.cast("binary"))
+    return F.arrow_udf(apply, result_type)(source.cast("binary"), *more)
 
 
 def records(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     """An Arrow struct array with these fields."""
-    return pa.StructArray.from_arrays([pa.array(values) for values in fields.values()], list(fields))
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
 def lists(bounds: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     """An Arrow list array whose entry i is ``values[bounds[i]:bounds[i + 1]]``."""
-    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values))
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
 def rows_as_lists(matrix: np.ndarray) -> pa.ListArray:

@@ -17,8 +17,9 @@ from stayscope.llm.batches import over_texts, rows_as_lists
 from stayscope.llm.training import FOLDS, Calibration, labelled_sample
 from stayscope.sources.scratch import scratch_scope
 
-CHUNK_BYTES = 2048
-DICTIONARY_BYTES = 48 << 10
+CHUNK_BYTES = 512
+# A larger dictionary learns whole lines by heart rather than what sets its kind of text apart.
+DICTIONARY_BYTES = 8 << 10
 # Below about this many bytes, a text's measures say less than the share of good texts does.
 _SHORT_BYTES = 128
 _MEASURES = 3
@@ -32,7 +33,7 @@ def _dictionary(chunks: list[bytes]) -> bytes:
     """A trained dictionary, or the chunks themselves where they all fit into one."""
     if sum(map(len, chunks)) <= DICTIONARY_BYTES:
         return b"".join(chunks)
-    return zstandard.train_dictionary(DICTIONARY_BYTES, chunks, k=200, d=6).as_bytes()
+    return zstandard.train_dictionary(DICTIONARY_BYTES, chunks, k=100, d=6).as_bytes()
 
 
 def _compressed_sizes(dictionary: bytes, texts: list[bytes]) -> np.ndarray:
@@ -82,7 +83,7 @@ class QualityModel:
 
 
 def fit_quality_model(
-    documents: DataFrame, labels: DataFrame, examples_per_label: int = 4000, chunks_per_label: int = 2000
+    documents: DataFrame, labels: DataFrame, examples_per_label: int = 4000, chunks_per_label: int = 3000
 ) -> "QualityModel":
     """Learn from ``labels``, which has ``doc_id`` and a ``label`` of 1 for good text and 0 for bad.
 

@@ -15,7 +15,7 @@ _OVERDRAW = 1.25
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, per_label: int) -> DataFrame:
-    """At most ``per_label`` whole texts of each label, stored as ``label``, ``text``, ``weight`` and ``fold``.
+    """At most ``per_label`` whole texts of each label, stored with ``doc_id``, ``label``, ``weight`` and ``fold``.
 
     ``labels`` has ``doc_id`` and ``label``. The ids are drawn first, so only the sample's text moves.
     ``weight`` is the number of labelled documents that a row stands for, and equal texts share a
@@ -33,7 +33,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, per_label: int) ->
 
     texts = documents.select("doc_id", whole_text().alias("text")).where(F.col("text") != "").join(chosen, "doc_id")
     sample = texts.groupBy("doc_id", "label", "weight").agg(F.min("text").alias("text"))
-    return materialize(sample.select("label", "text", "weight", F.pmod(F.xxhash64("text"), FOLDS).alias("fold")))
+    return materialize(sample.withColumn("fold", F.pmod(F.xxhash64("text"), FOLDS)))
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
