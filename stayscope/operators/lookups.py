@@ -5,8 +5,6 @@ joined by shuffle, and adaptive execution splits the hot keys over many tasks. I
 where the table is read straight from storage, which is also what makes its size known.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,46 +12,42 @@ from stayscope.session import tune
 from stayscope.sources.scratch import materialize
 
 MAX_BROADCAST_BYTES = 16 << 20
+MAX_BROADCAST_ENTRIES = 1_000_000
 
-# The size of a hash filter, whatever the data: 32 MB, in at most 4,194,304 words.
-FILTER_BITS = 1 << 28
+# Without compression and dictionaries, a table takes about as many bytes on disk as its values do in memory.
+_PLAIN_PARQUET = {"compression": "none", "parquet.enable.dictionary": "false"}
 
 
-def _is_small(stored: DataFrame) -> bool:
+def _has_small_files(stored: DataFrame) -> bool:
     return stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= MAX_BROADCAST_BYTES
 
 
-def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Rows or columns of a stored table, marked for broadcast only if its files are within the limit."""
-    if _is_small(stored):
+def _entries(stored: DataFrame) -> int:
+    elements = (F.coalesce(F.array_size(name), F.lit(0)) for name, kind in stored.dtypes if kind.startswith("array"))
+    return stored.coalesce(1).agg(F.sum(sum(elements, F.lit(1)))).first()[0] or 0
+
+
+def _marked(stored: DataFrame, is_small: bool) -> DataFrame:
+    if is_small:
         return F.broadcast(stored)
     tune(stored.sparkSession)
     return stored
 
 
-def lookup_table(rows: DataFrame) -> DataFrame:
-    """Store computed rows, and mark them for broadcast if they turn out to be small."""
-    return broadcast_if_small(materialize(rows))
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Rows or columns of a stored table, marked for broadcast only if they are small.
 
+    Compressed files can hide much, so the rows and their array elements are counted as well.
+    """
+    return _marked(stored, _has_small_files(stored) and _entries(stored) <= MAX_BROADCAST_ENTRIES)
 
-def sift(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The rows that have to be joined with a ``lookup_table``, and those that are sure to have no match.
 
-    A table too large to broadcast is summed up in a Bloom filter of fixed size, which is broadcast
-    instead and spares most unmatched rows the shuffle. The keys must have the same types on both sides.
-    """
-    if _is_small(lookup):
-        return rows, rows.limit(0)
-    place = F.pmod(F.xxhash64(*keys), FILTER_BITS).cast("int")
-    word, bit = F.shiftright(place, 6), F.call_function("shiftleft", F.lit(1).cast("bigint"), place % 64)
-    words = materialize(lookup.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
-    probed = rows.join(F.broadcast(words), word == F.col("_word"), "left")
-    may_match = F.coalesce(bit.bitwiseAND(F.col("_bits")), F.lit(0)) != 0
-    return probed.where(may_match).select(*rows.columns), probed.where(~may_match).select(*rows.columns)
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """Store computed rows unpacked, and mark them for broadcast if they turn out to be small."""
+    stored = materialize(rows, **_PLAIN_PARQUET)
+    return _marked(stored, _has_small_files(stored))
 
 
 def rows_with_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The few rows of a large table whose key is one of the distinct rows of ``wanted``."""
-    lookup = lookup_table(wanted)
-    candidates, _ = sift(rows, lookup, wanted.columns)
-    return candidates.join(lookup, wanted.columns, "left_semi")
+    return rows.join(lookup_table(wanted), wanted.columns, "left_semi")

@@ -12,8 +12,6 @@ from pyspark.sql import SparkSession
 _RUN_TIME_TUNING = {
     # A megabyte of calendar Parquet holds about a million rows, so even small files are worth splitting.
     "spark.sql.files.openCostInBytes": "256k",
-    # Tables have a folder per city, and the default lists each folder in a task of its own.
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # Split a join's hot key even where the next step would have reused the join's partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
@@ -25,11 +23,14 @@ TUNING = _RUN_TIME_TUNING | {
     # Recording a call site for every column expression takes longer than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Tables have a folder per city, and the default lists each in a task of its own, which only a cluster can afford.
+_LOCAL_TUNING = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "64"}
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session tuned for these jobs. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("stayscope").config(map=TUNING | (settings or {}))
+    tuning = TUNING | (_LOCAL_TUNING if master and master.startswith("local") else {})
+    builder = SparkSession.builder.appName("stayscope").config(map=tuning | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 

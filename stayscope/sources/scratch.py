@@ -50,19 +50,19 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def _stored_at(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+def _stored_at(rows: DataFrame, path: str, **options: str) -> DataFrame:
+    rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into a scratch Parquet table and return that table.
+def materialize(rows: DataFrame, **options: str) -> DataFrame:
+    """Compute the rows once into a scratch Parquet table, written with any ``options``, and return that table.
 
     Besides cutting lineage, this tells Spark the real size of a lookup table before a join is
     planned. Under ``spark.sql.autoBroadcastJoinThreshold`` it is broadcast and the other side is
     never shuffled; above it, the join is a plain shuffle whose hot keys adaptive execution splits.
     """
-    return _stored_at(rows, scratch_path(rows.sparkSession, "rows"))
+    return _stored_at(rows, scratch_path(rows.sparkSession, "rows"), **options)
 
 
 def frees_scratch(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
