@@ -6,10 +6,31 @@ from pyspark.sql import functions as F
 from stayscope.llm.exact_dedup import mark_exact_duplicates
 from stayscope.llm.language import fit_language_model
 from stayscope.llm.mixing import Mix, cycling_weights, plan_mix
+from stayscope.llm.near_dedup import mark_near_duplicates
+from stayscope.llm.packing import cut_pieces, pack_pieces
+from stayscope.llm.passages import remove_repeated_passages
+from stayscope.llm.pii import fit_personal_data_model
+from stayscope.llm.pii_labelers import KINDS
 from stayscope.llm.quality import QualityModel, fit_quality_model
+from stayscope.llm.tokens import tokenizer_file
+from stayscope.llm.toxicity import fit_toxicity_model
 from stayscope.sources.landed import read_table
 
 SOURCE_WEIGHTS = (5, 2, 1)
+TOKENIZER = "word_bpe_49k.json"
+END_ID = 2
+WINDOW = 4096
+
+# The query ``exact_duplicates`` in plain DuckDB SQL, for tests to compare it with.
+EXACT_DUPLICATES_SQL = """
+SELECT doc_id,
+       max(doc_id) OVER copies AS keep_id,
+       count(*) OVER copies AS group_size,
+       doc_id IS NOT DISTINCT FROM max(doc_id) OVER copies AS kept,
+       sha256(coalesce(text, '')) AS text_sha256
+FROM documents
+WINDOW copies AS (PARTITION BY coalesce(text, ''))
+"""
 
 
 def _held_out() -> Column:
@@ -32,6 +53,37 @@ def plan_standard_mix(documents: DataFrame) -> Mix:
     return plan_mix(documents, cycling_weights(documents, SOURCE_WEIGHTS))
 
 
+def standard_pieces(documents: DataFrame) -> DataFrame:
+    """The documents' token ids, cut to the training window, each piece with the CRC-32 of its ids."""
+    return cut_pieces(documents, tokenizer_file(TOKENIZER), WINDOW, END_ID).withColumn("ids_crc32", F.crc32("ids"))
+
+
+def _listed(spans: Column) -> Column:
+    """Spans as ``kind:start:end``, in order of kind and start, joined by commas."""
+
+    def entry(span: Column) -> Column:
+        text = F.concat_ws(":", span["kind"], span["start"], span["end"])
+        return F.struct(F.array_position(F.lit(list(KINDS)), span["kind"]), span["start"], text.alias("text"))
+
+    return F.array_join(F.sort_array(F.transform(spans, entry))["text"], ",")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with the counts and a digest of those that are certain."""
+    documents = read_table(spark, data_dir, "documents")
+    certain = F.filter("spans", lambda span: span["certain"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    return fit_personal_data_model(documents).find(documents).select(
+        "doc_id",
+        *map(count, ("email", "ip", "card", "phone")),
+        F.sha2(_listed(certain), 256).alias("base_sha256"),
+        _listed(F.col("spans")).alias("spans"),
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the standard mix takes from each document, beside its source's size and target."""
     return plan_standard_mix(read_table(spark, data_dir, "documents")).usage()
@@ -44,6 +96,18 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.predict(documents).select("doc_id", _held_out(), "lang_pred", "score", "ambiguous")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic and its nearest examples, from the labels outside the held-out fifth."""
+    documents = read_table(spark, data_dir, "documents")
+    model = fit_toxicity_model(documents, _training_labels(read_table(spark, data_dir, "labels"), "toxic"))
+    return model.score(documents).select("doc_id", _held_out(), "score", "predicted", "evidence")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the smallest id that a chain of near copies leads to."""
+    return mark_near_duplicates(read_table(spark, data_dir, "documents")).drop("key")
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the largest id among those with the identical text, and how many they are."""
     verdicts = mark_exact_duplicates(read_table(spark, data_dir, "documents"))
@@ -54,3 +118,15 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being good text, learned from the labels outside the held-out fifth."""
     documents = read_table(spark, data_dir, "documents")
     return fit_quality(documents, data_dir).score(documents).select("doc_id", _held_out(), "score", "predicted")
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with a checksum in place of its ids."""
+    packed = pack_pieces(standard_pieces(read_table(spark, data_dir, "documents")).drop("ids"), WINDOW)
+    return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the passages that an earlier document has, and what was cut."""
+    cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "text", "removed_words", "removed")
