@@ -37,6 +37,7 @@ _UNITS = "bytes|dollars|eur|euros|kg|km|usd"
 
 _LOCAL_PART = "[A-Za-z0-9._%+-]"
 _OCTET = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{0,2})"
+_CAPITALISED = r"\p{Lu}\p{Ll}++"
 _NEVER = "(?!)"
 
 
@@ -217,7 +218,10 @@ SHAPES = (
     Shape(
         "name",
         trigger="",
-        pattern=r"\p{Lu}(?<![\p{L}\p{N}].)\p{Ll}++ (?:\p{Lu}\. )?\p{Lu}\p{Ll}++(?:-\p{Lu}\p{Ll}++)?+(?! ?\p{Lu}\p{Ll})",
+        pattern=(
+            rf"\p{{Lu}}(?<![\p{{L}}\d].)\p{{Ll}}++ (?:\p{{Lu}}\. )?(?!(?i:{_TITLES})\b)"
+            rf"{_CAPITALISED}(?:-{_CAPITALISED})?+(?! ?{_CAPITALISED})"
+        ),
         cues=f"{_TITLES}|name|regards|signed",
         layout=(r" \p{Lu}\. ", r"^(\p{L}+) \1$"),
         gazetteer=(rf"^(?:{_GIVEN_NAMES}) (?!(?:{_NOT_SURNAMES})$)", rf" (?:{_NOT_SURNAMES})$"),
