@@ -22,7 +22,7 @@ CHUNK_BYTES = 512
 DICTIONARY_BYTES = 8 << 10
 # Below about this many bytes, a text's measures say less than the share of good texts does.
 _SHORT_BYTES = 128
-_MEASURES = 3
+_MEASURES = 4
 
 
 def _chunks(text: bytes) -> list[bytes]:
@@ -43,10 +43,15 @@ def _compressed_sizes(dictionary: bytes, texts: list[bytes]) -> np.ndarray:
 
 
 def _measures(dictionaries: tuple[bytes, bytes], texts: list[bytes]) -> np.ndarray:
-    """The bytes that the good dictionary saves, per plain and per compressed byte, and how short the text is."""
+    """The bytes that the good dictionary saves over the bad one, per plain and per compressed byte.
+
+    That difference is near 0 both for a short text and for an endless repetition, which shrinks to
+    nothing with any dictionary. So how short and how compressible the text is are measured too.
+    """
     bad, good = (_compressed_sizes(dictionary, texts) for dictionary in dictionaries)
     plain = np.array([len(text) for text in texts]) + _SHORT_BYTES
-    return np.column_stack([(bad - good) / plain, (bad - good) / (bad + good + _SHORT_BYTES), _SHORT_BYTES / plain])
+    saved = bad - good
+    return np.column_stack([saved / plain, saved / (bad + good + _SHORT_BYTES), _SHORT_BYTES / plain, bad / plain])
 
 
 def _listed_measures(dictionaries: tuple[bytes, bytes], texts: list[bytes]) -> pa.Array:
