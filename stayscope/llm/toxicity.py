@@ -2,7 +2,8 @@
 
 Abuse is a few words in a text about anything, so over all words the nearest examples would merely
 share its topic. The vocabulary is therefore the words and word beginnings that the labels tie to
-toxicity, with one more term that stands for a text's length. Over that vocabulary, the search is exact.
+toxicity, each boosted by the strength of that tie, and one more term that stands for a text's length.
+Over these vectors, the search is exact.
 """
 
 from collections import defaultdict
@@ -14,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from stayscope.llm.batches import over_texts, owners, portions
 from stayscope.llm.block_max import BlockMaxIndex, Vector
@@ -26,15 +28,14 @@ EVIDENCE = 3
 # A term must be this many times as frequent in toxic texts, with a G statistic of at least this much.
 MIN_LIFT = 12
 MIN_SIGNIFICANCE = 12
-# At this weight of the length term, one stray word in a long text leaves it nearest to harmless examples.
-LENGTH_WEIGHT = 3.0
+# At this weight of the length term, one doubtful word in a long text leaves it nearest to harmless examples.
+LENGTH_WEIGHT = 5.0
 
 # Word beginnings of these many bytes carry what is learned over to other forms of a word.
 _STEM_BYTES = range(3, 13)
 _FILTER_BITS = 18
 _NEIGHBOUR = pa.struct({"example_id": pa.int64(), "toxic": pa.bool_(), "similarity": pa.float64()})
 _VERDICT = pa.struct({"score": pa.float64(), "evidence": pa.list_(_NEIGHBOUR)})
-_VERDICT_TYPE = "struct<score: double, evidence: array<struct<example_id: bigint, toxic: boolean, similarity: double>>>"
 
 
 def _terms(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -142,9 +143,9 @@ class ToxicityModel:
         The evidence lists the nearest examples with their ``example_id``, label ``toxic`` and cosine
         ``similarity``. Null and empty texts score like any text without a telling term. Nothing is shuffled.
         """
-        verdict = over_texts(self._verdicts, _VERDICT_TYPE)
-        predicted = (verdict["score"] >= threshold).cast("int")
-        return documents.withColumns({"score": verdict["score"], "predicted": predicted, "evidence": verdict["evidence"]})
+        verdict = over_texts(self._verdicts, from_arrow_type(_VERDICT))
+        predicted = (verdict.score >= threshold).cast("int")
+        return documents.withColumns({"score": verdict.score, "predicted": predicted, "evidence": verdict.evidence})
 
 
 def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,34 +164,35 @@ def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             yield pa.record_batch({"term": terms, "stratum": np.full(len(terms), stratum), "holders": holders})
 
 
-def _significance(toxic: Column, clean: Column, toxic_texts: int, clean_texts: int) -> Column:
-    """The G statistic of a term's holders, or null if the term does not point clearly to toxicity."""
+def _rating(toxic: Column, clean: Column, toxic_texts: int, clean_texts: int) -> Column:
+    """A term's G statistic and its boost, from its holders; null if it does not point clearly to toxicity."""
     share = (toxic_texts + 1) / (toxic_texts + clean_texts + 2)
     holders = F.greatest(toxic + clean, F.lit(1))
-    parts = (seen * F.log(F.greatest(seen, F.lit(1)) / holders / due) for seen, due in ((toxic, share), (clean, 1 - share)))
-    statistic = 2 * sum(parts)
-    return F.when((toxic / share >= MIN_LIFT * clean / (1 - share)) & (statistic >= MIN_SIGNIFICANCE), statistic)
+    outcomes = (toxic, holders * share), (clean, holders * (1 - share))
+    statistic = 2 * sum(seen * F.log(F.greatest(seen, F.lit(1)) / expected) for seen, expected in outcomes)
+    is_telling = (toxic / share >= MIN_LIFT * clean / (1 - share)) & (statistic >= MIN_SIGNIFICANCE)
+    return F.when(is_telling, F.struct(statistic.alias("statistic"), F.log1p(toxic / (clean + 1)).alias("boost")))
 
 
 def _telling_terms(sample: DataFrame, max_terms: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted hashes of the terms tied to toxicity, and which of them are so without each fold, and with all."""
+    """The sorted hashes of the terms tied to toxicity, and their boosts as judged without each fold, and with all."""
     stratum = (F.col("label") * FOLDS + F.col("fold")).cast("bigint").alias("stratum")
     texts = sample.select(stratum, F.col("text").cast("binary"))
     sizes = dict(texts.groupBy("stratum").count().collect())
     counts = texts.distinct().mapInArrow(_count_holders, "term bigint, stratum bigint, holders bigint")
-    sums = (F.sum(F.when(F.col("stratum") == one, F.col("holders")).otherwise(0)).alias(f"in_{one}") for one in range(2 * FOLDS))
+    sums = (F.expr(f"sum(if(stratum = {one}, holders, 0)) AS in_{one}") for one in range(2 * FOLDS))
     holders = counts.groupBy("term").agg(*sums)
 
     def without(left_out: int) -> Column:
         strata = [[label * FOLDS + fold for fold in range(FOLDS) if fold != left_out] for label in (1, 0)]
         seen = (sum(F.col(f"in_{one}") for one in some) for some in strata)
-        return _significance(*seen, *(sum(sizes.get(one, 0) for one in some) for some in strata))
+        return _rating(*seen, *(sum(sizes.get(one, 0) for one in some) for some in strata))
 
     rated = holders.select("term", F.array(*map(without, range(FOLDS + 1))).alias("ratings"))
     best = rated.orderBy(F.array_max("ratings").desc_nulls_last(), "term").limit(max_terms).collect()
-    chosen = sorted((term, [rating is not None for rating in ratings]) for term, ratings in best if any(ratings))
-    telling = np.array([flags for _, flags in chosen], bool).reshape(-1, FOLDS + 1)
-    return np.array([term for term, _ in chosen], np.int64), telling.T
+    chosen = sorted((term, [one.boost if one else 0.0 for one in ratings]) for term, ratings in best if any(ratings))
+    boosts = np.array([by_fold for _, by_fold in chosen]).reshape(-1, FOLDS + 1)
+    return np.array([term for term, _ in chosen], np.int64), boosts.T
 
 
 def _inverse_frequencies(documents: DataFrame, vocabulary: _Vocabulary) -> np.ndarray:
@@ -221,7 +223,7 @@ def fit_toxicity_model(
     spark = documents.sparkSession
     with scratch_scope(spark):
         sample = labelled_sample(documents, labels.where(F.col("label").isin(0, 1)), examples_per_label)
-        hashes, telling = _telling_terms(sample, max_terms)
+        hashes, boosts = _telling_terms(sample, max_terms)
         vocabulary = _Vocabulary(hashes)
         idf, examples = concurrently(
             spark, partial(_inverse_frequencies, documents, vocabulary), partial(_counted_examples, sample, vocabulary)
@@ -229,9 +231,9 @@ def fit_toxicity_model(
 
     def without(fold: int) -> _Neighbours:
         others = [example for example in examples if example["fold"] != fold]
-        return _Neighbours(others, idf * np.append(telling[fold], LENGTH_WEIGHT), k)
+        return _Neighbours(others, idf * np.append(boosts[fold], LENGTH_WEIGHT), k)
 
-    folds, labelled, weights = (np.array([example[name] for example in examples]) for name in ("fold", "label", "weight"))
+    folds, labelled, weights = (np.array([one[name] for one in examples]) for name in ("fold", "label", "weight"))
     if not labelled.any():
         return ToxicityModel(vocabulary, without(FOLDS), Calibration(-np.inf, np.zeros(2)))
     votes = np.zeros((len(examples), 2))
