@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from stayscope.llm.corpus import whole_text
 
@@ -22,7 +23,9 @@ def portions(texts: pa.Array) -> Iterator[slice]:
     return map(slice, cuts, cuts[1:])
 
 
-def over_texts(kernel: Callable[..., pa.Array], result_type: str, *more: Column, text: Column | None = None) -> Column:
+def over_texts(
+    kernel: Callable[..., pa.Array], result_type: str | DataType, *more: Column, text: Column | None = None
+) -> Column:
     """A column computed by ``kernel`` from a list of UTF-8 texts, and a list of values for each of ``more``.
 
     The texts are those of the documents unless ``text`` gives others.

@@ -50,7 +50,8 @@ class OnePermutation:
         bucket = ((sets.values >> np.uint64(32)).view(np.int64) * self.buckets) >> 32
         cells = owners(sets.bounds) * self.buckets + bucket
         is_least = np.diff(cells, prepend=-1) != 0
-        minima, own = np.zeros(len(sets.sizes) * self.buckets, np.uint64), np.zeros(len(sets.sizes) * self.buckets, bool)
+        minima = np.zeros(len(sets.sizes) * self.buckets, np.uint64)
+        own = np.zeros(len(minima), bool)
         minima[cells[is_least]], own[cells[is_least]] = sets.values[is_least], True
 
         empty = np.flatnonzero(~own & np.repeat(sets.sizes > 0, self.buckets))

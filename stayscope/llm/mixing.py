@@ -79,8 +79,8 @@ def _schedule(sources: DataFrame) -> DataFrame:
     grid = max(slot_count, 1)
     point = (F.col("id").cast("decimal(19, 0)") * golden_stride(grid) % grid).cast("bigint")
     points = spark.range(slot_count).select(F.col("id").alias("slot"), point.alias("point"))
-    within = (quotient(F.col("point"), cell_width) == F.col("cell")) & F.col("point").between(F.col("low"), F.col("high"))
-    slots = points.join(covered, within).select("slot", "origin")
+    points = points.withColumn("cell", quotient(F.col("point"), cell_width))
+    slots = points.join(covered, "cell").where("point BETWEEN low AND high").select("slot", "origin")
     ranked = count_before(slots, ["origin"], quotient(F.col("slot"), math.isqrt(grid)), ["slot"])
     return ranked.select("slot", "origin", F.col("rows_before").alias("block"))
 

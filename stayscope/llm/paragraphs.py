@@ -61,20 +61,18 @@ def repeated_paragraphs(
     paragraphs = materialize(texts.select("key", F.inline(over_texts(sign, _PARAGRAPHS))))
 
     def with_text(wanted: DataFrame) -> DataFrame:
-        places = lookup_table(wanted.groupBy("key").agg(F.collect_list(F.struct("node", "start", "end")).alias("places")))
-        whole = texts.select("key", F.col("text").cast("binary")).join(places, "key")
-        parts = F.transform(
-            "places", lambda at: F.struct(at.node.alias("node"), F.substr("text", at.start + 1, at.end - at.start).alias("text"))
-        )
-        return whole.select(F.inline(parts)).dropDuplicates(["node"])
+        places = wanted.groupBy("key").agg(F.collect_list(F.struct("node", "start", "end")).alias("places"))
+        whole = texts.select("key", F.col("text").cast("binary")).join(lookup_table(places), "key")
+        cut = F.transform("places", lambda at: at.withField("text", F.substr("text", at.start + 1, at.end - at.start)))
+        return whole.select(F.inline(cut)).select("node", "text").dropDuplicates(["node"])
 
     classes = similarity_classes(paragraphs, with_text, shingle_words, threshold)
-    rows = paragraphs.join(classes, "node", "left").select("key", "start", "end", F.coalesce("root", "node").alias("root"))
+    rows = paragraphs.join(classes, "node", "left").withColumn("root", F.coalesce("root", "node"))
     return later_occurrences(rows, "root").withColumnRenamed("spans", "paragraphs")
 
 
 def later_occurrences(occurrences: DataFrame, of: str) -> DataFrame:
-    """For each ``key``, the sorted ``spans`` whose value ``of`` also occurs under a lower key, with its ``first_id``."""
+    """For each ``key``, the sorted ``spans`` whose value ``of`` a lower key has too, with that ``first_id``."""
     holders = occurrences.groupBy(of).agg(F.min("key").alias("first"), F.max("key").alias("last"))
     shared = lookup_table(holders.where("first != last").drop("last"))
     later = occurrences.join(shared, of).where("key != first")

@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from stayscope.llm.batches import bounds_of, lists, over_texts, ranges, records
 from stayscope.llm.corpus import row_key, whole_text
@@ -23,7 +24,6 @@ Spans = list[dict] | None
 
 _SPAN = pa.struct({"start": pa.int32(), "end": pa.int32(), "first_id": pa.int64()})
 _CUT = pa.struct({"text": pa.string(), "removed_words": pa.int64(), "removed": pa.list_(_SPAN)})
-_CUT_TYPE = "struct<text: string, removed_words: bigint, removed: array<struct<start: int, end: int, first_id: bigint>>>"
 
 
 def _blanked(text: bytes, spans: Spans) -> bytes:
@@ -87,7 +87,8 @@ def _repeated_runs(texts: DataFrame, length: int) -> DataFrame:
     """
     removed = F.col("paragraphs")
     anchors = over_texts(partial(_anchors, length), "array<bigint>", removed)
-    anchored = materialize(texts.select("key", anchors.alias("anchors"))).select("key", F.explode("anchors").alias("anchor"))
+    anchored = materialize(texts.select("key", anchors.alias("anchors")))
+    anchored = anchored.select("key", F.explode("anchors").alias("anchor"))
     holders = anchored.groupBy("anchor").agg((F.min(F.xxhash64("key")) != F.max(F.xxhash64("key"))).alias("several"))
     shared = anchored.join(lookup_table(holders.where("several").select("anchor")), "anchor", "left_semi")
     suspects = texts.join(lookup_table(shared.groupBy("key").agg(F.collect_set("anchor").alias("anchors"))), "key")
@@ -142,7 +143,8 @@ def remove_repeated_passages(
     def cut_all(whole: list[bytes], found: list[Spans]) -> pa.Array:
         return pa.array(map(_cut, whole, found), _CUT)
 
-    cut = over_texts(cut_all, _CUT_TYPE, F.col("spans"), text=F.when(F.col("spans").isNotNull(), F.col("row.text")))
+    touched = F.when(F.isnotnull("spans"), F.col("row.text"))
+    cut = over_texts(cut_all, from_arrow_type(_CUT), F.col("spans"), text=touched)
     rows = documents.drop("removed_words", "removed").select(row_key().alias("key"), F.struct("*").alias("row"))
     rows = rows.join(spans, "key", "left").select("row", cut.alias("cut"))
     rows = rows.withColumn("row", F.col("row").withField("text", F.coalesce("cut.text", "row.text")))

@@ -104,7 +104,7 @@ class PersonalDataModel:
 
         def outermost(spans: Column) -> Column:
             def uncovered(reach: Column) -> Column:
-                return F.filter(spans, lambda span, at: span["certain"] | (at == 0) | (span["end"] > F.get(reach, at - 1)))
+                return F.filter(spans, lambda span, at: span.certain | (at == 0) | (span.end > F.get(reach, at - 1)))
 
             return let(running(spans["end"], F.greatest), uncovered)
 

@@ -74,13 +74,13 @@ class _BlockTables:
         self.radius, self.choices = radius, list(itertools.combinations(range(block_count), key_blocks))
         if radius < 0 or key_blocks < 1 or block_count > _HEX_DIGITS or len(self.choices) > 1 << _TABLE_BITS:
             raise ValueError(f"no tables for radius {radius} with keys of {key_blocks} blocks")
-        self.cuts = [block * _HEX_DIGITS // block_count for block in range(block_count + 1)]
-        masks = (("0" * low + "f" * (high - low)).ljust(_HEX_DIGITS, "0") for low, high in itertools.pairwise(self.cuts))
+        self.blocks = list(itertools.pairwise(block * _HEX_DIGITS // block_count for block in range(block_count + 1)))
+        masks = (("0" * low + "f" * (high - low)).ljust(_HEX_DIGITS, "0") for low, high in self.blocks)
         self.masks = np.frombuffer(bytes.fromhex("".join(masks)), np.uint64).reshape(block_count, -1)
 
     def buckets(self, fingerprint: Column) -> Column:
         """A fingerprint's bucket in each table, with the table's number in its lowest bits."""
-        blocks = [F.substring(fingerprint, low + 1, high - low) for low, high in itertools.pairwise(self.cuts)]
+        blocks = [F.substring(fingerprint, low + 1, high - low) for low, high in self.blocks]
         keys = (F.xxhash64(*(blocks[block] for block in choice)) for choice in self.choices)
         return F.array(*(F.shiftleft(key, _TABLE_BITS).bitwiseOR(table) for table, key in enumerate(keys)))
 

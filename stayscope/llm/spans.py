@@ -51,6 +51,7 @@ def matches(text: Column, pattern: str) -> Column:
         )
 
     def with_gaps(found: Column) -> Column:
-        return F.when(F.size(found) > 0, let(F.split(text, pattern), lambda gaps: placed(found, gaps))).otherwise(F.array())
+        located = let(F.split(text, pattern), lambda gaps: placed(found, gaps))
+        return F.when(F.size(found) > 0, located).otherwise(F.array())
 
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), with_gaps)

@@ -78,4 +78,5 @@ def map_groups(rows: DataFrame, compare: Callable[[Group], Iterable[tuple]], sch
         while batch := list(islice(found, _ROWS_PER_BATCH)):
             yield pa.record_batch([list(column) for column in zip(*batch)], schema=arrow_schema)
 
-    return rows.select(*names, *GROUP_KEY).repartition(*GROUP_KEY).sortWithinPartitions(*GROUP_KEY).mapInArrow(run, result)
+    gathered = rows.select(*names, *GROUP_KEY).repartition(*GROUP_KEY).sortWithinPartitions(*GROUP_KEY)
+    return gathered.mapInArrow(run, result)
