@@ -5,8 +5,9 @@ unavailable nights is therefore taken as booked unless one of these signs, in th
 that the host closed it:
 
 - ``never_open``: a calendar of four weeks or more without one open night, now or in a later snapshot.
-- ``reopened``: later snapshots show most of the stretch open again.
+- ``reopened``: longer than a typical stay, which may simply be cancelled, and mostly open again in later snapshots.
 - ``dormant``: a week or more, at a listing with no review in a year and no night seen being taken.
+  A listing that was never reviewed counts too, unless its host joined within that year.
 - ``too_long``: four weeks or more, and far longer than the listing's other stretches make likely.
 """
 
@@ -72,30 +73,34 @@ def _stretches(states: DataFrame) -> DataFrame:
 
 
 def _listing_evidence(listings: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Each listing's minimum stay, and its last review by its own claim or by the reviews file."""
+    """Each listing's minimum stay, and the day since which it has shown no sign of guests.
+
+    That is its last review, by its own claim or by the reviews file; else the day its host joined; else any day.
+    """
     claimed = listings.select(
         "city",
         F.col("id").alias("listing_id"),
         parse_date("last_review").alias("reviewed"),
+        F.coalesce(parse_date("host_since"), F.date_from_unix_date(F.lit(0))).alias("joined"),
         parse_number("minimum_nights").alias("minimum_stay"),
     )
     filed = reviews.select(*CITY_LISTING, parse_date("date").alias("reviewed"))
     return claimed.unionByName(filed, allowMissingColumns=True).groupBy(*CITY_LISTING).agg(
-        F.max("reviewed").alias("last_review"), F.min("minimum_stay").alias("minimum_stay")
+        F.coalesce(F.max("reviewed"), F.max("joined")).alias("quiet_since"), F.min("minimum_stay").alias("minimum_stay")
     )
 
 
 def _reason() -> Column:
     nights = F.col("nights")
     is_long = nights >= LONG_STRETCH_NIGHTS
-    unreviewed = F.datediff("first_date", "last_review") > DORMANT_AFTER_DAYS
+    unreviewed = F.datediff("first_date", "quiet_since") > DORMANT_AFTER_DAYS
     # Back-to-back stays make stretch lengths about exponential around the mean of the other stretches.
     others = F.try_divide(F.col("closed_nights") - nights, F.col("stretches") - 1)
     beyond_one_stay = nights - F.greatest("minimum_stay", F.lit(1))
     unlikely = beyond_one_stay > -math.log(UNLIKELY) * F.greatest(others, F.lit(TYPICAL_STAY_NIGHTS))
     return (
         F.when(is_long & (F.col("open_nights") + F.col("reopened_nights") == 0), "never_open")
-        .when(2 * F.col("reopened_nights") > nights, "reopened")
+        .when((nights > TYPICAL_STAY_NIGHTS) & (2 * F.col("reopened_nights") > nights), "reopened")
         .when(unreviewed & (F.col("taken_nights") == 0) & (nights >= DORMANT_STRETCH_NIGHTS), "dormant")
         .when(is_long & unlikely, "too_long")
     )

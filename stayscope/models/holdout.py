@@ -1,9 +1,11 @@
-"""The split into training and test rows that the supervised models share."""
+"""What the fitted models share: the split into training and test rows, and when fitting ends."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 TEST_ONE_IN = 5
+# Spark's estimators want a number of passes. With this one, only their tolerance stops them.
+UNTIL_SETTLED = 2**31 - 1
 
 
 def split_by_id(key: str, label: str, unlabelled: str) -> Column:

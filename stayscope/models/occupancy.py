@@ -4,9 +4,7 @@ The last days of each city's calendar are held out. The model is fitted one hori
 both the history and its outcome lie before the held-out days, and then moved forward.
 """
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,8 +14,8 @@ from stayscope.operators.nights import is_booked, keyed_nights
 from stayscope.sources.scratch import materialize
 
 HORIZON_DAYS = 14
-REGULARIZATION = 0.002
-MIN_TRAINING_LISTINGS = 30
+# The less there is to learn from, the closer this ridge penalty keeps a forecast to the listing's share so far.
+RIDGE = 2.0
 
 # The spans of recent days whose booked share is a feature, beside that of the whole history.
 _LOOKBACKS = {"last_day": 1, "last_3_days": 3, "last_2_weeks": 14, "last_4_weeks": 28}
@@ -42,10 +40,21 @@ def _as_seen_from(cutoff: int, horizon: int) -> Column:
     )
 
 
+def _learned_correction(training: DataFrame) -> Column:
+    """A ridge regression of what the earlier share leaves unexplained, fitted from one row of sums of products."""
+    terms = [F.lit(1.0), *map(F.col, _FEATURES)]
+    unexplained = F.col("actual_share") - F.col("overall")
+    sums = training.agg(*(F.sum(term * other) for term in terms for other in (*terms, unexplained))).first()
+    products = np.array([total or 0.0 for total in sums]).reshape(len(terms), -1)
+    weights = np.linalg.solve(products[:, :-1] + RIDGE * np.eye(len(terms)), products[:, -1])
+    return sum(term * weight for term, weight in zip(terms, weights.tolist()))
+
+
 def occupancy_model(calendar: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
     """The predicted and the actual booked share of each listing that has earlier and held-out nights.
 
-    With too few listings to learn from, the prediction is the listing's earlier booked share.
+    The prediction is the listing's earlier booked share plus a learned correction, which is 0 where
+    there is nothing to learn from.
     """
     nights = keyed_nights(calendar)
     ends = lookup_table(nights.groupBy("city").agg(F.max("date").alias("last_date")))
@@ -59,10 +68,5 @@ def occupancy_model(calendar: DataFrame, horizon: int = HORIZON_DAYS) -> DataFra
     )
     training, current = (views.select("city", "listing_id", f"{view}.*").dropna() for view in ("earlier", "latest"))
 
-    prediction = F.col("overall")
-    if training.count() >= MIN_TRAINING_LISTINGS:
-        features = VectorAssembler(inputCols=_FEATURES, outputCol="features")
-        ridge = LinearRegression(labelCol="actual_share", solver="normal", regParam=REGULARIZATION)
-        current = Pipeline(stages=[features, ridge]).fit(training).transform(current)
-        prediction = clamp(F.col("prediction"), 0.0, 1.0)
+    prediction = clamp(F.col("overall") + _learned_correction(training), 0.0, 1.0)
     return current.select("city", "listing_id", "test_nights", "actual_share", prediction.alias("predicted_share"))

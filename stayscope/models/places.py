@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayscope.functions.geo import arc_of_chord, chord
-from stayscope.functions.parsing import computed_once, null_if_missing, parse_number
+from stayscope.functions.parsing import computed_once, normalize_room_type, null_if_missing, parse_number
 from stayscope.operators.components import connected_components
 from stayscope.operators.density import chain_clusters, density_clusters
 from stayscope.operators.keys import first_row
@@ -12,6 +12,10 @@ from stayscope.operators.listings import located_listings, with_position
 from stayscope.operators.lookups import lookup_table, rows_with_keys
 from stayscope.sources.scratch import materialize
 
+# Listings that are known to differ in one of these are different homes.
+_TRAITS = ("bedrooms", "room_type", "unit")
+_UNIT_NUMBER = r"(?i)(?:#|\b(?:apartment|apt|flat|no|room|studio|suite|unit)\W{1,2})([0-9]+[a-z]?)\b"
+
 
 def listing_hotspots(listings: DataFrame, within_m: float = 200.0, min_listings: int = 5) -> DataFrame:
     """Every located listing's role in its city's dense clusters, with the cluster's id and size."""
@@ -47,7 +51,8 @@ def _lookalikes(homes: DataFrame) -> DataFrame:
     """Place listings in ``lookalike`` groups: the same city, a like name, and the same bedrooms or host.
 
     A group forms only around a name that some listing really has, which keeps 'flat with stove'
-    apart from 'flat with desk'.
+    apart from 'flat with desk'. A group is split by every trait on which its members disagree, so
+    that a member for which the trait is unknown cannot chain them together.
     """
     signed = _with_signatures(homes)
     same_size = F.xxhash64(F.lit("size"), "city", "bedrooms", "signature")
@@ -55,13 +60,16 @@ def _lookalikes(homes: DataFrame) -> DataFrame:
 
     def grouped_by(signature: Column) -> DataFrame:
         lookalike = F.explode(F.array(same_size, same_host)).alias("lookalike")
-        return signed.withColumn("signature", signature).select("city", "id", "at", lookalike).dropna()
+        return signed.withColumn("signature", signature).select("city", "id", "at", *_TRAITS, lookalike)
 
     founders = grouped_by(F.col("whole"))
     joiners = rows_with_keys(grouped_by(F.explode("shortened")), founders.select("lookalike").distinct())
-    members = materialize(founders.unionByName(joiners))
-    shared = members.groupBy("lookalike").count().where(F.col("count") > 1)
-    return materialize(rows_with_keys(members, shared.select("lookalike")))
+    members = materialize(founders.unionByName(joiners).dropna(subset=["at", "lookalike"]))
+    disputes = F.struct(*((F.min(trait) != F.max(trait)).alias(trait) for trait in _TRAITS))
+    groups = members.groupBy("lookalike").agg(F.count("*").alias("size"), disputes.alias("disputed"))
+    shared = members.join(lookup_table(groups.where(F.col("size") > 1)), "lookalike")
+    own = F.to_json(F.struct(*(F.when(F.col("disputed")[trait], F.col(trait)).alias(trait) for trait in _TRAITS)))
+    return materialize(shared.select("city", "id", "at", F.xxhash64("lookalike", own).alias("lookalike")))
 
 
 def relisted_homes(listings: DataFrame, within_m: float = 60.0) -> DataFrame:
@@ -69,13 +77,19 @@ def relisted_homes(listings: DataFrame, within_m: float = 60.0) -> DataFrame:
 
     Two listings of a city are one home if they lie within ``within_m``, have the same number of
     bedrooms or the same host, and their names differ at most in case, punctuation, word order and
-    either one added word, such as 'new', or an added ending. Matches chain. ``home_id`` is the
-    home's lowest id, and the others are duplicates.
+    either one added word, such as 'new', or an added ending. Known sizes, room types or unit numbers
+    that differ rule a match out. Matches chain. ``home_id`` is the home's lowest id, and the others
+    are duplicates.
     """
     described = listings.dropna(subset="id").withColumns(
-        {"name": null_if_missing("name"), "bedrooms": parse_number("bedrooms")}
+        {
+            "name": null_if_missing("name"),
+            "bedrooms": parse_number("bedrooms"),
+            "room_type": normalize_room_type("room_type"),
+            "unit": F.nullif(F.lower(F.regexp_extract("name", _UNIT_NUMBER, 1)), F.lit("")),
+        }
     )
-    kept = described.select("city", "id", "row_ord", "host_id", "name", "bedrooms", "latitude", "longitude")
+    kept = described.select("city", "id", "row_ord", "host_id", "name", *_TRAITS, "latitude", "longitude")
     homes = materialize(with_position(first_row(kept, ["city", "id"], ["row_ord"])))
 
     nearby = chain_clusters(_lookalikes(homes), ["city", "lookalike"], within_m)

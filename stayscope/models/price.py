@@ -8,7 +8,7 @@ shrunken group means, so any number of places costs only an aggregate and a join
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from stayscope.functions.arithmetic import clamp, positive
 from stayscope.functions.json_text import parse_string_set
 from stayscope.functions.parsing import normalize_room_type, null_if_missing, parse_money, parse_number
-from stayscope.models.holdout import split_by_id
+from stayscope.models.holdout import UNTIL_SETTLED, split_by_id
 from stayscope.operators.keys import first_row
 from stayscope.operators.listings import resolve_drifted_columns
 from stayscope.operators.lookups import lookup_table
@@ -27,9 +27,10 @@ CITY_PRIOR_ROWS = 1
 NEIGHBOURHOOD_PRIOR_ROWS = 8
 TRAIT_PRIOR_ROWS = 8
 
-# The regression has one weight for each of the commonest traits, up to this many.
-TRAIT_WEIGHTS = 1024
-_LARGEST_SIZE_STEP = 12
+# Every trait is hashed to one of this many weights, so the model's size is fixed and no trait is left out.
+TRAIT_WEIGHTS = 1 << 14
+# A size counts by its logarithm. Its first few steps, where most homes lie, also have a weight each.
+_SIZE_STEPS = 12
 _SIZES = ("bedrooms", "bathrooms", "accommodates")
 
 
@@ -40,8 +41,8 @@ def _traits() -> Column:
         return F.coalesce(words, F.lit([f"{name}=unknown"]))
 
     def steps(name: str) -> Column:
-        count = F.ceil(clamp(parse_number(name), 0, _LARGEST_SIZE_STEP)).cast("int")
-        return or_unknown(F.slice(F.lit([f"{name}>{step}" for step in range(_LARGEST_SIZE_STEP)]), 1, count), name)
+        count = F.ceil(clamp(parse_number(name), 0, _SIZE_STEPS)).cast("int")
+        return or_unknown(F.slice(F.lit([f"{name}>{step}" for step in range(_SIZE_STEPS)]), 1, count), name)
 
     kinds = {"room": normalize_room_type("room_type"), "property": null_if_missing("property_type")}
     return F.concat(
@@ -62,13 +63,19 @@ def _add_level(rows: DataFrame, place: Sequence[str], prior_rows: int) -> DataFr
 
 
 def _add_traits(rows: DataFrame, training_rows: int) -> DataFrame:
-    words = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=TRAIT_WEIGHTS, binary=True)
+    words = HashingTF(inputCol="traits", outputCol="words", numFeatures=TRAIT_WEIGHTS, binary=True)
+    features = VectorAssembler(inputCols=["words", *_SIZES], outputCol="features")
     ridge = LinearRegression(
-        labelCol="residual", solver="normal", standardization=False, regParam=TRAIT_PRIOR_ROWS / training_rows
+        labelCol="residual",
+        solver="l-bfgs",
+        maxIter=UNTIL_SETTLED,
+        tol=1e-4,
+        standardization=False,
+        regParam=TRAIT_PRIOR_ROWS / training_rows,
     )
-    scored = Pipeline(stages=[words, ridge]).fit(_training(rows)).transform(rows)
+    scored = Pipeline(stages=[words, features, ridge]).fit(_training(rows)).transform(rows)
     improved = scored.withColumn("estimate", F.col("estimate") + F.col("prediction"))
-    return materialize(improved.drop("traits", "features", "prediction"))
+    return materialize(improved.drop("traits", "words", *_SIZES, "features", "prediction"))
 
 
 def price_model(listings: DataFrame, sources: DataFrame | None = None) -> DataFrame:
@@ -81,7 +88,12 @@ def price_model(listings: DataFrame, sources: DataFrame | None = None) -> DataFr
         "id", "row_ord", "city", "neighbourhood", "price", "room_type", "property_type", "amenities", *_SIZES
     )
     homes = first_row(rows, ["id"], ["row_ord"]).select(
-        "id", "city", "neighbourhood", positive(parse_money("price")).alias("price"), _traits().alias("traits")
+        "id",
+        "city",
+        "neighbourhood",
+        positive(parse_money("price")).alias("price"),
+        _traits().alias("traits"),
+        *(F.log1p(F.greatest(parse_number(name), F.lit(0))).alias(name) for name in _SIZES),
     )
     homes = materialize(homes.withColumn("split", split_by_id("id", "price", "unpriced")))
     summary = F.count("*"), F.avg(F.log("price")), F.min("price"), F.max("price")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayscope.functions.parsing import parse_number
+from stayscope.models.holdout import UNTIL_SETTLED
 from stayscope.operators.listings import distinct_listings
 from stayscope.operators.lookups import lookup_table
 from stayscope.operators.nights import night_totals, type_nights
@@ -31,7 +32,7 @@ def listing_segments(listings: DataFrame, calendar: DataFrame, segments: int = S
     """Give a ``segment`` to every listing that has nights and a known size.
 
     Price is taken relative to the city's mean and on a log scale, so segments compare across cities.
-    The three traits are scaled to equal variance.
+    The three traits are scaled to equal variance, and passes go on until no centre moves by 0.01.
     """
     traits = _segment_traits(listings, calendar)
     if traits.isEmpty():
@@ -39,7 +40,7 @@ def listing_segments(listings: DataFrame, calendar: DataFrame, segments: int = S
     stages = [
         VectorAssembler(inputCols=["log_price_ratio", "bedrooms", "booked_share"], outputCol="unscaled"),
         StandardScaler(inputCol="unscaled", outputCol="features", withMean=True),
-        KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, predictionCol="segment"),
+        KMeans(k=segments, seed=seed, maxIter=UNTIL_SETTLED, tol=0.01, predictionCol="segment"),
     ]
     points = traits.withColumn("log_price_ratio", F.log("price_ratio"))
     return Pipeline(stages=stages).fit(points).transform(points).select(*traits.columns, "segment")

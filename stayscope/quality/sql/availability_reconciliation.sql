@@ -7,6 +7,7 @@ WITH dates AS (
     SELECT h.city, h.id, as_number(availability_30) AS claimed_open FROM homes h JOIN raw_listings USING (row_ord)
 )
 SELECT city, id, claimed_open, count(*) FILTER (is_open) AS found_open, 30 - count(date) AS unknown_nights,
-       coalesce(claimed_open BETWEEN found_open AND found_open + unknown_nights, false) AS agrees
+       if(count(date) > 0, coalesce(claimed_open BETWEEN found_open AND found_open + unknown_nights, false), NULL)
+           AS agrees
 FROM claims LEFT JOIN dates USING (city, id)
 GROUP BY city, id, claimed_open

@@ -1,5 +1,6 @@
 """The models: accuracy on held-out rows, no leaks from those rows, and hand-made cases."""
 
+import json
 from collections import defaultdict
 from datetime import date, timedelta
 
@@ -110,6 +111,42 @@ def test_models_with_little_or_nothing_to_learn_from(spark):
     assert rows_of(superhost.superhost_model(one_class)) == [(1, "train", True, None), (2, "unknown", None, None)]
 
 
+def test_a_rare_trait_and_a_very_large_size_each_move_a_price(spark):
+    common = [f"common {number}" for number in range(1100)]
+
+    def home(number, guests, *rare):
+        cost = str(20 * guests * (3 if rare else 1))
+        return {"id": number, "accommodates": str(guests), "amenities": json.dumps([*common, *rare]), "price": cost}
+
+    taught = [home(5 * number + 1, 1 + number % 40, *["helipad"] * (number % 9 == 0)) for number in range(120)]
+    listings = raw_listings(spark, [*taught, home(0, 13), home(5, 30), home(10, 13, "helipad")])
+    predicted = dict(rows_of(price.price_model(listings), "id", "predicted_price"))
+    assert predicted[5] > 1.3 * predicted[0] and predicted[10] > 1.3 * predicted[0]
+
+
+def test_the_occupancy_forecast_changes_smoothly_with_the_number_of_listings(spark):
+    def forecast(listings):
+        days = [(str(date(2026, 1, 1) + timedelta(day)), "t" if day < 28 else "f", "$1") for day in range(56)]
+        calendar = raw_calendar(spark, [(home, *day) for home in range(listings) for day in days])
+        return occupancy.occupancy_model(calendar).first().predicted_share
+
+    assert forecast(29) == pytest.approx(forecast(30), abs=0.01)
+
+
+def test_the_units_of_one_building_are_different_homes(spark):
+    spot = {"host_id": 1, "latitude": "0", "longitude": "0", "room_type": "Entire home/apt"}
+    room = spot | {"bedrooms": "1", "room_type": "Private room"}
+    listings = [
+        spot | {"name": "Harbour House", "bedrooms": "5"},
+        room | {"name": "Harbour House Room 1"},
+        room | {"name": "Harbour House Room 2"},
+        spot | {"name": "Harbour House Penthouse", "bedrooms": "3"},
+        room | {"name": "Harbour House"},
+        room | {"name": "Harbour House, room 2 (new)"},
+    ]
+    assert rows_of(places.relisted_homes(raw_listings(spark, listings)), "id", "home_id") == [(2, 2), (5, 2)]
+
+
 def test_price_index_equals_a_full_least_squares_fit(spark, sample_dir):
     statement = """SELECT city, listing_id, date_trunc('month', date)::DATE, ln(avg(price)) FROM nights
         WHERE listing_id IS NOT NULL AND date IS NOT NULL AND available AND price > 0 GROUP BY ALL"""
@@ -184,17 +221,22 @@ def test_each_sign_of_a_closed_calendar_is_recognised(spark):
             5: ".##.########.",
             6: ".##.########.",
             7: "." + "#" * 35 + ".",
+            8: ".########.",
+            9: ".########.",
+            10: ".###.",
         }
     )
     superseded = nights({0: "." * 12, 2: "#####"}).withColumn("snapshot_date", F.lit(date(2026, 2, 1)))
-    updates = superseded.union(nights({0: "..###..####.", 2: "....#", 5: "#"}).select("*", F.lit(date(2026, 3, 1))))
-    stale = {"last_review": "2024-01-01"}
-    listings = raw_listings(spark, [{}, {}, {}, stale, {}, stale, stale, {"minimum_nights": "30"}])
+    latest = nights({0: "..###..####.", 2: "....#", 5: "#", 10: "....."})
+    updates = superseded.union(latest.select("*", F.lit(date(2026, 3, 1))))
+    stale, active = {"last_review": "2024-01-01"}, {"last_review": "2026-01-01"}
+    monthly, never_reviewed, new = active | {"minimum_nights": "30"}, {}, {"host_since": "2026-01-01"}
+    listings = raw_listings(spark, [{}, {}, {}, stale, active, stale, stale, monthly, never_reviewed, new])
     reviews = spark.createDataFrame([("A", 6, "2026-02-01")], "city string, listing_id bigint, date string")
 
     blocked = closures.blocked_stretches(listings, calendar, updates, reviews)
     assert rows_of(blocked, "listing_id", "nights", "reason") == [
-        (1, 40, "never_open"), (2, 4, "reopened"), (3, 8, "dormant"), (4, 40, "too_long"),
+        (1, 40, "never_open"), (2, 4, "reopened"), (3, 8, "dormant"), (4, 40, "too_long"), (8, 8, "dormant"),
     ]
     summary = closures.booked_or_blocked(listings, calendar, updates, reviews).where("listing_id IN (1, 4)")
     shown = "listing_id", "open_nights", "booked_nights", "blocked_nights", "corrected_occupancy_pct"
