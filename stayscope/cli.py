@@ -13,6 +13,7 @@ from stayscope.plans import landing, loads, run_records, stages, updates
 from stayscope.plans.full_load import FullLoad
 from stayscope.plans.ingest import ingest
 from stayscope.plans.layout import Layout
+from stayscope.plans.refresh import refresh_warehouse
 from stayscope.plans.snapshot import land_tables
 from stayscope.plans.warehouse import LOAD_MODES, Warehouse
 from stayscope.quality.reliability import city_reliability
@@ -64,11 +65,11 @@ def _validate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return checks.select("city", "file_name", "verdict", "record_count", landing.problem().alias("problem"))
 
 
-def _clean(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Write each city's cleaned CSV, from the raw folder or from landed tables."""
+def _clean(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Write each city's cleaned CSV, from the raw folder or from landed tables, and count what was dropped."""
     layout = Layout(options.out)
     source = read_listing_records(spark, options.data) if options.data else layout.raw
-    stages.clean_stage(spark, source, layout.processed, options.date_pattern)
+    return stages.clean_stage(spark, source, layout.processed, options.date_pattern)
 
 
 def _enrich(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -106,6 +107,19 @@ def _add_city(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return loads.load_city(snapshot, options.city, options.out, options.mode, options.as_of)
 
 
+def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Bring the warehouse up to the newest snapshots among the landed updates."""
+    snapshots = read_tables(spark, options.data, "listing_updates", "calendar_updates")
+    warehouse = Warehouse(spark, Layout(options.out).warehouse)
+    return refresh_warehouse(*snapshots, loads.loadable_part(Snapshot.read(spark, options.data)), warehouse)
+
+
+def _profile_warehouse(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Write the quality report of each table of the stored warehouse."""
+    layout = Layout(options.out)
+    return stages.profile_warehouse(Warehouse(spark, layout.warehouse), layout.profiles)
+
+
 def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run the three standard reports on the stored warehouse."""
     return stages.standard_reports(Warehouse(spark, Layout(options.out).warehouse))
@@ -116,7 +130,7 @@ def _runs(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     log = run_records.read_run_log(spark, Layout(options.out).runs)
     if options.by_city:
         return city_reliability(log).orderBy(F.desc("failures_since"), "city")
-    return run_records.run_summary(run_records.run_records(log)).orderBy(F.desc("run_start"))
+    return run_records.run_summary(log).orderBy(F.desc("run_start"))
 
 
 def _update(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -138,7 +152,7 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         raise SystemExit("the occupancy job needs --data for its listings")
     inputs = [read_table(spark, options.data, "raw_listings")] if kind is OccupancyByRoomType else []
     job = kind(spark, f"{Layout(options.out).streams}/{options.job}", *inputs)
-    job.start(options.inbox, options.every).awaitTermination()
+    job.start(options.inbox, options.every, options.state_partitions).awaitTermination()
     return job.result()
 
 
@@ -165,6 +179,7 @@ _ARGUMENTS = {
     "--start": {"action": "store_true", "help": "first begin the table afresh from the first snapshot"},
     "--by-city": {"action": "store_true", "help": "show how reliably each city loads"},
     "--every": {"help": "keep running, at an interval such as '1 minute' (default: stop when drained)"},
+    "--state-partitions": {"type": int, "help": "partitions of a new job's state, which it keeps for good"},
     "--save": {"help": "also write the whole result to this new Parquet folder"},
     "--show": {"type": int, "default": 40, "help": "rows of the result to print (default: %(default)s)"},
 }
@@ -179,11 +194,13 @@ _COMMANDS: dict[str, tuple[Callable, Sequence[str]]] = {
     "model": (_model, ["city", "out", "--data"]),
     "rebuild": (_rebuild, ["data", "out", "--as-of"]),
     "add-city": (_add_city, ["city", "data", "out", "--mode", "--as-of"]),
+    "refresh": (_refresh, ["data", "out"]),
+    "profile-warehouse": (_profile_warehouse, ["out"]),
     "report": (_report, ["out"]),
     "runs": (_runs, ["out", "--by-city"]),
     "update": (_update, ["table", "data", "out", "--start"]),
     "history": (_history, ["subject", "data", "out"]),
-    "stream": (_stream, ["job", "inbox", "out", "--data", "--every"]),
+    "stream": (_stream, ["job", "inbox", "out", "--data", "--every", "--state-partitions"]),
     "query": (_query, ["query", "data"]),
 }
 

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stayscope.operators.day_sets import both, other_days, with_day_bit
+from stayscope.operators.day_sets import both, first_date, last_date, other_days, with_day_bit
 from stayscope.operators.lookups import lookup_table
 
 
@@ -26,6 +26,12 @@ def last_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Data
     return _one_row(rows, keys, order, F.max_by)
 
 
+def last_sent(updates: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's update with the highest ``update_id``, and all updates with a null in the key."""
+    unkeyed = F.when(F.array_contains(F.array(*map(F.isnull, keys)), True), F.col("update_id"))
+    return last_row(updates.withColumn("_unkeyed", unkeyed), [*keys, "_unkeyed"], ["update_id"]).drop("_unkeyed")
+
+
 def top_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, place: str | None = None
 ) -> DataFrame:
@@ -39,13 +45,16 @@ def top_rows(
     return numbered.where(F.col(number) <= count).drop("_place")
 
 
+def _date_key(rows: DataFrame, keys: Sequence[str]) -> str | None:
+    return next((name for name, kind in rows.dtypes if name in keys and kind == "date"), None)
+
+
 def _pack(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
     """Restate each key as a slot and a ``bit`` in that slot's mask, and name the slot's columns.
 
     If the key has a date, the days of a span share a slot. Any other key has a slot of its own.
     """
-    types = dict(rows.dtypes)
-    date = next((key for key in keys if types[key] == "date"), None)
+    date = _date_key(rows, keys)
     if date is None:
         return rows.withColumn("bit", F.lit(1)), list(keys)
     return with_day_bit(rows, date), [*(key for key in keys if key != date), "span"]
@@ -75,13 +84,22 @@ def first_source_wins(rows: DataFrame, keys: Sequence[str], source: str = "sourc
     return _drop_masked(rows, lost.where(F.col("_mask") != 0), [*keys, source])
 
 
+def stored_near(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows that may share a key with a batch. The batch's range of dates is pushed into the scan."""
+    offered = lookup_table(_held(batch, keys))
+    if date := _date_key(batch, keys):
+        first, last = offered.agg(F.min(first_date(F.col("_mask"))), F.max(last_date(F.col("_mask")))).first()
+        stored = stored.where(F.col(date).between(first, last))
+    packed, slot = _pack(stored, keys)
+    return packed.join(offered, slot, "left_semi").select(*keys)
+
+
 def new_keys_only(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of a batch whose key does not occur in a much larger table; a null equals nothing.
 
     ``stored`` is read once, during the call, so it may be appended to afterwards.
     """
-    offered = _held(batch, keys).drop("_mask")
-    return _drop_masked(batch, _held(stored, keys).join(offered, offered.columns, "left_semi"), keys)
+    return without_keys(batch, stored_near(batch, stored, keys), keys)
 
 
 def without_keys(rows: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:

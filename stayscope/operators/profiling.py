@@ -4,15 +4,21 @@ Fields are unpivoted into (city, column, value) cells, so one small set of aggre
 number of columns, and every task reduces its cells to one row per city and column.
 """
 
+from collections.abc import Iterator, Sequence
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, NumericType, StringType, StructField
 
 from stayscope.functions.arithmetic import round_half_even
-from stayscope.functions.parsing import holds_value, null_if_missing, parse_integer, parse_number
+from stayscope.functions.parsing import MISSING_MARKERS, holds_value, null_if_missing, parse_integer, parse_number
 from stayscope.operators.keys import top_rows
-from stayscope.operators.lookups import broadcast_if_small
 from stayscope.sources.city_csv import CityRecords
-from stayscope.sources.records import names_of, place_of, source_fields, texts_of
+from stayscope.sources.records import column_for, names_of, source_fields, texts_of
 from stayscope.sources.scratch import materialize
 
 SAMPLE_SIZE = 5
@@ -68,7 +74,7 @@ def table_shape(rows: DataFrame) -> DataFrame:
     )
 
 
-def _column_totals(values: DataFrame, *further: Column) -> DataFrame:
+def _column_totals(values: DataFrame) -> DataFrame:
     value, copies = F.col("value"), F.col("copies")
     says_boolean = F.col("number").isNull() & (F.octet_length(value) <= 5) & value.rlike(r"\A(?i:true|false)\z")
     typed = values.withColumn("number", parse_number("value"))
@@ -83,7 +89,6 @@ def _column_totals(values: DataFrame, *further: Column) -> DataFrame:
         (F.sum(F.col("number") * copies) / F.sum(copies)).alias("mean_value"),
         F.min("whole").alias("min_whole"),
         F.max("whole").alias("max_whole"),
-        *further,
     )
 
 
@@ -119,40 +124,86 @@ def profile_columns(records: CityRecords) -> DataFrame:
     return _profile(records, _column_totals(values)).select(*PROFILE_COLUMNS)
 
 
-def _samples_end(size: int) -> Column:
-    """A ``row_ord`` by which a column is sure to have shown ``size`` distinct values; null if none is known.
-
-    Values in different hash buckets differ, so it is the row that fills the ``size``-th bucket.
-    """
-    firsts = (F.expr(f"min(row_ord) FILTER (WHERE bucket = {bucket})") for bucket in range(2 * size))
-    return F.get(F.sort_array(F.array_compact(F.array(*firsts))), size - 1).alias("samples_end")
-
-
-def _first_values(rows: DataFrame, profile: DataFrame, size: int) -> DataFrame:
-    text_columns = profile.where((F.col("kind") == "text") & (F.col("row_count") > 0))
-    names = {row.column_name for row in text_columns.select("column_name").distinct().collect()}
-    fields = source_fields(rows, only=names) or source_fields(rows)
-    wanted = text_columns.select(*COLUMN_KEY, place_of(F.col("column_name"), fields).alias("place"), "samples_end")
-    candidates = rows.select("city", "row_ord", texts_of(fields).alias("fields"))
-    candidates = candidates.join(broadcast_if_small(wanted), "city", "left")
-    early = candidates.where(F.col("samples_end").isNull() | (F.col("row_ord") <= F.col("samples_end")))
-    values = early.groupBy(*COLUMN_KEY, F.get("fields", "place").alias("sample_value"))
-    firsts = values.agg(F.min("row_ord").alias("first_seen")).where(holds_value("sample_value"))
+def _early_values(
+    names: Sequence[str], size: int, missing: Sequence[str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The first ``size`` distinct values that each batch has for each city and column."""
+    for batch in batches:
+        cities = batch["city"].dictionary_encode(null_encoding="encode").indices.to_numpy().astype(np.int64)
+        order, found = np.lexsort((batch["row_ord"].to_numpy(), cities)), []
+        for name, values in zip(names, batch.columns[2:]):
+            encoded = values.dictionary_encode(null_encoding="encode")
+            is_missing = pc.is_in(encoded.dictionary, pa.array([None, *missing], pa.string()))
+            codes = encoded.indices.to_numpy()
+            rows = order[~is_missing.to_numpy(zero_copy_only=False)[codes[order]]]
+            rows = rows[np.sort(np.unique(cities[rows] * len(batch) + codes[rows], return_index=True)[1])]
+            rows = rows[np.arange(len(rows)) - np.searchsorted(cities[rows], cities[rows]) < size]
+            early = batch.select(["city", "row_ord"]).append_column("sample_value", values).take(rows)
+            found.append(early.append_column("column_name", pa.repeat(name, len(rows))))
+        if found:
+            yield pa.concat_batches(found)
+
+
+def _first_values(rows: DataFrame, size: int, missing: Sequence[str]) -> DataFrame:
+    """Each city's first ``size`` distinct values of every field. Only what is first in its batch leaves a task."""
+    fields = source_fields(rows)
+    texts = rows.selectExpr("city", "row_ord", *(f"string(`{column}`) AS `{column}`" for column in fields.values()))
+    schema = "city string, row_ord bigint, sample_value string, column_name string"
+    early = texts.mapInArrow(partial(_early_values, list(fields), size, missing), schema)
+    firsts = early.groupBy(*COLUMN_KEY, "sample_value").agg(F.min("row_ord").alias("first_seen"))
     samples = top_rows(firsts, COLUMN_KEY, ["first_seen"], size, "position")
     return samples.select(*COLUMN_KEY, "position", "sample_value")
 
 
 def profile_with_samples(records: CityRecords, size: int = SAMPLE_SIZE) -> tuple[DataFrame, DataFrame]:
-    """The profile with each column's ``position``, and the first ``size`` distinct values of each text column.
+    """The profile with each column's ``position``, and the first ``size`` distinct values of each text column."""
+    profile = materialize(_profile(records, _column_totals(cells(records.rows, "city").withColumn("copies", F.lit(1)))))
+    text_columns = profile.where(F.col("kind") == "text")
+    samples = _first_values(records.rows, size, MISSING_MARKERS).join(text_columns, COLUMN_KEY, "left_semi")
+    return profile.select(*PROFILE_COLUMNS, "position"), samples
+
+
+def _typed_findings(position: int, name: str, field: StructField) -> Column:
+    value = F.col(field.name)
+    is_number, is_text = isinstance(field.dataType, NumericType), isinstance(field.dataType, StringType)
+    number = F.nanvl(value.cast("double"), F.lit(None)) if is_number else F.lit(None).cast("double")
+    whole = (value if isinstance(field.dataType, IntegralType) else F.lit(None)).cast("bigint")
+    nulls = F.count("*") - F.count(number if is_number else value)
+    return F.struct(
+        F.lit(name).alias("column_name"),
+        F.lit(position).alias("position"),
+        round_half_even(F.try_divide(nulls, F.count("*")) * 100).alias("null_rate_pct"),
+        F.lit("numeric" if is_number else "text" if is_text else "other").alias("kind"),
+        F.min(number).alias("min_value"),
+        F.max(number).alias("max_value"),
+        F.avg(number).alias("mean_value"),
+        F.min(whole).alias("min_whole"),
+        F.max(whole).alias("max_whole"),
+    )
+
 
-    A varied column is sampled only up to the row that is known to complete its samples, so its
-    long texts are never shuffled. The others are searched to the end, but have few values.
+def profile_typed(table: DataFrame, name: str, size: int = SAMPLE_SIZE) -> tuple[DataFrame, DataFrame]:
+    """What ``profile_with_samples`` gives, for one typed table, whose ``name`` takes the place of the city.
+
+    ``kind`` follows the declared type: 'numeric', 'text', or 'other' for dates, booleans and the rest,
+    which get only a null rate. NaN counts as null, and no text counts as missing.
     """
-    values = cells(records.rows, "city", "row_ord").withColumns(
-        {"copies": F.lit(1), "bucket": F.pmod(F.xxhash64("value"), 2 * size)}
-    )
-    profile = materialize(_profile(records, _column_totals(values, _samples_end(size))))
-    return profile.select(*PROFILE_COLUMNS, "position"), _first_values(records.rows, profile, size)
+    rows = table.toDF(*map(column_for, table.columns))
+    findings = map(_typed_findings, range(1, len(rows.columns) + 1), table.columns, rows.schema)
+    totals = rows.agg(F.lit(name).alias("city"), F.array(*findings).alias("findings"))
+
+    # Maps and variants have no hash of their own, and a hash passes over nulls.
+    values = (F.col(one).cast("string") if "<" in kind or kind == "variant" else one for one, kind in rows.dtypes)
+    content = [part for value in values for part in (F.isnull(value), value)]
+    fingerprints = rows.select(*(F.xxhash64(F.lit(seed), *content).alias(f"half_{seed}") for seed in (1, 2)))
+    duplicates = (F.count("*") - F.count_distinct("half_1", "half_2")).alias("duplicate_count")
+    shape = fingerprints.agg(F.struct(F.count("*").alias("row_count"), duplicates)).scalar().alias("shape")
+    profile = totals.select("*", shape, F.size("findings").alias("column_count"))
+    profile = profile.select("*", "shape.*", F.inline("findings"))
+
+    texts = rows.select(*(field.name for field in rows.schema if isinstance(field.dataType, StringType)))
+    numbered = texts.withColumns({"city": F.lit(name), "row_ord": F.monotonically_increasing_id()})
+    return materialize(profile.select(*PROFILE_COLUMNS, "position")), _first_values(numbered, size, missing=())
 
 
 def _in_header_order(section: Column, included: Column) -> Column:

@@ -22,7 +22,8 @@ from stayscope.plans import landing
 from stayscope.plans.ingest import ingest
 from stayscope.plans.layout import Layout
 from stayscope.plans.loads import publish
-from stayscope.plans.run_records import record_run, timed
+from stayscope.plans.run_records import record_run
+from stayscope.quality.columns import cleaning_counters
 from stayscope.session import concurrently
 from stayscope.sources.files import list_folders
 from stayscope.sources.landed import Snapshot
@@ -39,7 +40,6 @@ class Wave:
     """Cities whose files are fetched and checked, with the checks of those that may be loaded."""
 
     folder: str
-    start: datetime
     statuses: DataFrame
     sound_files: DataFrame
 
@@ -59,7 +59,7 @@ class Wave:
         """Land all three tables, store each city's status, and only then mark the wave as committed."""
         spark = self.statuses.sparkSession
         concurrently(spark, self.land_listings, self.land_calendar, self.land_neighbourhoods)
-        timed(self.statuses, self.start).write.parquet(f"{self.folder}/statuses")
+        self.statuses.write.parquet(f"{self.folder}/statuses")
         Location(spark, f"{self.folder}/_COMMITTED").write_text("")
 
 
@@ -86,6 +86,7 @@ class FullLoad:
 
         A city fails if one of its three files is missing, unreadable or short of a required
         column. It then adds no rows, stops no other city, and is tried again if the run resumes.
+        ``dropped_listings`` counts the rows that cleaning left out for lack of a price.
         """
         pending = self._pending_cities()
         waves = max(1, math.ceil(self._city_count / cities_per_wave))
@@ -105,17 +106,17 @@ class FullLoad:
         report = publish(snapshot, snapshot, outcomes, self._layout, as_of)
         record_run(statuses, datetime.strptime(self._run.rpartition("/")[2], _RUN_FOLDER), self._layout.runs)
         Location(self._spark, f"{self._run}/_FINISHED").write_text("")
-        return report
+        drops = cleaning_counters(snapshot.sources, snapshot.listings).groupBy("city").agg(F.sum("dropped_rows"))
+        return report.join(drops.toDF("city", "dropped_listings"), "city", "left")
 
     def begin_wave(self, manifest: DataFrame) -> Wave:
         """Fetch and check the files of some manifest rows. Nothing counts until the wave is completed."""
-        start = datetime.now()
         receipts = ingest(manifest, self._layout.raw, self._store)
         cities = landing.city_statuses(landing.check_files(landing.files_received(manifest, receipts)))
         statuses = cities.drop("warning", "files").withColumn("attempt", F.lit(self._attempt))
         self._waves_begun += 1
         folder = f"{self._run}/{self._attempt}/{self._waves_begun}"
-        return Wave(folder, start, statuses, landing.files_to_load(cities))
+        return Wave(folder, statuses, landing.files_to_load(cities))
 
     def _pending_cities(self) -> DataFrame:
         if not self._committed_waves():

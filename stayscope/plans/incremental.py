@@ -3,19 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stayscope.operators.keys import last_row
+from stayscope.operators.keys import last_row, last_sent
 from stayscope.operators.listings import type_offer
 from stayscope.operators.lookups import lookup_table, rows_with_keys
 from stayscope.operators.nights import NIGHT_KEY, is_booked, keyed_nights, type_nights
 from stayscope.plans.star import NIGHT_COLUMNS
-from stayscope.sources.tables import BUCKETS, Table, hash_bucket
+from stayscope.sources.layers import LayeredTable, highest_version, newest_layer
+from stayscope.sources.scratch import scratch_scope
+from stayscope.sources.tables import Table
 
 
 class FirstSeenNights:
     """A fact table that keeps each night as it was first loaded, with the ``batch_no`` that brought it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, path, NIGHT_COLUMNS | {"batch_no": "int"}, partition="city")
+        self.table = Table(spark, path, NIGHT_COLUMNS | {"batch_no": "int"}, partition="city", order="date")
 
     def start_from(self, fact: DataFrame) -> None:
         """Replace the table by fact rows that belong to no batch."""
@@ -51,30 +53,35 @@ class FreshestNights:
     """A fact table in which each night shows its latest observation, however late that arrives.
 
     It is stored by the night's month. An update may move a night to another city but never to
-    another month, and a batch rewrites only the few months that it covers.
+    another month, so a reader can settle some months alone.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: tuple[str, ...] = NIGHT_KEY):
         columns = NIGHT_COLUMNS | {"update_id": "bigint", "scraped_at": "timestamp_ntz", "month": "date"}
-        self.table = Table(spark, path, columns, partition="month")
-        self._key = key
+        self.table = LayeredTable(spark, path, columns, highest_version(key, ["scraped_at", "update_id"]), "month")
 
     def start_from(self, fact: DataFrame) -> None:
         """Replace the table by fact rows that any update will supersede."""
         unversioned = {"update_id": F.lit(None), "scraped_at": F.lit(None), "month": F.trunc("date", "month")}
         self.table.replace(fact.withColumns(unversioned))
 
-    def load(self, batch: DataFrame) -> list[str]:
-        """Merge the raw calendar updates that have a full key, and name the months that were rewritten.
+    def load(self, batch: DataFrame) -> None:
+        """Merge the raw calendar updates that have a full key. A stopped merge can be rerun."""
+        self.table.add(keyed_nights(batch).withColumn("month", F.trunc("date", "month")))
 
-        A stopped merge can be rerun.
-        """
-        updates = keyed_nights(batch).withColumn("month", F.trunc("date", "month"))
-        return self.table.merge_latest(updates, self._key, ["scraped_at", "update_id"])
+
+def newest_snapshots(updates: DataFrame) -> DataFrame:
+    """The listing updates of each city's newest snapshot, each id as it was sent last."""
+    newest = updates.groupBy("city").agg(F.max("snapshot_date").alias("snapshot_date"))
+    return last_sent(rows_with_keys(updates, newest), ["city", "id"])
 
 
 class CityListings:
-    """Cleaned listings stored by city, so that a city's newest snapshot can replace it alone."""
+    """Cleaned listings stored by city, so that a city's newest snapshot can replace it alone.
+
+    All that was received of that snapshot is kept beside them, unpriced rows too. So late rows join
+    their snapshot, an older snapshot is ignored, and the order of the updates makes no difference.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         columns = {
@@ -86,20 +93,21 @@ class CityListings:
             "snapshot_date": "date",
         }
         self.table = Table(spark, path, columns, partition="city")
+        sent = columns | {"update_id": "bigint"}
+        self._received = LayeredTable(spark, f"{path}/_received", sent, newest_snapshots, "city")
 
     def start_from(self, listings: DataFrame) -> None:
-        """Replace the table by the priced rows of raw listings."""
+        """Replace the table by the priced rows of raw listings, and forget all updates."""
         priced = type_offer(listings).where(F.col("price") > 0)
         self.table.replace(priced.withColumn("snapshot_date", F.lit(None)))
 
     def refresh(self, updates: DataFrame) -> None:
         """Replace each updated city by the priced listings of its newest snapshot, even if there are none."""
-        newest = lookup_table(updates.groupBy("city").agg(F.max("snapshot_date").alias("snapshot_date")))
-        sent = type_offer(updates.join(newest, ["city", "snapshot_date"], "left_semi")).select(
-            *self.table.columns, "update_id", F.when(F.col("id").isNull(), F.col("update_id")).alias("unkeyed")
-        )
-        priced = last_row(sent, ["city", "id", "unkeyed"], ["update_id"]).where(F.col("price") > 0)
-        self.table.replace_partitions(priced, self.table.partitions_of(newest))
+        with scratch_scope(updates.sparkSession):
+            self._received.add(type_offer(updates))
+            cities = lookup_table(updates.select("city").distinct())
+            newest = self._received.read(lambda rows: rows.join(cities, "city", "left_semi"))
+            self.table.replace_partitions(newest.where(F.col("price") > 0), cities)
 
 
 def listing_versions(observations: DataFrame) -> DataFrame:
@@ -129,19 +137,26 @@ class ListingHistory:
     versions alone do not say in which snapshots their values were seen.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS):
+    def __init__(self, spark: SparkSession, folder: str):
         offer = {"name": "string", "room_type": "string", "price": "double"}
         observed = {"id": "bigint", "snapshot_date": "date", "update_id": "bigint"} | offer
-        validity = {"valid_from": "date", "valid_to": "date", "is_current": "boolean", "bucket": "int"}
+        validity = {"valid_from": "date", "valid_to": "date", "is_current": "boolean"}
         versioned = {"id": "bigint", "version": "int"} | offer | validity
-        self.observations = Table(spark, f"{folder}/observations", observed)
-        self.versions = Table(spark, f"{folder}/versions", versioned, partition="bucket", gather=True)
-        self._buckets = buckets
+        self.observations = Table(spark, f"{folder}/observations", observed, partition="snapshot_date")
+        self.versions = LayeredTable(spark, f"{folder}/versions", versioned, newest_layer(["id"]))
 
     def load(self, batch: DataFrame) -> None:
-        """Store a batch of listing updates and redo the versions of its ids. A rerun changes no version."""
+        """Store a batch of listing updates and redo the versions of its ids. A rerun changes no version.
+
+        Only observations from the batch's earliest snapshot on are read. The versions begun before it
+        stand in for the older ones.
+        """
         observed = self.observations.conform(type_offer(batch.dropna(subset="id")))
         self.observations.append(observed)
-        affected = rows_with_keys(self.observations.read(), observed.select("id").distinct())
-        versions = listing_versions(affected).withColumn("bucket", hash_bucket("id", self._buckets))
-        self.versions.merge(versions, ["id"])
+        with scratch_scope(batch.sparkSession):
+            ids = lookup_table(observed.select("id").distinct())
+            is_recent = F.col("snapshot_date") >= observed.agg(F.min("snapshot_date")).first()[0]
+            recent = self.observations.read().where(is_recent).join(ids, "id", "left_semi")
+            versions = self.versions.read(lambda rows: rows.join(ids, "id", "left_semi"))
+            older = versions.withColumns({"snapshot_date": F.col("valid_from"), "update_id": F.lit(0)})
+            self.versions.add(listing_versions(recent.unionByName(self.observations.conform(older.where(~is_recent)))))

@@ -10,7 +10,16 @@ from urllib.request import urlopen
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stayscope.sources.files import open_file, path_segment, save_file, saving_files, visit_files
+from stayscope.sources.files import (
+    CLOCK_COLUMNS,
+    clocked,
+    is_bad_name,
+    open_file,
+    path_segment,
+    save_file,
+    saving_files,
+    visit_files,
+)
 from stayscope.sources.scratch import materialize
 from stayscope.sources.storage import Location
 
@@ -48,30 +57,30 @@ def _read_url(url: str) -> Iterator[bytes]:
             raise IncompleteRead(b"", source.length)
 
 
-def fetch(url: str, path: str) -> dict | None:
-    """Stream a web or storage url to ``path``, with retries; describe the copy, or give None."""
+def fetch(url: str | None, path: str) -> dict:
+    """Stream a web or storage url to ``path``, with retries; describe the copy, or give the ``reason`` for none."""
+    if not url:
+        return {"reason": "no url"}
     for attempt in range(1, ATTEMPTS + 1):
         try:
             return save_file(path, _read_url(url))
-        except (FileNotFoundError, ValueError) as error:
-            logging.getLogger(__name__).warning("cannot fetch %s: %s", url, error)
-            break
-        except (OSError, HTTPException) as error:
+        except (OSError, ValueError, HTTPException) as error:
             logging.getLogger(__name__).warning("attempt %d to fetch %s failed: %s", attempt, url, error)
-            time.sleep(RETRY_PAUSE_SECONDS * (attempt < ATTEMPTS))
-    return None
+            if attempt == ATTEMPTS or isinstance(error, FileNotFoundError) or is_bad_name(error):
+                return {"reason": str(error)}
+            time.sleep(RETRY_PAUSE_SECONDS)
 
 
 def _fetch_in_order(target: dict) -> Iterator[dict]:
     for entry in target["entries"]:
-        copy = fetch(entry["url"], target["path"]) if entry["url"] else None
-        yield {"file_key": entry["file_key"], **(copy or {"path": None})}
+        yield {"file_key": entry["file_key"], **clocked(fetch, entry["url"], target["path"])}
 
 
 def _fetch_from_urls(entries: DataFrame) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("place", "file_key", "url"))).alias("entries")
     targets = entries.groupBy("city", "source_ord", "file_name", "path").agg(in_order)
-    return visit_files(targets, _fetch_in_order, "file_key string, byte_count bigint, sha256 string")
+    findings = f"file_key string, byte_count bigint, sha256 string, reason string, {CLOCK_COLUMNS}"
+    return visit_files(targets, _fetch_in_order, findings)
 
 
 def ingest(manifest: DataFrame, raw_dir: str, store: DataFrame | None = None) -> DataFrame:
@@ -80,12 +89,15 @@ def ingest(manifest: DataFrame, raw_dir: str, store: DataFrame | None = None) ->
     Files come from ``store``, a table of ``url`` and ``content``, or else from the urls themselves.
     ``status`` is 'saved' or 'missing', and a missing file stops no other. Of two files with one
     name in a city the later stays. ``path`` is null for an entry that left nothing on disk.
+    ``reason`` says why a fetch or a copy failed, and ``started`` and ``seconds`` time it.
     """
     root = Location(manifest.sparkSession, raw_dir).uri
     path = F.concat(F.lit(f"{root}/"), path_segment(F.col("city")), F.lit("/"), path_segment(F.col("file_name")))
     entries = listed_files(manifest).withColumn("path", path)
     copies = _fetch_from_urls(entries) if store is None else _copy_from_store(entries, store)
-    status = F.when(F.col("sha256").isNull(), "missing").otherwise("saved").alias("status")
+    saved = F.col("sha256").isNotNull() & F.col("reason").isNull()
+    status = F.when(saved, "saved").otherwise("missing").alias("status")
+    copy = (F.when(saved, F.col(name)).alias(name) for name in ("byte_count", "sha256", "path"))
     return materialize(
-        copies.select("city", "file_key", "source_ord", "file_name", status, "byte_count", "sha256", "path")
+        copies.select("city", "file_key", "source_ord", "file_name", status, *copy, "reason", "started", "seconds")
     )

@@ -41,6 +41,10 @@ INPUT_FILES = {
 }
 KNOWN_FILES = INPUT_FILES | {REVIEWS_FILE: REQUIRED_REVIEW_COLUMNS}
 
+# A city's name, escaped and with an ending such as that of its profile, must fit a file name of 255 bytes.
+MAX_CITY_NAME_BYTES = 230
+_ESCAPED_IN_PATHS = r"""[\p{Cntrl}"#%'*/:=?\\{\[\]^]"""
+
 
 def _one_row_per_file(cities: DataFrame, names: Iterable[str]) -> DataFrame:
     return cities.withColumn("file_name", F.explode(F.lit(list(names))))
@@ -52,11 +56,21 @@ def files_in_folders(spark: SparkSession, raw_dir: str, names: Iterable[str] = I
     return files.select("city", "file_name", F.concat_ws("/", "folder", "file_name").alias("path"))
 
 
+def _joined(words: Column) -> Column:
+    return F.nullif(F.array_join(F.sort_array(F.collect_set(words)), "; "), F.lit(""))
+
+
 def files_received(manifest: DataFrame, receipts: DataFrame, names: Iterable[str] = INPUT_FILES) -> DataFrame:
-    """Every city's input files, with a ``path`` only if it has just arrived: an old copy never counts."""
-    expected = _one_row_per_file(manifest.select("city", "source_ord"), names)
-    arrived = receipts.select("city", "file_name", "path").dropna().distinct()
-    return expected.join(arrived, ["city", "file_name"], "left")
+    """Every city's input files, with a ``path`` only if it has just arrived: an old copy never counts.
+
+    ``fetch`` tells when the city's fetching ``started``, its ``seconds`` and its ``failures``.
+    """
+    paths = F.map_from_entries(F.collect_set(F.when(F.isnotnull("path"), F.struct("file_name", "path"))))
+    failures = _joined(F.concat("file_key", F.lit(" not saved: "), "reason")).alias("failures")
+    fetch = F.struct(F.min("started").alias("started"), F.sum("seconds").alias("seconds"), failures)
+    arrived = receipts.groupBy("city").agg(paths.alias("paths"), fetch.alias("fetch"))
+    expected = _one_row_per_file(manifest.select("city", "source_ord").join(arrived, "city", "left"), names)
+    return expected.withColumn("path", F.try_element_at("paths", "file_name")).drop("paths")
 
 
 def check_files(files: DataFrame) -> DataFrame:
@@ -70,7 +84,7 @@ def check_files(files: DataFrame) -> DataFrame:
     )
     lacking = absent_names(F.col("header"), required[F.col("file_name")])
     checks = inspect_csv(files).withColumns({"column_count": F.array_size("header"), "missing_columns": lacking})
-    return materialize(checks.withColumn("verdict", verdict))
+    return checks.withColumn("verdict", verdict)
 
 
 def problem() -> Column:
@@ -80,21 +94,24 @@ def problem() -> Column:
 
 
 def city_statuses(checks: DataFrame) -> DataFrame:
-    """One row per city: its ``status``, its ``listings_header`` and its checked ``files``.
+    """One row per city of checked ``files_received``: its ``status``, ``listings_header`` and checked ``files``.
 
     Problems with the input files are its ``error`` and fail it. Those of any other file are a ``warning``.
+    From ``start_time`` to ``end_time`` is as long as its own files took to fetch and to check.
     """
-
-    def problems(of_files: Column) -> Column:
-        words = F.sort_array(F.collect_list(F.when(of_files, problem())))
-        return F.nullif(F.array_join(words, "; "), F.lit(""))
-
     is_input = F.col("file_name").isin(*INPUT_FILES)
+    name_bytes = F.octet_length("city") + 2 * F.regexp_count("city", F.lit(_ESCAPED_IN_PATHS))
+    fault = F.when(name_bytes > MAX_CITY_NAME_BYTES, "the name is too long for a folder").when(is_input, problem())
+    error = F.when(_joined(fault).isNotNull(), F.concat_ws("; ", _joined(fault), F.max("fetch.failures")))
+    start = F.min(F.least("fetch.started", "started"))
+    seconds = F.coalesce(F.max("fetch.seconds"), F.lit(0)) + F.sum("seconds")
     return materialize(
         checks.groupBy("city", "source_ord").agg(
-            status_of(problems(is_input)).alias("status"),
-            problems(is_input).alias("error"),
-            problems(~is_input).alias("warning"),
+            status_of(error).alias("status"),
+            error.alias("error"),
+            _joined(F.when(~is_input, problem())).alias("warning"),
+            start.alias("start_time"),
+            (start + F.make_dt_interval(secs=seconds.cast("decimal(18, 6)"))).alias("end_time"),
             F.max(F.when(F.col("file_name") == LISTINGS_FILE, F.col("header"))).alias("listings_header"),
             F.collect_list(F.struct("file_name", "verdict", "header", "record_count", "parts")).alias("files"),
         )

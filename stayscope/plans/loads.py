@@ -22,6 +22,11 @@ def check_headers(sources: DataFrame) -> DataFrame:
     return sources.select("city", "source_ord", status_of(error).alias("status"), error.alias("error"))
 
 
+def loadable_part(snapshot: Snapshot) -> Snapshot:
+    """The cities whose listings header is complete."""
+    return snapshot.of_cities(check_headers(snapshot.sources).where(F.col("status") == "success"))
+
+
 def publish(
     loadable: Snapshot, profiled: Snapshot, statuses: DataFrame, layout: Layout, as_of: date | None
 ) -> DataFrame:
@@ -57,7 +62,7 @@ def rebuild_warehouse(spark: SparkSession, data_dir: str, out_dir: str, as_of: d
     outcomes = statuses.join(sizes, "city", "left").select(
         "city", "status", "raw_rows", F.when(succeeded, F.col("priced_rows")).alias("enriched_rows")
     )
-    report = publish(snapshot.of_cities(statuses.where(succeeded)), snapshot, outcomes.fillna(0), layout, as_of)
+    report = publish(loadable_part(snapshot), snapshot, outcomes.fillna(0), layout, as_of)
     record_run(timed(statuses, start), start, layout.runs)
     return report
 

@@ -14,6 +14,7 @@ from stayscope.plans import landing, loads, run_records, stages, star, updates
 from stayscope.plans.full_load import FullLoad
 from stayscope.plans.ingest import ingest
 from stayscope.plans.layout import Layout
+from stayscope.plans.refresh import refresh_warehouse
 from stayscope.plans.snapshot import land_tables
 from stayscope.plans.warehouse import Warehouse
 from stayscope.sources.landed import Snapshot, read_listing_records, read_table, read_tables
@@ -32,7 +33,7 @@ def _ingest_towns(spark: SparkSession, data_dir: str, layout: Layout) -> DataFra
 
 def ingest_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy every listed file to its city's raw folder, and report those that did not arrive."""
-    return _ingest_towns(spark, data_dir, _new_layout(spark)).drop("path")
+    return _ingest_towns(spark, data_dir, _new_layout(spark)).drop("path", "reason", "started", "seconds")
 
 
 def validate_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +73,7 @@ def land_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every city from its CSV files to the warehouse, carrying on past those that fail."""
     manifest, store = read_tables(spark, data_dir, "town_manifest", "town_files")
-    return FullLoad(manifest, _new_layout(spark).root, store).run(REPORTING_DATE).drop("attempt")
+    return FullLoad(manifest, _new_layout(spark).root, store).run(REPORTING_DATE).drop("attempt", "dropped_listings")
 
 
 def full_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +86,7 @@ def full_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     abandoned = FullLoad(manifest, out_dir, store)
     abandoned.begin_wave(placed.where(place < half)).complete()
     abandoned.begin_wave(placed.where(place == half)).land_calendar()
-    return FullLoad(manifest, out_dir, store).run(REPORTING_DATE).drop("source_ord", "error")
+    return FullLoad(manifest, out_dir, store).run(REPORTING_DATE).drop("source_ord", "error", "dropped_listings")
 
 
 def warehouse_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,6 +94,14 @@ def warehouse_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.rebuild_warehouse(spark, data_dir, _new_layout(spark).root, REPORTING_DATE)
 
 
+def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring a stored star schema up to the newest snapshots, and count what changes in each table and city."""
+    landed, warehouse = Snapshot.read(spark, data_dir), Warehouse(spark, _new_layout(spark).warehouse, by_city=True)
+    warehouse.load(landed)
+    report = refresh_warehouse(*read_tables(spark, data_dir, "listing_updates", "calendar_updates"), landed, warehouse)
+    return report.drop("unknown_room_types", "filled_review_rates")
+
+
 def city_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the last city to a warehouse that holds all the others, and count what changes."""
     snapshot, layout = Snapshot.read(spark, data_dir), _new_layout(spark)
@@ -116,21 +125,20 @@ def _after_cleaning(spark: SparkSession, data_dir: str) -> Layout:
 
 def clean_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every city's cleaned CSV and read its main columns back."""
-    rows = stages.read_cleaned(spark, _after_cleaning(spark, data_dir).processed).rows
-    return with_absent_as_null(rows, ["description"]).select(
-        "city", "id", "name", "description", "price", "last_review", "host_since", "room_type",
-        "reviews_per_month", "is_valid",
+    shown = (
+        "id", "name", "description", "price", "last_review", "host_since", "room_type", "reviews_per_month", "is_valid",
     )
+    cleaned = stages.read_cleaned(spark, _after_cleaning(spark, data_dir).processed, only=shown)
+    return cleaned.rows.select("city", *shown)
 
 
 def enrich_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add price per bedroom and review age to every city's cleaned CSV, and read the result back."""
     processed = _after_cleaning(spark, data_dir).processed
     stages.enrich_stage(spark, processed, REPORTING_DATE)
-    return stages.read_enriched(spark, processed).rows.select(
-        "city", "id", "price", parse_number("bedrooms").alias("bedrooms"), "last_review", "is_valid",
-        "price_per_bedroom", "days_since_last_review",
-    )
+    shown = "id", "price", "bedrooms", "last_review", "is_valid", "price_per_bedroom", "days_since_last_review"
+    rows = stages.read_enriched(spark, processed, only=shown).rows
+    return rows.select("city", *shown).withColumn("bedrooms", parse_number("bedrooms"))
 
 
 def profile_raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,7 +154,18 @@ def profile_stage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one quality report for all reviews, the only input that no load checks."""
-    return stages.profile_dataset(read_table(spark, data_dir, "raw_reviews"), "reviews", _new_layout(spark).profiles)
+    reviews = read_table(spark, data_dir, "raw_reviews")
+    return stages.profile_raw_table(reviews, "reviews", _new_layout(spark).profiles)
+
+
+def profile_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the four tables of the star schema, and write a quality report of each by its declared types."""
+    layout = _new_layout(spark)
+    warehouse = Warehouse(spark, layout.warehouse)
+    warehouse.load(Snapshot.read(spark, data_dir))
+    profiles = stages.profile_warehouse(warehouse, layout.profiles)
+    leading = "table_name", "column_name", "kind"
+    return profiles.select(*leading, *profiles.drop(*leading).columns)
 
 
 def model_stage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,6 +232,6 @@ def listing_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one audit record per logged run, and list the runs with their totals."""
-    records = materialize(run_records.run_records(read_table(spark, data_dir, "run_log")))
-    run_records.write_run_records(records, _new_layout(spark).runs)
-    return run_records.run_summary(records)
+    run_log = read_table(spark, data_dir, "run_log")
+    run_records.write_run_records(run_log, _new_layout(spark).runs)
+    return run_records.run_summary(run_log)

@@ -4,6 +4,7 @@ A run log has one row per run and city: ``run_start``, ``run_end``, ``source_ord
 ``start_time``, ``end_time``, ``status`` and ``error``.
 """
 
+from collections.abc import Iterator
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,11 +15,8 @@ from stayscope.functions.times import compact_time, seconds_between, wall_clock
 from stayscope.sources.files import write_documents
 from stayscope.sources.storage import Location
 
-_JSON_OPTIONS = {
-    "ignoreNullFields": "true",
-    "pretty": "true",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-}
+_LOG_COLUMNS = ("run_start", "run_end", "source_ord", "city", "start_time", "end_time", "status", "error")
+_JSON_OPTIONS = {"ignoreNullFields": "true", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _LOGGED_FIELDS = """run_start timestamp_ntz, run_end timestamp_ntz, cities array<struct<
     source_ord: bigint, city: string, start_time: timestamp_ntz, end_time: timestamp_ntz,
     status: string, error: string>>"""
@@ -38,43 +36,53 @@ def _duration(start: Column, end: Column) -> Column:
     return round_half_even(seconds_between(start, end)).alias("duration_seconds")
 
 
-def run_records(run_log: DataFrame) -> DataFrame:
-    """One record per run: its totals, and its ``cities`` in load order. Rows logged twice count once."""
-    succeeded, failed = (F.col("status").eqNullSafe(status) for status in ("success", "failed"))
-    city = F.struct(
-        "source_ord",
-        "city",
-        "start_time",
-        "status",
-        F.when(failed, F.col("error")).alias("error"),
-        "end_time",
-        _duration(F.col("start_time"), F.col("end_time")),
-    )
-    runs = run_log.distinct().groupBy("run_start", compact_time(F.col("run_start")).alias("run_id"))
-    return runs.agg(
+def _has_status(status: str) -> Column:
+    return F.col("status").eqNullSafe(status)
+
+
+def _totals(entries: DataFrame, *further: Column) -> DataFrame:
+    return entries.groupBy("run_start", compact_time(F.col("run_start")).alias("run_id")).agg(
         F.max("run_end").alias("run_end"),
         _duration(F.col("run_start"), F.max("run_end")),
-        F.count_if(succeeded).alias("success_count"),
-        F.count_if(failed).alias("failure_count"),
-        F.count_if(~succeeded & ~failed).alias("unfinished_count"),
-        F.sort_array(F.collect_list(city)).alias("cities"),
+        F.count_if(_has_status("success")).alias("success_count"),
+        F.count_if(_has_status("failed")).alias("failure_count"),
+        F.count_if(~_has_status("success") & ~_has_status("failed")).alias("unfinished_count"),
+        *further,
     )
 
 
-def write_run_records(records: DataFrame, runs_dir: str) -> None:
-    """Save each record as ``run_<run_id>_<microseconds>.json``; records of other runs stay."""
+def _nested(objects: Iterator[str]) -> Iterator[str]:
+    """A run's totals and then its cities, each a JSON object, as one object with a city on each line."""
+    yield next(objects).removesuffix("}") + ',"cities":['
+    for place, city in enumerate(objects):
+        yield (",\n" if place else "\n") + city
+    yield "\n]}\n"
+
+
+def write_run_records(run_log: DataFrame, runs_dir: str) -> None:
+    """Save each run's totals and its cities, in load order, as ``run_<run_id>_<microseconds>.json``.
+
+    Rows logged twice count once, and records of other runs stay. The cities are sorted by Spark and
+    streamed into the file, so no run has to fit in memory.
+    """
+    entries = run_log.select(*_LOG_COLUMNS).distinct()
     microseconds = F.rpad(F.substring(F.col("run_start").cast("string"), 21, 6), 6, "0")
-    documents = records.select(
-        F.format_string("run_%s_%s.json", "run_id", microseconds).alias("file_name"),
-        F.to_json(F.struct("*"), _JSON_OPTIONS).alias("document"),
-    )
-    write_documents(documents, Location(records.sparkSession, runs_dir).uri)
+    file_name = F.format_string("run_%s_%s.json", compact_time(F.col("run_start")), microseconds).alias("file_name")
+    error = F.when(_has_status("failed"), F.col("error")).alias("error")
+    duration = _duration(F.col("start_time"), F.col("end_time"))
+    city = F.struct("source_ord", "city", "start_time", "status", error, "end_time", duration)
+    place = F.struct("source_ord").alias("place")
+    cities = entries.select(file_name, F.to_json(city, _JSON_OPTIONS).alias("document"), place)
+    heads = _totals(entries).select(file_name, F.to_json(F.struct("*"), _JSON_OPTIONS).alias("document"))
+    objects = cities.unionByName(heads, allowMissingColumns=True).repartition("file_name")
+    folder = Location(run_log.sparkSession, runs_dir).uri
+    write_documents(objects.sortWithinPartitions("file_name", "place", "document"), folder, _nested)
 
 
 def record_run(statuses: DataFrame, run_start: datetime, runs_dir: str) -> None:
     """Save the record of a run that ends now, from its cities' timed statuses."""
     run_log = statuses.withColumns({"run_start": wall_clock(run_start), "run_end": wall_clock(datetime.now())})
-    write_run_records(run_records(run_log), runs_dir)
+    write_run_records(run_log, runs_dir)
 
 
 def read_run_log(spark: SparkSession, runs_dir: str) -> DataFrame:
@@ -83,7 +91,7 @@ def read_run_log(spark: SparkSession, runs_dir: str) -> DataFrame:
     return records.select("run_start", "run_end", F.inline("cities"))
 
 
-def run_summary(records: DataFrame) -> DataFrame:
-    """The records as a flat table, with the names of the failed cities joined by ``|``."""
-    failed = F.filter("cities", lambda city: city["status"] == "failed")
-    return records.withColumn("failed_cities", F.array_join(failed["city"], "|")).drop("run_end", "cities")
+def run_summary(run_log: DataFrame) -> DataFrame:
+    """Each run's totals, with the names of its failed cities in load order, joined by ``|``."""
+    failed = F.sort_array(F.collect_list(F.when(_has_status("failed"), F.struct("source_ord", "city"))))
+    return _totals(run_log.distinct(), F.array_join(failed["city"], "|").alias("failed_cities")).drop("run_end")

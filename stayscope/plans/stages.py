@@ -1,26 +1,42 @@
 """The clean, enrich, profile and model stages, which run on their own and hand over through CSV."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayscope.functions.parsing import parse_number
-from stayscope.operators.listings import clean_listings, enrich_listings, with_exact_ids
-from stayscope.operators.profiling import profile_reports, profile_with_samples
+from stayscope.functions.parsing import parse_date, parse_integer, parse_number
+from stayscope.operators.listings import clean_listings, enrich_listings
+from stayscope.operators.profiling import COLUMN_KEY, profile_reports, profile_typed, profile_with_samples
 from stayscope.plans.landing import LISTINGS_FILE, check_files, files_in_folders, list_skipped, read_listings
 from stayscope.plans.warehouse import Warehouse
+from stayscope.quality.columns import cleaning_counters
 from stayscope.reports.standard import report_sheet
+from stayscope.session import concurrently
 from stayscope.sources.city_csv import CityRecords, read_city_csv, write_city_csv
 from stayscope.sources.files import write_documents
 from stayscope.sources.landed import REQUIRED_LISTING_COLUMNS, Snapshot
 from stayscope.sources.records import column_for, with_absent_as_null
+from stayscope.sources.scratch import materialize
 from stayscope.sources.storage import Location
 
 CLEANED = "listings_clean"
 ENRICHED = "listings_enriched"
 
+# How to read back the columns that the stages write from typed values.
+_STORED_TYPES = {
+    **dict.fromkeys(("id", "host_id"), parse_integer),
+    **dict.fromkeys(("host_since", "last_review"), parse_date),
+    **dict.fromkeys(("price", "reviews_per_month", "price_per_bedroom"), parse_number),
+    "is_valid": lambda name: F.col(name).try_cast("boolean"),
+    "days_since_last_review": lambda name: F.col(name).try_cast("int"),
+}
+# A city whose header has no review rate has nowhere to store the 0 that cleaning fills in.
+_ABSENT_MEANS = {"reviews_per_month": "0"}
+
 
 def cleaned(raw: CityRecords, date_pattern: str | None = None) -> CityRecords:
     """Each city's cleaned listings, under its own header followed by ``is_valid``."""
@@ -32,39 +48,40 @@ def enriched(clean: CityRecords, as_of: date | None) -> CityRecords:
     return clean.extended(enrich_listings(clean.rows, as_of), "price_per_bedroom", "days_since_last_review")
 
 
-def _restore_types(text: CityRecords) -> CityRecords:
-    """Cleaning changes nothing in cleaned rows, so it also serves to give them their types back."""
-    rows = with_exact_ids(with_absent_as_null(text.rows, REQUIRED_LISTING_COLUMNS))
-    return replace(text, rows=clean_listings(rows))
+def _restore_types(text: CityRecords, expected: Sequence[str]) -> CityRecords:
+    rows = with_absent_as_null(text.rows, expected)
+    typed = {name: _STORED_TYPES[name](name) for name in rows.columns if name in _STORED_TYPES}
+    return replace(text, rows=rows.withColumns(typed))
 
 
-def read_cleaned(spark: SparkSession, processed_dir: str, city: str | None = None) -> CityRecords:
-    """The typed content of every city's cleaned CSV, or of one city's."""
-    return _restore_types(read_city_csv(spark, f"{processed_dir}/{CLEANED}", city))
+def read_cleaned(
+    spark: SparkSession, processed_dir: str, city: str | None = None, only: Sequence[str] | None = None
+) -> CityRecords:
+    """Every city's cleaned CSV, or one city's, typed but otherwise as stored; with ``only``, just those columns."""
+    text = read_city_csv(spark, f"{processed_dir}/{CLEANED}", city, only, _ABSENT_MEANS)
+    return _restore_types(text, only or REQUIRED_LISTING_COLUMNS)
 
 
-def read_enriched(spark: SparkSession, processed_dir: str) -> CityRecords:
-    """The typed content of every city's enriched CSV."""
-    records = _restore_types(read_city_csv(spark, f"{processed_dir}/{ENRICHED}"))
-    derived = {
-        "price_per_bedroom": parse_number("price_per_bedroom"),
-        "days_since_last_review": F.col("days_since_last_review").cast("int"),
-    }
-    return replace(records, rows=with_absent_as_null(records.rows, derived).withColumns(derived))
+def read_enriched(spark: SparkSession, processed_dir: str, only: Sequence[str] | None = None) -> CityRecords:
+    """Every city's enriched CSV, typed but otherwise as stored; with ``only``, just those columns."""
+    text = read_city_csv(spark, f"{processed_dir}/{ENRICHED}", only=only, defaults=_ABSENT_MEANS)
+    return _restore_types(text, only or REQUIRED_LISTING_COLUMNS)
 
 
 def clean_stage(
     spark: SparkSession, source: CityRecords | str, processed_dir: str, date_pattern: str | None = None
-) -> None:
+) -> DataFrame:
     """Write each city's cleaned CSV, from landed records or a folder of ``<city>/listings.csv.gz``.
 
     Files of such a folder that are missing or unreadable are listed in the table ``listings_skipped``.
+    Returns what cleaning dropped, flagged and filled in each city.
     """
     if isinstance(source, str):
         checks = check_files(files_in_folders(spark, source, [LISTINGS_FILE]))
         list_skipped(checks.where(F.col("header").isNull()), f"{processed_dir}/listings_skipped")
         source = read_listings(checks).materialized()
     write_city_csv(cleaned(source, date_pattern), f"{processed_dir}/{CLEANED}")
+    return cleaning_counters(source.headers, source.rows)
 
 
 def write_enriched(clean: CityRecords, processed_dir: str, as_of: date | None = None) -> None:
@@ -74,12 +91,11 @@ def write_enriched(clean: CityRecords, processed_dir: str, as_of: date | None =
 
 def enrich_stage(spark: SparkSession, processed_dir: str, as_of: date | None = None) -> None:
     """Write the enriched CSV of every city that has a cleaned one."""
-    write_enriched(read_cleaned(spark, processed_dir), processed_dir, as_of)
+    write_enriched(read_cleaned(spark, processed_dir).materialized(), processed_dir, as_of)
 
 
-def write_profiles(records: CityRecords, profile_dir: str, suffix: str = "") -> DataFrame:
+def _write_profiles(profile: DataFrame, samples: DataFrame, profile_dir: str, suffix: str = "") -> DataFrame:
     """Write ``<city><suffix>_profile.json`` for every city, and return the profile as a table."""
-    profile, samples = profile_with_samples(records)
     documents = profile_reports(profile, samples, suffix).select(
         F.concat("filename", F.lit("_profile.json")).alias("file_name"),
         F.to_json(F.struct("*"), {"ignoreNullFields": "false", "pretty": "true"}).alias("document"),
@@ -90,20 +106,41 @@ def write_profiles(records: CityRecords, profile_dir: str, suffix: str = "") ->
 
 def profile_raw(raw: CityRecords, profile_dir: str) -> DataFrame:
     """Profile listings before cleaning, which tells faults of the source from faults of the load."""
-    return write_profiles(raw, profile_dir, "_raw")
+    return _write_profiles(*profile_with_samples(raw), profile_dir, "_raw")
 
 
-def profile_dataset(rows: DataFrame, name: str, profile_dir: str) -> DataFrame:
-    """Profile any table as a whole, as if it were exported to CSV, and write ``<name>_profile.json``."""
+def profile_raw_table(rows: DataFrame, name: str, profile_dir: str) -> DataFrame:
+    """Profile a table of raw text as a whole, judging columns by their values, and write ``<name>_profile.json``."""
     fields = rows.toDF(*map(column_for, rows.columns))
     records = fields.withColumns({"city": F.lit(name), "row_ord": F.monotonically_increasing_id()})
     header = rows.sparkSession.range(1).select(F.lit(name).alias("city"), F.lit(rows.columns).alias("header"))
-    return write_profiles(CityRecords(header, records).materialized(), profile_dir).drop("city")
+    return _write_profiles(*profile_with_samples(CityRecords(materialize(header), records)), profile_dir).drop("city")
+
+
+def profile_dataset(rows: DataFrame, name: str, profile_dir: str) -> DataFrame:
+    """Profile any typed table, judging columns by their declared types, and write ``<name>_profile.json``."""
+    profile, samples = profile_typed(rows, name)
+    samples = materialize(samples)
+    written = _write_profiles(profile, samples, profile_dir)
+    counted = written.join(samples.groupBy(*COLUMN_KEY).count(), COLUMN_KEY, "left")
+    sample_count = F.when(F.col("kind") == "text", F.coalesce("count", F.lit(0)).cast("int"))
+    return counted.withColumn("sample_count", sample_count).drop("city", "count")
+
+
+def profile_warehouse(warehouse: Warehouse, profile_dir: str) -> DataFrame:
+    """Profile each of the four tables as it is stored, and return the profiles by ``table_name``."""
+
+    def profile(name: str, rows: DataFrame) -> DataFrame:
+        return profile_dataset(rows, name, profile_dir).select(F.lit(name).alias("table_name"), "*")
+
+    steps = (partial(profile, name, rows) for name, rows in warehouse.read().items())
+    return reduce(DataFrame.union, concurrently(warehouse.spark, *steps))
 
 
 def profile_stage(spark: SparkSession, processed_dir: str, profile_dir: str) -> DataFrame:
     """Profile every city's cleaned CSV, also where cleaning left nothing."""
-    return write_profiles(read_city_csv(spark, f"{processed_dir}/{CLEANED}").materialized(), profile_dir)
+    records = read_city_csv(spark, f"{processed_dir}/{CLEANED}").materialized()
+    return _write_profiles(*profile_with_samples(records), profile_dir)
 
 
 def standard_reports(warehouse: Warehouse) -> DataFrame:

@@ -61,4 +61,4 @@ def listing_history(spark: SparkSession, data_dir: str, folder: str) -> DataFram
     history = incremental.ListingHistory(spark, folder)
     for batch in in_batches(read_table(spark, data_dir, "listing_updates")):
         history.load(batch)
-    return history.versions.read().drop("bucket")
+    return history.versions.read()

@@ -1,12 +1,14 @@
 """CSV data sets with one folder per city, in which every city has its own header.
 
 A city's folder, ``city=<name>``, holds numbered part files. Each starts with the header, and in
-the order of their numbers they hold the city's rows in source order.
+the order of their numbers they hold the city's rows in source order. CSV files under any other
+name are read too.
 """
 
+import logging
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -15,7 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayscope.functions.parsing import holds_value
-from stayscope.operators.lookups import broadcast_if_small
+from stayscope.operators.lookups import lookup_table
+from stayscope.operators.ordered import count_before, magnitude_block
 from stayscope.sources.csv_reader import PART_COLUMNS, read_csv, read_header
 from stayscope.sources.files import list_files, list_folders, rename_file, run_for_effect, visit_files
 from stayscope.sources.records import header_names, place_of, source_fields, texts_of
@@ -23,7 +26,9 @@ from stayscope.sources.scratch import materialize
 from stayscope.sources.storage import Location
 
 ROWS_PER_PART = 25_000
-_PART_NAME = re.compile(r"part-(\d+)")
+_BLOCKS_PER_PART = 8
+_HIDDEN = (".", "_")
+_CSV_ENDINGS = (".csv", ".csv.gz")
 
 
 @dataclass(frozen=True)
@@ -60,28 +65,42 @@ def city_folders(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
     return spark.createDataFrame(pa.table({"city": cities, "folder": folders}))
 
 
-def _part_sizes(folder: str) -> dict[str, int]:
-    sizes = list_files(folder)
-    parts = sorted(filter(None, map(_PART_NAME.match, sizes)), key=lambda part: int(part[1]))
-    return {part.string: sizes[part.string] for part in parts}
+def _numbers_by_value(name: str) -> list[int | str]:
+    return [int(part) if place % 2 else part for place, part in enumerate(re.split(r"([0-9]+)", name))]
 
 
 def _describe_parts(city: dict) -> Iterator[dict]:
     """Each part numbers its records in a range of its own, so ``row_ord`` keeps their order but has gaps."""
-    for place, (name, size) in enumerate(_part_sizes(city["folder"]).items()):
+    sizes = {name: size for name, size in list_files(city["folder"]).items() if not name.startswith(_HIDDEN)}
+    parts = sorted((name for name in sizes if name.endswith(_CSV_ENDINGS)), key=_numbers_by_value)
+    for place, name in enumerate(parts):
         path = f"{city['folder']}/{name}"
         header = read_header(path) if place == 0 else None
-        yield {"path": path, "byte_count": size, "records_before": place << 32, "header": header}
+        yield {"path": path, "byte_count": sizes[name], "records_before": place << 32, "header": header}
+    yield from ({"path": f"{city['folder']}/{name}"} for name in sizes.keys() - set(parts))
 
 
-def read_city_csv(spark: SparkSession, root: str, city: str | None = None) -> CityRecords:
-    """Read every city's folder, or one city's, as text bound by that city's own header."""
+def read_city_csv(
+    spark: SparkSession,
+    root: str,
+    city: str | None = None,
+    only: Sequence[str] | None = None,
+    defaults: Mapping[str, str] | None = None,
+) -> CityRecords:
+    """Read every city's folder, or one city's, as text bound by that city's own header.
+
+    With ``only``, no other columns are converted. ``defaults`` fill columns that a header lacks.
+    Files that are not CSV are skipped with a warning.
+    """
     folders = city_folders(spark, root, "city=")
     if city is not None:
         folders = folders.where(F.col("city") == city)
-    parts = materialize(visit_files(folders, _describe_parts, f"{PART_COLUMNS}, header array<string>"))
-    headers = parts.select("city", "header").dropna()
-    return CityRecords(headers, read_csv(parts.drop("folder", "header"), header_names(headers)))
+    files = materialize(visit_files(folders, _describe_parts, f"{PART_COLUMNS}, header array<string>"))
+    count, example = files.where(F.isnull("byte_count")).coalesce(1).agg(F.count("*"), F.min("path")).first()
+    if count:
+        logging.getLogger(__name__).warning("skipped %d file(s) that are not CSV, such as %s", count, example)
+    parts, headers = files.dropna(subset="byte_count"), files.select("city", "header").dropna()
+    return CityRecords(headers, read_csv(parts.drop("folder", "header"), list(only or header_names(headers)), defaults))
 
 
 def _csv_field(value: Column) -> Column:
@@ -94,22 +113,26 @@ def _csv_line(fields: Column) -> Column:
     return F.array_join(fields, ",", null_replacement="")
 
 
-def _plan_parts(records: CityRecords, rows_per_part: int) -> tuple[DataFrame, int]:
-    """Give each city as many consecutive writing tasks as its size calls for."""
-    spans = records.rows.groupBy("city").agg(
-        F.count("*").alias("size"), F.min("row_ord").alias("low"), F.max("row_ord").alias("high")
-    )
-    cities = materialize(records.headers.join(spans, "city", "left").fillna({"size": 1}))
-    total = cities.agg(F.sum("size")).first()[0] or 0
-    tasks = max(cities.sparkSession.sparkContext.defaultParallelism, math.ceil(total / rows_per_part))
-    parts = F.ceil(F.col("size") / rows_per_part)
-    first_task = F.pmod(F.hash("city"), tasks - parts + 1)
-    return cities.withColumns({"parts": parts, "first_task": first_task}), tasks
+def _plan_parts(records: CityRecords, block: Column, rows_per_part: int) -> tuple[DataFrame, int]:
+    """Give each block of each city its writing ``task``, and count the tasks. A city without rows has one empty block.
+
+    A city's parts are cut by counting the rows of its blocks, however unevenly ``row_ord`` is spread,
+    and go to consecutive tasks.
+    """
+    counts = records.rows.groupBy("city", block.alias("block")).count()
+    counts = count_before(counts, ["city"], magnitude_block(F.col("block")), ["block"], weight="count")
+    places = F.transform("header", lambda name: place_of(name, source_fields(records.rows))).alias("places")
+    layouts = records.headers.select("city", places, _csv_line(F.transform("header", _csv_field)).alias("header_line"))
+    blocks = lookup_table(layouts.join(counts, "city", "left").fillna({"count": 1, "rows_before": 0, "group_size": 1}))
+    total = blocks.agg(F.sum("count")).first()[0] or 0
+    tasks = max(blocks.sparkSession.sparkContext.defaultParallelism, math.ceil(total / rows_per_part))
+    first_task = F.pmod(F.hash("city"), tasks - F.ceil(F.col("group_size") / rows_per_part) + 1)
+    return blocks.withColumn("task", first_task + F.floor(F.col("rows_before") / rows_per_part)), tasks
 
 
 def _name_parts_csv(city: dict) -> list[dict]:
-    for name in _part_sizes(city["folder"]):
-        if name.endswith(".txt"):
+    for name in list_files(city["folder"]):
+        if name.startswith("part-") and name.endswith(".txt"):
             rename_file(f"{city['folder']}/{name}", f"{name.removesuffix('.txt')}.csv")
     return []
 
@@ -122,32 +145,18 @@ def write_city_csv(records: CityRecords, root: str, rows_per_part: int = ROWS_PE
     ranges of ``row_ord`` that are written in parallel. Folders of other cities stay as they are.
     Nulls and missing markers are written as empty fields.
     """
-    cities, tasks = _plan_parts(records, rows_per_part)
-    fields = source_fields(records.rows)
-    places = F.transform("header", lambda name: place_of(name, fields))
-    progress = (F.col("row_ord").cast("double") - F.col("low")) / (F.col("high") + 1.0 - F.col("low"))
-    last_task = F.col("first_task") + F.col("parts") - 1
-
-    header_lines = cities.select(
-        "city",
-        F.explode(F.sequence("first_task", last_task)).alias("task"),
-        F.lit(None).cast("bigint").alias("row_ord"),
-        _csv_line(F.transform("header", _csv_field)).alias("line"),
-    )
-    values = F.transform(texts_of(fields), lambda text: F.when(holds_value(text), _csv_field(text)))
-    record_lines = (
-        records.rows.select("city", "row_ord", values.alias("values"))
-        .join(broadcast_if_small(cities.withColumn("places", places)), "city")
-        .select(
-            "city",
-            F.least(F.col("first_task") + F.floor(progress * F.col("parts")), last_task).alias("task"),
-            "row_ord",
-            _csv_line(F.transform("places", lambda place: F.get("values", place))).alias("line"),
-        )
-    )
-    lines = header_lines.unionByName(record_lines).repartitionById(tasks, F.col("task").cast("int"))
+    block = F.shiftright("row_ord", max(rows_per_part // _BLOCKS_PER_PART, 1).bit_length() - 1)
+    blocks, tasks = _plan_parts(records, block, rows_per_part)
+    header_lines = blocks.select("city", "task", F.col("header_line").alias("line")).distinct()
+    texts = texts_of(source_fields(records.rows))
+    values = F.transform(texts, lambda text: F.when(holds_value(text), _csv_field(text)))
+    placed = records.rows.select("city", block.alias("block"), "row_ord", values.alias("values"))
+    line = _csv_line(F.transform("places", lambda place: F.get("values", place)))
+    record_lines = placed.join(blocks, ["city", "block"]).select("city", "task", "row_ord", line.alias("line"))
+    lines = record_lines.unionByName(header_lines, allowMissingColumns=True)
+    lines = lines.repartitionById(tasks, F.col("task").cast("int"))
     writer = lines.sortWithinPartitions("city", "row_ord").select("city", "line").write
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("city").text(root)
 
-    written = city_folders(cities.sparkSession, root, "city=").join(cities, "city", "left_semi")
+    written = city_folders(blocks.sparkSession, root, "city=").join(blocks, "city", "left_semi")
     run_for_effect(visit_files(written, _name_parts_csv))

@@ -2,9 +2,9 @@
 
 Spark's CSV source binds all files of a scan to one column order, replaces broken UTF-8 without
 notice, rewrites line ends inside quotes, fails the whole scan on one damaged file, and leaves a
-gzip file of any size to one task. Here a first pass unzips and checks each file and cuts a large
-one into parts of whole records. Spark deals the parts over all cores, where Arrow splits them into
-columns. Typing and everything after it happens in Spark.
+gzip file of any size to one task. Here a first pass unzips each file and cuts a large one into
+parts of whole records. Spark deals the parts over all cores, where Arrow checks them and splits them
+into columns. Typing and everything after it happens in Spark.
 """
 
 import codecs
@@ -13,32 +13,36 @@ import math
 import re
 import uuid
 import zlib
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyarrow import csv
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from stayscope.functions.parsing import MISSING_MARKERS
-from stayscope.sources.files import open_file, save_file, spread, visit_files
+from stayscope.sources.files import CLOCK_COLUMNS, clocked, open_file, save_file, spread, visit_files
 from stayscope.sources.records import column_for
-from stayscope.sources.scratch import scratch_path
+from stayscope.sources.scratch import materialize, scratch_path
 
 # A part is a CSV file with a header. Its records are numbered on from ``records_before``.
 PART_COLUMNS = "path string, byte_count bigint, records_before bigint"
 PART_BYTES = 8 << 20
 
 _TASK_BYTES = 256 << 20
-_LONGEST_RECORD_BYTES = 256 << 20
-
-# A quote opens a field only at its start, and must then close at its end. Elsewhere it is text.
-_QUOTED = rb'(?<![^,\r\n])"[^"]*+(?:""[^"]*+)*+"(?=[,\r\n])'
-_RECORD = rb'[^"\n]*+(?:(?:%b|(?<=[^,\r\n])")[^"\n]*+)*+\n' % _QUOTED
+# Before more chunks than this are held for one record, the file is searched for the quote that ends it.
+_CHUNKS_ON_TRUST = 4
+
+# A quote opens a field only at its start. Elsewhere it is text, and so is what follows the closing quote.
+_OPENED = rb'"[^"]*+(?:""[^"]*+)*+'
+_QUOTE = rb'(?:(?<![^,\r\n])%b"(?=[^"])|(?<=[^,\r\n])")' % _OPENED
+_RECORD = rb'[^"\n]*+(?:%b[^"\n]*+)*+\n' % _QUOTE
+_QUOTE_STATE = re.compile(rb'[^"]*+(?:%b[^"]*+)*+(?P<opened>%b)?' % (_QUOTE, _OPENED))
 _LINES_WITHOUT_QUOTES = rb'[^"]*\n'
 _RECORDS = re.compile(rb"(?:%b|%b)*+" % (_LINES_WITHOUT_QUOTES, _RECORD))
 _HEADER = re.compile(rb"[\r\n]*+" + _RECORD)
@@ -58,20 +62,37 @@ def _chunks(path: str, size: int) -> Iterator[bytes]:
             content = gzip.GzipFile(fileobj=content, mode="rb")
         elif path.endswith(".lz4"):
             content = pa.CompressedInputStream(content, "lz4")
+        yield content.read(size).removeprefix(codecs.BOM_UTF8)
         yield from iter(partial(content.read, size), b"")
 
 
+def _ends_inside_quotes(chunks: Iterable[bytes]) -> bool:
+    """Whether a quote stays open. From chunk to chunk, only the shortest text in the same state is carried on."""
+    carried = b""
+    for chunk in chain(chunks, [b"\n"]):
+        text = carried + chunk
+        state = _QUOTE_STATE.match(text)
+        if state.start("opened") >= 0:
+            carried = b'"' + text[state.end() :]
+        else:
+            carried = b"" if text[-1:] in b",\r\n" else b"x"
+    return bool(carried)
+
+
 def _pieces(path: str, size: int = PART_BYTES) -> Iterator[tuple[bytes, bool]]:
     """The file as CSV texts of about ``size`` bytes that each begin with its header, and whether each is the last."""
-    chunks = _chunks(path, size)
-    text = next(chunks, b"").removeprefix(codecs.BOM_UTF8)
+    chunks, next_try, quotes_close = _chunks(path, size), 0, False
+    text = next(chunks)
     for chunk in chunks:
-        header, end = _HEADER.match(text), _RECORDS.match(text).end()
-        if header and end > header.end():
-            yield text[:end], False
-            text = header[0] + text[end:]
-        if len(text) > _LONGEST_RECORD_BYTES:
-            raise _Malformed("a quote stays open or a record never ends")
+        if len(text) >= next_try:
+            header, end, next_try = _HEADER.match(text), _RECORDS.match(text).end(), 2 * len(text)
+            if header and end > header.end():
+                yield text[:end], False
+                text, next_try = header[0] + text[end:], 0
+        if len(text) > _CHUNKS_ON_TRUST * size and not quotes_close:
+            if _ends_inside_quotes(_chunks(path, size)):
+                raise _Malformed("a quote stays open")
+            quotes_close = True
         text += chunk
     yield text + b"\n", True
 
@@ -104,56 +125,85 @@ def _as_text(names: Sequence[str]) -> csv.ConvertOptions:
     )
 
 
-def _count_records(text: bytes, header: list[str]) -> int:
+def _count_records(text: bytes) -> dict:
+    text.decode("utf-8")
     faults = []
 
     def note(record: csv.InvalidRow) -> str:
         faults.append(f"a record has {record.actual_columns} fields, the header has {record.expected_columns}")
         return "skip"
 
-    count = _parse(text, _as_text(header[:1]), note).num_rows
+    count = _parse(text, _as_text(_header_of(text)[:1]), note).num_rows
     if faults:
         raise _Malformed(faults[0])
-    return count
+    return {"record_count": count}
 
 
-def _check_and_cut(path: str, parts_dir: str, part_bytes: int) -> dict:
-    parts, count = [], 0
+def _cut(path: str, parts_dir: str, part_bytes: int) -> dict:
+    """A file's header and parts. A file of one part is checked at once."""
+    parts = []
     for text, is_last in _pieces(path, part_bytes):
-        text.decode("utf-8")
         if is_last and not _RECORDS.fullmatch(text):
             raise _Malformed("a quote stays open")
-        header = _header_of(text)
-        part = {"path": path, "byte_count": len(text), "records_before": count}
-        count += _count_records(text, header)
-        if parts or not is_last:
-            part["path"] = f"{parts_dir}/{uuid.uuid4().hex}.csv.lz4"
-            save_file(part["path"], [pa.compress(text, "lz4")])
-        parts.append(part)
-    return {"header": header, "record_count": count, "parts": parts}
+        header, part = _header_of(text), {"path": path, "byte_count": len(text), "records_before": 0}
+        if is_last and not parts:
+            return {"header": header, "parts": [part], **_count_records(text)}
+        parts.append(part | {"path": f"{parts_dir}/{uuid.uuid4().hex}.csv.lz4"})
+        save_file(parts[-1]["path"], [pa.compress(text, "lz4")])
+    return {"header": header, "parts": parts}
+
+
+def _unless_damaged(read: Callable[..., dict], *arguments: object) -> dict:
+    try:
+        return read(*arguments)
+    except _DAMAGE as damage:
+        return {"damage": str(damage)}
+
+
+def _check_parts(files: DataFrame) -> DataFrame:
+    """Check the parts of large files on all cores, and number their records on from part to part."""
+
+    def check(row: dict) -> list[dict]:
+        return [_unless_damaged(_count_records, b"".join(_chunks(row["part"]["path"], PART_BYTES)))]
+
+    files = files.withColumn("_file", F.col("parts")[0]["path"])
+    parts = files.select("_file", F.posexplode("parts").alias("place", "part"))
+    checked = visit_files(parts, check, "damage string, record_count bigint")
+    before = F.sum("record_count").over(Window.partitionBy("_file").orderBy("place")) - F.col("record_count")
+    numbered = checked.withColumn("part", F.col("part").withField("records_before", before))
+    sound = F.count("damage") == 0
+    totals = numbered.groupBy("_file").agg(
+        F.min("damage").alias("damage"),
+        F.when(sound, F.sum("record_count")).alias("record_count"),
+        F.when(sound, F.sort_array(F.collect_list(F.struct("place", "part")))["part"]).alias("parts"),
+    )
+    judged = files.drop("damage", "record_count", "parts").join(totals, "_file").drop("_file")
+    return judged.withColumn("header", F.when(F.isnull("damage"), F.col("header")))
 
 
 def inspect_csv(files: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
-    """Read the file at each row's ``path`` to its end, and add what was seen.
+    """Read the file at each row's ``path`` to its end, and store the rows with what was seen.
 
     ``found`` says whether it exists. ``damage`` describes broken gzip or UTF-8, a missing header,
     an open quote or a record of the wrong width. A sound file has ``header``, ``record_count`` and
     the ``parts`` to read it from: the file itself if it is small, else pieces in scratch space.
+    The ``CLOCK_COLUMNS`` time the task that read the file.
     """
     parts_dir = scratch_path(files.sparkSession, "parts")
 
-    def inspect(file: dict) -> list[dict]:
-        if file["path"] is None:
-            return [{"found": False}]
+    def inspect(path: str | None) -> dict:
         try:
-            return [{"found": True, **_check_and_cut(file["path"], parts_dir, part_bytes)}]
+            return {"found": True, **_unless_damaged(_cut, path, parts_dir, part_bytes)} if path else {"found": False}
         except FileNotFoundError:
-            return [{"found": False}]
-        except _DAMAGE as damage:
-            return [{"found": True, "damage": str(damage)}]
+            return {"found": False}
 
-    findings = "found boolean, damage string, header array<string>, record_count bigint"
-    return visit_files(files, inspect, f"{findings}, parts array<struct<{PART_COLUMNS}>>")
+    findings = f"found boolean, damage string, header array<string>, record_count bigint, {CLOCK_COLUMNS}"
+    findings += f", parts array<struct<{PART_COLUMNS}>>"
+    cut = materialize(visit_files(files, lambda file: [clocked(inspect, file["path"])], findings))
+    is_large = F.get("parts", 1).isNotNull()
+    if cut.where(is_large).coalesce(1).isEmpty():
+        return cut
+    return materialize(cut.where(~is_large).unionByName(_check_parts(cut.where(is_large))))
 
 
 def _combined(tables: Iterable[pa.Table]) -> Iterator[pa.RecordBatch]:
@@ -169,11 +219,19 @@ def _combined(tables: Iterable[pa.Table]) -> Iterator[pa.RecordBatch]:
         yield from pa.concat_tables(held).combine_chunks().to_batches()
 
 
-def read_csv(parts: DataFrame, names: Sequence[str]) -> DataFrame:
+def _with_defaults(records: pa.Table, text: bytes, defaults: Mapping[str, str]) -> pa.Table:
+    for place, name in enumerate(records.column_names):
+        if name in defaults and records[name].null_count and name not in _header_of(text):
+            records = records.set_column(place, name, records[name].fill_null(defaults[name]))
+    return records
+
+
+def read_csv(parts: DataFrame, names: Sequence[str], defaults: Mapping[str, str] | None = None) -> DataFrame:
     """The records of readable parts, which are rows with the ``PART_COLUMNS``.
 
     A record has the other columns of its part, its number as ``row_ord``, and the named fields as
-    untouched text, null for a missing marker or a name that the header lacks.
+    untouched text, null for a missing marker. A name that the header lacks is null too, unless it has one
+    of the ``defaults``.
     """
     carried = parts.drop("path", "byte_count", "records_before").schema
     fields = [StructField(column_for(name), StringType()) for name in names]
@@ -186,7 +244,7 @@ def read_csv(parts: DataFrame, names: Sequence[str]) -> DataFrame:
             for index, part in enumerate(batch.to_pylist()):
                 done = part["records_before"]
                 for text, _ in _pieces(part["path"], 2 * PART_BYTES):
-                    records = _parse(text, wanted)
+                    records = _with_defaults(_parse(text, wanted), text, defaults or {})
                     labels = [pa.repeat(batch[name][index], len(records)) for name in carried.names]
                     numbers = pa.array(done + 1 + np.arange(len(records)))
                     yield pa.table([*labels, numbers, *records.columns], schema=arrow_schema)

@@ -3,15 +3,20 @@
 Paths are absolute, as ``Location.uri`` gives them, and are opened through Arrow's file systems.
 """
 
+import errno
 import hashlib
 import re
+import time
 import uuid
 from collections.abc import Callable, Iterable, Iterator
+from datetime import datetime
+from itertools import groupby
+from operator import itemgetter
 from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -19,6 +24,10 @@ from pyspark.sql.types import StructType
 _URI = re.compile(r"(?P<scheme>[a-z][a-z0-9]*):(?://(?P<authority>[^/]*))?(?P<path>/.*)", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3"}
 _CONNECTIONS: dict[str, tuple[fs.FileSystem, str]] = {}
+_BAD_NAME_ERRORS = {errno.ENAMETOOLONG, errno.EINVAL, errno.EILSEQ, errno.EEXIST, errno.EISDIR, errno.ENOTDIR}
+
+# What ``clocked`` adds to a finding.
+CLOCK_COLUMNS = "started timestamp_ntz, seconds double"
 
 
 def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
@@ -54,13 +63,24 @@ def save_file(uri: str, chunks: Iterable[bytes]) -> dict:
             for chunk in chunks:
                 digest.update(chunk)
                 byte_count += target.write(chunk)
+        system.move(unfinished, path)
     except Exception:
         system.delete_file(unfinished)
         raise
-    system.move(unfinished, path)
     return {"byte_count": byte_count, "sha256": digest.hexdigest()}
 
 
+def is_bad_name(error: Exception) -> bool:
+    """Whether an error comes from a file's name, so that trying again cannot help."""
+    return isinstance(error, ValueError) or getattr(error, "errno", None) in _BAD_NAME_ERRORS
+
+
+def clocked(work: Callable[..., dict], *arguments: object) -> dict:
+    """The finding of some work on a file, with when it ``started`` and how many ``seconds`` it took."""
+    started, tick = datetime.now(), time.perf_counter()
+    return work(*arguments) | {"started": started, "seconds": time.perf_counter() - tick}
+
+
 def rename_file(uri: str, name: str) -> None:
     """Give a file another name in the same folder."""
     system, path = _resolve(uri)
@@ -119,41 +139,49 @@ def run_for_effect(rows: DataFrame) -> None:
     rows.write.format("noop").mode("append").save()
 
 
-def _copy(file: dict) -> list[dict]:
-    (system, source), (_, target) = _resolve(file["source"]), _resolve(file["target"])
-    system.create_dir(target.rpartition("/")[0])
-    system.copy_file(source, target)
-    return []
-
-
-def copy_folders(spark: SparkSession, folders: Iterable[str], parent: str) -> None:
-    """Copy the files of some folders into folders of the same names under ``parent``, on the same storage."""
-    files = [
-        {"source": f"{folder}/{name}", "target": f"{parent}/{folder.rpartition('/')[2]}/{name}"}
-        for folder in folders
-        for name in list_files(folder)
-    ]
-    if files:
-        run_for_effect(visit_files(spark.createDataFrame(pa.Table.from_pylist(files)), _copy))
+def _try_saving(path: str | None, content: bytes) -> dict:
+    try:
+        if path is not None:
+            save_file(path, [content])
+    except (OSError, ValueError) as error:
+        if not is_bad_name(error):
+            raise
+        return {"reason": str(error)}
+    return {}
 
 
 def saving_files(files: DataFrame) -> DataFrame:
-    """The rows without ``content``; computing them saves each content under its non-null ``path``."""
+    """The rows without ``content``; computing them saves each content under its non-null ``path``.
+
+    Each gains the ``CLOCK_COLUMNS``, and a ``reason`` if the storage refuses its name. Any other error
+    fails the task, so that Spark retries it.
+    """
+    findings = StructType.fromDDL(f"reason string, {CLOCK_COLUMNS}")
+    schema, arrow_findings = StructType([*files.drop("content").schema, *findings]), to_arrow_schema(findings)
 
     def save_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for path, content in zip(batch["path"], batch["content"]):
-                if path.is_valid:
-                    save_file(path.as_py(), [content.as_py()])
-            yield batch.drop_columns("content")
+            pairs = zip(batch["path"].to_pylist(), batch["content"])
+            outcomes = [clocked(_try_saving, path, content.as_py()) for path, content in pairs]
+            added = pa.RecordBatch.from_pylist(outcomes, arrow_findings)
+            yield pa.record_batch([*batch.drop_columns("content").columns, *added.columns], schema.names)
+
+    return files.mapInArrow(save_batches, schema)
 
-    return files.mapInArrow(save_batches, files.drop("content").schema)
 
+def write_documents(
+    documents: DataFrame, folder_uri: str, assemble: Callable[[Iterator[str]], Iterable[str]] = iter
+) -> None:
+    """Save each row's ``document`` text as the file ``file_name``, replacing one of that name.
+
+    Neighbouring rows of one name are streamed into one file, as ``assemble`` puts their texts together.
+    """
+    path = F.concat(F.lit(f"{folder_uri}/"), path_segment(F.col("file_name")))
+
+    def save_batches(batches: Iterator[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for target, parts in groupby(rows, itemgetter(0)):
+            save_file(target, map(str.encode, assemble(map(itemgetter(1), parts))))
+        return []
 
-def write_documents(documents: DataFrame, folder_uri: str) -> None:
-    """Save each row's ``document`` text as the file ``file_name``, replacing one of that name."""
-    files = documents.select(
-        F.concat(F.lit(f"{folder_uri}/"), path_segment(F.col("file_name"))).alias("path"),
-        F.col("document").cast("binary").alias("content"),
-    )
-    run_for_effect(saving_files(files))
+    run_for_effect(documents.select(path.alias("path"), "document").mapInArrow(save_batches, "path string"))

@@ -38,6 +38,16 @@ ARRIVAL_COLUMNS = {
     "snapshot_date": "date",
     "scraped_at": "timestamp_ntz",
 }
+_LISTING_UPDATE_TEXT = (
+    "name", "host_name", "host_since", "host_response_rate", "host_is_superhost", "neighbourhood_cleansed",
+    "property_type", "room_type", "bathrooms", "bedrooms", "price", "last_review", "reviews_per_month",
+)
+LISTING_UPDATE_COLUMNS = (
+    ARRIVAL_COLUMNS | {"id": "bigint", "host_id": "bigint"} | dict.fromkeys(_LISTING_UPDATE_TEXT, "string")
+)
+CALENDAR_UPDATE_COLUMNS = (
+    ARRIVAL_COLUMNS | {"listing_id": "bigint"} | dict.fromkeys(("date", "available", "price"), "string")
+)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -22,6 +22,10 @@ class Location:
         """Whether a file or folder is there."""
         return self._files.exists(self._path)
 
+    def byte_count(self) -> int:
+        """The size of all files in the folder, at any depth."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def make_folder(self) -> None:
         """Create the folder, with its parents, unless it is there."""
         self._files.mkdirs(self._path)

@@ -4,20 +4,15 @@ Any Parquet reader can use these tables. Each expects one writer at a time, and
 runs during a load may see it half done.
 """
 
-import json
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from stayscope.operators.keys import new_keys_only, top_rows, without_keys
-from stayscope.sources.files import copy_folders, list_files, list_folders
-from stayscope.sources.scratch import materialize, scratch_scope
-from stayscope.sources.storage import Location, NewFolder
-
-BUCKETS = 8
+from stayscope.operators.keys import new_keys_only
+from stayscope.sources.scratch import scratch_scope
+from stayscope.sources.storage import Location
 
 # Up to this many cores, every task can write its own file in each partition without making too many.
 _MAX_DIRECT_WRITERS = 64
@@ -28,28 +23,24 @@ def schema_text(columns: Mapping[str, str]) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in columns.items())
 
 
-def hash_bucket(key: str, buckets: int = BUCKETS) -> Column:
-    """A partition column for tables whose key has no natural one.
-
-    The count does not limit parallelism, since a large bucket is written by many tasks. More
-    buckets let a small batch rewrite less. A stored table must keep the count it began with.
-    """
-    return F.pmod(F.hash(key), F.lit(buckets))
+def _dynamic_overwrite(writer: DataFrameWriter) -> DataFrameWriter:
+    return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
 
 
 @dataclass(frozen=True)
 class Table:
     """A stored table. ``columns`` maps names to Spark types, and ``partition`` names one of them.
 
-    With ``gather``, and on any large cluster, each partition's rows are brought together before they
-    are written, into files of even size: small partitions share a task and a large one is split.
+    On a large cluster, each partition's rows are brought together before they are
+    written, into files of even size: small partitions share a task and a large one is split.
+    With ``order``, each file is sorted by that column, so that a filter on it skips most of the file.
     """
 
     spark: SparkSession
     path: str
     columns: Mapping[str, str]
     partition: str | None = None
-    gather: bool = False
+    order: str | None = None
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Bind rows to the declared columns by name, so that no batch can change a type."""
@@ -57,24 +48,22 @@ class Table:
 
     def read(self) -> DataFrame:
         """The stored rows; none, with the declared types, while the table is absent."""
-        return self._read(self.path) if Location(self.spark, self.path).exists() else self._no_rows()
+        return self._read(self.path) if Location(self.spark, self.path).exists() else self.no_rows()
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content."""
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
 
-    def replace_partitions(self, rows: DataFrame, partitions: Sequence[str] = ()) -> None:
-        """Make ``rows`` the content of the partitions that they fall into, and of the named ``partitions``.
+    def replace_partitions(self, rows: DataFrame, partitions: DataFrame | None = None) -> None:
+        """Make ``rows`` the content of the partitions that they fall into, and of those listed in ``partitions``.
 
-        A named partition that gets no rows ends up empty. All other partitions stay.
+        A listed partition that gets no rows ends up empty. All other partitions stay.
         """
-        stored = self._partition_folders() if partitions else {}
-        old_files = {stored[value]: list_files(stored[value]) for value in partitions if value in stored}
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
-        # A dynamic overwrite passes over the partitions that are left without rows.
-        for folder, files in old_files.items():
-            if list_files(folder) == files:
-                self._no_rows().drop(self.partition).write.mode("overwrite").parquet(folder)
+        if partitions is not None:
+            # An overwrite passes over partitions without rows. One null in CSV is a row, yet a file of no bytes.
+            blanks = partitions.select(self.partition, F.lit(None).cast("string").alias("nothing"))
+            _dynamic_overwrite(blanks.write.partitionBy(self.partition)).csv(self.path)
+        _dynamic_overwrite(self._writer(rows)).parquet(self.path)
 
     def append(self, rows: DataFrame) -> None:
         """Add every row, creating the table if it is absent."""
@@ -88,88 +77,19 @@ class Table:
         with scratch_scope(self.spark):
             self.append(new_keys_only(self.conform(rows), self.read(), keys))
 
-    def merge(self, changes: DataFrame, keys: Sequence[str], keep: Column | None = None) -> None:
-        """Replace all stored rows of the keys in ``changes``; a change that fails ``keep`` only deletes.
-
-        The partition column must follow from the key. Only partitions with changes are rewritten.
-        """
-        with scratch_scope(self.spark):
-            changes = materialize(changes)
-            kept = self.conform(changes if keep is None else changes.where(keep))
-            self._rewrite(changes, lambda stored: stored.join(changes, list(keys), "left_anti").unionByName(kept))
-
-    def merge_latest(self, updates: DataFrame, keys: Sequence[str], version: Sequence[str]) -> list[str]:
-        """Leave each updated key with its one row of highest ``version``, and name the partitions rewritten.
-
-        Stored rows without a version lose to any update and otherwise stay, repeats included.
-        The order of merges makes no difference, and repeating one changes nothing.
-        """
-        updates = self.conform(updates)
-
-        def merged(stored: DataFrame) -> DataFrame:
-            versioned = F.col(version[0]).isNotNull()
-            latest = top_rows(stored.where(versioned).unionByName(updates), keys, list(map(F.desc, version)), 1)
-            unversioned = stored.where(~versioned)
-            return latest if unversioned.isEmpty() else latest.unionByName(without_keys(unversioned, updates, keys))
-
-        with scratch_scope(self.spark):
-            return self._rewrite(updates, merged)
-
-    def read_partitions(self, partitions: Sequence[str]) -> DataFrame:
-        """The stored rows of the partitions whose values read as these texts."""
-        return self.read().where(F.col(self.partition).cast("string").isin(list(partitions)))
-
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The values, as text, of the partitions that some rows fall into."""
-        values = rows.select(self.partition).distinct()
-        return [row[0] for row in values.select(F.col(self.partition).cast("string")).collect()]
-
-    def _rewrite(self, changes: DataFrame, rebuild: Callable[[DataFrame], DataFrame]) -> list[str]:
-        """Replace the partitions that have changes by what ``rebuild`` makes of their stored rows.
-
-        An overwrite that is cut short can lose a partition, so their files are first copied aside,
-        byte for byte, and noted. While that note stands, the next merge begins by restoring them.
-        """
-        self._roll_back()
-        partitions, stored = self.partitions_of(changes), self._partition_folders()
-        folders = [stored[value] for value in partitions if value in stored]
-        if not folders:
-            self.append(rebuild(self._no_rows()))
-            return partitions
-        backup = NewFolder(self.spark, f"{self.path}/_backup")
-        copy_folders(self.spark, folders, backup.uri)
-        self._backup_note().write_text(json.dumps({"rows": backup.uri, "partitions": partitions}))
-        self.replace_partitions(rebuild(self._read(backup.uri)), partitions)
-        self._backup_note().write_text("")
-        backup.remove()
-        return partitions
-
-    def _roll_back(self) -> None:
-        try:
-            backup = json.loads(self._backup_note().read_text())
-        except json.JSONDecodeError:
-            return  # Without a complete note, no overwrite is under way.
-        self.replace_partitions(self._read(backup["rows"]), backup["partitions"])
-        self._backup_note().write_text("")
-
-    def _backup_note(self) -> Location:
-        return Location(self.spark, f"{self.path}/_backup/note.json")
-
-    def _partition_folders(self) -> dict[str, str]:
-        root, prefix = Location(self.spark, self.path).uri, f"{self.partition}="
-        names = [name for name in list_folders(root) if name.startswith(prefix)]
-        return {unquote(name.removeprefix(prefix)): f"{root}/{name}" for name in names}
-
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         rows = self.conform(rows)
         if not self.partition:
             return rows.write
-        if self.gather or self.spark.sparkContext.defaultParallelism > _MAX_DIRECT_WRITERS:
+        if self.spark.sparkContext.defaultParallelism > _MAX_DIRECT_WRITERS:
             rows = rows.hint("rebalance", self.partition)
+        if self.order:
+            rows = rows.sortWithinPartitions(self.partition, self.order)
         return rows.write.partitionBy(self.partition)
 
     def _read(self, path: str) -> DataFrame:
         return self.spark.read.schema(schema_text(self.columns)).parquet(path).select(*self.columns)
 
-    def _no_rows(self) -> DataFrame:
+    def no_rows(self) -> DataFrame:
+        """The declared columns without any rows."""
         return self.conform(self.spark.range(0).selectExpr(*(f"NULL AS {name}" for name in self.columns)))

@@ -6,15 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayscope.sources.landed import ARRIVAL_COLUMNS
+from stayscope.sources.landed import CALENDAR_UPDATE_COLUMNS, LISTING_UPDATE_COLUMNS
 from stayscope.sources.storage import Location
 from stayscope.sources.tables import Table, schema_text
 
-_LISTING_TEXT = (
-    "name", "host_name", "host_since", "host_response_rate", "host_is_superhost", "neighbourhood_cleansed",
-    "property_type", "room_type", "bathrooms", "bedrooms", "price", "last_review", "reviews_per_month",
-)
-
 
 @dataclass(frozen=True)
 class Feed:
@@ -39,11 +34,5 @@ class Feed:
         batches.append(archive.withColumn("batch", F.col("batch_no")))
 
 
-LISTING_FEED = Feed(
-    "listing_updates",
-    ARRIVAL_COLUMNS | {"id": "bigint", "host_id": "bigint"} | dict.fromkeys(_LISTING_TEXT, "string"),
-)
-CALENDAR_FEED = Feed(
-    "calendar_updates",
-    ARRIVAL_COLUMNS | {"listing_id": "bigint", "date": "string", "available": "string", "price": "string"},
-)
+LISTING_FEED = Feed("listing_updates", LISTING_UPDATE_COLUMNS)
+CALENDAR_FEED = Feed("calendar_updates", CALENDAR_UPDATE_COLUMNS)

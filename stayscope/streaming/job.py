@@ -19,22 +19,32 @@ from stayscope.sources.storage import Location, NewFolder
 from stayscope.streaming.feeds import Feed
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# State on the executors' disks is not limited by their heaps, and a batch saves only what it has changed.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @contextmanager
-def _state_partition_per_core(spark: SparkSession) -> Iterator[None]:
-    """Size the state of streams that start in this block by the cluster, unless the session names a size.
-
-    A stream keeps its first number of partitions for good, and commits a file for each in every batch.
-    """
-    if spark.conf.get(_SHUFFLE_PARTITIONS, None):
-        yield
-        return
-    spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+def _state_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Set up the state of streams that start in this block, as far as the session's owner has not."""
+    defaults = _STATE_STORE | {_SHUFFLE_PARTITIONS: spark.sparkContext.defaultParallelism}
+    before = {name: spark.conf.get(name, None) for name in defaults}
+    for name, value in defaults.items():
+        spark.conf.set(name, before[name] or value)
+    if partitions:
+        spark.conf.set(_SHUFFLE_PARTITIONS, partitions)
     try:
         yield
     finally:
-        spark.conf.unset(_SHUFFLE_PARTITIONS)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 class StreamJob(ABC):
@@ -54,11 +64,15 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The output as it is stored now."""
 
-    def start(self, inbox: str, every: str | None = None) -> StreamingQuery:
-        """Follow the inbox at an interval such as '1 minute'; without one, stop when it is drained."""
+    def start(self, inbox: str, every: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
+        """Follow the inbox at an interval such as '1 minute'; without one, stop when it is drained.
+
+        A job keeps the ``state_partitions`` of its first start for good, so name as many as its largest
+        cluster will have cores. The default is the session's shuffle partitions if set, else its cores.
+        """
         writer = self.sink(*(feed.stream(self.spark, inbox) for feed in self.feeds))
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        with _state_partition_per_core(self.spark):
+        with _state_settings(self.spark, state_partitions):
             return writer.option("checkpointLocation", f"{self.folder}/progress").start()
 
     def replay(self, data_dir: str) -> DataFrame:

@@ -8,9 +8,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from stayscope.operators.keys import last_row
 from stayscope.operators.listings import clean_listings, enrich_listings, keep_priced, null_missing_markers, type_offer
+from stayscope.operators.lookups import rows_with_keys
 from stayscope.operators.ordered import max_before
+from stayscope.sources.layers import LayeredTable, newest_layer
 from stayscope.sources.scratch import materialize
-from stayscope.sources.tables import Table, hash_bucket
+from stayscope.sources.tables import Table
 from stayscope.streaming.feeds import LISTING_FEED
 from stayscope.streaming.job import StreamJob, TableJob
 
@@ -37,6 +39,10 @@ class CleanListings(StreamJob):
         return self.spark.read.parquet(self._path)
 
 
+def _still_priced(listings: DataFrame) -> DataFrame:
+    return listings.transform(newest_layer(["id"])).where(F.col("price") > 0)
+
+
 class CurrentListings(TableJob):
     """Keep each listing's freshest row, as long as that row has a price.
 
@@ -56,19 +62,18 @@ class CurrentListings(TableJob):
             "name": "string",
             "room_type": "string",
             "price": "double",
-            "bucket": "int",
         }
-        self.listings = Table(spark, f"{folder}/current_listings", columns, partition="bucket", gather=True)
+        self.listings = LayeredTable(spark, f"{folder}/current_listings", columns, _still_priced)
 
     def changes(self, updates: DataFrame) -> DataFrame:
-        typed = type_offer(updates.dropna(subset="id")).withColumn("bucket", hash_bucket("id"))
-        return last_row(self.listings.conform(typed), ["id"], ["scraped_at", "update_id"])
+        typed = type_offer(updates.dropna(subset="id")).select(*self.listings.columns)
+        return last_row(typed, ["id"], ["scraped_at", "update_id"])
 
     def store(self, changes: DataFrame, epoch: int) -> None:
-        self.listings.merge(changes, ["id"], keep=F.col("price") > 0)
+        self.listings.add(changes)
 
     def result(self) -> DataFrame:
-        return self.listings.read().drop("bucket")
+        return self.listings.read()
 
 
 def accept_fresher(updates: DataFrame, last_accepted: DataFrame) -> DataFrame:
@@ -95,19 +100,19 @@ class PriceChanges(TableJob):
         super().__init__(spark, folder)
         columns = _UPDATE | {"old_price": "double", "new_price": "double", "epoch": "bigint"}
         self.alerts = Table(spark, f"{folder}/alerts", columns, partition="epoch")
-        self.accepted = Table(spark, f"{folder}/accepted", columns | {"batch_no": "int"}, partition="epoch")
+        accepted = _UPDATE | {"batch_no": "int", "new_price": "double"}
+        self.last_accepted = LayeredTable(spark, f"{folder}/last_accepted", accepted, newest_layer(["id"]))
 
     def changes(self, updates: DataFrame) -> DataFrame:
         priced = keep_priced(updates.dropna(subset="id"))
         return priced.select(*_UPDATE, "batch_no", F.col("price").alias("new_price"))
 
     def store(self, changes: DataFrame, epoch: int) -> None:
-        earlier = self.accepted.read().where(F.col("epoch") < epoch).select(*changes.columns)
-        updated = changes.select("id").distinct()
-        last_accepted = materialize(last_row(earlier, ["id"], ["scraped_at"]).join(updated, "id", "left_semi"))
-        self.accepted.replace_partitions(accept_fresher(changes, last_accepted).withColumn("epoch", F.lit(epoch)))
-        fresh = self.accepted.read().where(F.col("epoch") == epoch)
+        earlier = self.last_accepted.read(lambda rows: rows_with_keys(rows, changes.select("id").distinct()))
+        fresh = materialize(accept_fresher(changes, materialize(earlier)).withColumn("epoch", F.lit(epoch)))
+        # The alerts come first. A batch repeated after both writes has nothing fresher, and leaves them as they are.
         self.alerts.replace_partitions(fresh.where(F.col("old_price") != F.col("new_price")))
+        self.last_accepted.add(last_row(fresh, ["id"], ["scraped_at"]))
 
     def result(self) -> DataFrame:
         return self.alerts.read().drop("epoch")

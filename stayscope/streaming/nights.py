@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from stayscope.functions.arithmetic import percent, positive
 from stayscope.functions.parsing import normalize_room_type, null_if_missing
 from stayscope.functions.times import hour_start
-from stayscope.operators.keys import first_source_wins
+from stayscope.operators.keys import first_source_wins, new_keys_only
 from stayscope.operators.listings import distinct_listings, keep_priced
-from stayscope.operators.nights import NIGHT_KEY, night_totals, type_nights
+from stayscope.operators.lookups import rows_with_keys
+from stayscope.operators.nights import NIGHT_KEY, keyed_nights, night_totals, type_nights
 from stayscope.plans.incremental import FreshestNights
 from stayscope.plans.star import NIGHT_COLUMNS
+from stayscope.sources.layers import LayeredTable, newest_layer
 from stayscope.sources.scratch import materialize
 from stayscope.sources.tables import Table
 from stayscope.streaming.feeds import CALENDAR_FEED, LISTING_FEED
@@ -29,16 +31,14 @@ class AppendNights(TableJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         arrival = {"epoch": "bigint", "update_id": "bigint", "batch_no": "int", "city": "string"}
-        self.nights = Table(spark, f"{folder}/nights", arrival | NIGHT_COLUMNS, partition="epoch")
+        self.nights = Table(spark, f"{folder}/nights", arrival | NIGHT_COLUMNS, partition="epoch", order="date")
 
     def changes(self, updates: DataFrame) -> DataFrame:
         return type_nights(updates)
 
     def store(self, changes: DataFrame, epoch: int) -> None:
-        # The stored keys take part without a batch number, which ranks them before every new batch.
-        stored = self.nights.read().where(F.col("epoch") < epoch).select(*NIGHT_KEY)
-        winners = first_source_wins(changes.unionByName(stored, allowMissingColumns=True), NIGHT_KEY, "batch_no")
-        new_nights = winners.where(F.col("batch_no").isNotNull())
+        stored = self.nights.read().where(F.col("epoch") < epoch)
+        new_nights = new_keys_only(first_source_wins(changes, NIGHT_KEY, "batch_no"), stored, NIGHT_KEY)
         self.nights.replace_partitions(new_nights.withColumn("epoch", F.lit(epoch)))
 
     def result(self) -> DataFrame:
@@ -49,7 +49,7 @@ class OccupancyByRoomType(TableJob):
     """Keep the occupancy of each city and room type current, every night counting in its freshest state.
 
     The nights are far too many for a state store, so they are merged into a table stored by month.
-    Only the months that a batch rewrites are counted again, so the listings must stay the same on a restart.
+    Only a batch's cities and months are counted again, so the listings must stay the same on a restart.
     """
 
     feeds = (CALENDAR_FEED,)
@@ -57,8 +57,9 @@ class OccupancyByRoomType(TableJob):
     def __init__(self, spark: SparkSession, folder: str, listings: DataFrame):
         super().__init__(spark, folder)
         counts = {"city": "string", "room_type": "string", "total_nights": "bigint", "booked_nights": "bigint"}
+        monthly = counts | {"month": "date"}
         self.report = Table(spark, f"{folder}/report", counts | {"occupancy_rate_pct": "double"})
-        self.months = Table(spark, f"{folder}/months", counts | {"month": "date"}, partition="month")
+        self.months = LayeredTable(spark, f"{folder}/months", monthly, newest_layer(["city", "month"]))
         self.nights = FreshestNights(spark, f"{folder}/nights", key=(*NIGHT_KEY, "city"))
         self._homes = materialize(distinct_listings(listings, room_type=normalize_room_type("room_type")))
 
@@ -67,9 +68,11 @@ class OccupancyByRoomType(TableJob):
 
     def store(self, changes: DataFrame, epoch: int) -> None:
         sums = [F.sum(name).alias(name) for name in ("total_nights", "booked_nights")]
-        rewritten = self.nights.table.read_partitions(self.nights.load(changes))
-        matched = night_totals(rewritten, "city", "month").join(self._homes, ["city", "id"])
-        self.months.replace_partitions(matched.groupBy("city", "room_type", "month").agg(*sums))
+        self.nights.load(changes)
+        months = keyed_nights(changes).select("city", F.trunc("date", "month").alias("month")).distinct()
+        changed = self.nights.table.read(lambda nights: rows_with_keys(nights, months))
+        matched = night_totals(changed, "city", "month").join(self._homes, ["city", "id"])
+        self.months.add(matched.groupBy("city", "room_type", "month").agg(*sums))
         totals = self.months.read().groupBy("city", "room_type").agg(*sums)
         self.report.replace(totals.withColumn("occupancy_rate_pct", percent("booked_nights", "total_nights")))
 
@@ -90,7 +93,7 @@ class NeighbourhoodPrices(TableJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         totals = {"neighbourhood": "string", "nights": "bigint", "price_count": "bigint", "price_sum": "double"}
-        self.matched = Table(spark, f"{folder}/matched", self._KEY | totals, partition="snapshot_date", gather=True)
+        self.matched = LayeredTable(spark, f"{folder}/matched", self._KEY | totals, newest_layer(list(self._KEY)))
 
     def changes(self, listing_updates: DataFrame, calendar_updates: DataFrame) -> DataFrame:
         listing = F.struct("batch_no", "update_id", null_if_missing("neighbourhood_cleansed").alias("area"))
@@ -106,7 +109,7 @@ class NeighbourhoodPrices(TableJob):
 
     def store(self, changes: DataFrame, epoch: int) -> None:
         matched = changes.where(F.col("listing").isNotNull() & (F.col("nights") > 0))
-        self.matched.merge(matched.withColumn("neighbourhood", F.col("listing.area")), list(self._KEY))
+        self.matched.add(matched.withColumn("neighbourhood", F.col("listing.area")))
 
     def result(self) -> DataFrame:
         return self.matched.read().groupBy("city", "snapshot_date", "neighbourhood").agg(
@@ -124,8 +127,8 @@ class FeedQuality(TableJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         counts = dict.fromkeys(("row_count", "null_ids", "bad_dates", "bad_flags", "bad_prices"), "bigint")
-        columns = {"city": "string", "hour_start": "timestamp_ntz", "month": "date"} | counts
-        self.hours = Table(spark, f"{folder}/hours", columns, partition="month", gather=True)
+        columns = {"city": "string", "hour_start": "timestamp_ntz"} | counts
+        self.hours = LayeredTable(spark, f"{folder}/hours", columns, newest_layer(["city", "hour_start"]))
 
     def changes(self, updates: DataFrame) -> DataFrame:
         return type_nights(updates).groupBy("city", hour_start(F.col("scraped_at")).alias("hour_start")).agg(
@@ -137,8 +140,7 @@ class FeedQuality(TableJob):
         )
 
     def store(self, changes: DataFrame, epoch: int) -> None:
-        month = F.trunc(F.col("hour_start").cast("date"), "month")
-        self.hours.merge(changes.withColumn("month", month), ["city", "hour_start"])
+        self.hours.add(changes)
 
     def result(self) -> DataFrame:
-        return self.hours.read().drop("month")
+        return self.hours.read()

@@ -58,3 +58,11 @@ def test_random_text_is_judged_and_read_as_a_direct_reading_does(spark, tmp_path
         for name in sorted(counts)
         for number, record in enumerate(expected[name], start=1)
     ]
+
+
+def test_no_record_is_too_long_and_text_may_follow_a_closing_quote(spark, tmp_path):
+    long = 'line, "quoted"\n' * 5000
+    sound = csv_bytes([["id", "name"], ["1", long]], "\n") + b'2,"Cosy" flat\n'
+    checks = inspected(spark, tmp_path, {"sound.csv": sound, "open.csv": sound[: sound.rindex(b"line")]}, part_bytes=50)
+    assert rows_of(checks, "file", "damage") == [("open.csv", "a quote stays open"), ("sound.csv", None)]
+    assert rows_of(read_csv(checks.select(F.inline("parts")), ["name"])) == [(1, long), (2, "Cosy flat")]

@@ -104,5 +104,5 @@ def test_downloads_are_retried_and_never_leave_a_partial_file(tmp_path, monkeypa
     monkeypatch.setattr(ingestion, "RETRY_PAUSE_SECONDS", 0)
     (tmp_path / "a.csv").write_bytes(b"earlier copy")
     copy = ingestion.fetch("https://files.example.invalid/a.csv", f"file:{tmp_path}/a.csv")
-    assert (copy is None) == (owed_at_last_try > 0)
+    assert ("reason" in copy) == (owed_at_last_try > 0)
     assert files_under(tmp_path) == {"a.csv": stored}

@@ -1,6 +1,8 @@
 """The end-to-end loads: what they store, what they record, and how they fail and resume."""
 
 import json
+import time
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -12,7 +14,7 @@ from stayscope.crosscheck import crosscheck_sql
 from stayscope.plans import queries
 from stayscope.plans.full_load import FullLoad
 from stayscope.plans.loads import load_city, rebuild_warehouse
-from stayscope.plans.run_records import read_run_log, run_records, write_run_records
+from stayscope.plans.run_records import read_run_log, record_run, timed, write_run_records
 from stayscope.plans.snapshot import land_tables
 from stayscope.plans.warehouse import STAR_TABLES, Warehouse
 from stayscope.sources.files import save_file
@@ -95,7 +97,8 @@ def test_full_load_survives_tasks_that_die_after_writing_some_files(spark, awkwa
     monkeypatch.setattr("stayscope.sources.files.save_file", save_and_die_once)
     manifest, store = read_tables(spark, awkward_dir, "town_manifest", "town_files")
     report = FullLoad(manifest, f"{tmp_path}/out", store).run()
-    assert_same_rows(report.drop("source_ord", "error", "attempt"), expected_outcomes(awkward_dir, tmp_path))
+    outcomes = report.drop("source_ord", "error", "attempt", "dropped_listings")
+    assert_same_rows(outcomes, expected_outcomes(awkward_dir, tmp_path))
     (record,) = records_in(tmp_path / "out")
     assert len(list(tmp_path.glob("out/profiles/*"))) == record["success_count"]
     assert len(list(tmp_path.glob("deaths/stage-*"))) == 3
@@ -163,7 +166,7 @@ def test_run_records_add_up_even_when_runs_share_a_second(spark, awkward_dir, tm
     log = read_table(spark, awkward_dir, "run_log")
     early = F.day("run_start") < 10
     for part in (log.where(early), log.where(~early)):
-        write_run_records(run_records(part), f"{tmp_path}/runs")
+        write_run_records(part, f"{tmp_path}/runs")
     records = records_in(tmp_path)
     assert len(records) == 24
     assert len(list(tmp_path.glob("runs/run_20260308T020000_*.json"))) == 2
@@ -172,3 +175,35 @@ def test_run_records_add_up_even_when_runs_share_a_second(spark, awkward_dir, tm
         assert all(("error" in city) == (city.get("status") == "failed") for city in record["cities"])
     one_end_per_run = log.distinct().withColumn("run_end", F.expr("max(run_end) OVER (PARTITION BY run_start)"))
     assert rows_of(read_run_log(spark, f"{tmp_path}/runs"), *log.columns) == rows_of(one_end_per_run)
+
+
+def test_every_city_has_its_own_failure_and_its_own_time(spark, awkward_dir, tmp_path, monkeypatch):
+    def save_slowly(uri, chunks):
+        time.sleep(1.5 if "/Slow/" in uri else 0)
+        return save_file(uri, chunks)
+
+    monkeypatch.setattr("stayscope.sources.files.save_file", save_slowly)
+    manifest, store = read_tables(spark, awkward_dir, "town_manifest", "town_files")
+    files = manifest.where(F.col("city") == "Sound + well").first().files
+    # The signature is made up for the test.
+    signature = "?sig=" + "x" * 300
+    signed = [(file.file_key, file.url + signature) for file in files if file.url]
+    cities = {"Signed": signed, "n" * 250: files, "n" * 300: files, "Slow": files, "Quick": files}
+    manifest = spark.createDataFrame([(city, at, cities[city]) for at, city in enumerate(cities)], manifest.schema)
+    store = store.union(store.withColumn("url", F.concat("url", F.lit(signature))))
+
+    report = FullLoad(manifest, str(tmp_path), store).run().orderBy("source_ord").collect()
+    assert [row.status for row in report] == ["failed"] * 3 + ["success"] * 2 and "too long" in report[0].error
+    assert report[3].night_rows > 0 and report[3].dropped_listings > 0
+    (record,) = records_in(tmp_path)
+    slow, quick = (city["duration_seconds"] for city in record["cities"][3:])
+    assert slow >= 4.5 > quick
+
+
+def test_a_run_of_very_many_cities_is_recorded_a_city_at_a_time(spark, tmp_path):
+    statuses = spark.range(200_000).selectExpr("id AS source_ord", "string(id) AS city", "'success' AS status")
+    statuses = statuses.withColumn("error", F.lit(""))
+    record_run(timed(statuses, datetime.now()), datetime.now(), f"{tmp_path}/runs")
+    (record,), (file,) = records_in(tmp_path), tmp_path.glob("runs/*")
+    assert [city["source_ord"] for city in record["cities"]] == list(range(record["success_count"])) != []
+    assert max(map(len, file.read_text().splitlines())) < 300

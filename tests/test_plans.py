@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from stayscope.catalog import QUERIES
 from stayscope.crosscheck import crosscheck_sql
+from stayscope.operators.keys import stored_near
 from stayscope.operators.listings import clean_listings, enrich_listings
-from stayscope.operators.lookups import lookup_table, sift
-from stayscope.plans import star
+from stayscope.operators.lookups import broadcast_if_small, lookup_table
+from stayscope.operators.nights import NIGHT_KEY, type_nights
+from stayscope.plans import incremental, star
 from stayscope.sources.landed import read_table
-from tests.support import assert_same_rows, rows_of, run_sql
+from stayscope.sources.scratch import materialize
+from tests.support import assert_same_rows, raw_calendar, run_sql
 
 
 @pytest.fixture
@@ -45,12 +48,43 @@ def test_top_rows_of_a_group_are_cut_in_each_task_before_the_shuffle(spark, samp
     assert not re.search("Cartesian|NestedLoop", plan)
 
 
-def test_a_lookup_too_large_to_broadcast_meets_its_matches_and_few_other_rows(spark, monkeypatch):
+@pytest.fixture
+def without_broadcasts(with_settings, monkeypatch):
+    with_settings({"spark.sql.autoBroadcastJoinThreshold": -1})
     monkeypatch.setattr("stayscope.operators.lookups.MAX_BROADCAST_BYTES", -1)
-    monkeypatch.setattr("stayscope.operators.lookups.FILTER_BITS", 4096)
-    candidates, unmatched = map(rows_of, sift(spark.range(10_000), lookup_table(spark.range(200)), ["id"]))
-    assert sorted(candidates + unmatched) == [(number,) for number in range(10_000)]
-    assert min(unmatched) >= (200,) and len(candidates) < 1_000
+
+
+def test_the_calendar_meets_a_large_lookup_in_one_scan(spark, sample_dir, plan_of, without_broadcasts):
+    plan = plan_of(star.fact_availability(read_table(spark, sample_dir, "raw_calendar")))
+    assert plan.count("raw_calendar.parquet") == 1 and "Broadcast" not in plan
+
+
+def test_samples_are_picked_before_any_text_is_shuffled(spark, sample_dir, plan_of, without_broadcasts):
+    steps = re.findall(r"^\(\d+\) (\w+)", plan_of(QUERIES["profile_string_samples"](spark, sample_dir)), re.MULTILINE)
+    assert steps[0] == "Scan" and steps.index("MapInArrow") < steps.index("Exchange")
+
+
+def test_a_keyed_append_scans_only_the_dates_of_its_batch(spark, tmp_path, plan_of, with_settings):
+    with_settings({"spark.sql.maxMetadataStringLength": 1000})
+    nights = incremental.FirstSeenNights(spark, str(tmp_path))
+    nights.start_from(type_nights(raw_calendar(spark, [(1, "2026-01-01", "t", "$1")])))
+    batch = type_nights(raw_calendar(spark, [(1, day, "t", "$1") for day in ("2026-03-05", "2026-06-07", None)]))
+    plan = plan_of(stored_near(batch, nights.table.read(), NIGHT_KEY))
+    assert "GreaterThanOrEqual(date,2026-03-05), LessThanOrEqual(date,2026-06-07)" in plan
+
+
+@pytest.mark.parametrize("store", [lookup_table, lambda rows: broadcast_if_small(materialize(rows))])
+def test_arrays_that_compress_well_are_not_taken_for_small(spark, plan_of, with_settings, store):
+    with_settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    bulky = spark.range(3000).withColumn("values", F.array_repeat(F.lit(0.0), 1000))
+    assert "Broadcast" not in plan_of(spark.range(10).join(store(bulky), "id"))
+
+
+def test_reading_leaves_the_callers_listing_parallelism_alone(spark, sample_dir):
+    name, session = "spark.sql.sources.parallelPartitionDiscovery.parallelism", spark.newSession()
+    session.conf.unset(name)
+    read_table(session, sample_dir, "city_sources")
+    assert session.conf.get(name, None) is None
 
 
 @pytest.mark.parametrize("broadcast_limit", [1 << 20, -1])

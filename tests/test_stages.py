@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stayscope.plans import stages
 from stayscope.sources.city_csv import CityRecords, read_city_csv, write_city_csv
 from stayscope.sources.landed import read_listing_records
-from tests.support import raw_listings
+from tests.support import raw_listings, rows_of
 
 
 def parts_of(root: Path, city: str) -> list[list[list[str]]]:
@@ -91,3 +91,43 @@ def test_rows_that_differ_only_in_where_a_value_stands_are_not_duplicates(spark,
     rows = [{"id": 1, "name": name, "description": description} for name, description in pairs]
     profile = stages.profile_raw(records_of(spark, {"A": ["id", "name", "description"]}, rows), str(tmp_path))
     assert profile.agg(F.max("duplicate_count")).first()[0] == 1
+
+
+def test_parts_are_even_however_the_row_numbers_are_spread(spark, tmp_path):
+    rows = [{"row_ord": number} for number in (*range(62), 10**15, 2**62)]
+    write_city_csv(records_of(spark, {"A": ["id", "price"]}, rows), str(tmp_path), rows_per_part=16)
+    assert [len(part) - 1 for part in parts_of(tmp_path, "A")] == [16] * 4
+
+
+def test_reading_back_only_restores_types_and_reports_what_it_skips(spark, tmp_path, caplog):
+    folder = tmp_path / stages.CLEANED / "city=A"
+    folder.mkdir(parents=True)
+    lines = ["id,price,room_type,is_valid,name", "1,0,Entire home,false,x", "2,5.5,tent,true,y"]
+    (folder / "by hand.csv").write_text("\n".join(lines))
+    (folder / "notes.txt").write_text("not data")
+    rows = stages.read_cleaned(spark, str(tmp_path), only=["id", "price", "room_type", "is_valid"]).rows
+    assert rows_of(rows.drop("row_ord")) == [("A", 1, 0.0, "Entire home", False), ("A", 2, 5.5, "tent", True)]
+    assert "notes.txt" in caplog.text
+
+
+def test_cleaning_says_what_it_dropped(spark, tmp_path):
+    records = records_of(spark, {"A": ["id", "price"]}, [{}, {"price": "$0"}, {"price": None}])
+    counters = stages.clean_stage(spark, records, str(tmp_path))
+    assert rows_of(counters, "city", "dropped_rows", "kept_rows") == [("A", 2, 1)]
+
+
+def test_a_typed_table_is_profiled_by_its_declared_types(spark, tmp_path):
+    rows = spark.sql(
+        """VALUES (9223372036854775807, '01011', DATE '2026-01-02', true, double('nan'), map('a', 1)),
+                  (1, 'NA', NULL, NULL, 2.5, NULL), (1, 'NA', NULL, NULL, 2.5, NULL), (3, NULL, NULL, false, 1, NULL)
+           AS t(id, `Post code`, city, flag, price, tags)"""
+    )
+    profile = stages.profile_dataset(rows, "typed", str(tmp_path))
+    assert rows_of(profile, "column_name", "kind", "null_rate_pct", "sample_count") == [
+        ("Post code", "text", 25, 2), ("city", "other", 75, None), ("flag", "other", 50, None),
+        ("id", "numeric", 0, None), ("price", "numeric", 25, None), ("tags", "other", 75, None),
+    ]
+    report = json.loads((tmp_path / "typed_profile.json").read_bytes())
+    assert (report["row_count"], report["duplicate_count"], report["numeric_stats"]["id"]["max"]) == (4, 1, 2**63 - 1)
+    assert report["numeric_stats"]["price"] == {"min": 1, "max": 2.5, "mean": 2}
+    assert report["string_samples"] == {"Post code": ["01011", "NA"]}

@@ -50,12 +50,14 @@ def test_job_repeats_an_uncommitted_batch_without_doubling_it(spark, awkward_dir
     assert_same_rows(run_new_instance().select(*columns), expected)
 
 
-def test_state_is_sized_by_the_cores_where_the_session_names_no_size(spark, awkward_dir, tmp_path, with_settings):
+@pytest.mark.parametrize("named", [None, 3])
+def test_state_is_on_disk_in_the_named_partitions_or_one_per_core(spark, awkward_dir, tmp_path, with_settings, named):
     with_settings({"spark.sql.shuffle.partitions": 200})
     spark.conf.unset("spark.sql.shuffle.partitions")
     job = nights.FeedQuality(spark, str(tmp_path))
     (feed,) = job.feeds
     feed.deliver(read_table(spark, awkward_dir, feed.table), f"{tmp_path}/inbox")
-    job.start(f"{tmp_path}/inbox").awaitTermination()
-    assert len(list(tmp_path.glob("progress/state/0/[0-9]*"))) == spark.sparkContext.defaultParallelism
+    job.start(f"{tmp_path}/inbox", state_partitions=named).awaitTermination()
+    stores = list(tmp_path.glob("progress/state/0/*/1.changelog"))
+    assert len(stores) == (named or spark.sparkContext.defaultParallelism)
     assert spark.conf.get("spark.sql.shuffle.partitions", None) is None

@@ -6,8 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from stayscope.plans import incremental, star
-from stayscope.sources.landed import read_table, read_tables
+from stayscope.plans.refresh import refresh_warehouse
+from stayscope.plans.warehouse import Warehouse
+from stayscope.sources.landed import Snapshot, read_table, read_tables
+from stayscope.sources.layers import LayeredTable, newest_layer
 from stayscope.sources.scratch import materialize, scratch_scope, shared_folder
+from stayscope.sources.storage import Location
 from stayscope.sources.tables import Table
 from tests.support import rows_of
 
@@ -47,28 +51,64 @@ def test_keyed_append_never_updates_and_always_adds_null_keys(table, batch):
     ]
 
 
-def test_merge_inserts_updates_and_deletes_in_touched_partitions_only(table, batch):
-    table.replace(batch((1, "old", "a"), (2, "old", "b/%: é"), (3, "old", "c")))
-    untouched = set(Path(table.path, "part=c").iterdir())
-    table.merge(batch((1, "new", "a"), (4, "new", "a"), (2, None, "b/%: é")), ["key"], F.col("value").isNotNull())
-    assert rows_of(table.read()) == [(1, "new", "a"), (3, "old", "c"), (4, "new", "a")]
-    assert set(Path(table.path, "part=c").iterdir()) == untouched
+@pytest.fixture
+def layered(spark, tmp_path):
+    def settle(rows):
+        return newest_layer(["key"])(rows).dropna(subset="value")
 
+    return LayeredTable(spark, str(tmp_path / "layered"), COLUMNS, settle, partition="part")
+
+
+def data_files(path) -> dict[Path, int]:
+    return {file: file.stat().st_mtime_ns for file in Path(path).rglob("*.parquet")}
+
+
+def stop(*_):
+    raise InterruptedError
+
+
+def test_emptying_many_partitions_takes_no_more_jobs_than_emptying_one(spark, table, batch):
+    def jobs_to_empty(parts):
+        spark.sparkContext.setJobGroup(group := f"emptying {len(parts)}", "")
+        table.replace_partitions(batch((0, "new", "a")), batch(*((0, None, part) for part in parts)))
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    names = ["b/%: é", *(f"p{number}" for number in range(6))]
+    table.replace(batch(*((1, "old", part) for part in ("a", "stays", *names))))
+    untouched = data_files(f"{table.path}/part=stays")
+    assert jobs_to_empty(names[:1]) == jobs_to_empty(names[1:])
+    assert rows_of(table.read()) == [(0, "new", "a"), (1, "old", "stays")]
+    assert data_files(f"{table.path}/part=stays") == untouched
 
-@pytest.mark.parametrize(("next_change", "first_value"), [((1, "new", "a"), "new"), ((3, "old", "b"), "old")])
-def test_merge_that_stops_with_a_partition_cleared_loses_nothing(table, batch, monkeypatch, next_change, first_value):
-    table.replace(batch((1, "old", "a"), (2, "only here", "a"), (3, "old", "b")))
 
-    def stop_in_mid_overwrite(*_):
-        batch().drop("part").write.mode("overwrite").parquet(f"{table.path}/part=a")
-        raise InterruptedError
+def test_a_merge_inserts_updates_and_deletes_without_touching_or_copying_stored_files(layered, batch):
+    layered.replace(batch((1, "old", "a"), (2, "old", "b/%: é"), (3, "old", "c")))
+    before = data_files(layered.path)
+    layered.add(batch((1, "new", "a"), (4, "new", "a"), (2, None, "b/%: é")).coalesce(1))
+    assert rows_of(layered.read()) == [(1, "new", "a"), (3, "old", "c"), (4, "new", "a")]
+    after = data_files(layered.path)
+    assert before.items() <= after.items() and len(after) == len(before) + 2
 
+
+@pytest.mark.parametrize("step", ["add", "replace"])
+@pytest.mark.parametrize(("next_change", "first_value"), [((1, "new", "a"), "new"), ((3, "old", "b"), "old")])
+def test_a_merge_or_compaction_that_stops_loses_nothing(layered, batch, monkeypatch, step, next_change, first_value):
+    rows = [(1, "old", "a"), (2, "only here", "a"), (3, "old", "b")]
+    layered.replace(batch(*rows))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Table, "replace_partitions", stop_in_mid_overwrite)
-        table.merge(batch((1, "new", "a")), ["key"])
-    assert table.read_partitions(["a"]).isEmpty()
-    table.merge(batch(next_change), ["key"])
-    assert rows_of(table.read()) == [(1, first_value, "a"), (2, "only here", "a"), (3, "old", "b")]
+        patch.setattr(Location, "write_text", stop)
+        getattr(layered, step)(batch((1, "new", "a")))
+    assert rows_of(layered.read()) == rows
+    layered.add(batch(next_change))
+    assert rows_of(layered.read()) == [(1, first_value, "a"), *rows[1:]]
+
+
+def test_compaction_keeps_the_layers_few_and_the_rows_right(layered, batch, monkeypatch):
+    monkeypatch.setattr("stayscope.sources.layers.MIN_LAYERS_TO_COMPACT", 2)
+    for number in range(8):
+        layered.add(batch((number % 3, None if number == 5 else str(number), "a")))
+    assert rows_of(layered.read(), "key", "value") == [(0, "6"), (1, "7")]
+    assert len(list(Path(layered.path).glob("*/layer=*"))) <= 6
 
 
 def test_freshest_nights_ignore_batch_order_and_repeats(spark, awkward_dir, tmp_path, expected_rows):
@@ -86,18 +126,45 @@ def test_listing_history_slots_in_a_late_snapshot(spark, awkward_dir, tmp_path,
     history = incremental.ListingHistory(spark, str(tmp_path))
     for rows in (updates.where(~late), updates.where(late), updates.where(late)):
         history.load(rows)
-    assert rows_of(history.versions.read().drop("bucket")) == expected_rows("listing_history")
+    assert rows_of(history.versions.read()) == expected_rows("listing_history")
 
 
-def test_refreshing_cities_twice_changes_nothing(spark, awkward_dir, tmp_path, expected_rows):
+@pytest.mark.parametrize("batches", [[(1, 2, 5), (1, 2, 5)], [(1,), (2,), (5,)], [(5,), (1,), (2,), (1,)]])
+def test_cities_end_the_same_in_any_batches_and_order(spark, awkward_dir, tmp_path, expected_rows, batches):
     listings, updates = read_tables(spark, awkward_dir, "raw_listings", "listing_updates")
     stored = incremental.CityListings(spark, str(tmp_path))
     stored.start_from(listings)
-    stored.refresh(updates)
-    stored.refresh(updates)
+    for numbers in batches:
+        stored.refresh(updates.where(F.col("batch_no").isin(*numbers)))
     assert rows_of(stored.table.read()) == expected_rows("replace_city_listings")
 
 
+def test_a_warehouse_refresh_survives_a_stop_and_ignores_older_snapshots(
+    spark, awkward_dir, tmp_path, monkeypatch, expected_rows
+):
+    landed, folder = Snapshot.read(spark, awkward_dir), str(tmp_path)
+    updates = read_tables(spark, awkward_dir, "listing_updates", "calendar_updates")
+    Warehouse(spark, folder).load(landed)
+    replace_partitions = Table.replace_partitions
+
+    def stop_with_cities_cleared(table, rows, cities):
+        replace_partitions(table, table.no_rows(), cities)
+        stop()
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "replace_partitions", stop_with_cities_cleared)
+        refresh_warehouse(*updates, landed, Warehouse(spark, folder))
+    report = refresh_warehouse(*updates, landed, Warehouse(spark, folder))
+    expected = [(name, city, after) for name, city, *_, after in expected_rows("warehouse_refresh")]
+    assert rows_of(report, "table_name", "city", "rows_after") == expected
+
+    files = [data_files(table.path) for table in Warehouse(spark, folder).tables.values()]
+    older = (rows.where(F.day("snapshot_date") == 8) for rows in updates)
+    report = refresh_warehouse(*older, landed, Warehouse(spark, folder))
+    assert set(rows_of(report, "rows_removed", "rows_added")) == {(0, 0)}
+    assert [data_files(table.path) for table in Warehouse(spark, folder).tables.values()] == files
+
+
 def test_scratch_lies_in_the_shared_folder_and_ends_with_its_scope(spark):
     with scratch_scope(spark):
         (file,) = materialize(spark.range(3, numPartitions=1)).inputFiles()

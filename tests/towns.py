@@ -18,7 +18,7 @@ from stayscope.plans.landing import (
     REVIEWS_FILE,
 )
 
-_FIELD = re.compile(r'(?:"((?:[^"]|"")*)"|([^",\r\n][^,\r\n]*|))(,|\r?\n|\Z)')
+_FIELD = re.compile(r'(?:"((?:[^"]|"")*+)")?+([^",\r\n][^,\r\n]*|)(,|\r?\n|\Z)')
 
 
 def _split(text: str) -> list[list[str]]:
@@ -28,9 +28,9 @@ def _split(text: str) -> list[list[str]]:
         if not match:
             raise ValueError("open quote")
         quoted, plain, end = match.groups()
-        record.append(plain if quoted is None else quoted.replace('""', '"'))
+        record.append((quoted or "").replace('""', '"') + plain)
         if end != ",":
-            is_empty_line = len(record) == 1 and plain == ""
+            is_empty_line = len(record) == 1 and (quoted, plain) == (None, "")
             records, record = records if is_empty_line else [*records, record], []
         place = match.end()
     return records
