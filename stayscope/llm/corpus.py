@@ -1,9 +1,15 @@
 """Identify the rows of a corpus, and apply decisions about them to the corpus itself."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayscope.operators.lookups import lookup_table
+from stayscope.operators.ordered import count_before
+
+# A row that is repeated more often than this is spread over several tasks.
+REPEATS_PER_TASK = 10_000
 
 _UNIT = 1 << 53
 
@@ -31,6 +37,19 @@ def quotient(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
+def count_before_in_draw(rows: DataFrame, key: str, largest_group: int, weight: str | None = None) -> DataFrame:
+    """Add ``rows_before``, the rows or their ``weight`` ahead of each row when its ``key``'s group is shuffled.
+
+    ``rows`` is stored, with a hash ``draw`` that fixes the order and a unique ``number`` that only settles
+    ties. A group is dealt into lanes, so that no task sorts much more than the square root of its size.
+    """
+    lanes = F.lit(math.isqrt(largest_group) + 1)
+    crowded = rows.groupBy("draw").agg((F.count("*") > REPEATS_PER_TASK).alias("crowded")).where("crowded")
+    own_lanes = F.when(F.col("crowded"), F.struct("draw", F.pmod(F.xxhash64("number"), lanes)))
+    lane = F.struct(F.pmod("draw", lanes), own_lanes)
+    return count_before(rows.join(lookup_table(crowded), "draw", "left"), [key], lane, ["draw", "number"], weight)
+
+
 def _repeated(rows: DataFrame, times: Column) -> DataFrame:
     return rows.select("row", F.explode(F.array_repeat(F.lit(0), times.cast("int")))).select("row.*")
 
@@ -50,4 +69,7 @@ def with_multiplicities(documents: DataFrame, key: Column, wanted: DataFrame) ->
     if uneven.isEmpty():
         return evenly
     one_row = F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row")
-    return evenly.union(_repeated(keyed.join(uneven, "key").groupBy("key", "extra").agg(one_row), F.col("extra")))
+    models = keyed.join(uneven, "key").groupBy("key", "extra").agg(one_row)
+    left = F.explode(F.sequence("extra", F.lit(1), F.lit(-REPEATS_PER_TASK)))
+    shares = models.withColumn("left", left).repartition("key", "left")
+    return evenly.union(_repeated(shares, F.least("left", F.lit(REPEATS_PER_TASK))))

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayscope.llm.corpus import quotient, row_key, whole_text, with_multiplicities
+from stayscope.llm.corpus import count_before_in_draw, quotient, row_key, whole_text, with_multiplicities
 from stayscope.operators.lookups import broadcast_if_small, lookup_table
 from stayscope.operators.ordered import count_before
 from stayscope.sources.scratch import materialize
@@ -147,7 +147,8 @@ def plan_mix(
     """
     origin = F.struct(F.col("source").cast("string").alias("source")).alias("origin")
     size = F.regexp_count(whole_text(), F.lit(WORD)).cast("bigint")
-    sizes = materialize(documents.select(row_key("source").alias("key"), origin, size.alias("size")))
+    number = F.monotonically_increasing_id().alias("number")
+    sizes = materialize(documents.select(row_key("source").alias("key"), origin, size.alias("size"), number))
 
     known = weights.where("weight > 0").groupBy(origin).agg(F.max(F.col("weight").cast("double")).alias("weight"))
     totals = sizes.groupBy("origin").agg(F.sum("size").alias("source_size"), F.count("*").alias("rows"))
@@ -157,9 +158,7 @@ def plan_mix(
     blocks = quotient(quota + block_words - 1, block_words)
     sources = _with_targets(sources, share * word_count, max_epochs).withColumns({"quota": quota, "blocks": blocks})
 
-    shuffled = sizes.withColumn("draw", F.xxhash64("key", F.lit(seed)))
-    lane = F.pmod("draw", F.lit(math.isqrt(row_count) + 1))
-    placed = count_before(shuffled, ["origin"], lane, ["draw", "key"], weight="size")
+    placed = count_before_in_draw(sizes.withColumn("draw", F.xxhash64("key", F.lit(seed))), "origin", row_count, "size")
     placed = placed.select("key", "origin", "size", F.col("rows_before").alias("position"))
     plans = broadcast_if_small(sources.select("origin", "source_size", "target", "quota"))
     streams = materialize(placed.join(plans, "origin"))

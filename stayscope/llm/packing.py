@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayscope.llm.batches import over_texts
+from stayscope.llm.corpus import count_before_in_draw
 from stayscope.llm.pack_plan import plan_sequences
 from stayscope.llm.tokens import ID_BYTES, BulkTokenizer, packed_ids
 from stayscope.operators.lookups import lookup_table
-from stayscope.operators.ordered import count_before
 from stayscope.sources.scratch import materialize
 
 _PIECE = pa.struct({"start": pa.int64(), "length": pa.int64(), "doc_tokens": pa.int64(), "ids": pa.binary()})
@@ -71,8 +71,7 @@ def pack_pieces(pieces: DataFrame, window: int) -> DataFrame:
     def sequence_of(lengths: pa.Array, ranks: pa.Array) -> pa.Array:
         return pa.array(plan.sequence_of(lengths.to_numpy(), ranks.to_numpy()))
 
-    lane = F.pmod("draw", F.lit(int(np.sqrt(histogram.max())) + 1))
-    ranked = count_before(narrow, ["length"], lane, ["draw", "number"])
+    ranked = count_before_in_draw(narrow, "length", int(histogram.max()))
     assigned = ranked.withColumn("sequence_id", sequence_of("length", "rows_before"))
     so_far = F.sum("length").over(Window.partitionBy("sequence_id").orderBy(F.desc("length"), "rows_before"))
     places = lookup_table(assigned.select("number", "sequence_id", (so_far - F.col("length")).alias("offset")))

@@ -66,3 +66,9 @@ def test_odd_rows_are_documents_and_unweighted_sources_give_nothing(spark):
     assert rows_of(mix.usage(), "doc_id", "size", "taken") == in_order(expected)
     repeated = [row for row, count in zip(ODD_ROWS, times) for _ in range(count)]
     assert rows_of(mix.apply(documents), "doc_id", "text", "source") == in_order(repeated)
+
+
+def test_a_row_that_fills_its_source_is_spread_and_thinned_out(spark, monkeypatch):
+    monkeypatch.setattr("stayscope.llm.corpus.REPEATS_PER_TASK", 7)
+    documents = corpus(spark, [(1, "same words", "b")] * 500 + [(2 + at, "other words", "a") for at in range(200)])
+    assert rows_of(planned(documents).apply(documents).groupBy("source").count()) == [("a", 500), ("b", 200)]
