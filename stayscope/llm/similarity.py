@@ -20,6 +20,7 @@ from stayscope.llm.corpus import uniform
 from stayscope.llm.tiles import GROUP_KEY, Group, in_groups, map_groups
 from stayscope.llm.words import ShingleSets
 from stayscope.operators.components import connected_components
+from stayscope.operators.keys import first_row
 from stayscope.operators.lookups import lookup_table
 from stayscope.session import concurrently
 from stayscope.sources.scratch import materialize
@@ -110,17 +111,17 @@ def similarity_classes(
 ) -> DataFrame:
     """Map each linked ``node`` to the ``root`` of its class; roots and unlinked nodes have no row.
 
-    ``nodes`` is stored and has a row per text with a non-empty shingle set: the set's digest as
-    ``node``, its ``size`` and its ``bands``. ``with_text`` turns some of those rows into ``node`` and
-    ``text``. If there is a ``screen``, it also gives a ``sketch``, from which ``screen`` tells the rows
-    of a group whose texts are worth fetching.
+    ``nodes`` is stored and has a row per text with a non-empty shingle set: its document's ``key``,
+    the set's digest as ``node``, its ``size`` and its ``bands``. ``with_text`` turns some of those rows
+    into ``node`` and ``text``. If there is a ``screen``, it also gives a ``sketch``, from which
+    ``screen`` tells the rows of a group whose texts are worth fetching.
     """
     collisions = _collisions(nodes)
     link = partial(_exact_links, shingle_words, Fraction(threshold).limit_denominator(1_000_000))
 
     def fetch() -> DataFrame:
         colliding = nodes.join(lookup_table(collisions.select("node").distinct()), "node", "left_semi")
-        return materialize(with_text(colliding.dropDuplicates(["node"])))
+        return materialize(with_text(first_row(colliding.drop("bands"), ["node"], ["key"])))
 
     candidates, stars = concurrently(nodes.sparkSession, fetch, lambda: _grouped(_stars(collisions)))
 
