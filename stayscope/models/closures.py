@@ -1,18 +1,17 @@
 """Tell nights that guests booked from nights that hosts closed.
 
-A calendar marks both as unavailable, and no source labels them. Each unbroken stretch of
-unavailable nights is therefore taken as booked unless one of these signs, in this order, says
+A calendar marks both as unavailable, and few hosts ever say which was which. Each unbroken stretch
+of unavailable nights is therefore taken as booked unless one of these signs, in this order, says
 that the host closed it:
 
 - ``never_open``: a calendar of four weeks or more without one open night, now or in a later snapshot.
+- ``too_short``: between two open nights, and shorter than the listing's minimum stay.
 - ``reopened``: longer than a typical stay, which may simply be cancelled, and mostly open again in later snapshots.
 - ``dormant``: a week or more, at a listing with no review in a year and no night seen being taken.
   A listing that was never reviewed counts too, unless its host joined within that year.
-- ``too_long``: four weeks or more, and far longer than the listing's other stretches make likely.
+- ``too_long``: the calendar's last four weeks or more, which hosts often have not opened yet.
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,9 +25,8 @@ LONG_STRETCH_NIGHTS = 28
 DORMANT_STRETCH_NIGHTS = 7
 DORMANT_AFTER_DAYS = 365
 TYPICAL_STAY_NIGHTS = 3
-UNLIKELY = 0.01
 
-REASONS = ("never_open", "reopened", "dormant", "too_long")
+REASONS = ("never_open", "too_short", "reopened", "dormant", "too_long")
 _SPAN = [*CITY_LISTING, "span"]
 
 
@@ -61,15 +59,12 @@ def _stretches(states: DataFrame) -> DataFrame:
     stretch = F.col("open_before") + F.bit_count(both(is_open, day_sets.days_before(run)))
     runs = day_sets.split_runs(spans, other_days(is_open))
     runs = runs.withColumns({"stretch": stretch, "run": both(run, F.col("closed"))})
-    stretches = runs.groupBy(*CITY_LISTING, "open_nights", "taken_nights", "first_date", "stretch").agg(
+    return runs.groupBy(*CITY_LISTING, "open_nights", "taken_nights", "first_date", "stretch").agg(
         F.min(day_sets.first_date(run)).alias("start_date"),
         F.max(day_sets.last_date(run)).alias("end_date"),
         F.sum(F.bit_count(run)).alias("nights"),
         F.sum(F.bit_count(both(run, F.col("open_later")))).alias("reopened_nights"),
     )
-    return stretches.withColumns(
-        {"closed_nights": F.sum("nights").over(listing), "stretches": F.count_if(F.col("nights") > 0).over(listing)}
-    )
 
 
 def _listing_evidence(listings: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -94,15 +89,13 @@ def _reason() -> Column:
     nights = F.col("nights")
     is_long = nights >= LONG_STRETCH_NIGHTS
     unreviewed = F.datediff("first_date", "quiet_since") > DORMANT_AFTER_DAYS
-    # Back-to-back stays make stretch lengths about exponential around the mean of the other stretches.
-    others = F.try_divide(F.col("closed_nights") - nights, F.col("stretches") - 1)
-    beyond_one_stay = nights - F.greatest("minimum_stay", F.lit(1))
-    unlikely = beyond_one_stay > -math.log(UNLIKELY) * F.greatest(others, F.lit(TYPICAL_STAY_NIGHTS))
+    is_first, is_last = F.col("stretch") == 0, F.col("stretch") == F.col("open_nights")
     return (
         F.when(is_long & (F.col("open_nights") + F.col("reopened_nights") == 0), "never_open")
+        .when(~is_first & ~is_last & (F.datediff("end_date", "start_date") + 1 < F.col("minimum_stay")), "too_short")
         .when((nights > TYPICAL_STAY_NIGHTS) & (2 * F.col("reopened_nights") > nights), "reopened")
         .when(unreviewed & (F.col("taken_nights") == 0) & (nights >= DORMANT_STRETCH_NIGHTS), "dormant")
-        .when(is_long & unlikely, "too_long")
+        .when(is_long & is_last, "too_long")
     )
 
 

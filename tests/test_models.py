@@ -217,13 +217,14 @@ def test_each_sign_of_a_closed_calendar_is_recognised(spark):
             1: "#" * 20 + "?" + "#" * 20,
             2: ".####..##.",
             3: ".##.########.",
-            4: ".##.###." + "#" * 40 + ".",
+            4: ".##.###.." + "#" * 40,
             5: ".##.########.",
             6: ".##.########.",
             7: "." + "#" * 35 + ".",
             8: ".########.",
             9: ".########.",
             10: ".###.",
+            11: "#.##.###.#",
         }
     )
     superseded = nights({0: "." * 12, 2: "#####"}).withColumn("snapshot_date", F.lit(date(2026, 2, 1)))
@@ -231,18 +232,28 @@ def test_each_sign_of_a_closed_calendar_is_recognised(spark):
     updates = superseded.union(latest.select("*", F.lit(date(2026, 3, 1))))
     stale, active = {"last_review": "2024-01-01"}, {"last_review": "2026-01-01"}
     monthly, never_reviewed, new = active | {"minimum_nights": "30"}, {}, {"host_since": "2026-01-01"}
-    listings = raw_listings(spark, [{}, {}, {}, stale, active, stale, stale, monthly, never_reviewed, new])
+    described = [{}, {}, {}, stale, active, stale, stale, monthly, never_reviewed, new]
+    listings = raw_listings(spark, [*described, {}, {"minimum_nights": "3"}])
     reviews = spark.createDataFrame([("A", 6, "2026-02-01")], "city string, listing_id bigint, date string")
 
     blocked = closures.blocked_stretches(listings, calendar, updates, reviews)
     assert rows_of(blocked, "listing_id", "nights", "reason") == [
         (1, 40, "never_open"), (2, 4, "reopened"), (3, 8, "dormant"), (4, 40, "too_long"), (8, 8, "dormant"),
+        (11, 2, "too_short"),
     ]
     summary = closures.booked_or_blocked(listings, calendar, updates, reviews).where("listing_id IN (1, 4)")
     shown = "listing_id", "open_nights", "booked_nights", "blocked_nights", "corrected_occupancy_pct"
     assert rows_of(summary, *shown) == [(1, 0, 0, 40, None), (4, 4, 5, 40, 500 / 9)]
 
 
+def test_nights_judged_blocked_are_mostly_those_that_hosts_report_as_blocked(spark, large_sample_dir):
+    reports = read_table(spark, large_sample_dir, "night_reports").where(F.col("reason").isin("booked", "blocked"))
+    reports = reports.select("city", "listing_id", parse_date("date").alias("date"), F.col("reason").alias("said"))
+    judged = reports.join(queries.blocked_stretches(spark, large_sample_dir), ["city", "listing_id"])
+    said = dict(rows_of(judged.where("date BETWEEN start_date AND end_date").groupBy("said").count()))
+    assert said["blocked"] > 2 * said["booked"] and said["blocked"] > reports.where("said = 'blocked'").count() / 2
+
+
 def test_booked_and_blocked_nights_add_up_to_the_unavailable_ones(spark, awkward_dir):
     statement = """SELECT city, listing_id, count(DISTINCT date), count(DISTINCT date) FILTER (NOT available)
         FROM nights WHERE listing_id IS NOT NULL AND date IS NOT NULL AND available IS NOT NULL GROUP BY ALL"""
