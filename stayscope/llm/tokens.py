@@ -3,7 +3,7 @@
 import os
 from array import array
 from collections.abc import Iterable
-from itertools import chain, filterfalse
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -12,7 +12,9 @@ from tokenizers import Tokenizer
 ID_BYTES = 4
 MAX_KNOWN_WORDS = 500_000
 
-_PROBE = b"It's  a Plain\ttest: DON'T stop... (see\x0bpage\x0c12b),\r\nna\xc3\xafve \xc3\x89t\xc3\xa9!! a-b 'll x_y $5"
+_PROBE = "It's  a Plain\ttest: DON'T stop... (see\x0bpage\x0c12b),\r\nnaïve Été!! aβя a-b 'll x_y $5"
+# Latin, Greek and Cyrillic, whose letters Unicode normalisation never merges with each other.
+_ALPHABETS = range(0x61, 0x530)
 # The first bytes of U+0300 to U+037F. Whether such a mark merges with a letter can depend on the letter's case.
 _COMBINING_MARKS = (b"\xcc", b"\xcd")
 
@@ -37,6 +39,42 @@ def _simplified(lower: bytes) -> bytes:
     return b" ".join([lower[start:end] for start, end in zip(cuts, cuts[1:])])
 
 
+def _spellings(tokenizer: Tokenizer) -> dict[str, str]:
+    """How the tokenizer hands each small letter inside a word to its model."""
+    if not (tokenizer.normalizer and tokenizer.pre_tokenizer):
+        return {}
+    spellings, normalize, split = {}, tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
+    for letter in filter(lambda one: one.isalpha() and one.islower(), map(chr, _ALPHABETS)):
+        (piece, _), *others = split(normalize(f"a{letter}a"))
+        if not others and piece[0] == piece[-1] == "a":
+            spellings[letter] = piece[1:-1]
+    return spellings
+
+
+class _WordIds(dict):
+    """The ids of the words seen so far. A new word of small letters goes straight to the tokenizer's model."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        spellings = _spellings(tokenizer)
+        self.added = {token.content for token in tokenizer.get_added_tokens_decoder().values()}
+        self._letters = set() if any(map(str.isalpha, self.added)) else set(spellings)
+        self._spellings = str.maketrans(spellings)
+        self._merge, self._encode = tokenizer.model.tokenize, tokenizer.encode
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode(errors="replace")
+        if self._letters.issuperset(text):
+            ids = [token.id for token in self._merge(text.translate(self._spellings))]
+        else:
+            ids = self._encode(text, add_special_tokens=False).ids
+        if len(self) >= MAX_KNOWN_WORDS:
+            # Common words come early, so the later half is the one to forget.
+            for rare in list(islice(self, MAX_KNOWN_WORDS // 2, None)):
+                del self[rare]
+        return self.setdefault(word, packed_ids(ids))
+
+
 class BulkTokenizer:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
@@ -51,10 +89,9 @@ class BulkTokenizer:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        self._delicate = {*_COMBINING_MARKS, *(token.content.encode().lower() for token in added)}
-        self._known: dict[bytes, bytes] = {}
-        self._is_wordwise = self._by_words([_PROBE]) == self._whole([_PROBE])
+        self._word_ids = _WordIds(self._tokenizer)
+        self._delicate = {*_COMBINING_MARKS, *(token.encode().lower() for token in self._word_ids.added)}
+        self._is_wordwise = [self._by_words(_PROBE.encode())] == self._whole([_PROBE.encode()])
 
     @classmethod
     def from_file(cls, path: str) -> "BulkTokenizer":
@@ -66,25 +103,13 @@ class BulkTokenizer:
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ``packed_ids`` of each UTF-8 text."""
-        return self._by_words(texts) if self._is_wordwise else self._whole(texts)
+        return list(map(self._by_words, texts)) if self._is_wordwise else self._whole(texts)
 
     def _whole(self, texts: list[bytes]) -> list[bytes]:
         decoded = [text.decode(errors="replace") for text in texts]
         return [packed_ids(found.ids) for found in self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)]
 
-    def _words(self, text: bytes) -> list[bytes]:
+    def _by_words(self, text: bytes) -> bytes:
         lower = text.lower()
-        return (text if any(part in lower for part in self._delicate) else _simplified(lower)).split()
-
-    def _by_words(self, texts: list[bytes]) -> list[bytes]:
-        if len(self._known) > MAX_KNOWN_WORDS:
-            self._known.clear()
-        split = [self._words(text) for text in texts]
-        merge, unusual = self._tokenizer.model.tokenize, []
-        for word in set(filterfalse(self._known.__contains__, chain.from_iterable(split))):
-            if word.isalpha() and word.islower() and word not in self._delicate:
-                self._known[word] = packed_ids([token.id for token in merge(word.decode())])
-            else:
-                unusual.append(word)
-        self._known.update(zip(unusual, self._whole(unusual)))
-        return [b"".join(map(self._known.__getitem__, words)) for words in split]
+        words = (text if any(part in lower for part in self._delicate) else _simplified(lower)).split()
+        return b"".join(map(self._word_ids.__getitem__, words))

@@ -82,3 +82,10 @@ def test_documents_come_back_whole_from_their_sequences(spark):
 def test_pieces_longer_than_the_window_are_refused(spark):
     with pytest.raises(ValueError, match="1 to 8 tokens"):
         pack_pieces(spark.sql("SELECT 1 AS doc_id, 0 AS start, 9 AS length"), 8)
+
+
+def test_forgetting_known_words_changes_no_ids(monkeypatch):
+    monkeypatch.setattr("stayscope.llm.tokens.MAX_KNOWN_WORDS", 10)
+    path, text = tokenizer_file(TOKENIZER), prose(500, 0)
+    (ids,) = BulkTokenizer.from_file(path).encode([text.encode()])
+    assert unpacked(ids) == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
