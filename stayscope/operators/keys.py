@@ -71,6 +71,12 @@ def _drop_masked(rows: DataFrame, masks: DataFrame, keys: Sequence[str]) -> Data
     return packed.join(lookup_table(masks), slot, "left").where(unmasked).select(*rows.columns)
 
 
+def held_earlier(mask: Column, slot: Sequence[str], source: str) -> Column:
+    """The keys of a slot's ``mask`` that a lower ``source`` holds too, given one row per slot and source."""
+    earlier = Window.partitionBy(*slot).orderBy(source).rowsBetween(Window.unboundedPreceding, -1)
+    return both(mask, F.bit_or(mask).over(earlier))
+
+
 def first_source_wins(rows: DataFrame, keys: Sequence[str], source: str = "source_ord") -> DataFrame:
     """For each key keep all rows of the lowest ``source`` that has it; rows with a null in the key stay.
 
@@ -78,9 +84,7 @@ def first_source_wins(rows: DataFrame, keys: Sequence[str], source: str = "sourc
     the keys that a later source loses are looked up, so few rows, or none, are shuffled.
     """
     held = _held(rows, [*keys, source])
-    slot = held.drop(source, "_mask").columns
-    earlier = Window.partitionBy(*slot).orderBy(source).rowsBetween(Window.unboundedPreceding, -1)
-    lost = held.withColumn("_mask", both(F.col("_mask"), F.bit_or("_mask").over(earlier)))
+    lost = held.withColumn("_mask", held_earlier(F.col("_mask"), held.drop(source, "_mask").columns, source))
     return _drop_masked(rows, lost.where(F.col("_mask") != 0), [*keys, source])
 
 

@@ -40,8 +40,8 @@ def is_booked() -> Column:
     return F.col("available").eqNullSafe(False)
 
 
-def night_totals(nights: DataFrame, *keys: Column | str) -> DataFrame:
-    """Additive totals of typed nights, per listing ``id`` and any further keys.
+def night_totals(nights: DataFrame, *keys: Column | str, also: Sequence[Column] = ()) -> DataFrame:
+    """Additive totals of typed nights, and ``also`` other aggregates, per listing ``id`` and any further keys.
 
     Reports join listings to these totals instead of to the nights, so the largest table is reduced
     before it is shuffled. Spark computes only the totals that a report goes on to use.
@@ -55,6 +55,7 @@ def night_totals(nights: DataFrame, *keys: Column | str) -> DataFrame:
         F.count(paid).alias("positive_price_count"),
         F.sum(paid).alias("positive_price_sum"),
         F.coalesce(F.sum(F.when(is_booked(), paid)), F.lit(0.0)).alias("booked_revenue"),
+        *also,
     )
 
 

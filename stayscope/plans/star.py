@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayscope.functions.parsing import normalize_room_type, null_if_missing, parse_number
-from stayscope.operators.keys import first_row, first_source_wins
+from stayscope.operators.day_sets import both, with_day_bit
+from stayscope.operators.keys import first_row, first_source_wins, held_earlier
 from stayscope.operators.listings import host_attributes, keep_priced, resolve_drifted_columns
-from stayscope.operators.nights import NIGHT_KEY, type_nights
+from stayscope.operators.lookups import lookup_table
+from stayscope.operators.nights import NIGHT_KEY, night_totals, type_nights
 from stayscope.sources.records import with_absent_as_null
+from stayscope.sources.scratch import materialize
 
 LISTING_COLUMNS = {
     "id": "bigint",
@@ -71,3 +74,23 @@ def dim_neighbourhood(neighbourhoods: DataFrame) -> DataFrame:
 def fact_availability(calendar: DataFrame) -> DataFrame:
     """Every typed row of the first city that holds its listing and date, and all rows that lack either."""
     return first_source_wins(type_nights(calendar), NIGHT_KEY).select(*NIGHT_COLUMNS)
+
+
+def fact_totals(calendar: DataFrame, *totals: str) -> DataFrame:
+    """The named ``night_totals`` of ``fact_availability`` per listing ``id``, without building that table.
+
+    One pass gives each city's totals and set of days for every listing and span. Nights are looked at
+    again only for the spans of which an earlier city holds some days, but not all.
+    """
+    nights = with_day_bit(type_nights(calendar.dropna(subset="listing_id")))
+    spans = night_totals(nights, "source_ord", "span", also=[F.bit_or("bit").alias("days")])
+    lost = F.coalesce(held_earlier(F.col("days"), ["id", "span"], "source_ord"), F.lit(0))
+    spans = materialize(spans.select("id", "source_ord", "span", "days", lost.alias("lost"), *totals))
+
+    contested = spans.where("lost NOT IN (0, days)")
+    contested = contested.selectExpr("id AS listing_id", "source_ord", "span AS part", "lost")
+    # As a key of the join, the span would have every date parsed again rather than only the matches'.
+    won = (F.col("span") - F.col("part") == 0) & (both(F.col("bit"), F.col("lost")) == 0)
+    revisited = night_totals(nights.join(lookup_table(contested), ["listing_id", "source_ord"]).where(won))
+    parts = spans.where("lost = 0").select("id", *totals).union(revisited.select("id", *totals))
+    return parts.groupBy("id").agg(*(F.sum(name).alias(name) for name in totals))

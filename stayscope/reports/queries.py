@@ -1,5 +1,7 @@
 """The market reports as named queries over a folder of landed tables."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stayscope.operators.listings import REPORTING_DATE
@@ -10,18 +12,30 @@ from stayscope.sources.landed import read_table, read_tables
 from stayscope.sources.scratch import materialize
 
 
-def _listings_and_nights(spark: SparkSession, data_dir: str, sources: DataFrame | None = None) -> list[DataFrame]:
+def _price_totals(calendar: DataFrame) -> DataFrame:
+    return star.fact_totals(calendar, "total_nights", "price_count", "price_sum")
+
+
+def _booking_totals(calendar: DataFrame) -> DataFrame:
+    return star.fact_totals(calendar, "total_nights", "booked_nights")
+
+
+def _listings_and_nights(
+    spark: SparkSession, data_dir: str, sources: DataFrame | None = None, fact: Callable = star.fact_availability
+) -> list[DataFrame]:
     return concurrently(
         spark,
         lambda: star.dim_listing(read_table(spark, data_dir, "raw_listings"), sources),
-        lambda: star.fact_availability(read_table(spark, data_dir, "raw_calendar")),
+        lambda: fact(read_table(spark, data_dir, "raw_calendar")),
     )
 
 
-def _listings_hosts_and_nights(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+def _listings_hosts_and_nights(
+    spark: SparkSession, data_dir: str, fact: Callable = star.fact_availability
+) -> list[DataFrame]:
     (listings, nights), hosts = concurrently(
         spark,
-        lambda: _listings_and_nights(spark, data_dir),
+        lambda: _listings_and_nights(spark, data_dir, fact=fact),
         lambda: materialize(star.dim_host(read_table(spark, data_dir, "raw_listings"))),
     )
     return [listings, hosts, nights]
@@ -30,28 +44,28 @@ def _listings_hosts_and_nights(spark: SparkSession, data_dir: str) -> list[DataF
 def price_by_neighbourhood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the ten dearest neighbourhoods by mean nightly calendar price."""
     sources = read_table(spark, data_dir, "city_sources")
-    return standard.price_by_neighbourhood(*_listings_and_nights(spark, data_dir, sources))
+    return standard.price_by_neighbourhood(*_listings_and_nights(spark, data_dir, sources, _price_totals))
 
 
 def superhost_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the mean nightly price of superhosts' listings with that of other hosts."""
-    return standard.superhost_prices(*_listings_hosts_and_nights(spark, data_dir))
+    return standard.superhost_prices(*_listings_hosts_and_nights(spark, data_dir, _price_totals))
 
 
 def superhost_prices_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reproduce the earlier superhost report, which matched host ids to listing ids."""
-    return standard.superhost_prices(*_listings_hosts_and_nights(spark, data_dir), host_column="id")
+    return standard.superhost_prices(*_listings_hosts_and_nights(spark, data_dir, _price_totals), host_column="id")
 
 
 def occupancy_by_room_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the share of booked nights for each room type."""
-    return standard.occupancy_by_room_type(*_listings_and_nights(spark, data_dir))
+    return standard.occupancy_by_room_type(*_listings_and_nights(spark, data_dir, fact=_booking_totals))
 
 
 def top_neighbourhoods_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each city's ten dearest neighbourhoods."""
     sources = read_table(spark, data_dir, "city_sources")
-    return standard.top_neighbourhoods_per_city(*_listings_and_nights(spark, data_dir, sources))
+    return standard.top_neighbourhoods_per_city(*_listings_and_nights(spark, data_dir, sources, _price_totals))
 
 
 def market_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

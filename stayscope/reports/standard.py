@@ -22,8 +22,12 @@ def _listing_copies(listings: DataFrame, *traits: str) -> DataFrame:
 
 
 def listing_nights(listings: DataFrame, nights: DataFrame, *traits: str) -> DataFrame:
-    """Each distinct ``id`` and ``traits`` that has nights, with its ``copies`` and its night totals."""
-    return _listing_copies(listings, *traits).join(night_totals(nights), "id")
+    """Each distinct ``id`` and ``traits`` that has nights, with its ``copies`` and its night totals.
+
+    ``nights`` are fact rows, or their totals per listing ``id`` if those are at hand.
+    """
+    totals = nights if "id" in nights.columns else night_totals(nights)
+    return _listing_copies(listings, *traits).join(totals, "id")
 
 
 def _over_pairs(total: Column | str) -> Column:

@@ -122,7 +122,7 @@ def _plan_parts(records: CityRecords, block: Column, rows_per_part: int) -> tupl
     counts = records.rows.groupBy("city", block.alias("block")).count()
     counts = count_before(counts, ["city"], magnitude_block(F.col("block")), ["block"], weight="count")
     places = F.transform("header", lambda name: place_of(name, source_fields(records.rows))).alias("places")
-    layouts = records.headers.select("city", places, _csv_line(F.transform("header", _csv_field)).alias("header_line"))
+    layouts = records.headers.select("city", places)
     blocks = lookup_table(layouts.join(counts, "city", "left").fillna({"count": 1, "rows_before": 0, "group_size": 1}))
     total = blocks.agg(F.sum("count")).first()[0] or 0
     tasks = max(blocks.sparkSession.sparkContext.defaultParallelism, math.ceil(total / rows_per_part))
@@ -147,7 +147,8 @@ def write_city_csv(records: CityRecords, root: str, rows_per_part: int = ROWS_PE
     """
     block = F.shiftright("row_ord", max(rows_per_part // _BLOCKS_PER_PART, 1).bit_length() - 1)
     blocks, tasks = _plan_parts(records, block, rows_per_part)
-    header_lines = blocks.select("city", "task", F.col("header_line").alias("line")).distinct()
+    headers = records.headers.select("city", _csv_line(F.transform("header", _csv_field)).alias("line"))
+    header_lines = blocks.select("city", "task").distinct().join(headers, "city")
     texts = texts_of(source_fields(records.rows))
     values = F.transform(texts, lambda text: F.when(holds_value(text), _csv_field(text)))
     placed = records.rows.select("city", block.alias("block"), "row_ord", values.alias("values"))
