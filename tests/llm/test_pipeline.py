@@ -23,8 +23,15 @@ def outputs(spark, tmp_path_factory):
     labels = [*((row[0], 1) for row in GOOD[:60]), *((row[0], 0) for row in JUNK[:20]), (None, 1), (5, None)]
     folder = data_folder(spark, tmp_path_factory.mktemp("corpus"), [*GOOD, *JUNK, *COPIES, *ODD_ROWS], labels)
     stored = {"input": spark.read.parquet(f"{folder}/documents.parquet")}
-    for name, stage in corpus_pipeline.STAGES:
-        stored[name] = materialize(stage(spark, list(stored.values())[-1], folder))
+    with pytest.MonkeyPatch.context() as patch:
+        # Every join takes the path that it takes on a corpus too large for broadcasts.
+        patch.setattr("stayscope.operators.lookups.MAX_BROADCAST_BYTES", -1)
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+        try:
+            for name, stage in corpus_pipeline.STAGES:
+                stored[name] = materialize(stage(spark, list(stored.values())[-1], folder))
+        finally:
+            spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     return {name: table.collect() for name, table in stored.items()}
 
 
