@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -14,6 +14,8 @@ from stayscope.llm.corpus import whole_text
 # Small enough for a portion's temporary arrays to stay in the processor's cache.
 PORTION_BYTES = 512 << 10
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def portions(texts: pa.Array) -> Iterator[slice]:
     """Consecutive slices of non-null texts, each of at most ``PORTION_BYTES`` besides its last text."""
@@ -23,6 +25,12 @@ def portions(texts: pa.Array) -> Iterator[slice]:
     return map(slice, cuts, cuts[1:])
 
 
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Unless the session names a size, hand texts over 2 MB at a time; each batch is held several times over."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 4 * PORTION_BYTES)
+
+
 def over_texts(
     kernel: Callable[..., pa.Array], result_type: str | DataType, *more: Column, text: Column | None = None
 ) -> Column:
@@ -35,6 +43,7 @@ def over_texts(
         parts = ([column[portion].to_pylist() for column in columns] for portion in portions(columns[0]))
         return pa.concat_arrays([kernel(*part) for part in parts])
 
+    _prefer_small_batches(SparkSession.active())
     source = whole_text() if text is None else F.coalesce(text, F.lit(""))
     return F.arrow_udf(apply, result_type)(source.cast("binary"), *more)
 
