@@ -36,15 +36,17 @@ def over_texts(
 ) -> Column:
     """A column computed by ``kernel`` from a list of UTF-8 texts, and a list of values for each of ``more``.
 
-    The texts are those of the documents unless ``text`` gives others.
+    The texts are those of the documents unless ``text`` gives others. Nulls become empty texts inside
+    the task, so that bytes which another Python function computes can stay in the same worker.
     """
 
     def apply(*columns: pa.Array) -> pa.Array:
-        parts = ([column[portion].to_pylist() for column in columns] for portion in portions(columns[0]))
+        texts = columns[0].fill_null(b"") if columns[0].null_count else columns[0]
+        parts = ([column[portion].to_pylist() for column in (texts, *columns[1:])] for portion in portions(texts))
         return pa.concat_arrays([kernel(*part) for part in parts])
 
     _prefer_small_batches(SparkSession.active())
-    source = whole_text() if text is None else F.coalesce(text, F.lit(""))
+    source = whole_text() if text is None else text
     return F.arrow_udf(apply, result_type)(source.cast("binary"), *more)
 
 
