@@ -28,6 +28,10 @@ EVIDENCE = 3
 # A term must be this many times as frequent in toxic texts, with a G statistic of at least this much.
 MIN_LIFT = 12
 MIN_SIGNIFICANCE = 12
+# A text mentions a word beginning once for each different word that has it. So that no long text decides
+# alone, it counts for at most this many mentions, and this many toxic texts must agree.
+MAX_MENTIONS = 8
+MIN_TOXIC_HOLDERS = 2
 # At this weight of the length term, one doubtful word in a long text leaves it nearest to harmless examples.
 LENGTH_WEIGHT = 5.0
 
@@ -148,27 +152,28 @@ class ToxicityModel:
         return documents.withColumns({"score": verdict.score, "predicted": predicted, "evidence": verdict.evidence})
 
 
-def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many texts of each ``stratum`` hold each term, summed within a batch."""
+def _count_mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ``holders`` of each ``term`` among the texts of each ``stratum``, and their ``mentions``, by batch."""
+
+    def by_text(part: pa.RecordBatch) -> pa.Table:
+        words = Words.of([b" ".join(set(lower_letters(text).split())) for text in part["text"].to_pylist()])
+        texts, hashes = map(np.concatenate, zip(*_terms(words)))
+        _, once, forms = np.unique(hashes + texts, return_index=True, return_counts=True)
+        strata = part["stratum"].to_numpy()[texts[once]]
+        return pa.table({"term": hashes[once], "stratum": strata, "mentions": np.minimum(forms, MAX_MENTIONS)})
+
     for batch in batches:
-        held = defaultdict(list)
-        for portion in portions(batch["text"]):
-            words = Words.of([lower_letters(text) for text in batch["text"][portion].to_pylist()])
-            texts, hashes = map(np.concatenate, zip(*_terms(words)))
-            once = np.unique(hashes + texts, return_index=True)[1]
-            strata = batch["stratum"][portion].to_numpy()
-            for stratum in set(strata.tolist()):
-                held[stratum].append(hashes[once[strata[texts[once]] == stratum]])
-        for stratum, parts in held.items():
-            terms, holders = np.unique(np.concatenate(parts), return_counts=True)
-            yield pa.record_batch({"term": terms, "stratum": np.full(len(terms), stratum), "holders": holders})
+        counted = pa.concat_tables(by_text(batch[portion]) for portion in portions(batch["text"]))
+        groups = counted.group_by(["term", "stratum"], use_threads=False)
+        totals = groups.aggregate([("mentions", "count"), ("mentions", "sum")])
+        yield from totals.rename_columns({"mentions_count": "holders", "mentions_sum": "mentions"}).to_batches()
 
 
 def _rating(toxic: Column, clean: Column, toxic_texts: int, clean_texts: int) -> Column:
-    """A term's G statistic and its boost, from its holders; null if it does not point clearly to toxicity."""
+    """A term's G statistic and its boost, from its mentions; null if it does not point clearly to toxicity."""
     share = (toxic_texts + 1) / (toxic_texts + clean_texts + 2)
-    holders = F.greatest(toxic + clean, F.lit(1))
-    outcomes = (toxic, holders * share), (clean, holders * (1 - share))
+    mentions = F.greatest(toxic + clean, F.lit(1))
+    outcomes = (toxic, mentions * share), (clean, mentions * (1 - share))
     statistic = 2 * sum(seen * F.log(F.greatest(seen, F.lit(1)) / expected) for seen, expected in outcomes)
     is_telling = (toxic / share >= MIN_LIFT * clean / (1 - share)) & (statistic >= MIN_SIGNIFICANCE)
     return F.when(is_telling, F.struct(statistic.alias("statistic"), F.log1p(toxic / (clean + 1)).alias("boost")))
@@ -179,16 +184,24 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> tuple[np.ndarray, np.nd
     stratum = (F.col("label") * FOLDS + F.col("fold")).cast("bigint").alias("stratum")
     texts = sample.select(stratum, F.col("text").cast("binary"))
     sizes = dict(texts.groupBy("stratum").count().collect())
-    counts = texts.distinct().mapInArrow(_count_holders, "term bigint, stratum bigint, holders bigint")
-    sums = (F.expr(f"sum(if(stratum = {one}, holders, 0)) AS in_{one}") for one in range(2 * FOLDS))
-    holders = counts.groupBy("term").agg(*sums)
+    schema = "term bigint, stratum bigint, holders bigint, mentions bigint"
+    sums = (
+        F.expr(f"sum(if(stratum = {one}, {measure}, 0)) AS {measure}_{one}")
+        for measure in ("holders", "mentions")
+        for one in range(2 * FOLDS)
+    )
+    totals = texts.distinct().mapInArrow(_count_mentions, schema).groupBy("term").agg(*sums)
+
+    def total(measure: str, strata: list[int]) -> Column:
+        return sum(F.col(f"{measure}_{one}") for one in strata)
 
     def without(left_out: int) -> Column:
-        strata = [[label * FOLDS + fold for fold in range(FOLDS) if fold != left_out] for label in (1, 0)]
-        seen = (sum(F.col(f"in_{one}") for one in some) for some in strata)
-        return _rating(*seen, *(sum(sizes.get(one, 0) for one in some) for some in strata))
+        toxic, clean = ([label * FOLDS + fold for fold in range(FOLDS) if fold != left_out] for label in (1, 0))
+        text_counts = (sum(sizes.get(one, 0) for one in strata) for strata in (toxic, clean))
+        rating = _rating(total("mentions", toxic), total("mentions", clean), *text_counts)
+        return F.when(total("holders", toxic) >= MIN_TOXIC_HOLDERS, rating)
 
-    rated = holders.select("term", F.array(*map(without, range(FOLDS + 1))).alias("ratings"))
+    rated = totals.select("term", F.array(*map(without, range(FOLDS + 1))).alias("ratings"))
     best = rated.orderBy(F.array_max("ratings").desc_nulls_last(), "term").limit(max_terms).collect()
     chosen = sorted((term, [one.boost if one else 0.0 for one in ratings]) for term, ratings in best if any(ratings))
     boosts = np.array([by_fold for _, by_fold in chosen]).reshape(-1, FOLDS + 1)

@@ -83,6 +83,15 @@ def test_abuse_is_found_anywhere_in_a_text_with_its_evidence(spark):
     assert [row.predicted for row in others] == [0] * (1 + len(ODD_ROWS))
 
 
+def test_a_word_beginning_is_learned_from_its_forms_in_few_texts_but_not_from_one(spark):
+    # The insults are made up for the test.
+    endings = ["snarfed snarfs snarfing", "snarfer snarfy snarfle", "quiba quibe quibi quibo quibu quiby " * 9]
+    taught = [(number, " ".join([prose(80, number), *endings[number : number + 1]])) for number in range(20)]
+    labels = label_table(spark, [(number, int(number < len(endings))) for number in range(20)])
+    vocabulary = fit_toxicity_model(corpus(spark, taught), labels).vocabulary
+    assert [len(counts) > 1 for counts in vocabulary.count([b"snarfish", b"quiba"])] == [True, False]
+
+
 def test_quality_looks_at_the_whole_text(spark):
     def junk(words, seed):
         # Deliberately corrupted text, made up for the test.
