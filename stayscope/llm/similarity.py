@@ -2,8 +2,8 @@
 
 First every candidate is compared with one central text that it collides with. That takes linear
 work and joins up most of each group. Then the buckets that still hold several classes are searched
-in full, leaving out only the pairs that are connected already. So the classes are the same as if
-every colliding pair had been verified.
+in full, leaving out only the pairs that are connected already or that counts of shingles prove too
+different. So the classes are the same as if every colliding pair had been verified.
 """
 
 from collections.abc import Callable, Iterator
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from stayscope.llm.batches import bounds_of, ranges
 from stayscope.llm.corpus import uniform
+from stayscope.llm.crowds import thin_crowds
 from stayscope.llm.tiles import GROUP_KEY, Group, in_groups, map_groups
 from stayscope.llm.words import ShingleSets
 from stayscope.operators.components import connected_components
@@ -67,9 +68,10 @@ def _unsettled(collisions: DataFrame, classes: DataFrame) -> DataFrame:
     return members.join(lookup_table(distinct), "bucket").select("node", "size", "label", "bucket", passive)
 
 
-def _grouped(members: DataFrame) -> DataFrame:
+def _with_loads(members: DataFrame) -> DataFrame:
+    """Store the members, and add the share of a tile that each takes up."""
     load = F.least(F.lit(0.5), F.greatest(F.col("size") / TILE_SHINGLES, F.lit(1 / TILE_TEXTS)))
-    return in_groups(materialize(members).withColumn("load", load))
+    return materialize(members).withColumn("load", load)
 
 
 def _survivors(screen: Callable[[Group], np.ndarray], group: Group) -> Iterator[tuple]:
@@ -117,13 +119,14 @@ def similarity_classes(
     ``screen`` tells the rows of a group whose texts are worth fetching.
     """
     collisions = _collisions(nodes)
-    link = partial(_exact_links, shingle_words, Fraction(threshold).limit_denominator(1_000_000))
+    exact_threshold = Fraction(threshold).limit_denominator(1_000_000)
+    link = partial(_exact_links, shingle_words, exact_threshold)
 
     def fetch() -> DataFrame:
         colliding = nodes.join(lookup_table(collisions.select("node").distinct()), "node", "left_semi")
         return materialize(with_text(first_row(colliding.drop("bands"), ["node"], ["key"])))
 
-    candidates, stars = concurrently(nodes.sparkSession, fetch, lambda: _grouped(_stars(collisions)))
+    candidates, stars = concurrently(nodes.sparkSession, fetch, lambda: in_groups(_with_loads(_stars(collisions))))
 
     def verified(groups: DataFrame) -> DataFrame:
         if screen:
@@ -132,5 +135,6 @@ def similarity_classes(
         return map_groups(groups.join(candidates.select("node", "text"), "node"), link, "a binary, b binary")
 
     classes = connected_components(verified(stars))
-    further = materialize(verified(_grouped(_unsettled(collisions, classes))))
+    unsettled = thin_crowds(_with_loads(_unsettled(collisions, classes)), candidates, shingle_words, exact_threshold)
+    further = materialize(verified(in_groups(unsettled)))
     return classes if further.isEmpty() else connected_components(further.union(classes))
