@@ -12,7 +12,7 @@ from stayscope.operators.day_sets import both, with_day_bit
 from stayscope.operators.keys import first_row, first_source_wins, held_earlier
 from stayscope.operators.listings import host_attributes, keep_priced, resolve_drifted_columns
 from stayscope.operators.lookups import lookup_table
-from stayscope.operators.nights import NIGHT_KEY, night_totals, type_nights
+from stayscope.operators.nights import NIGHT_KEY, dated_nights, night_totals, type_nights
 from stayscope.sources.records import with_absent_as_null
 from stayscope.sources.scratch import materialize
 
@@ -89,8 +89,9 @@ def fact_totals(calendar: DataFrame, *totals: str) -> DataFrame:
 
     contested = spans.where("lost NOT IN (0, days)")
     contested = contested.selectExpr("id AS listing_id", "source_ord", "span AS part", "lost")
-    # As a key of the join, the span would have every date parsed again rather than only the matches'.
-    won = (F.col("span") - F.col("part") == 0) & (both(F.col("bit"), F.col("lost")) == 0)
-    revisited = night_totals(nights.join(lookup_table(contested), ["listing_id", "source_ord"]).where(won))
+    # The span is no key of the join, so that only the matches' dates are parsed again.
+    matches = with_day_bit(dated_nights(calendar.join(lookup_table(contested), ["listing_id", "source_ord"])))
+    won = (F.col("span") == F.col("part")) & (both(F.col("bit"), F.col("lost")) == 0)
+    revisited = night_totals(matches.where(won))
     parts = spans.where("lost = 0").select("id", *totals).union(revisited.select("id", *totals))
     return parts.groupBy("id").agg(*(F.sum(name).alias(name) for name in totals))
