@@ -12,7 +12,6 @@ from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,12 +56,15 @@ class CityRecords:
 
 
 def city_folders(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
-    """The ``city`` and ``folder`` of every folder under ``root`` named ``<prefix><city>``."""
-    uri = Location(spark, root).uri
-    names = [name for name in list_folders(uri) if name.startswith(prefix)]
-    cities = pa.array([unquote(name.removeprefix(prefix)) for name in names], pa.string())
-    folders = pa.array([f"{uri}/{name}" for name in names], pa.string())
-    return spark.createDataFrame(pa.table({"city": cities, "folder": folders}))
+    """The ``city`` and ``folder`` of every folder under ``root`` named ``<prefix><city>``, as a task lists them."""
+
+    def cities(parent: dict) -> Iterator[dict]:
+        for name in list_folders(parent["root"]):
+            if name.startswith(prefix):
+                yield {"city": unquote(name.removeprefix(prefix)), "folder": f"{parent['root']}/{name}"}
+
+    parent = spark.range(1, numPartitions=1).select(F.lit(Location(spark, root).uri).alias("root"))
+    return visit_files(parent, cities, "city string, folder string", tasks=1).drop("root")
 
 
 def _numbers_by_value(name: str) -> list[int | str]:

@@ -9,7 +9,6 @@ into columns. Typing and everything after it happens in Spark.
 
 import codecs
 import gzip
-import math
 import re
 import uuid
 import zlib
@@ -26,7 +25,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from stayscope.functions.parsing import MISSING_MARKERS
-from stayscope.sources.files import CLOCK_COLUMNS, clocked, open_file, save_file, spread, visit_files
+from stayscope.sources.files import CLOCK_COLUMNS, clocked, deal_by_bytes, open_file, save_file, visit_files
 from stayscope.sources.records import column_for
 from stayscope.sources.scratch import materialize, scratch_path
 
@@ -250,7 +249,4 @@ def read_csv(parts: DataFrame, names: Sequence[str], defaults: Mapping[str, str]
                     yield pa.table([*labels, numbers, *records.columns], schema=arrow_schema)
                     done += len(records)
 
-    tasks = math.ceil((parts.agg(F.sum("byte_count")).first()[0] or 0) / _TASK_BYTES)
-    # Spark would take the records to be as small as the list of parts, and broadcast them. An RDD has no size.
-    unsized = parts.sparkSession.createDataFrame(parts.rdd, parts.schema)
-    return spread(unsized, tasks).mapInArrow(lambda batches: _combined(tables(batches)), schema)
+    return deal_by_bytes(parts, _TASK_BYTES).mapInArrow(lambda batches: _combined(tables(batches)), schema)

@@ -5,18 +5,19 @@ Paths are absolute, as ``Location.uri`` gives them, and are opened through Arrow
 
 import errno
 import hashlib
+import math
 import re
 import time
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from datetime import datetime
-from itertools import groupby
+from itertools import groupby, islice
 from operator import itemgetter
 from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -25,6 +26,8 @@ _URI = re.compile(r"(?P<scheme>[a-z][a-z0-9]*):(?://(?P<authority>[^/]*))?(?P<pa
 _ARROW_SCHEMES = {"s3a": "s3"}
 _CONNECTIONS: dict[str, tuple[fs.FileSystem, str]] = {}
 _BAD_NAME_ERRORS = {errno.ENAMETOOLONG, errno.EINVAL, errno.EILSEQ, errno.EEXIST, errno.EISDIR, errno.ENOTDIR}
+_ROWS_PER_BATCH = 10_000
+_FILES_PER_LANE = 1_000_000
 
 # What ``clocked`` adds to a finding.
 CLOCK_COLUMNS = "started timestamp_ntz, seconds double"
@@ -112,13 +115,27 @@ def path_segment(name: Column) -> Column:
     return F.when(name == "", "%").when(name.isin(".", ".."), dots_encoded).otherwise(escaped)
 
 
-def spread(files: DataFrame, tasks: int = 0) -> DataFrame:
-    """Deal a list of files over all cores, or more ``tasks``; Spark would size tasks by the list, not the files."""
-    return files.repartition(max(tasks, files.sparkSession.sparkContext.defaultParallelism))
+def deal_by_bytes(files: DataFrame, task_bytes: int) -> DataFrame:
+    """Deal a stored list of files over all cores, or more tasks, so that each gets about the same ``byte_count``.
 
-
-def visit_files(files: DataFrame, visit: Callable[[dict], Iterable[dict]], findings: str = "") -> DataFrame:
-    """Call ``visit`` in a task for each row that describes a file or folder.
+    Spark would size tasks by the list, not the files. The list is cut into lanes that one task can
+    sort, and every task takes an equal stretch of each lane's bytes, about ``task_bytes`` at most in all.
+    """
+    file_count, byte_count = files.agg(F.count("*"), F.coalesce(F.sum("byte_count"), F.lit(0))).first()
+    tasks = max(files.sparkSession.sparkContext.defaultParallelism, math.ceil(byte_count / task_bytes))
+    lane = Window.partitionBy(F.pmod(F.xxhash64("path"), F.lit(file_count // _FILES_PER_LANE + 1)))
+    middle = F.sum("byte_count").over(lane.orderBy("path")) - F.col("byte_count") / 2
+    task = F.floor(tasks * middle / (F.sum("byte_count").over(lane) + 1)).cast("int")
+    dealt = files.withColumn("_task", task).repartitionById(tasks, F.col("_task")).drop("_task")
+    # Spark would take what is read from the files to be as small as their list, and broadcast it. An RDD has no
+    # size. It comes after the shuffle, which adaptive execution would otherwise measure to the same effect.
+    return files.sparkSession.createDataFrame(dealt.rdd, dealt.schema)
+
+
+def visit_files(
+    files: DataFrame, visit: Callable[[dict], Iterable[dict]], findings: str = "", tasks: int | None = None
+) -> DataFrame:
+    """Call ``visit`` for each row that describes a file or folder, in so many ``tasks`` or on all cores.
 
     Each dictionary that it yields holds the columns declared in ``findings`` and becomes an
     output row, next to the columns of the input row.
@@ -127,11 +144,12 @@ def visit_files(files: DataFrame, visit: Callable[[dict], Iterable[dict]], findi
     arrow_schema = to_arrow_schema(schema)
 
     def visit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [row | finding for row in batch.to_pylist() for finding in visit(row)]
-            yield pa.RecordBatch.from_pylist(found, arrow_schema)
+        found = (row | finding for batch in batches for row in batch.to_pylist() for finding in visit(row))
+        while some := list(islice(found, _ROWS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some, arrow_schema)
 
-    return spread(files).mapInArrow(visit_batches, schema)
+    dealt = files.repartition(tasks or files.sparkSession.sparkContext.defaultParallelism)
+    return dealt.mapInArrow(visit_batches, schema)
 
 
 def run_for_effect(rows: DataFrame) -> None:

@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BOOKKEEPING = ("city", "source_ord", "row_ord")
+# Spark cannot plan a table much wider than this.
+MAX_COLUMNS = 10_000
 
 _PLAIN_NAME = re.compile(r"[a-z][a-z0-9_]*")
 _ENCODED = "_field_"
@@ -60,5 +62,7 @@ def with_absent_as_null(records: DataFrame, names: Iterable[str]) -> DataFrame:
 def header_names(headers: DataFrame) -> list[str]:
     """The distinct names in the column ``header``, in file order: the schema of their common table."""
     names = headers.select(F.posexplode("header").alias("place", "name"))
-    places = names.groupBy("name").agg(F.min("place").alias("place")).collect()
+    places = names.groupBy("name").agg(F.min("place").alias("place")).coalesce(1).take(MAX_COLUMNS + 1)
+    if len(places) > MAX_COLUMNS:
+        raise ValueError(f"the headers have over {MAX_COLUMNS} different names, too many for one table")
     return [row.name for row in sorted(places, key=lambda row: (row.place, row.name))]

@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from stayscope.sources.csv_reader import inspect_csv, read_csv
+from stayscope.sources.files import deal_by_bytes
+from stayscope.sources.records import MAX_COLUMNS, header_names
 from stayscope.sources.scratch import materialize
 from tests.awkward import csv_bytes
 from tests.support import rows_of
@@ -42,6 +44,16 @@ def test_records_are_never_planned_as_the_small_side_of_a_join(spark, tmp_path,
     assert "Broadcast" not in capsys.readouterr().out
 
 
+def test_adaptive_execution_does_not_take_records_for_small_either(spark, tmp_path, capsys, with_settings):
+    with_settings({"spark.sql.autoBroadcastJoinThreshold": "10k"})
+    checks = inspected(spark, tmp_path, {"any.csv": b"key\n" + b"none\n" * 50_000}, part_bytes=1 << 20)
+    large = spark.range(50_000).select(F.col("id").cast("string").alias("key"))
+    joined = read_csv(checks.select(F.inline("parts")), ["key"]).join(large, "key")
+    assert joined.collect() == []
+    joined.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("part_bytes", [5, 1000])
 def test_random_text_is_judged_and_read_as_a_direct_reading_does(spark, tmp_path, part_bytes):
     # Deliberately corrupted files, made up for the test.
@@ -66,3 +78,17 @@ def test_no_record_is_too_long_and_text_may_follow_a_closing_quote(spark, tmp_pa
     checks = inspected(spark, tmp_path, {"sound.csv": sound, "open.csv": sound[: sound.rindex(b"line")]}, part_bytes=50)
     assert rows_of(checks, "file", "damage") == [("open.csv", "a quote stays open"), ("sound.csv", None)]
     assert rows_of(read_csv(checks.select(F.inline("parts")), ["name"])) == [(1, long), (2, "Cosy flat")]
+
+
+@pytest.mark.parametrize("files_per_lane", [300, 10_000])
+def test_tasks_get_equal_bytes_rather_than_equal_numbers_of_files(spark, monkeypatch, files_per_lane):
+    monkeypatch.setattr("stayscope.sources.files._FILES_PER_LANE", files_per_lane)
+    files = spark.range(404).selectExpr("string(id) AS path", "if(id % 101 = 0, 100, 5) AS byte_count")
+    shares = deal_by_bytes(files, task_bytes=400).groupBy(F.spark_partition_id()).sum("byte_count").collect()
+    assert [total for _, total in shares] == pytest.approx([400] * 6, abs=100)
+    assert sum(total for _, total in shares) == 2400
+
+
+def test_headers_with_too_many_names_for_a_table_are_refused(spark):
+    with pytest.raises(ValueError, match="too many for one table"):
+        header_names(spark.range(MAX_COLUMNS + 1).selectExpr("array(string(id)) AS header"))

@@ -12,6 +12,7 @@ from stayscope.operators.listings import clean_listings, enrich_listings
 from stayscope.operators.lookups import broadcast_if_small, lookup_table
 from stayscope.operators.nights import NIGHT_KEY, type_nights
 from stayscope.plans import incremental, star
+from stayscope.sources.city_csv import city_folders
 from stayscope.sources.landed import read_table
 from stayscope.sources.scratch import materialize
 from tests.support import assert_same_rows, raw_calendar, run_sql
@@ -35,6 +36,20 @@ def test_the_fact_table_is_not_shuffled_while_few_nights_are_contested(spark, sa
     assert "hashpartitioning" not in plan_of(star.fact_availability(read_table(spark, sample_dir, "raw_calendar")))
 
 
+def test_only_the_nights_of_contested_listings_are_parsed_a_second_time(spark, sample_dir, plan_of):
+    plan = plan_of(star.fact_totals(read_table(spark, sample_dir, "raw_calendar"), "total_nights"))
+    steps = re.split(r"^\(\d+\) ", plan, flags=re.MULTILINE)[1:]
+    join = next(place for place, step in enumerate(steps) if step.startswith("BroadcastHashJoin"))
+    assert "RLIKE" not in "".join(steps[: join + 1]) and "RLIKE" in plan
+
+
+def test_city_folders_are_listed_by_a_task(spark, tmp_path):
+    folders = city_folders(spark, str(tmp_path), "city=")
+    for name in ("city=a%2Fb", "other"):
+        (tmp_path / name).mkdir()
+    assert folders.collect() == [("a/b", f"file:{tmp_path}/city=a%2Fb")]
+
+
 def test_a_report_reads_only_the_columns_it_needs(spark, sample_dir, plan_of):
     scans = re.findall("ReadSchema: struct<(.*)>", plan_of(QUERIES["occupancy_by_room_type"](spark, sample_dir)))
     assert "source_ord:bigint,listing_id:bigint,date:string,available:string" in scans
