@@ -12,6 +12,7 @@ from stayscope.llm.passages import remove_repeated_passages
 from stayscope.llm.pii import fit_personal_data_model
 from stayscope.llm.pii_labelers import KINDS
 from stayscope.llm.quality import QualityModel, fit_quality_model
+from stayscope.llm.simhash import link_fingerprints, simhash
 from stayscope.llm.tokens import tokenizer_file
 from stayscope.llm.toxicity import fit_toxicity_model
 from stayscope.sources.landed import read_table
@@ -103,6 +104,12 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.score(documents).select("doc_id", _held_out(), "score", "predicted", "evidence")
 
 
+def fingerprint_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint, how many others lie near it, and the smallest id that such links lead to."""
+    documents = read_table(spark, data_dir, "documents")
+    return link_fingerprints(documents.select("doc_id", simhash(F.col("text")).alias("fingerprint")))
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the smallest id that a chain of near copies leads to."""
     return mark_near_duplicates(read_table(spark, data_dir, "documents")).drop("key")
