@@ -26,13 +26,19 @@ def _band_keys(minima: np.ndarray, banding: Banding) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def lines_of(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The number of each line's first word, and how many words it has."""
+    ends = np.searchsorted(words.starts, np.flatnonzero(words.data == ord("\n")))
+    lengths = np.diff(ends, prepend=0)
+    return ends - lengths, lengths
+
+
 def _signed_paragraphs(
     min_words: int, shingle_words: int, banding: Banding, permutation: OnePermutation, texts: list[bytes]
 ) -> pa.Array:
     words = Words.of(texts)
-    line_ends = np.searchsorted(words.starts, np.flatnonzero(words.data == ord("\n")))
-    lengths = np.diff(line_ends, prepend=0)
-    firsts, lengths = (line_ends - lengths)[lengths >= min_words], lengths[lengths >= min_words]
+    firsts, lengths = lines_of(words)
+    firsts, lengths = firsts[lengths >= min_words], lengths[lengths >= min_words]
     sets = ShingleSets.of_runs(words.hashes(), firsts, lengths, shingle_words)
     bounds = np.searchsorted(firsts, words.bounds)
     text_starts = np.repeat(words.offsets[:-1], np.diff(bounds))

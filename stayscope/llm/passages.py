@@ -1,8 +1,9 @@
 """Remove passages that repeat across documents, keeping each where it occurs first.
 
-Paragraph MinHash removes whole paragraphs that repeat exactly or nearly. It cannot see a passage
-that was pasted into the middle of a paragraph, or that runs over several short lines. So an exact
-check of the remaining text follows, which finds every long run of words that is still shared.
+Paragraph MinHash removes whole paragraphs that repeat exactly or nearly, and the short lines that
+repeat beside them go too. It cannot see a passage that was pasted into the middle of a paragraph, or
+that runs over several short lines. So an exact check of the remaining text follows, which finds every
+long run of words that is still shared.
 """
 
 from functools import partial
@@ -16,6 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from stayscope.llm.batches import bounds_of, lists, over_texts, ranges, records
 from stayscope.llm.corpus import row_key, whole_text
 from stayscope.llm.paragraphs import later_occurrences, repeated_paragraphs
+from stayscope.llm.short_lines import repeated_short_lines
 from stayscope.llm.words import Words, run_hashes
 from stayscope.operators.lookups import broadcast_if_small, lookup_table
 from stayscope.sources.scratch import frees_scratch, materialize
@@ -98,14 +100,24 @@ def _repeated_runs(texts: DataFrame, length: int) -> DataFrame:
     return later_occurrences(occurrences, "run").select("key", _merged(F.col("spans")).alias("runs"))
 
 
+def _disjoint(spans: list[dict]) -> list[dict]:
+    """Sorted spans, each without what those before it cover."""
+    trimmed, covered = [], 0
+    for span in spans:
+        if span["end"] > covered:
+            trimmed.append(span | {"start": max(span["start"], covered)})
+            covered = span["end"]
+    return trimmed
+
+
 def _cut(text: bytes, spans: Spans) -> tuple:
     """The text without the spans and the white space on one side of each, and the spans in code points."""
     if not spans:
         return None, 0, []
-    kept, position = [text[: spans[0]["start"]]], 0
+    spans = _disjoint(spans)
+    kept = [text[: spans[0]["start"]]]
     for span, next_start in zip(spans, [*(span["start"] for span in spans[1:]), len(text)]):
-        position = max(position, span["end"])
-        piece = text[position:next_start]
+        piece = text[span["end"] : next_start]
         if kept[-1][-1:] in b"\n":
             piece = piece.lstrip()
         else:
@@ -127,18 +139,21 @@ def remove_repeated_passages(
     A paragraph, which is a line, goes if it has ``min_words`` or more and a chain of paragraphs of
     Jaccard similarity ``threshold`` or more leads to one in an earlier document. The bands overlook
     about ``miss_rate`` of the pairs right at the threshold. Then every run of ``min_words`` words goes
-    that the rest of an earlier document has too. Words are compared with A to Z in lower case.
+    that the rest of an earlier document has too. Among documents with repeated paragraphs, a shorter
+    line also goes if an earlier one has it with the same words before or after it, ``min_words`` in all
+    and reaching into a paragraph. Words are compared with A to Z in lower case.
 
     A span has ``start`` and ``end`` in code points of the original text, and ``first_id``, the earliest
-    document that has it. Documents are ordered by id, nulls first. What repeats only within one
-    document stays. Repeated rows count as one document, and untouched texts, null ones too, stay as
-    they are.
+    document that has it; spans do not overlap. Documents are ordered by id, nulls first. What repeats
+    only within one document stays. Repeated rows count as one document, and untouched texts, null
+    ones too, stay as they are.
     """
     texts = documents.select(row_key().alias("key"), whole_text().alias("text"))
     paragraphs = repeated_paragraphs(texts, min_words, threshold, shingle_words, miss_rate)
+    lines = repeated_short_lines(texts, paragraphs, min_words)
     runs = _repeated_runs(texts.join(broadcast_if_small(paragraphs), "key", "left"), min_words)
-    both = F.sort_array(F.flatten(F.array_compact(F.array("paragraphs", "runs"))))
-    spans = lookup_table(paragraphs.join(runs, "key", "full").select("key", both.alias("spans")))
+    in_order = F.sort_array(F.flatten(F.array_compact(F.array("paragraphs", "lines", "runs")))).alias("spans")
+    spans = lookup_table(paragraphs.join(lines, "key", "full").join(runs, "key", "full").select("key", in_order))
 
     def cut_all(whole: list[bytes], found: list[Spans]) -> pa.Array:
         return pa.array(map(_cut, whole, found), _CUT)

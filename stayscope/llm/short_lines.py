@@ -1,0 +1,54 @@
+"""Find the short lines that repeat together with a paragraph beside them.
+
+A heading or a closing sentence is too short to count as a repeat by itself, and would stay behind as
+a stub once its paragraph is cut. So it is judged by the two runs of words that begin and end with it.
+"""
+
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from stayscope.llm.batches import bounds_of, lists, over_texts, records
+from stayscope.llm.paragraphs import later_occurrences, lines_of
+from stayscope.llm.words import Words, run_hashes
+from stayscope.operators.lookups import lookup_table
+from stayscope.sources.scratch import frees_scratch, materialize
+
+
+def _framing_runs(length: int, texts: list[bytes]) -> pa.Array:
+    """Each short line's span, with the hash of each run that begins or ends with it and reaches into a paragraph."""
+    words = Words.of(texts)
+    firsts, sizes = lines_of(words)
+    paragraph_words = bounds_of(np.repeat(sizes >= length, sizes))
+    lines = np.repeat(np.flatnonzero((sizes > 0) & (sizes < length)), 2)
+    lows = firsts[lines]
+    owner = np.searchsorted(words.bounds, lows, side="right") - 1
+    lows[1::2] -= length - sizes[lines[1::2]]
+
+    whole = np.flatnonzero((lows >= words.bounds[owner]) & (lows + length <= words.bounds[owner + 1]))
+    reaching = whole[paragraph_words[lows[whole] + length] > paragraph_words[lows[whole]]]
+    lines, lows, owner = lines[reaching], lows[reaching], owner[reaching]
+    found = records(
+        run=run_hashes(words.hashes(), lows, length).view(np.int64),
+        start=(words.starts[firsts[lines]] - words.offsets[owner]).astype(np.int32),
+        end=(words.ends[firsts[lines] + sizes[lines] - 1] - words.offsets[owner]).astype(np.int32),
+    )
+    return lists(bounds_of(np.bincount(owner, minlength=len(texts))), found)
+
+
+@frees_scratch
+def repeated_short_lines(texts: DataFrame, paragraphs: DataFrame, min_words: int) -> DataFrame:
+    """For each ``key`` that has any, the ``lines`` to remove: byte ``start`` and ``end``, and ``first_id``.
+
+    ``texts`` has ``key`` and ``text``, and ``paragraphs`` is what ``repeated_paragraphs`` found in them.
+    The documents that hold one of those paragraphs, first or later, are compared with each other.
+    """
+    ids = paragraphs.select(F.explode(F.array_append("paragraphs.first_id", F.col("key.doc_id"))).alias("holder"))
+    runs = over_texts(partial(_framing_runs, min_words), "array<struct<run: bigint, start: int, end: int>>")
+    # Stored first, so that the join cannot be planned ahead of the hashing, where it would move the texts.
+    framed = materialize(texts.select("key", runs.alias("runs")))
+    held = framed.join(lookup_table(ids.distinct()), F.col("key.doc_id").eqNullSafe(F.col("holder")), "left_semi")
+    return later_occurrences(held.select("key", F.inline("runs")), "run").withColumnRenamed("spans", "lines")
