@@ -124,6 +124,8 @@ def _cut(text: bytes, spans: Spans) -> tuple:
             kept[-1] = kept[-1].rstrip(b" \t")
         kept += [piece] if piece else []
     rest = b"".join(kept)
+    if spans[-1]["end"] == len(text):
+        rest = rest.rstrip()
     continuations = np.flatnonzero(np.frombuffer(text, np.uint8) >> 6 == 2)
     offsets = np.array([(span["start"], span["end"]) for span in spans])
     offsets -= np.searchsorted(continuations, offsets)
