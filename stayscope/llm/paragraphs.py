@@ -15,11 +15,12 @@ from stayscope.operators.lookups import lookup_table
 from stayscope.sources.scratch import frees_scratch, materialize
 
 MAX_SIGNATURE_VALUES = 128
+SPAN = pa.struct({"start": pa.int32(), "end": pa.int32(), "first_id": pa.int64()})
 
 _PARAGRAPHS = "array<struct<start: int, end: int, node: binary, size: bigint, bands: array<bigint>>>"
 
 
-def _band_keys(minima: np.ndarray, banding: Banding) -> np.ndarray:
+def band_keys(minima: np.ndarray, banding: Banding) -> np.ndarray:
     keys = np.arange(banding.bands, dtype=np.uint64)
     for row in range(banding.rows):
         keys = scramble(keys + minima[:, row :: banding.rows])
@@ -47,11 +48,19 @@ def _signed_paragraphs(
         end=(words.ends[firsts + lengths - 1] - text_starts).astype(np.int32),
         node=sets.digests(),
         size=sets.sizes,
-        bands=rows_as_lists(_band_keys(permutation.minima(sets)[0], banding)),
+        bands=rows_as_lists(band_keys(permutation.minima(sets)[0], banding)),
     )
     return lists(bounds, paragraphs)
 
 
+def excerpts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``wanted``, each with the bytes from ``start`` to ``end`` of its ``key``'s ``text``."""
+    places = wanted.groupBy("key").agg(F.collect_list(F.struct(*wanted.drop("key").columns)).alias("places"))
+    whole = texts.select("key", F.col("text").cast("binary")).join(lookup_table(places), "key")
+    cut = F.transform("places", lambda at: at.withField("text", F.substr("text", at.start + 1, at.end - at.start)))
+    return whole.select("key", F.inline(cut))
+
+
 @frees_scratch
 def repeated_paragraphs(
     texts: DataFrame, min_words: int, threshold: float, shingle_words: int, miss_rate: float
@@ -67,10 +76,8 @@ def repeated_paragraphs(
     paragraphs = materialize(texts.select("key", F.inline(over_texts(sign, _PARAGRAPHS))))
 
     def with_text(wanted: DataFrame) -> DataFrame:
-        places = wanted.groupBy("key").agg(F.collect_list(F.struct("node", "start", "end")).alias("places"))
-        whole = texts.select("key", F.col("text").cast("binary")).join(lookup_table(places), "key")
-        cut = F.transform("places", lambda at: at.withField("text", F.substr("text", at.start + 1, at.end - at.start)))
-        return whole.select(F.inline(cut)).select("node", "text").dropDuplicates(["node"])
+        found = excerpts(texts, wanted.select("key", "node", "start", "end"))
+        return found.select("node", "text").dropDuplicates(["node"])
 
     classes = similarity_classes(paragraphs, with_text, shingle_words, threshold)
     rows = paragraphs.join(classes, "node", "left").withColumn("root", F.coalesce("root", "node"))

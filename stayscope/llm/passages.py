@@ -1,9 +1,9 @@
 """Remove passages that repeat across documents, keeping each where it occurs first.
 
 Paragraph MinHash removes whole paragraphs that repeat exactly or nearly, and the short lines that
-repeat beside them go too. It cannot see a passage that was pasted into the middle of a paragraph, or
-that runs over several short lines. So an exact check of the remaining text follows, which finds every
-long run of words that is still shared.
+repeat beside them go too. Over blocks of neighbouring lines, it also finds the passages that run over
+several short lines. It cannot see a passage that was pasted into the middle of a paragraph. So an exact
+check of the remaining text follows, which finds every long run of words that is still shared.
 """
 
 from functools import partial
@@ -15,17 +15,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from stayscope.llm.batches import bounds_of, lists, over_texts, ranges, records
+from stayscope.llm.blocks import repeated_stretches
 from stayscope.llm.corpus import row_key, whole_text
-from stayscope.llm.paragraphs import later_occurrences, repeated_paragraphs
+from stayscope.llm.paragraphs import SPAN, later_occurrences, repeated_paragraphs
 from stayscope.llm.short_lines import repeated_short_lines
 from stayscope.llm.words import Words, run_hashes
 from stayscope.operators.lookups import broadcast_if_small, lookup_table
+from stayscope.session import concurrently
 from stayscope.sources.scratch import frees_scratch, materialize
 
 Spans = list[dict] | None
 
-_SPAN = pa.struct({"start": pa.int32(), "end": pa.int32(), "first_id": pa.int64()})
-_CUT = pa.struct({"text": pa.string(), "removed_words": pa.int64(), "removed": pa.list_(_SPAN)})
+_CUT = pa.struct({"text": pa.string(), "removed_words": pa.int64(), "removed": pa.list_(SPAN)})
 
 
 def _blanked(text: bytes, spans: Spans) -> bytes:
@@ -145,17 +146,24 @@ def remove_repeated_passages(
     line also goes if an earlier one has it with the same words before or after it, ``min_words`` in all
     and reaching into a paragraph. Words are compared with A to Z in lower case.
 
+    Lines of any length are compared in the same way in blocks of ``min_words`` or more. What a block
+    shares with the earlier ones goes, with its small edits, if it joins up to a stretch of ``min_words``.
+    So a lone line of boilerplate stays, and so does a document's own line in the middle of a repeat.
+
     A span has ``start`` and ``end`` in code points of the original text, and ``first_id``, the earliest
     document that has it; spans do not overlap. Documents are ordered by id, nulls first. What repeats
     only within one document stays. Repeated rows count as one document, and untouched texts, null
     ones too, stay as they are.
     """
     texts = documents.select(row_key().alias("key"), whole_text().alias("text"))
-    paragraphs = repeated_paragraphs(texts, min_words, threshold, shingle_words, miss_rate)
+    settings = min_words, threshold, shingle_words, miss_rate
+    searches = (partial(search, texts, *settings) for search in (repeated_paragraphs, repeated_stretches))
+    paragraphs, stretches = concurrently(documents.sparkSession, *searches)
     lines = repeated_short_lines(texts, paragraphs, min_words)
     runs = _repeated_runs(texts.join(broadcast_if_small(paragraphs), "key", "left"), min_words)
-    in_order = F.sort_array(F.flatten(F.array_compact(F.array("paragraphs", "lines", "runs")))).alias("spans")
-    spans = lookup_table(paragraphs.join(lines, "key", "full").join(runs, "key", "full").select("key", in_order))
+    in_order = F.sort_array(F.flatten(F.array_compact(F.array("paragraphs", "stretches", "lines", "runs"))))
+    repeats = paragraphs.join(stretches, "key", "full").join(lines, "key", "full").join(runs, "key", "full")
+    spans = lookup_table(repeats.select("key", in_order.alias("spans")))
 
     def cut_all(whole: list[bytes], found: list[Spans]) -> pa.Array:
         return pa.array(map(_cut, whole, found), _CUT)
