@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from stayscope.llm.batches import lists, over_texts, records, rows_as_lists
 from stayscope.llm.minhash import Banding, OnePermutation
 from stayscope.llm.similarity import similarity_classes
-from stayscope.llm.words import ShingleSets, Words, scramble
+from stayscope.llm.words import ShingleSets, Words, run_hashes, scramble
 from stayscope.operators.lookups import lookup_table
 from stayscope.sources.scratch import frees_scratch, materialize
 
 MAX_SIGNATURE_VALUES = 128
 SPAN = pa.struct({"start": pa.int32(), "end": pa.int32(), "first_id": pa.int64()})
 
-_PARAGRAPHS = "array<struct<start: int, end: int, node: binary, size: bigint, bands: array<bigint>>>"
+_PARAGRAPHS = "array<struct<start: int, end: int, wording: bigint, node: binary, size: bigint, bands: array<bigint>>>"
 
 
 def band_keys(minima: np.ndarray, banding: Banding) -> np.ndarray:
@@ -40,12 +40,14 @@ def _signed_paragraphs(
     words = Words.of(texts)
     firsts, lengths = lines_of(words)
     firsts, lengths = firsts[lengths >= min_words], lengths[lengths >= min_words]
-    sets = ShingleSets.of_runs(words.hashes(), firsts, lengths, shingle_words)
+    hashes = words.hashes()
+    sets = ShingleSets.of_runs(hashes, firsts, lengths, shingle_words)
     bounds = np.searchsorted(firsts, words.bounds)
     text_starts = np.repeat(words.offsets[:-1], np.diff(bounds))
     paragraphs = records(
         start=(words.starts[firsts] - text_starts).astype(np.int32),
         end=(words.ends[firsts + lengths - 1] - text_starts).astype(np.int32),
+        wording=run_hashes(hashes, firsts, lengths).view(np.int64),
         node=sets.digests(),
         size=sets.sizes,
         bands=rows_as_lists(band_keys(permutation.minima(sets)[0], banding)),
@@ -69,7 +71,7 @@ def repeated_paragraphs(
 
     ``texts`` has ``key`` and ``text``. Lines of ``min_words`` or more are banded by MinHash, colliding
     ones are linked if their exact Jaccard similarity reaches ``threshold``, and each component stays
-    only in the document with the lowest key.
+    only in the document with the lowest key. ``verbatim`` lists those that a lower key has word for word.
     """
     banding = Banding.tuned(threshold, miss_rate, MAX_SIGNATURE_VALUES)
     sign = partial(_signed_paragraphs, min_words, shingle_words, banding, OnePermutation(banding.bands * banding.rows))
@@ -81,7 +83,8 @@ def repeated_paragraphs(
 
     classes = similarity_classes(paragraphs, with_text, shingle_words, threshold)
     rows = paragraphs.join(classes, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    return later_occurrences(rows, "root").withColumnRenamed("spans", "paragraphs")
+    verbatim = later_occurrences(paragraphs, "wording").withColumnRenamed("spans", "verbatim")
+    return later_occurrences(rows, "root").withColumnRenamed("spans", "paragraphs").join(verbatim, "key", "left")
 
 
 def later_occurrences(occurrences: DataFrame, of: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """Remove passages that repeat across documents, keeping each where it occurs first.
 
-Paragraph MinHash removes whole paragraphs that repeat exactly or nearly, and the short lines that
-repeat beside them go too. Over blocks of neighbouring lines, it also finds the passages that run over
-several short lines. It cannot see a passage that was pasted into the middle of a paragraph. So an exact
-check of the remaining text follows, which finds every long run of words that is still shared.
+Paragraph MinHash removes whole paragraphs that repeat exactly or nearly. Over blocks of neighbouring
+lines, it also finds the passages that run over several short lines. It cannot see a passage that was
+pasted into the middle of a paragraph. So an exact check of the whole texts follows, which finds every
+long run of words that is shared.
 """
 
 from functools import partial
@@ -14,11 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from stayscope.llm.batches import bounds_of, lists, over_texts, ranges, records
+from stayscope.llm.batches import lists, over_texts, ranges, records
 from stayscope.llm.blocks import repeated_stretches
 from stayscope.llm.corpus import row_key, whole_text
 from stayscope.llm.paragraphs import SPAN, later_occurrences, repeated_paragraphs
-from stayscope.llm.short_lines import repeated_short_lines
 from stayscope.llm.words import Words, run_hashes
 from stayscope.operators.lookups import broadcast_if_small, lookup_table
 from stayscope.session import concurrently
@@ -29,24 +28,24 @@ Spans = list[dict] | None
 _CUT = pa.struct({"text": pa.string(), "removed_words": pa.int64(), "removed": pa.list_(SPAN)})
 
 
-def _blanked(text: bytes, spans: Spans) -> bytes:
-    blanked = bytearray(text)
-    for span in spans or ():
-        blanked[span["start"] : span["end"]] = b" " * (span["end"] - span["start"])
-    return blanked
-
-
 class _Runs:
-    """All runs of ``length`` words in what is left of some texts, each with its least shingle hash as ``anchor``.
+    """The runs of ``length`` words in some texts, each with its least shingle hash as ``anchor``.
 
     Equal runs have equal anchors, and neighbouring runs mostly share theirs, so there are few distinct ones.
+    Only runs wholly inside a ``verbatim`` paragraph are left out: they go with it, and an earlier text has them.
     """
 
-    def __init__(self, length: int, texts: list[bytes], removed: list[Spans]):
-        self.words = Words.of(list(map(_blanked, texts, removed)))
+    def __init__(self, length: int, texts: list[bytes], verbatim: list[Spans]):
+        self.words = Words.of(texts)
         self.hashes = self.words.hashes()
-        counts = np.maximum(np.diff(self.words.bounds) - length + 1, 0)
-        self.bounds, self.firsts = bounds_of(counts), ranges(self.words.bounds[:-1], counts)
+        is_first = np.zeros(len(self.hashes), bool)
+        is_first[ranges(self.words.bounds[:-1], np.maximum(np.diff(self.words.bounds) - length + 1, 0))] = True
+        for offset, spans in zip(self.words.offsets, verbatim):
+            for span in spans or ():
+                low, high = self.words.starts.searchsorted([offset + span["start"], offset + span["end"]])
+                is_first[low : high - length + 1] = False
+        self.firsts = np.flatnonzero(is_first)
+        self.bounds = np.searchsorted(self.firsts, self.words.bounds)
         width = -(-length // 3)
         least, reach = run_hashes(self.hashes, np.arange(max(len(self.hashes) - width + 1, 0)), width), 1
         while step := min(reach, length - width + 1 - reach):
@@ -54,16 +53,16 @@ class _Runs:
         self.anchors = least[self.firsts].view(np.int64)
 
 
-def _anchors(length: int, texts: list[bytes], removed: list[Spans]) -> pa.Array:
-    runs = _Runs(length, texts, removed)
+def _anchors(length: int, texts: list[bytes], verbatim: list[Spans]) -> pa.Array:
+    runs = _Runs(length, texts, verbatim)
     is_new = np.diff(runs.anchors, prepend=0, append=0) != 0
     is_new[runs.bounds] = True
     places = np.flatnonzero(is_new[:-1])
     return lists(np.searchsorted(places, runs.bounds), runs.anchors[places])
 
 
-def _anchored_runs(length: int, texts: list[bytes], removed: list[Spans], anchors: list[list[int]]) -> pa.Array:
-    runs = _Runs(length, texts, removed)
+def _anchored_runs(length: int, texts: list[bytes], verbatim: list[Spans], anchors: list[list[int]]) -> pa.Array:
+    runs = _Runs(length, texts, verbatim)
     places = np.flatnonzero(np.isin(runs.anchors, np.array([one for some in anchors for one in some], np.int64)))
     bounds, firsts = np.searchsorted(places, runs.bounds), runs.firsts[places]
     text_starts = np.repeat(runs.words.offsets[:-1], np.diff(bounds))
@@ -84,27 +83,27 @@ def _merged(spans: Column) -> Column:
 
 @frees_scratch
 def _repeated_runs(texts: DataFrame, length: int) -> DataFrame:
-    """For each ``key`` that has any, the ``runs`` outside its removed ``paragraphs`` that an earlier text has too.
+    """For each ``key`` that has any, the ``runs`` that an earlier text has too, but for its ``verbatim`` paragraphs.
 
     Only runs whose anchor occurs in two documents are hashed and shuffled.
     """
-    removed = F.col("paragraphs")
-    anchors = over_texts(partial(_anchors, length), "array<bigint>", removed)
+    verbatim = F.col("verbatim")
+    anchors = over_texts(partial(_anchors, length), "array<bigint>", verbatim)
     anchored = materialize(texts.select("key", anchors.alias("anchors")))
     anchored = anchored.select("key", F.explode("anchors").alias("anchor"))
     holders = anchored.groupBy("anchor").agg((F.min(F.xxhash64("key")) != F.max(F.xxhash64("key"))).alias("several"))
     shared = anchored.join(lookup_table(holders.where("several").select("anchor")), "anchor", "left_semi")
     suspects = texts.join(lookup_table(shared.groupBy("key").agg(F.collect_set("anchor").alias("anchors"))), "key")
     run_type = "array<struct<run: bigint, start: int, end: int>>"
-    runs = over_texts(partial(_anchored_runs, length), run_type, removed, F.col("anchors"))
+    runs = over_texts(partial(_anchored_runs, length), run_type, verbatim, F.col("anchors"))
     occurrences = materialize(suspects.select("key", runs.alias("runs"))).select("key", F.inline("runs"))
     return later_occurrences(occurrences, "run").select("key", _merged(F.col("spans")).alias("runs"))
 
 
 def _disjoint(spans: list[dict]) -> list[dict]:
-    """Sorted spans, each without what those before it cover."""
+    """The spans in order, the longest first where they start together, each without what those before it cover."""
     trimmed, covered = [], 0
-    for span in spans:
+    for span in sorted(spans, key=lambda span: (span["start"], -span["end"])):
         if span["end"] > covered:
             trimmed.append(span | {"start": max(span["start"], covered)})
             covered = span["end"]
@@ -142,9 +141,7 @@ def remove_repeated_passages(
     A paragraph, which is a line, goes if it has ``min_words`` or more and a chain of paragraphs of
     Jaccard similarity ``threshold`` or more leads to one in an earlier document. The bands overlook
     about ``miss_rate`` of the pairs right at the threshold. Then every run of ``min_words`` words goes
-    that the rest of an earlier document has too. Among documents with repeated paragraphs, a shorter
-    line also goes if an earlier one has it with the same words before or after it, ``min_words`` in all
-    and reaching into a paragraph. Words are compared with A to Z in lower case.
+    that an earlier document has too, both taken whole. Words are compared with A to Z in lower case.
 
     Lines of any length are compared in the same way in blocks of ``min_words`` or more. What a block
     shares with the earlier ones goes, with its small edits, if it joins up to a stretch of ``min_words``.
@@ -157,13 +154,16 @@ def remove_repeated_passages(
     """
     texts = documents.select(row_key().alias("key"), whole_text().alias("text"))
     settings = min_words, threshold, shingle_words, miss_rate
-    searches = (partial(search, texts, *settings) for search in (repeated_paragraphs, repeated_stretches))
-    paragraphs, stretches = concurrently(documents.sparkSession, *searches)
-    lines = repeated_short_lines(texts, paragraphs, min_words)
-    runs = _repeated_runs(texts.join(broadcast_if_small(paragraphs), "key", "left"), min_words)
-    in_order = F.sort_array(F.flatten(F.array_compact(F.array("paragraphs", "stretches", "lines", "runs"))))
-    repeats = paragraphs.join(stretches, "key", "full").join(lines, "key", "full").join(runs, "key", "full")
-    spans = lookup_table(repeats.select("key", in_order.alias("spans")))
+
+    def paragraphs_and_runs() -> DataFrame:
+        paragraphs = repeated_paragraphs(texts, *settings)
+        verbatim = broadcast_if_small(paragraphs.select("key", "verbatim"))
+        return paragraphs.join(_repeated_runs(texts.join(verbatim, "key", "left"), min_words), "key", "full")
+
+    searches = paragraphs_and_runs, partial(repeated_stretches, texts, *settings)
+    repeats, stretches = concurrently(documents.sparkSession, *searches)
+    in_order = F.sort_array(F.flatten(F.array_compact(F.array("paragraphs", "stretches", "runs")))).alias("spans")
+    spans = lookup_table(repeats.join(stretches, "key", "full").select("key", in_order))
 
     def cut_all(whole: list[bytes], found: list[Spans]) -> pa.Array:
         return pa.array(map(_cut, whole, found), _CUT)

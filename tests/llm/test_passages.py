@@ -11,6 +11,8 @@ from tests.support import in_order
 PARAGRAPH, PASSAGE = prose(120, "paragraph"), prose(50, "passage")
 SHORT_LINES = "\n".join(prose(15, line) for line in "abcd")
 ARTICLE = "\n".join(prose(size, f"article {size}") for size in (4, 60, 0, 12, 9, 70, 7))
+PASTED = "\n".join([prose(49, "lead"), prose(50, "middle"), prose(49, "tail")])
+REVISED = f"{prose(100, 'opening')} revised {prose(100, 'closing')}"
 ROWS = [
     (1, f"{prose(20, 1)}\n{PARAGRAPH}\n{prose(20, 2)}"),
     (2, f"Über alles.\n{PARAGRAPH}\nThe end."),
@@ -31,23 +33,16 @@ ROWS = [
     (17, f"{prose(4, 'article 4')}\n{PARAGRAPH}"),
     (18, f"{SHORT_LINES}\n{prose(60, 18)}"),
     (19, f"{SHORT_LINES}\n{prose(60, 18)}"),
+    (20, f"{prose(90, 'a20')} {PASTED} {prose(90, 'b20')}"),
+    (21, f"{prose(90, 'a21')} before {PASTED} after {prose(90, 'b21')}"),
+    (22, REVISED.replace("revised", "drafted")),
+    (23, REVISED),
+    (24, " ".join([prose(90, "a24"), "quoted", *REVISED.split()[75:125]])),
     *((100 + copy, f"{prose(copy % 70, copy + 20)} {prose(55, 'common')} y{copy}\n{PARAGRAPH}") for copy in range(60)),
     *ODD_ROWS,
 ]
 
 
-def framing_runs(lines: list[list[str]]) -> list[tuple[int, tuple]]:
-    """Each short line's number with the 50 words that begin or end with it, where they reach into a paragraph."""
-    placed = [(number, word) for number, line in enumerate(lines) for word in line]
-    runs = []
-    for number, stop in enumerate(itertools.accumulate(map(len, lines))):
-        for low in (stop - len(lines[number]), stop - 50) if 0 < len(lines[number]) < 50 else ():
-            run = placed[max(low, 0) : low + 50]
-            if len(run) == 50 and any(len(lines[line]) >= 50 for line, _ in run):
-                runs.append((number, tuple(word for _, word in run)))
-    return runs
-
-
 def remaining_words(rows: list[tuple]) -> dict[tuple, list[str]]:
     documents = sorted({row[:2] for row in rows}, key=lambda row: (row[0] is not None, row[0] or 0))
     lines = [(place, line) for place, (_, text) in enumerate(documents) for line in (text or "").split("\n")]
@@ -55,14 +50,11 @@ def remaining_words(rows: list[tuple]) -> dict[tuple, list[str]]:
     pairs = itertools.combinations(range(len(lines)), 2)
     firsts = components(len(lines), (pair for pair in pairs if are_similar(sets[pair[0]], sets[pair[1]])))
     owners = [(owner, lines[first][0]) for (owner, _), first in zip(lines, firsts)]
-    holders = {place for owner, first in owners if owner != first for place in (owner, first)}
-    seen, framed, remaining = {}, {}, {}
+    seen, remaining = {}, {}
     for place, document in enumerate(documents):
         own = [(words_of(line), first == place) for (_, line), (owner, first) in zip(lines, owners) if owner == place]
-        frames = framing_runs([line for line, _ in own]) if place in holders else []
-        stubs = {number for number, run in frames if framed.setdefault(run, place) != place}
-        left = [(number, word) for number, (line, stays) in enumerate(own) if stays for word in line]
-        words, cut = [word for _, word in left], {at for at, (number, _) in enumerate(left) if number in stubs}
+        placed = [(word, stays) for line, stays in own for word in line]
+        words, cut = [word for word, _ in placed], {at for at, (_, stays) in enumerate(placed) if not stays}
         for start in range(len(words) - 49):
             if seen.setdefault(hash(tuple(words[start : start + 50])), place) != place:
                 cut.update(range(start, start + 50))
@@ -94,6 +86,16 @@ def test_short_lines_go_with_the_paragraphs_that_they_repeat_beside(cleaned):
     assert [by_id[doc_id] for doc_id in (14, 15, 16, 17)] == expected
 
 
+def test_a_repeat_that_holds_a_paragraph_goes_whole_where_it_starts_and_ends_inside_lines(cleaned):
+    row = next(row for row in cleaned if row.doc_id == 21)
+    assert (row.removed_words, row.text) == (148, f"{prose(90, 'a21')} before after {prose(90, 'b21')}")
+
+
+def test_a_run_is_found_whose_only_earlier_holder_is_a_removed_paragraph(cleaned):
+    row = next(row for row in cleaned if row.doc_id == 24)
+    assert (row.removed_words, [span.first_id for span in row.removed]) == (50, [23])
+
+
 def test_spans_do_not_overlap_and_hold_the_removed_words(cleaned):
     originals = {row[0]: row[1] for row in ROWS}
     for row in cleaned:
