@@ -21,10 +21,16 @@ Vector = tuple[np.ndarray, np.ndarray]
 
 @dataclass(frozen=True)
 class BlockMaxIndex:
-    """Postings in order of term and row. Those of a term in a block start at ``starts[term * blocks + block]``."""
+    """Postings in order of term and row. Those of one term in one block are a cell, and no cell is empty.
+
+    Term t has the cells from ``first_cells[t]`` to the next term's. Cell c lies in block ``blocks[c]``, and its
+    postings start at ``starts[c]``. So the index grows with its postings, not with terms times blocks.
+    """
 
     rows: np.ndarray
     weights: np.ndarray
+    first_cells: np.ndarray
+    blocks: np.ndarray
     starts: np.ndarray
     block_maxima: np.ndarray
 
@@ -36,23 +42,27 @@ class BlockMaxIndex:
         weights = np.concatenate([np.zeros(0), *(weights for _, weights in vectors)])
         rows = owners(bounds_of([len(terms) for terms, _ in vectors]))
         cells = terms * blocks + rows // BLOCK_ROWS
-        maxima = np.zeros(term_count * blocks)
-        np.maximum.at(maxima, cells, weights)
         order = np.argsort(cells, kind="stable")
-        starts = bounds_of(np.bincount(cells, minlength=len(maxima))).astype(np.int32)
-        return cls(rows[order].astype(np.int32), weights[order], starts, maxima.reshape(term_count, blocks))
+        cells, counts = np.unique(cells, return_counts=True)
+        rows, weights, starts = rows[order].astype(np.int32), weights[order], bounds_of(counts)
+        first_cells = np.searchsorted(cells, np.arange(term_count + 1) * blocks)
+        return cls(rows, weights, first_cells, cells % blocks, starts, np.maximum.reduceat(weights, starts[:-1]))
 
     def nearest(self, query: Vector, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The rows with the ``k`` greatest positive dot products, best first, and those. Ties go to the lower row."""
         terms, weights = query
-        bounds = weights @ self.block_maxima[terms]
+        cell_counts = self.first_cells[terms + 1] - self.first_cells[terms]
+        cells, weights = ranges(self.first_cells[terms], cell_counts), np.repeat(weights, cell_counts)
+        blocks = self.blocks[cells]
+        bounds = np.bincount(blocks, weights * self.block_maxima[cells])
         pending = np.argsort(-bounds)[: np.count_nonzero(bounds)]
         best, scores, wave = np.zeros(0, np.int64), np.zeros(0), _FIRST_WAVE
         while len(pending):
-            cells = terms[:, None] * len(bounds) + pending[:wave]
-            counts = self.starts[cells + 1] - self.starts[cells]
-            postings = ranges(self.starts[cells].ravel(), counts.ravel())
-            sums = np.bincount(self.rows[postings], self.weights[postings] * np.repeat(weights, counts.sum(axis=1)))
+            in_wave = np.bincount(pending[:wave], minlength=len(bounds))[blocks] > 0
+            starts = self.starts[cells[in_wave]]
+            counts = self.starts[cells[in_wave] + 1] - starts
+            postings = ranges(starts, counts)
+            sums = np.bincount(self.rows[postings], self.weights[postings] * np.repeat(weights[in_wave], counts))
             scored = np.flatnonzero(sums > (scores[-1] - 10.0**-_DECIMALS if len(best) == k else 0))
             best, scores = np.append(best, scored), np.append(scores, sums[scored].round(_DECIMALS))
             top = np.lexsort((best, -scores))[:k]

@@ -179,7 +179,7 @@ def _rating(toxic: Column, clean: Column, toxic_texts: int, clean_texts: int) ->
     return F.when(is_telling, F.struct(statistic.alias("statistic"), F.log1p(toxic / (clean + 1)).alias("boost")))
 
 
-def _telling_terms(sample: DataFrame, max_terms: int) -> tuple[np.ndarray, np.ndarray]:
+def _telling_terms(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The sorted hashes of the terms tied to toxicity, and their boosts as judged without each fold, and with all."""
     stratum = (F.col("label") * FOLDS + F.col("fold")).cast("bigint").alias("stratum")
     texts = sample.select(stratum, F.col("text").cast("binary"))
@@ -202,10 +202,10 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> tuple[np.ndarray, np.nd
         return F.when(total("holders", toxic) >= MIN_TOXIC_HOLDERS, rating)
 
     rated = totals.select("term", F.array(*map(without, range(FOLDS + 1))).alias("ratings"))
-    best = rated.orderBy(F.array_max("ratings").desc_nulls_last(), "term").limit(max_terms).collect()
-    chosen = sorted((term, [one.boost if one else 0.0 for one in ratings]) for term, ratings in best if any(ratings))
-    boosts = np.array([by_fold for _, by_fold in chosen]).reshape(-1, FOLDS + 1)
-    return np.array([term for term, _ in chosen], np.int64), boosts.T
+    boosts = F.transform("ratings", lambda rating: F.coalesce(rating.boost, F.lit(0.0))).alias("boosts")
+    chosen = rated.where(F.exists("ratings", F.isnotnull)).select("term", boosts).toArrow().sort_by("term")
+    by_term = chosen["boosts"].combine_chunks().flatten().to_numpy().reshape(-1, FOLDS + 1)
+    return chosen["term"].to_numpy(), by_term.T
 
 
 def _inverse_frequencies(documents: DataFrame, vocabulary: _Vocabulary) -> np.ndarray:
@@ -224,19 +224,19 @@ def _counted_examples(sample: DataFrame, vocabulary: _Vocabulary) -> list[dict]:
 
 
 def fit_toxicity_model(
-    documents: DataFrame, labels: DataFrame, examples_per_label: int = 4000, max_terms: int = 4096, k: int = 15
+    documents: DataFrame, labels: DataFrame, examples_per_label: int = 4000, k: int = 15
 ) -> ToxicityModel:
     """Learn from ``labels``, which has ``doc_id`` and a ``label`` of 1 for toxic text and 0 for other text.
 
-    At most ``examples_per_label`` texts of each kind are indexed, on at most ``max_terms`` terms, which
-    bounds the model that every task gets. Document frequencies are counted over all ``documents``.
+    At most ``examples_per_label`` texts of each kind are indexed, on every term that they tie to toxicity,
+    which bounds the model that every task gets. Document frequencies are counted over all ``documents``.
     For calibration, each example is judged by terms and neighbours chosen without it. With no toxic
     example, every score is 0.
     """
     spark = documents.sparkSession
     with scratch_scope(spark):
         sample = labelled_sample(documents, labels.where(F.col("label").isin(0, 1)), examples_per_label)
-        hashes, boosts = _telling_terms(sample, max_terms)
+        hashes, boosts = _telling_terms(sample)
         vocabulary = _Vocabulary(hashes)
         idf, examples = concurrently(
             spark, partial(_inverse_frequencies, documents, vocabulary), partial(_counted_examples, sample, vocabulary)

@@ -83,6 +83,19 @@ def test_abuse_is_found_anywhere_in_a_text_with_its_evidence(spark):
     assert [row.predicted for row in others] == [0] * (1 + len(ODD_ROWS))
 
 
+def test_every_telling_term_is_learned_however_many_there_are(spark):
+    # The insults are made up for the test: 600 random words, each with ten beginnings.
+    insults = list(map("".join, np.random.default_rng(0).choice(list("cfghjpqwxyz"), (600, 12))))
+    groups = [" ".join(insults[start : start + 10]) for start in range(0, 600, 10)]
+    abuse = groups * 5 + groups[:50] * 2
+    taught = [(number, " ".join([prose(20, number), *abuse[number : number + 1]])) for number in range(3000)]
+    labels = label_table(spark, [(number, int(number < len(abuse))) for number in range(3000)])
+    model = fit_toxicity_model(corpus(spark, taught), labels)
+    rows = model.score(corpus(spark, enumerate([*groups, prose(20, "harmless")]))).collect()
+    assert [row.predicted for row in rows] == [1] * 60 + [0]
+    assert model.vocabulary.size > 6000
+
+
 def test_a_word_beginning_is_learned_from_its_forms_in_few_texts_but_not_from_one(spark):
     # The insults are made up for the test.
     endings = ["snarfed snarfs snarfing", "snarfer snarfy snarfle", "quiba quibe quibi quibo quibu quiby " * 9]
