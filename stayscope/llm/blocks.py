@@ -17,18 +17,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from stayscope.llm.batches import bounds_of, lists, over_texts, owners, ranges, records
+from stayscope.llm.batches import bounds_of, lists, over_texts, owners, ranges, records, unpacked
+from stayscope.llm.corpus import ROW_KEY_TYPE
+from stayscope.llm.holders import changes, earlier_holders, within_groups
 from stayscope.llm.minhash import Banding, OnePermutation
-from stayscope.llm.paragraphs import MAX_SIGNATURE_VALUES, SPAN, band_keys, excerpts, lines_of
+from stayscope.llm.paragraphs import SPAN, band_keys, excerpts, lines_of
 from stayscope.llm.similarity import similarity_classes
 from stayscope.llm.words import ShingleSets, Words, run_hashes
-from stayscope.operators.lookups import broadcast_if_small, lookup_table, rows_with_keys
+from stayscope.operators.lookups import lookup_table, rows_with_keys
 from stayscope.sources.scratch import frees_scratch, materialize
 
 # A word can lie in as many blocks as a block has words, so blocks are signed about this many words at a time.
 _WORDS_AT_ONCE = 200_000
 
 _BLOCKS = "array<struct<start: int, end: int, node: binary, size: bigint, bands: array<bigint>>>"
+_BLOCK = ("key", "start", "end", "size")
+_HELD = f"key {ROW_KEY_TYPE}, start int, end int, size bigint, first_id bigint, held array<int>, shared int"
 
 
 def _filled_lines(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -50,7 +54,7 @@ def _blocks_of(words: Words, min_words: int) -> tuple[np.ndarray, np.ndarray]:
     return lows, highs - lows
 
 
-class _Signer:
+class Signer:
     """MinHash buckets for the blocks of texts."""
 
     def __init__(self, min_words: int, shingle_words: int, banding: Banding):
@@ -67,19 +71,18 @@ class _Signer:
         minima = (self.permutation.minima(sets)[0] for sets in self._sets(hashes, firsts, lengths))
         return np.concatenate([band_keys(some, self.banding) for some in minima])
 
-    def buckets(self, texts: list[bytes]) -> pa.Array:
-        """The distinct buckets of each text's blocks."""
-        words = Words.of(texts)
+    def buckets(self, words: Words, hashes: np.ndarray) -> list[np.ndarray]:
+        """The buckets of each text's blocks, from its words and their hashes."""
         firsts, lengths = _blocks_of(words, self.min_words)
-        by_text = np.split(self._bands(words.hashes(), firsts, lengths), np.searchsorted(firsts, words.bounds[1:-1]))
-        return pa.array(map(np.unique, by_text), pa.list_(pa.int64()))
+        cuts = np.searchsorted(firsts, words.bounds[1:-1]) * self.banding.bands
+        return np.split(self._bands(hashes, firsts, lengths).ravel(), cuts)
 
-    def blocks(self, texts: list[bytes], buckets: list[list[int]]) -> pa.Array:
-        """Each text's blocks that lie in one of the ``buckets``, with those as their ``bands``."""
+    def blocks(self, texts: list[bytes], buckets: list[bytes]) -> pa.Array:
+        """Each text's blocks that lie in one of the packed ``buckets``, with those as their ``bands``."""
         words = Words.of(texts)
         hashes, (firsts, lengths) = words.hashes(), _blocks_of(words, self.min_words)
         bands = self._bands(hashes, firsts, lengths)
-        wanted = np.isin(bands, np.array([one for some in buckets for one in some], np.int64))
+        wanted = np.isin(bands, unpacked(buckets))
         counts = wanted.sum(axis=1)
         firsts, lengths = firsts[counts > 0], lengths[counts > 0]
         nodes, sizes = zip(*((sets.digests(), sets.sizes) for sets in self._sets(hashes, firsts, lengths)))
@@ -95,57 +98,68 @@ class _Signer:
         return lists(bounds, blocks)
 
 
-@frees_scratch
-def _shared_buckets(texts: DataFrame, signer: _Signer) -> DataFrame:
-    """For each ``tag``, the hash of a key, the ``buckets`` in which its blocks meet those of another row.
-
-    Most such buckets hold two rows, which the aggregate names. Only the fuller ones are looked up again.
-    """
-    signed = texts.select(F.hash("key").alias("tag"), over_texts(signer.buckets, "array<bigint>").alias("buckets"))
-    placed = materialize(signed).select("tag", F.explode("buckets").alias("bucket"))
-    pair, rows = F.array(F.min("tag"), F.max("tag")).alias("pair"), F.count("*").alias("rows")
-    shared = materialize(placed.groupBy("bucket").agg(pair, rows).where("rows > 1"))
-    in_pairs = shared.where("rows = 2").select("bucket", F.explode("pair").alias("tag"))
-    in_crowds = rows_with_keys(placed, shared.where("rows > 2").select("bucket"))
-    return in_pairs.unionByName(in_crowds).groupBy("tag").agg(F.collect_set("bucket").alias("buckets"))
-
-
 def _shingles_in_order(width: int, texts: list[bytes]) -> pa.Array:
     words = Words.of(texts)
     counts = np.maximum(np.diff(words.bounds) - width + 1, 0)
     return lists(bounds_of(counts), run_hashes(words.hashes(), ranges(words.bounds[:-1], counts), width).view(np.int64))
 
 
+def _held_in_small_classes(width: int, blocks: pa.RecordBatch) -> pa.RecordBatch:
+    """For each block with any, the shingles that a lower key has in its class: where, and how many different ones."""
+    shingles = _shingles_in_order(width, blocks["text"].to_pylist())
+    bounds = shingles.offsets.to_numpy()
+    rows = owners(bounds)
+    hashes = shingles.values.to_numpy() ^ blocks["group"].to_numpy()[rows]
+    holders = earlier_holders(blocks, rows, hashes)
+    held = np.flatnonzero(holders >= 0)
+    firsts = np.flatnonzero(changes(rows[held]))
+    cuts = np.append(firsts, len(held))
+    shared = [np.count_nonzero(changes(np.sort(hashes[held[low:high]]))) for low, high in pairwise(cuts)]
+    found = blocks.select(_BLOCK).take(rows[held[firsts]])
+    first_ids = blocks["key"].field("doc_id").take(np.minimum.reduceat(holders[held], firsts))
+    places = lists(cuts, (held - bounds[rows[held]]).astype(np.int32))
+    columns = [*found.columns, first_ids, places, pa.array(shared, pa.int32())]
+    return pa.record_batch(columns, [*_BLOCK, "first_id", "held", "shared"])
+
+
+def _held_in_large_classes(width: int, blocks: DataFrame) -> DataFrame:
+    """The same by shuffling each shingle, for classes of any size."""
+    shingles = over_texts(partial(_shingles_in_order, width), "array<bigint>", text=F.col("text"))
+    spread = blocks.select(*_BLOCK, "group", F.posexplode(shingles).alias("place", "shingle"))
+    spread = spread.withColumn("shingle", F.xxhash64("group", "shingle"))
+    holders = spread.groupBy("shingle").agg(F.min("key").alias("first"), F.max("key").alias("last"))
+    later = spread.join(lookup_table(holders.where("first != last").drop("last")), "shingle").where("key != first")
+    return later.groupBy(*_BLOCK).agg(
+        F.min("first")["doc_id"].alias("first_id"),
+        F.collect_list("place").alias("held"),
+        F.size(F.collect_set("shingle")).alias("shared"),
+    )
+
+
+def _meeting(blocks: DataFrame) -> DataFrame:
+    """The blocks that meet another document's. Of the buckets with the same members, their ``bands`` name one."""
+    placed = blocks.select(*_BLOCK, "node", F.explode("bands").alias("bucket"))
+    holder = F.xxhash64("key")
+    roll = F.struct(*(F.sum(F.shiftright(F.xxhash64(F.lit(seed), "node"), 32)) for seed in range(3))).alias("roll")
+    buckets = placed.groupBy("bucket").agg((F.min(holder) != F.max(holder)).alias("several"), roll)
+    distinct = buckets.where("several").groupBy("roll").agg(F.min("bucket").alias("bucket")).select("bucket")
+    return rows_with_keys(placed, distinct).groupBy(*_BLOCK, "node").agg(F.collect_set("bucket").alias("bands"))
+
+
 @frees_scratch
 def _near_repeats(blocks: DataFrame, texts: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
     """The blocks with a share ``threshold`` of their shingles in earlier ones of their class, at places ``held``."""
-    block = ["key", "start", "end", "size"]
-    placed = blocks.select(*block, "node", F.explode("bands").alias("bucket"))
-
-    def among_documents(rows: DataFrame, of: str) -> DataFrame:
-        holders = rows.groupBy(of).agg((F.min(F.xxhash64("key")) != F.max(F.xxhash64("key"))).alias("several"))
-        return rows_with_keys(rows, holders.where("several").select(of))
-
-    meeting = among_documents(placed, "bucket").groupBy(*block, "node").agg(F.collect_set("bucket").alias("bands"))
-    meeting = materialize(meeting)
+    meeting = materialize(_meeting(blocks))
     worded = materialize(excerpts(texts, meeting.drop("bands")))
 
     def with_text(wanted: DataFrame) -> DataFrame:
         return rows_with_keys(worded.select("node", "text"), wanted.select("node")).dropDuplicates(["node"])
 
     classes = similarity_classes(meeting, with_text, shingle_words, threshold)
-    rooted = worded.join(classes, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    linked = materialize(among_documents(rooted, "root"))
-    shingles = over_texts(partial(_shingles_in_order, shingle_words), "array<bigint>", text=F.col("text"))
-    spread = linked.select(*block, "root", F.posexplode(shingles).alias("place", "shingle"))
-    spread = spread.withColumn("shingle", F.xxhash64("root", "shingle"))
-    holders = spread.groupBy("shingle").agg(F.min("key").alias("first"), F.max("key").alias("last"))
-    later = spread.join(lookup_table(holders.where("first != last").drop("last")), "shingle").where("key != first")
-    found = later.groupBy(*block).agg(
-        F.min("first")["doc_id"].alias("first_id"),
-        F.collect_list("place").alias("held"),
-        F.size(F.collect_set("shingle")).alias("shared"),
-    )
+    members = classes.select(F.explode(F.array("node", "root")).alias("node"), F.xxhash64("root").alias("group"))
+    linked = worded.join(lookup_table(members.distinct()), "node").drop("node")
+    ways = partial(_held_in_small_classes, shingle_words), partial(_held_in_large_classes, shingle_words)
+    found = within_groups(linked, *ways, _HELD)
     return found.where(F.col("shared") / F.col("size") >= threshold).drop("shared", "size")
 
 
@@ -188,19 +202,15 @@ def _long_stretches(min_words: int, width: int, text: bytes, blocks: list[dict])
 
 
 @frees_scratch
-def repeated_stretches(
-    texts: DataFrame, min_words: int, threshold: float, shingle_words: int, miss_rate: float
-) -> DataFrame:
+def repeated_stretches(suspects: DataFrame, signer: Signer, threshold: float) -> DataFrame:
     """For each ``key`` with repeated blocks, the ``stretches`` to remove: byte ``start`` and ``end``, and ``first_id``.
 
-    ``texts`` has ``key`` and ``text``. Blocks that meet no other document's in a bucket are not verified,
-    and of blocks with equal shingles only the earliest document's are.
+    ``suspects`` is stored, and has ``key``, ``text`` and, packed, the buckets that are ``shared`` with
+    another text. Blocks that meet no other document's in a bucket are not verified, and of blocks with
+    equal shingles only the earliest document's are.
     """
-    signer = _Signer(min_words, shingle_words, Banding.tuned(threshold, miss_rate, MAX_SIGNATURE_VALUES))
-    shared = _shared_buckets(texts, signer)
-    suspects = materialize(rows_with_keys(texts.withColumn("tag", F.hash("key")), shared.select("tag")))
-    signed = over_texts(signer.blocks, _BLOCKS, F.col("buckets"))
-    blocks = materialize(suspects.join(broadcast_if_small(shared), "tag").select("key", F.inline(signed)))
+    min_words, shingle_words = signer.min_words, signer.shingle_words
+    blocks = materialize(suspects.select("key", F.inline(over_texts(signer.blocks, _BLOCKS, F.col("shared")))))
     blocks = blocks.join(lookup_table(blocks.groupBy("node").agg(F.min("key").alias("first"))), "node")
 
     copies = blocks.where("key != first").select("key", "start", "end", F.col("first.doc_id").alias("first_id"))

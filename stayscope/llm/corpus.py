@@ -11,6 +11,8 @@ from stayscope.operators.ordered import count_before
 # A row that is repeated more often than this is spread over several tasks.
 REPEATS_PER_TASK = 10_000
 
+ROW_KEY_TYPE = "struct<doc_id: bigint, content: bigint>"
+
 _UNIT = 1 << 53
 
 

@@ -4,6 +4,9 @@ Paragraph MinHash removes whole paragraphs that repeat exactly or nearly. Over b
 lines, it also finds the passages that run over several short lines. It cannot see a passage that was
 pasted into the middle of a paragraph. So an exact check of the whole texts follows, which finds every
 long run of words that is shared.
+
+One scan of all texts tells which of them share a MinHash bucket or the anchor of a run with another.
+No other text can hold a repeat or be its source, so the three searches read only those.
 """
 
 from functools import partial
@@ -14,18 +17,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from stayscope.llm.batches import lists, over_texts, ranges, records
-from stayscope.llm.blocks import repeated_stretches
-from stayscope.llm.corpus import row_key, whole_text
-from stayscope.llm.paragraphs import SPAN, later_occurrences, repeated_paragraphs
+from stayscope.llm.batches import bounds_of, lists, over_texts, owners, ranges, records, unpacked
+from stayscope.llm.blocks import Signer, repeated_stretches
+from stayscope.llm.corpus import ROW_KEY_TYPE, row_key, whole_text
+from stayscope.llm.holders import changes, earlier_holders, shared_hashes, within_groups
+from stayscope.llm.minhash import Banding
+from stayscope.llm.paragraphs import MAX_SIGNATURE_VALUES, SPAN, later_occurrences, repeated_paragraphs
 from stayscope.llm.words import Words, run_hashes
-from stayscope.operators.lookups import broadcast_if_small, lookup_table
+from stayscope.operators.lookups import broadcast_if_small, lookup_table, rows_with_keys, short_broadcasts
 from stayscope.session import concurrently
-from stayscope.sources.scratch import frees_scratch, materialize
+from stayscope.sources.scratch import frees_scratch, materialize, short_lived_shuffles
 
 Spans = list[dict] | None
 
+# The buckets and anchors of so much text are what a task compares at a time.
+_SHARD_BYTES = 16 << 20
+
 _CUT = pa.struct({"text": pa.string(), "removed_words": pa.int64(), "removed": pa.list_(SPAN)})
+_SERIES = "array<struct<group: bigint, size: bigint, run: array<bigint>, start: array<int>, end: array<int>>>"
+_LATER = f"key {ROW_KEY_TYPE}, start int, end int, first_id bigint"
 
 
 class _Runs:
@@ -53,25 +63,65 @@ class _Runs:
         self.anchors = least[self.firsts].view(np.int64)
 
 
-def _anchors(length: int, texts: list[bytes], verbatim: list[Spans]) -> pa.Array:
-    runs = _Runs(length, texts, verbatim)
-    is_new = np.diff(runs.anchors, prepend=0, append=0) != 0
+def _clues(signer: Signer, texts: list[bytes]) -> pa.Array:
+    """Each text's distinct buckets and anchors, packed. A paragraph is a block too, so its buckets are among them."""
+    runs = _Runs(signer.min_words, texts, [])
+    is_new = np.append(changes(runs.anchors), True)
     is_new[runs.bounds] = True
     places = np.flatnonzero(is_new[:-1])
-    return lists(np.searchsorted(places, runs.bounds), runs.anchors[places])
+    anchors = np.split(runs.anchors[places], np.searchsorted(places, runs.bounds[1:-1]))
+    clues = (np.sort(np.concatenate(pair)) for pair in zip(signer.buckets(runs.words, runs.hashes), anchors))
+    return pa.array([some[changes(some)].tobytes() for some in clues], pa.binary())
+
+
+@frees_scratch
+def _suspects(texts: DataFrame, signer: Signer) -> DataFrame:
+    """The texts that have a bucket or an anchor in common with another, with those packed as ``shared``."""
+    shards = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _SHARD_BYTES + 1
+    tagged = texts.withColumn("tag", F.hash("key"))
+    signed = tagged.withColumn("hashes", over_texts(partial(_clues, signer), "binary"))
+    shared = materialize(shared_hashes(signed, max(shards, texts.sparkSession.sparkContext.defaultParallelism)))
+    return rows_with_keys(tagged, shared.select("tag")).join(shared.hint("merge"), "tag").drop("tag")
 
 
-def _anchored_runs(length: int, texts: list[bytes], verbatim: list[Spans], anchors: list[list[int]]) -> pa.Array:
+def _anchored_series(length: int, texts: list[bytes], verbatim: list[Spans], anchors: list[bytes]) -> pa.Array:
+    """Each text's runs with one of the packed ``anchors``, in series that overlap and have one anchor as ``group``."""
     runs = _Runs(length, texts, verbatim)
-    places = np.flatnonzero(np.isin(runs.anchors, np.array([one for some in anchors for one in some], np.int64)))
+    is_new = changes(runs.anchors)
+    places = np.flatnonzero(np.isin(runs.anchors[is_new], unpacked(anchors))[np.cumsum(is_new) - 1])
     bounds, firsts = np.searchsorted(places, runs.bounds), runs.firsts[places]
-    text_starts = np.repeat(runs.words.offsets[:-1], np.diff(bounds))
-    found = records(
-        run=run_hashes(runs.hashes, firsts, length).view(np.int64),
-        start=(runs.words.starts[firsts] - text_starts).astype(np.int32),
-        end=(runs.words.ends[firsts + length - 1] - text_starts).astype(np.int32),
+    owner = owners(bounds)
+    starts = (runs.words.starts[firsts] - runs.words.offsets[owner]).astype(np.int32)
+    ends = (runs.words.ends[firsts + length - 1] - runs.words.offsets[owner]).astype(np.int32)
+    opening = np.flatnonzero(changes(owner) | changes(runs.anchors[places]) | (starts > np.roll(ends, 1)))
+    cuts = np.append(opening, len(places))
+    series = records(
+        group=runs.anchors[places[opening]],
+        size=np.diff(cuts),
+        run=lists(cuts, run_hashes(runs.hashes, firsts, length).view(np.int64)),
+        start=lists(cuts, starts),
+        end=lists(cuts, ends),
     )
-    return lists(bounds, found)
+    return lists(np.searchsorted(opening, bounds), series)
+
+
+def _later_at_rare_anchors(series: pa.RecordBatch) -> pa.RecordBatch:
+    """The spans of the runs that a lower key has too. Neighbours in a series are joined, and named after the first."""
+    rows = owners(bounds_of(series["size"].to_numpy()))
+    hashes, starts, ends = (series[name].flatten().to_numpy() for name in ("run", "start", "end"))
+    holders = earlier_holders(series, rows, hashes)
+    is_later = holders >= 0
+    is_new = changes(rows) | changes(is_later)
+    opening, closing = np.flatnonzero(is_later & is_new), np.flatnonzero(is_later & np.roll(is_new, -1))
+    keys = series["key"]
+    columns = [keys.take(rows[opening]), starts[opening], ends[closing], keys.field("doc_id").take(holders[opening])]
+    return pa.record_batch(columns, ["key", "start", "end", "first_id"])
+
+
+def _later_at_common_anchors(series: DataFrame) -> DataFrame:
+    """The same, not yet joined, by shuffling each run, for anchors that any number of texts have."""
+    occurrences = series.select("key", F.inline(F.arrays_zip("run", "start", "end")))
+    return later_occurrences(occurrences, "run").select("key", F.inline("spans"))
 
 
 def _merged(spans: Column) -> Column:
@@ -85,19 +135,31 @@ def _merged(spans: Column) -> Column:
 def _repeated_runs(texts: DataFrame, length: int) -> DataFrame:
     """For each ``key`` that has any, the ``runs`` that an earlier text has too, but for its ``verbatim`` paragraphs.
 
-    Only runs whose anchor occurs in two documents are hashed and shuffled.
+    Only runs whose anchor is ``shared`` are hashed and shuffled.
     """
-    verbatim = F.col("verbatim")
-    anchors = over_texts(partial(_anchors, length), "array<bigint>", verbatim)
-    anchored = materialize(texts.select("key", anchors.alias("anchors")))
-    anchored = anchored.select("key", F.explode("anchors").alias("anchor"))
-    holders = anchored.groupBy("anchor").agg((F.min(F.xxhash64("key")) != F.max(F.xxhash64("key"))).alias("several"))
-    shared = anchored.join(lookup_table(holders.where("several").select("anchor")), "anchor", "left_semi")
-    suspects = texts.join(lookup_table(shared.groupBy("key").agg(F.collect_set("anchor").alias("anchors"))), "key")
-    run_type = "array<struct<run: bigint, start: int, end: int>>"
-    runs = over_texts(partial(_anchored_runs, length), run_type, verbatim, F.col("anchors"))
-    occurrences = materialize(suspects.select("key", runs.alias("runs"))).select("key", F.inline("runs"))
-    return later_occurrences(occurrences, "run").select("key", _merged(F.col("spans")).alias("runs"))
+    anchored = over_texts(partial(_anchored_series, length), _SERIES, F.col("verbatim"), F.col("shared"))
+    series = materialize(texts.select("key", F.inline(anchored)), **{"parquet.enable.dictionary": "false"})
+    later = within_groups(series, _later_at_rare_anchors, _later_at_common_anchors, _LATER)
+    spans = later.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "end", "first_id"))).alias("spans"))
+    return spans.select("key", _merged(F.col("spans")).alias("runs"))
+
+
+@frees_scratch
+def _repeated_spans(
+    texts: DataFrame, min_words: int, threshold: float, shingle_words: int, miss_rate: float
+) -> DataFrame:
+    """For each ``key`` that has any, the sorted ``spans`` of its repeated paragraphs, stretches and runs."""
+    signer = Signer(min_words, shingle_words, Banding.tuned(threshold, miss_rate, MAX_SIGNATURE_VALUES))
+    suspects = _suspects(texts, signer)
+    paragraphs, stretches = concurrently(
+        texts.sparkSession,
+        partial(repeated_paragraphs, suspects, min_words, threshold, shingle_words, miss_rate),
+        partial(repeated_stretches, suspects, signer, threshold),
+    )
+    verbatim = broadcast_if_small(paragraphs.select("key", "verbatim"))
+    runs = _repeated_runs(suspects.join(verbatim, "key", "left"), min_words)
+    in_order = F.sort_array(F.flatten(F.array_compact(F.array("paragraphs", "stretches", "runs")))).alias("spans")
+    return paragraphs.join(stretches, "key", "full").join(runs, "key", "full").select("key", in_order)
 
 
 def _disjoint(spans: list[dict]) -> list[dict]:
@@ -153,17 +215,8 @@ def remove_repeated_passages(
     ones too, stay as they are.
     """
     texts = documents.select(row_key().alias("key"), whole_text().alias("text"))
-    settings = min_words, threshold, shingle_words, miss_rate
-
-    def paragraphs_and_runs() -> DataFrame:
-        paragraphs = repeated_paragraphs(texts, *settings)
-        verbatim = broadcast_if_small(paragraphs.select("key", "verbatim"))
-        return paragraphs.join(_repeated_runs(texts.join(verbatim, "key", "left"), min_words), "key", "full")
-
-    searches = paragraphs_and_runs, partial(repeated_stretches, texts, *settings)
-    repeats, stretches = concurrently(documents.sparkSession, *searches)
-    in_order = F.sort_array(F.flatten(F.array_compact(F.array("paragraphs", "stretches", "runs")))).alias("spans")
-    spans = lookup_table(repeats.join(stretches, "key", "full").select("key", in_order))
+    with short_broadcasts(), short_lived_shuffles(documents.sparkSession):
+        spans = lookup_table(_repeated_spans(texts, min_words, threshold, shingle_words, miss_rate))
 
     def cut_all(whole: list[bytes], found: list[Spans]) -> pa.Array:
         return pa.array(map(_cut, whole, found), _CUT)

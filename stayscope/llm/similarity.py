@@ -12,10 +12,11 @@ from functools import partial
 from itertools import compress
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayscope.llm.batches import bounds_of, ranges
+from stayscope.llm.batches import bounds_of, packed, portions, ranges, unpacked
 from stayscope.llm.corpus import uniform
 from stayscope.llm.crowds import thin_crowds
 from stayscope.llm.tiles import GROUP_KEY, Group, in_groups, map_groups
@@ -79,22 +80,29 @@ def _survivors(screen: Callable[[Group], np.ndarray], group: Group) -> Iterator[
     return ((*member, group.bucket, group.left_tile, group.right_tile) for member in compress(members, screen(group)))
 
 
-def _exact_links(shingle_words: int, threshold: Fraction, group: Group) -> Iterator[tuple[bytes, bytes]]:
+def _shingled(shingle_words: int, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The same rows, with each ``text`` as its packed set of shingles."""
+    for portion in portions(batch["text"]):
+        sets = ShingleSets.of(batch["text"][portion].to_pylist(), shingle_words)
+        yield batch[portion].set_column(batch.schema.get_field_index("text"), "text", packed(sets.bounds, sets.values))
+
+
+def _exact_links(threshold: Fraction, group: Group) -> Iterator[tuple[bytes, bytes]]:
     """Enough links to connect all that the group's similar pairs connect, judged on whole shingle sets."""
     nodes, labels = group.columns["node"], np.array(group.columns["label"])
     if len(nodes) < 2:
         return
-    sets = ShingleSets.of(group.columns["text"], shingle_words)
-    sizes = sets.sizes
-    distinct, shingles = np.unique(sets.values, return_inverse=True)
+    sizes = np.array([len(text) // 8 for text in group.columns["text"]])
+    bounds = bounds_of(sizes)
+    distinct, shingles = np.unique(unpacked(group.columns["text"]), return_inverse=True)
     held = np.zeros(len(distinct), np.int32)
     for row, partners in group.comparisons():
         partners = partners[labels[partners] != labels[row]]
         if not len(partners):
             continue
-        own = shingles[sets.bounds[row] : sets.bounds[row + 1]]
+        own = shingles[bounds[row] : bounds[row + 1]]
         held[own] = 1
-        hits = held[shingles[ranges(sets.bounds[partners], sizes[partners])]]
+        hits = held[shingles[ranges(bounds[partners], sizes[partners])]]
         held[own] = 0
         shared = np.add.reduceat(hits, bounds_of(sizes[partners])[:-1], dtype=np.int64)
         union = sizes[row] + sizes[partners] - shared
@@ -120,7 +128,7 @@ def similarity_classes(
     """
     collisions = _collisions(nodes)
     exact_threshold = Fraction(threshold).limit_denominator(1_000_000)
-    link = partial(_exact_links, shingle_words, exact_threshold)
+    link, shingled = partial(_exact_links, exact_threshold), partial(_shingled, shingle_words)
 
     def fetch() -> DataFrame:
         colliding = nodes.join(lookup_table(collisions.select("node").distinct()), "node", "left_semi")
@@ -132,7 +140,7 @@ def similarity_classes(
         if screen:
             sketched = groups.join(candidates.select("node", "sketch"), "node")
             groups = map_groups(sketched, partial(_survivors, screen), groups.select(*_MEMBER, *GROUP_KEY).schema)
-        return map_groups(groups.join(candidates.select("node", "text"), "node"), link, "a binary, b binary")
+        return map_groups(groups.join(candidates.select("node", "text"), "node"), link, "a binary, b binary", shingled)
 
     classes = connected_components(verified(stars))
     unsettled = thin_crowds(_with_loads(_unsettled(collisions, classes)), candidates, shingle_words, exact_threshold)

@@ -62,14 +62,23 @@ def in_groups(members: DataFrame) -> DataFrame:
     return paired.withColumns(sides).drop("load", "tiles", "partner")
 
 
-def map_groups(rows: DataFrame, compare: Callable[[Group], Iterable[tuple]], schema: str | StructType) -> DataFrame:
-    """The rows that ``compare`` yields for each group. Groups are streamed, which suits millions of tiny ones."""
+def map_groups(
+    rows: DataFrame,
+    compare: Callable[[Group], Iterable[tuple]],
+    schema: str | StructType,
+    prepare: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]] = lambda batch: [batch],
+) -> DataFrame:
+    """The rows that ``compare`` yields for each group. Groups are streamed, which suits millions of tiny ones.
+
+    ``prepare`` may first convert the values of many groups' rows at once.
+    """
     result = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(result)
     names = [name for name in rows.columns if name not in GROUP_KEY]
 
     def groups(batches: Iterator[pa.RecordBatch]) -> Iterator[Group]:
-        tuples = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
+        prepared = chain.from_iterable(map(prepare, batches))
+        tuples = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in prepared)
         for key, members in groupby(tuples, lambda row: row[len(names) :]):
             yield Group(*key, dict(zip(names, zip(*members))))
 
