@@ -24,10 +24,11 @@ from stayscope.plans.layout import Layout
 from stayscope.plans.loads import publish
 from stayscope.plans.run_records import record_run
 from stayscope.quality.columns import cleaning_counters
-from stayscope.session import concurrently
+from stayscope.session import concurrently, tune
 from stayscope.sources.files import list_folders
 from stayscope.sources.landed import Snapshot
 from stayscope.sources.scratch import materialize, scratch_scope
+from stayscope.sources.sizing import in_bounded_tasks
 from stayscope.sources.storage import Location
 
 CITIES_PER_WAVE = 20_000
@@ -71,6 +72,7 @@ class FullLoad:
 
     def __init__(self, manifest: DataFrame, out_dir: str, store: DataFrame | None = None):
         self._spark = manifest.sparkSession
+        tune(self._spark)
         self._manifest, self._store, self._layout = manifest, store, Layout(out_dir)
         summary = manifest.agg(F.hex(F.bit_xor(F.xxhash64("city", "source_ord", "files"))), F.count("*"))
         fingerprint, self._city_count = summary.first()
@@ -130,7 +132,7 @@ class FullLoad:
 
     def _committed(self, table: str) -> DataFrame:
         paths = [f"{wave}/{table}" for wave in self._committed_waves()]
-        return self._spark.read.parquet(*paths, mergeSchema=table == "listings")
+        return in_bounded_tasks(self._spark.read.parquet(*paths, mergeSchema=table == "listings"))
 
     def _folders(self, parent: str) -> list[str]:
         return [f"{parent}/{name}" for name in list_folders(Location(self._spark, parent).uri)]

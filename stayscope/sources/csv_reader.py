@@ -34,6 +34,9 @@ PART_COLUMNS = "path string, byte_count bigint, records_before bigint"
 PART_BYTES = 8 << 20
 
 _TASK_BYTES = 256 << 20
+_BATCH_BYTES = 1 << 20
+# A small file's table takes many times the size of its values, so a batch is bounded by its tables too.
+_TABLES_PER_BATCH = 64
 # Before more chunks than this are held for one record, the file is searched for the quote that ends it.
 _CHUNKS_ON_TRUST = 4
 
@@ -211,7 +214,7 @@ def _combined(tables: Iterable[pa.Table]) -> Iterator[pa.RecordBatch]:
     for table in tables:
         held.append(table)
         size += table.get_total_buffer_size()
-        if size >= PART_BYTES:
+        if size >= _BATCH_BYTES or len(held) >= _TABLES_PER_BATCH:
             yield from pa.concat_tables(held).combine_chunks().to_batches()
             held, size = [], 0
     if held:
