@@ -245,7 +245,7 @@ def read_csv(parts: DataFrame, names: Sequence[str], defaults: Mapping[str, str]
         for batch in batches:
             for index, part in enumerate(batch.to_pylist()):
                 done = part["records_before"]
-                for text, _ in _pieces(part["path"], 2 * PART_BYTES):
+                for text, _ in _pieces(part["path"], _BATCH_BYTES):
                     records = _with_defaults(_parse(text, wanted), text, defaults or {})
                     labels = [pa.repeat(batch[name][index], len(records)) for name in carried.names]
                     numbers = pa.array(done + 1 + np.arange(len(records)))

@@ -17,3 +17,16 @@ def test_wide_rows_reach_python_in_small_batches(spark):
 def test_the_tables_of_many_small_files_are_not_all_held_at_once():
     sizes = [len(batch) for batch in csv_reader._combined(pa.table({"name": ["one"]}) for _ in range(1000))]
     assert sum(sizes) == 1000 and max(sizes) < 100
+
+
+def test_a_large_file_is_parsed_in_small_pieces(spark, tmp_path, monkeypatch):
+    def small_only(records, text, defaults):
+        if len(text) > 4 << 20:
+            raise MemoryError(f"{len(text)} bytes at once")
+        return records
+
+    monkeypatch.setattr(csv_reader, "_with_defaults", small_only)
+    file = tmp_path / "large.csv"
+    file.write_text("id,note\n" + "".join(f'{number},"two\n{"lines" * 200}"\n' for number in range(1, 10_001)))
+    parts = spark.createDataFrame([(f"file:{file}", file.stat().st_size, 0)], csv_reader.PART_COLUMNS)
+    assert csv_reader.read_csv(parts, ["id", "note"]).where("id = row_ord AND length(note) = 1004").count() == 10_000
