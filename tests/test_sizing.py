@@ -37,6 +37,7 @@ def small_tasks(spark, monkeypatch, with_settings):
     [
         "warehouse_refresh",
         "fact_availability",
+        "append_rerun",
     ],
 )
 def test_tasks_that_hold_rows_in_memory_are_sized_by_rows(spark, long_calendar_dir, small_tasks, tmp_path, query):
