@@ -38,6 +38,7 @@ def small_tasks(spark, monkeypatch, with_settings):
         "warehouse_refresh",
         "fact_availability",
         "append_rerun",
+        "profile_calendar",
     ],
 )
 def test_tasks_that_hold_rows_in_memory_are_sized_by_rows(spark, long_calendar_dir, small_tasks, tmp_path, query):
