@@ -39,6 +39,7 @@ def small_tasks(spark, monkeypatch, with_settings):
         "fact_availability",
         "append_rerun",
         "profile_calendar",
+        "profile_warehouse",
     ],
 )
 def test_tasks_that_hold_rows_in_memory_are_sized_by_rows(spark, long_calendar_dir, small_tasks, tmp_path, query):
