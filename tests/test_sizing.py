@@ -38,6 +38,7 @@ def small_tasks(spark, monkeypatch, with_settings):
         "warehouse_refresh",
         "fact_availability",
         "append_rerun",
+        "city_load",
         "profile_calendar",
         "profile_warehouse",
     ],
