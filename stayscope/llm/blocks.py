@@ -19,12 +19,12 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from stayscope.llm.batches import bounds_of, lists, over_texts, owners, ranges, records, unpacked
 from stayscope.llm.corpus import ROW_KEY_TYPE
+from stayscope.llm.excerpts import excerpt_classes, excerpts, meeting
 from stayscope.llm.holders import changes, earlier_holders, within_groups
 from stayscope.llm.minhash import Banding, OnePermutation
-from stayscope.llm.paragraphs import SPAN, band_keys, excerpts, lines_of
-from stayscope.llm.similarity import similarity_classes
+from stayscope.llm.paragraphs import SPAN, band_keys, lines_of
 from stayscope.llm.words import ShingleSets, Words, run_hashes
-from stayscope.operators.lookups import lookup_table, rows_with_keys
+from stayscope.operators.lookups import lookup_table
 from stayscope.sources.scratch import frees_scratch, materialize
 
 # A word can lie in as many blocks as a block has words, so blocks are signed about this many words at a time.
@@ -136,28 +136,13 @@ def _held_in_large_classes(width: int, blocks: DataFrame) -> DataFrame:
     )
 
 
-def _meeting(blocks: DataFrame) -> DataFrame:
-    """The blocks that meet another document's. Of the buckets with the same members, their ``bands`` name one."""
-    placed = blocks.select(*_BLOCK, "node", F.explode("bands").alias("bucket"))
-    holder = F.xxhash64("key")
-    roll = F.struct(*(F.sum(F.shiftright(F.xxhash64(F.lit(seed), "node"), 32)) for seed in range(3))).alias("roll")
-    buckets = placed.groupBy("bucket").agg((F.min(holder) != F.max(holder)).alias("several"), roll)
-    distinct = buckets.where("several").groupBy("roll").agg(F.min("bucket").alias("bucket")).select("bucket")
-    return rows_with_keys(placed, distinct).groupBy(*_BLOCK, "node").agg(F.collect_set("bucket").alias("bands"))
-
-
 @frees_scratch
 def _near_repeats(blocks: DataFrame, texts: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
     """The blocks with a share ``threshold`` of their shingles in earlier ones of their class, at places ``held``."""
-    meeting = materialize(_meeting(blocks))
-    worded = materialize(excerpts(texts, meeting.drop("bands")))
-
-    def with_text(wanted: DataFrame) -> DataFrame:
-        return rows_with_keys(worded.select("node", "text"), wanted.select("node")).dropDuplicates(["node"])
-
-    classes = similarity_classes(meeting, with_text, shingle_words, threshold)
+    worded = materialize(excerpts(texts, meeting(blocks, "key")))
+    classes = excerpt_classes(worded, shingle_words, threshold)
     members = classes.select(F.explode(F.array("node", "root")).alias("node"), F.xxhash64("root").alias("group"))
-    linked = worded.join(lookup_table(members.distinct()), "node").drop("node")
+    linked = worded.join(lookup_table(members.distinct()), "node").drop("node", "visits")
     ways = partial(_held_in_small_classes, shingle_words), partial(_held_in_large_classes, shingle_words)
     found = within_groups(linked, *ways, _HELD)
     return found.where(F.col("shared") / F.col("size") >= threshold).drop("shared", "size")
@@ -205,16 +190,18 @@ def _long_stretches(min_words: int, width: int, text: bytes, blocks: list[dict])
 def repeated_stretches(suspects: DataFrame, signer: Signer, threshold: float) -> DataFrame:
     """For each ``key`` with repeated blocks, the ``stretches`` to remove: byte ``start`` and ``end``, and ``first_id``.
 
-    ``suspects`` is stored, and has ``key``, ``text`` and, packed, the buckets that are ``shared`` with
+    ``suspects`` is stored, and has a unique ``key``, ``text`` and, packed, the buckets that are ``shared`` with
     another text. Blocks that meet no other document's in a bucket are not verified, and of blocks with
     equal shingles only the earliest document's are.
     """
     min_words, shingle_words = signer.min_words, signer.shingle_words
     blocks = materialize(suspects.select("key", F.inline(over_texts(signer.blocks, _BLOCKS, F.col("shared")))))
-    blocks = blocks.join(lookup_table(blocks.groupBy("node").agg(F.min("key").alias("first"))), "node")
+    holders = blocks.groupBy("node").agg(F.min("key").alias("first"), F.max("key").alias("last"))
+    blocks = blocks.join(lookup_table(holders.where("first != last").drop("last")), "node", "left")
+    originals = materialize(blocks.where("first IS NULL OR key = first").drop("first"))
 
     copies = blocks.where("key != first").select("key", "start", "end", F.col("first.doc_id").alias("first_id"))
-    near = _near_repeats(materialize(blocks.where("key = first").drop("first")), suspects, threshold, shingle_words)
+    near = _near_repeats(originals, suspects, threshold, shingle_words)
     earliest_last = F.sort_array(F.collect_set(F.struct("first_id", "start", "end", "held")), asc=False)
     repeats = copies.unionByName(near, allowMissingColumns=True).groupBy("key").agg(earliest_last.alias("blocks"))
 
@@ -223,4 +210,4 @@ def repeated_stretches(suspects: DataFrame, signer: Signer, threshold: float) ->
         return pa.array(stretches, pa.list_(SPAN))
 
     judged = over_texts(judge, from_arrow_type(pa.list_(SPAN)), F.col("blocks"))
-    return suspects.join(lookup_table(repeats), "key").select("key", judged.alias("stretches")).distinct()
+    return suspects.join(repeats, "key").select("key", judged.alias("stretches"))

@@ -20,6 +20,8 @@ HASHES_AT_ONCE = 1_000_000
 # A group with more rows than this, or more than ``HASHES_AT_ONCE`` hashes, is never gathered in one task.
 GROUP_ROWS = 512
 
+_DEALT = "shard int, hashes binary, tags binary"
+
 
 def changes(values: np.ndarray) -> np.ndarray:
     """Whether each value differs from the one before it, as the first does."""
@@ -65,12 +67,25 @@ def _deal(shards: int, chunk_size: int, batches: Iterator[pa.RecordBatch]) -> It
         yield pa.record_batch(_packed_by(*columns), ["shard", "hashes", "tags"])
 
 
-def _repeated(shard: pa.Table) -> pa.Table:
-    hashes, tags = unpacked(shard["hashes"].to_pylist()), unpacked(shard["tags"].to_pylist(), np.int32)
+def _hashes_and_tags(shard: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return unpacked(shard["hashes"].to_pylist()), unpacked(shard["tags"].to_pylist(), np.int32)
+
+
+def _repeated(shards: int, shard: pa.Table) -> pa.Table:
+    """Pack a shard's repeated hashes and their tags by the shard in which equal tags meet.
+
+    A text's hashes lie in ever more shards as the corpus grows, so a row per tag would come to a row per hash.
+    """
+    hashes, tags = _hashes_and_tags(shard)
     order = np.argsort(hashes)
     is_new = changes(hashes[order])
     shared = order[~(is_new & np.roll(is_new, -1))]
-    return pa.table(_packed_by(tags[shared], hashes[shared]), ["tag", "hashes"])
+    return pa.table(_packed_by(tags[shared] % shards, hashes[shared], tags[shared]), ["shard", "hashes", "tags"])
+
+
+def _by_tag(shard: pa.Table) -> pa.Table:
+    hashes, tags = _hashes_and_tags(shard)
+    return pa.table(_packed_by(tags, hashes), ["tag", "shared"])
 
 
 def shared_hashes(rows: DataFrame, shards: int) -> DataFrame:
@@ -80,9 +95,9 @@ def shared_hashes(rows: DataFrame, shards: int) -> DataFrame:
     ``shards`` of all hashes at a time.
     """
     deal = partial(_deal, shards, HASHES_AT_ONCE)
-    dealt = rows.select("tag", "hashes").mapInArrow(deal, "shard int, hashes binary, tags binary")
-    found = dealt.groupBy("shard").applyInArrow(_repeated, "tag int, hashes binary")
-    return found.groupBy("tag").agg(F.listagg("hashes").alias("shared"))
+    dealt = rows.select("tag", "hashes").mapInArrow(deal, _DEALT)
+    found = dealt.groupBy("shard").applyInArrow(lambda shard: _repeated(shards, shard), _DEALT)
+    return found.groupBy("shard").applyInArrow(_by_tag, "tag int, shared binary")
 
 
 def earlier_holders(groups: pa.RecordBatch, rows: np.ndarray, hashes: np.ndarray) -> np.ndarray:

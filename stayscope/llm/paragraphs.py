@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayscope.llm.batches import lists, over_texts, records, rows_as_lists
+from stayscope.llm.excerpts import excerpt_classes, excerpts, meeting
 from stayscope.llm.minhash import Banding, OnePermutation
-from stayscope.llm.similarity import similarity_classes
 from stayscope.llm.words import ShingleSets, Words, run_hashes, scramble
+from stayscope.operators.keys import first_row
 from stayscope.operators.lookups import lookup_table
 from stayscope.sources.scratch import frees_scratch, materialize
 
@@ -55,33 +56,21 @@ def _signed_paragraphs(
     return lists(bounds, paragraphs)
 
 
-def excerpts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows of ``wanted``, each with the bytes from ``start`` to ``end`` of its ``key``'s ``text``."""
-    places = wanted.groupBy("key").agg(F.collect_list(F.struct(*wanted.drop("key").columns)).alias("places"))
-    whole = texts.select("key", F.col("text").cast("binary")).join(lookup_table(places), "key")
-    cut = F.transform("places", lambda at: at.withField("text", F.substr("text", at.start + 1, at.end - at.start)))
-    return whole.select("key", F.inline(cut))
-
-
 @frees_scratch
 def repeated_paragraphs(
     texts: DataFrame, min_words: int, threshold: float, shingle_words: int, miss_rate: float
 ) -> DataFrame:
     """For each ``key`` that has any, the ``paragraphs`` to remove: byte ``start`` and ``end``, and ``first_id``.
 
-    ``texts`` has ``key`` and ``text``. Lines of ``min_words`` or more are banded by MinHash, colliding
+    ``texts`` has one ``text`` per ``key``. Lines of ``min_words`` or more are banded by MinHash, colliding
     ones are linked if their exact Jaccard similarity reaches ``threshold``, and each component stays
     only in the document with the lowest key. ``verbatim`` lists those that a lower key has word for word.
     """
     banding = Banding.tuned(threshold, miss_rate, MAX_SIGNATURE_VALUES)
     sign = partial(_signed_paragraphs, min_words, shingle_words, banding, OnePermutation(banding.bands * banding.rows))
     paragraphs = materialize(texts.select("key", F.inline(over_texts(sign, _PARAGRAPHS))))
-
-    def with_text(wanted: DataFrame) -> DataFrame:
-        found = excerpts(texts, wanted.select("key", "node", "start", "end"))
-        return found.select("node", "text").dropDuplicates(["node"])
-
-    classes = similarity_classes(paragraphs, with_text, shingle_words, threshold)
+    worded = materialize(excerpts(texts, first_row(meeting(paragraphs, "node"), ["node"], ["key", "start"])))
+    classes = excerpt_classes(worded, shingle_words, threshold)
     rows = paragraphs.join(classes, "node", "left").withColumn("root", F.coalesce("root", "node"))
     verbatim = later_occurrences(paragraphs, "wording").withColumnRenamed("spans", "verbatim")
     return later_occurrences(rows, "root").withColumnRenamed("spans", "paragraphs").join(verbatim, "key", "left")

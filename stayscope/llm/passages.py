@@ -76,12 +76,13 @@ def _clues(signer: Signer, texts: list[bytes]) -> pa.Array:
 
 @frees_scratch
 def _suspects(texts: DataFrame, signer: Signer) -> DataFrame:
-    """The texts that have a bucket or an anchor in common with another, with those packed as ``shared``."""
+    """Once each, the texts that have a bucket or an anchor in common with another, with those packed as ``shared``."""
     shards = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _SHARD_BYTES + 1
     tagged = texts.withColumn("tag", F.hash("key"))
     signed = tagged.withColumn("hashes", over_texts(partial(_clues, signer), "binary"))
     shared = materialize(shared_hashes(signed, max(shards, texts.sparkSession.sparkContext.defaultParallelism)))
-    return rows_with_keys(tagged, shared.select("tag")).join(shared.hint("merge"), "tag").drop("tag")
+    found = rows_with_keys(tagged, shared.select("tag")).join(shared.hint("merge"), "tag")
+    return found.dropDuplicates(["tag", "key"]).drop("tag")
 
 
 def _anchored_series(length: int, texts: list[bytes], verbatim: list[Spans], anchors: list[bytes]) -> pa.Array:

@@ -33,6 +33,14 @@ def test_shared_hashes_match_a_direct_count(spark, monkeypatch, with_settings):
     assert {tag: set(np.frombuffer(shared, np.int64).tolist()) for tag, shared in found} == expected
 
 
+def test_shared_hashes_return_to_their_texts_without_a_row_for_each_text_and_shard(spark, tmp_path):
+    rows = [(tag, (np.arange(40) + tag // 2 * 40).tobytes()) for tag in range(1000)]
+    with recorded_tasks(spark, tmp_path) as tasks:
+        found = shared_hashes(spark.createDataFrame(rows, "tag int, hashes binary"), shards=20).collect()
+    assert sorted((tag, np.sort(np.frombuffer(shared, np.int64)).tobytes()) for tag, shared in found) == rows
+    assert sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks) < len(rows)
+
+
 def test_a_hash_that_every_text_has_burdens_no_single_shard():
     rows = pa.record_batch({"tag": pa.array(range(1000), pa.int32()), "hashes": [np.int64(7).tobytes()] * 1000})
     sizes = [len(hashes) for batch in _deal(10, 10_000, [rows]) for hashes in batch["hashes"].to_pylist()]
