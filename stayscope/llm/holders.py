@@ -19,6 +19,8 @@ from stayscope.operators.lookups import lookup_table
 HASHES_AT_ONCE = 1_000_000
 # A group with more rows than this, or more than ``HASHES_AT_ONCE`` hashes, is never gathered in one task.
 GROUP_ROWS = 512
+# Up to this many large groups are set apart by a filter on their numbers, and any more by a join.
+MAX_LISTED_GROUPS = 1000
 
 _DEALT = "shard int, hashes binary, tags binary"
 
@@ -136,7 +138,12 @@ def within_groups(
     """
     is_large = (F.count("*") > GROUP_ROWS) | (F.sum("size") > HASHES_AT_ONCE)
     large = lookup_table(rows.groupBy("group").agg(is_large.alias("large")).where("large").select("group"))
-    small = rows.join(large, "group", "left_anti").repartition("group").sortWithinPartitions("group", "key")
-    small = small.withColumn("holder", F.xxhash64("key"))
+    listed = [row.group for row in large.coalesce(1).take(MAX_LISTED_GROUPS + 1)]
+    if len(listed) <= MAX_LISTED_GROUPS:
+        is_listed = F.col("group").isin(listed)
+        small, crowded = rows.where(~is_listed), rows.where(is_listed)
+    else:
+        small, crowded = rows.join(large, "group", "left_anti"), rows.join(large, "group", "left_semi")
+    small = small.repartition("group").sortWithinPartitions("group", "key").withColumn("holder", F.xxhash64("key"))
     found = small.mapInArrow(lambda batches: map(gathered, _whole_groups(batches)), schema)
-    return found if large.isEmpty() else found.unionByName(spread(rows.join(large, "group", "left_semi")))
+    return found.unionByName(spread(crowded)) if listed else found

@@ -5,9 +5,10 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
-from stayscope.llm.holders import _deal, shared_hashes
+from stayscope.llm.holders import HASHES_AT_ONCE, _deal, shared_hashes, within_groups
 from stayscope.llm.passages import remove_repeated_passages
 from stayscope.operators.lookups import MAX_SHORT_BROADCAST_ROWS, lookup_table, short_broadcasts
 from stayscope.sources.scratch import materialize, short_lived_shuffles
@@ -58,6 +59,21 @@ def test_large_groups_give_the_same_cuts_as_small_ones(spark, monkeypatch, with_
     assert rows_of(remove_repeated_passages(documents), "doc_id", "text", "removed") == gathered
 
 
+@pytest.mark.parametrize(("large_groups", "is_joined"), [(0, False), (30, False), (1100, True)])
+def test_every_row_goes_one_way_and_only_many_large_groups_take_a_join(spark, capsys, large_groups, is_joined):
+    sizes = {(number - 20) << 50: HASHES_AT_ONCE if number < large_groups else 1 for number in range(1200)}
+    rows = [(key, group, size) for group, size in sizes.items() for key in (1, 2)]
+    found = within_groups(
+        materialize(spark.createDataFrame(rows, "key bigint, group bigint, size bigint")),
+        lambda batch: batch.select(["key", "group"]).append_column("spread", pa.repeat(False, len(batch))),
+        lambda large: large.select("key", "group", F.lit(True).alias("spread")),
+        "key bigint, group bigint, spread boolean",
+    )
+    found.explain()
+    assert ("Join" in capsys.readouterr().out) == is_joined
+    assert sorted(found.collect()) == sorted((key, group, size > 1) for key, group, size in rows)
+
+
 def test_fewer_rows_are_shuffled_than_words_are_removed(spark, tmp_path):
     rows = [(2 * pair + copy, numbered(pair, 4000, 1000, (500,), copy)) for pair in range(10) for copy in (0, 1)]
     with recorded_tasks(spark, tmp_path) as tasks:
