@@ -156,10 +156,16 @@ def _first_values(rows: DataFrame, size: int, missing: Sequence[str]) -> DataFra
 
 
 def profile_with_samples(records: CityRecords, size: int = SAMPLE_SIZE) -> tuple[DataFrame, DataFrame]:
-    """The profile with each column's ``position``, and the first ``size`` distinct values of each text column."""
+    """The profile with each column's ``position``, and the first ``size`` distinct values of each text column.
+
+    Only the columns that hold text in some city are read for samples.
+    """
     profile = materialize(_profile(records, _column_totals(cells(records.rows, "city").withColumn("copies", F.lit(1)))))
-    text_columns = profile.where(F.col("kind") == "text")
-    samples = _first_values(records.rows, size, MISSING_MARKERS).join(text_columns, COLUMN_KEY, "left_semi")
+    text_columns = profile.where((F.col("kind") == "text") & (F.col("filled") > 0))
+    text_names = {row.column_name for row in text_columns.select("column_name").distinct().collect()}
+    unsampled = (column for name, column in source_fields(records.rows).items() if name not in text_names)
+    texts = records.rows.drop(*unsampled)
+    samples = _first_values(texts, size, MISSING_MARKERS).join(text_columns, COLUMN_KEY, "left_semi")
     return profile.select(*PROFILE_COLUMNS, "position"), samples
 
 
