@@ -48,6 +48,7 @@ _QUOTE_STATE = re.compile(rb'[^"]*+(?:%b[^"]*+)*+(?P<opened>%b)?' % (_QUOTE, _OP
 _LINES_WITHOUT_QUOTES = rb'[^"]*\n'
 _RECORDS = re.compile(rb"(?:%b|%b)*+" % (_LINES_WITHOUT_QUOTES, _RECORD))
 _HEADER = re.compile(rb"[\r\n]*+" + _RECORD)
+_PLAIN_HEADER = re.compile(rb"(?P<names>[\w ,]++)\r?\n")
 
 
 class _Malformed(Exception):
@@ -106,6 +107,9 @@ def _parse(text: bytes, wanted: csv.ConvertOptions | None = None, on_wrong_width
 
 
 def _header_of(text: bytes) -> list[str]:
+    # Arrow builds a typed column for every name, which takes longer than checking all records of a small file.
+    if plain := _PLAIN_HEADER.match(text):
+        return plain["names"].decode().split(",")
     if not (header := _HEADER.match(text)):
         raise _Malformed("the file has no header")
     return _parse(header[0]).column_names

@@ -4,9 +4,10 @@ import gzip
 import random
 
 import pytest
+from pyarrow import csv
 from pyspark.sql import functions as F
 
-from stayscope.sources.csv_reader import inspect_csv, read_csv
+from stayscope.sources.csv_reader import inspect_csv, read_csv, read_header
 from stayscope.sources.files import deal_by_bytes
 from stayscope.sources.records import MAX_COLUMNS, header_names
 from stayscope.sources.scratch import materialize
@@ -92,3 +93,19 @@ def test_tasks_get_equal_bytes_rather_than_equal_numbers_of_files(spark, monkeyp
 def test_headers_with_too_many_names_for_a_table_are_refused(spark):
     with pytest.raises(ValueError, match="too many for one table"):
         header_names(spark.range(MAX_COLUMNS + 1).selectExpr("array(string(id)) AS header"))
+
+
+def test_a_header_of_plain_names_is_read_without_building_a_table(tmp_path, monkeypatch):
+    monkeypatch.setattr(csv, "read_csv", lambda *_: pytest.fail("the header was parsed into a table"))
+    (tmp_path / "any.csv").write_bytes(b'id,host_id,name\r\n1,2,"Loft"\r\n')
+    assert read_header(f"file:{tmp_path}/any.csv") == ["id", "host_id", "name"]
+
+
+def test_empty_repeated_and_quoted_names_are_those_that_records_are_read_by(tmp_path):
+    # Deliberately odd headers, made up for the test.
+    rng, names = random.Random(3), ["id", "id", "", " ", " Host id", "7", "NA", "é", '"a,b"', '"two\nlines"']
+    file, parsing = tmp_path / "any.csv", csv.ParseOptions(newlines_in_values=True)
+    for _ in range(300):
+        header = ",".join(rng.choices(names, k=rng.randint(1, 4))) or ","
+        file.write_bytes((rng.choice(["", "", "\n", "\ufeff"]) + header + rng.choice(["\n", "\r\n"])).encode())
+        assert read_header(f"file:{file}") == csv.read_csv(file, parse_options=parsing).column_names
