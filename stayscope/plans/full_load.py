@@ -24,7 +24,7 @@ from stayscope.plans.layout import Layout
 from stayscope.plans.loads import publish
 from stayscope.plans.run_records import record_run
 from stayscope.quality.columns import cleaning_counters
-from stayscope.session import concurrently, tune
+from stayscope.session import concurrently, folders_listed_per_core, tune
 from stayscope.sources.files import list_folders
 from stayscope.sources.landed import Snapshot
 from stayscope.sources.scratch import materialize, scratch_scope
@@ -105,7 +105,8 @@ class FullLoad:
         )
         snapshot = Snapshot(statuses.where(F.col("status") == "success"), *tables)
         outcomes = statuses.select("city", "source_ord", "status", "error", "attempt")
-        report = publish(snapshot, snapshot, outcomes, self._layout, as_of)
+        with folders_listed_per_core(self._spark):
+            report = publish(snapshot, snapshot, outcomes, self._layout, as_of)
         record_run(statuses, datetime.strptime(self._run.rpartition("/")[2], _RUN_FOLDER), self._layout.runs)
         Location(self._spark, f"{self._run}/_FINISHED").write_text("")
         drops = cleaning_counters(snapshot.sources, snapshot.listings).groupBy("city").agg(F.sum("dropped_rows"))

@@ -17,11 +17,15 @@ from stayscope.plans.loads import load_city, rebuild_warehouse
 from stayscope.plans.run_records import read_run_log, record_run, timed, write_run_records
 from stayscope.plans.snapshot import land_tables
 from stayscope.plans.warehouse import STAR_TABLES, Warehouse
+from stayscope.session import folders_listed_per_core
 from stayscope.sources.files import save_file
 from stayscope.sources.landed import Snapshot, read_table, read_tables
 from tests.support import assert_same_rows, rows_of, run_sql
+from tests.tasks import recorded_tasks
 from tests.towns import read_towns, write_as_landed
 
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def expected_tables(data_dir: str, folder: Path) -> dict[str, list[tuple]]:
     landed = write_as_landed([town for town in read_towns(data_dir) if town.sound], data_dir, folder)
@@ -207,3 +211,23 @@ def test_a_run_of_very_many_cities_is_recorded_a_city_at_a_time(spark, tmp_path)
     (record,), (file,) = records_in(tmp_path), tmp_path.glob("runs/*")
     assert [city["source_ord"] for city in record["cities"]] == list(range(record["success_count"])) != []
     assert max(map(len, file.read_text().splitlines())) < 300
+
+
+def test_a_full_load_starts_no_task_for_each_stored_city(spark, awkward_dir, tmp_path, with_settings):
+    with_settings({LISTING_TASKS: 1})
+    spark.conf.unset(LISTING_TASKS)
+    cities = 500
+    for city in range(cities):
+        (tmp_path / f"out/warehouse/fact_availability/city={city}").mkdir(parents=True)
+    manifest, store = read_tables(spark, awkward_dir, "town_manifest", "town_files")
+    with recorded_tasks(spark, tmp_path) as tasks:
+        FullLoad(manifest, f"{tmp_path}/out", store.limit(0)).run()
+    assert len(tasks) < cities
+    assert spark.conf.get(LISTING_TASKS, None) is None
+
+
+def test_a_sessions_own_number_of_listing_tasks_is_kept(spark, with_settings):
+    with_settings({LISTING_TASKS: 77})
+    with folders_listed_per_core(spark):
+        assert spark.conf.get(LISTING_TASKS) == "77"
+    assert spark.conf.get(LISTING_TASKS) == "77"
