append_rerun: compare nights only for listings that several cities hold

Symptom: Loading 10 million nights and appending them again shuffled 31 MB, nearly the size of the input.
Evidence: 14.6 MB served the first-city-wins rule. Each load shuffled all 307,565 day masks twice, though only 2,167 listing ids occur in more than one city.
Fix: Find the shared listings first, from one summary row per listing and without parsing dates, and build masks only for them. Their ids are broadcast only within the 16 MB bound of all lookups; beyond it, all masks are compared as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1207 -> 936 s, shuffle 2.66 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.81 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 304 -> 304 MB; at 6 GB of input CPU 4456 -> 3213 s, shuffle 16.55 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 4.68 -> 4.82 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 638 -> 411 MB; with hot keys, at 1 GB of input CPU 1269 -> 951 s, shuffle 2.43 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 1.17 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 271 -> 271 MB.

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayscope.operators.day_sets import both, first_date, last_date, other_days, with_day_bit
-from stayscope.operators.lookups import lookup_table
+from stayscope.operators.lookups import is_broadcast, lookup_table
 
 
 def _one_row(
@@ -77,13 +77,28 @@ def held_earlier(mask: Column, slot: Sequence[str], source: str) -> Column:
     return both(mask, F.bit_or(mask).over(earlier))
 
 
+def _possibly_contested(rows: DataFrame, keys: Sequence[str], source: str) -> DataFrame:
+    """All rows whose key several sources hold, and maybe others.
+
+    Where the key is an id and a date, one summary per id rules out all its dates without reading
+    them. If too many ids are shared to broadcast them, all rows stay, as a join would shuffle them.
+    """
+    date = _date_key(rows, keys)
+    ids = [key for key in keys if key != date]
+    if not (date and ids):
+        return rows
+    several = (F.min(source) < F.max(source)) | F.bool_or(F.isnull(source))
+    shared = lookup_table(rows.groupBy(*ids).agg(several.alias("_several")).where("_several").select(*ids))
+    return rows.join(shared, ids, "left_semi") if is_broadcast(shared) else rows
+
+
 def first_source_wins(rows: DataFrame, keys: Sequence[str], source: str = "source_ord") -> DataFrame:
     """For each key keep all rows of the lowest ``source`` that has it; rows with a null in the key stay.
 
     The result equals loading the sources one by one, each adding only keys not yet stored. Only
     the keys that a later source loses are looked up, so few rows, or none, are shuffled.
     """
-    held = _held(rows, [*keys, source])
+    held = _held(_possibly_contested(rows, keys, source), [*keys, source])
     lost = held.withColumn("_mask", held_earlier(F.col("_mask"), held.drop(source, "_mask").columns, source))
     return _drop_masked(rows, lost.where(F.col("_mask") != 0), [*keys, source])
 

@@ -79,6 +79,11 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     return _marked(stored, _has_small_files(stored))
 
 
+def is_broadcast(lookup: DataFrame) -> bool:
+    """Whether a ``lookup_table`` turned out small, so that a join with it leaves the other side's rows in place."""
+    return lookup._jdf.queryExecution().analyzed().nodeName() == "ResolvedHint"
+
+
 def rows_with_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The few rows of a large table whose key is one of the distinct rows of ``wanted``."""
     return rows.join(lookup_table(wanted), wanted.columns, "left_semi")
