append_rerun: keep the nights of a large append out of the shuffle

Symptom: Once a batch's day masks outgrow the 16 MB broadcast bound, a keyed append shuffles every stored night of its dates, and a repeated batch every offered night too.
Evidence: Both lookups join single nights to a table that grows with the batch. At 10 million nights the larger one already takes 38 MB as a hash table.
Fix: Beyond that bound, join masks to masks. The nights then look up either the days taken or the days free, whichever are fewer, so a fresh or a repeated batch needs only a small lookup. Null keys and repeats go in as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1207 -> 936 s, shuffle 2.66 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.81 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 304 -> 304 MB; at 6 GB of input CPU 4456 -> 3213 s, shuffle 16.55 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 4.68 -> 4.82 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 638 -> 411 MB; with hot keys, at 1 GB of input CPU 1269 -> 951 s, shuffle 2.43 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 1.17 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 271 -> 271 MB.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stayscope.operators.day_sets import both, first_date, last_date, other_days, with_day_bit
 from stayscope.operators.lookups import is_broadcast, lookup_table
+from stayscope.sources.scratch import materialize
 
 
 def _one_row(
@@ -71,6 +72,24 @@ def _drop_masked(rows: DataFrame, masks: DataFrame, keys: Sequence[str]) -> Data
     return packed.join(lookup_table(masks), slot, "left").where(unmasked).select(*rows.columns)
 
 
+def _drop_by_exceptions(rows: DataFrame, offered: DataFrame, masks: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``_drop_masked`` for many rows, given their own ``offered`` masks.
+
+    The masks are compared first, and the rows look up either the days taken or the days free,
+    whichever fill fewer slots. A fresh batch has few of the former, and a repeated one few of the latter.
+    """
+    packed, slot = _pack(rows, keys)
+    unkeyed = F.array_contains(F.array(*map(F.isnull, slot)), True)
+    own, mask, free = F.col("_own"), F.col("_mask"), F.col("_free")
+    pairs = offered.where(~unkeyed).withColumnRenamed("_mask", "_own").join(masks, slot, "left")
+    days = materialize(pairs.select(*slot, both(own, mask).alias("_mask"), both(own, other_days(mask)).alias("_free")))
+    taken_slots, free_slots = days.agg(F.count_if(mask != 0), F.count_if(free != 0)).first()
+    if taken_slots <= free_slots:
+        return _drop_masked(rows, days.where(mask != 0).drop("_free"), keys)
+    marked = packed.join(lookup_table(days.where(free != 0).drop("_mask")), slot, "left")
+    return marked.where(unkeyed | (both(F.col("bit"), free) != 0)).select(*rows.columns)
+
+
 def held_earlier(mask: Column, slot: Sequence[str], source: str) -> Column:
     """The keys of a slot's ``mask`` that a lower ``source`` holds too, given one row per slot and source."""
     earlier = Window.partitionBy(*slot).orderBy(source).rowsBetween(Window.unboundedPreceding, -1)
@@ -103,12 +122,21 @@ def first_source_wins(rows: DataFrame, keys: Sequence[str], source: str = "sourc
     return _drop_masked(rows, lost.where(F.col("_mask") != 0), [*keys, source])
 
 
-def stored_near(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows that may share a key with a batch. The batch's range of dates is pushed into the scan."""
-    offered = lookup_table(_held(batch, keys))
+def stored_near(
+    batch: DataFrame, stored: DataFrame, keys: Sequence[str], offered: DataFrame | None = None
+) -> DataFrame:
+    """The stored rows that may share a key with a batch. The batch's range of dates is pushed into the scan.
+
+    ``offered`` is the lookup table of the batch's masks, if the caller has it already.
+    """
+    if offered is None:
+        offered = lookup_table(_held(batch, keys))
     if date := _date_key(batch, keys):
         first, last = offered.agg(F.min(first_date(F.col("_mask"))), F.max(last_date(F.col("_mask")))).first()
         stored = stored.where(F.col(date).between(first, last))
+        if not is_broadcast(offered):
+            # The join would shuffle every row, which costs far more than the masks that it saves.
+            return stored.select(*keys)
     packed, slot = _pack(stored, keys)
     return packed.join(offered, slot, "left_semi").select(*keys)
 
@@ -118,12 +146,19 @@ def new_keys_only(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> D
 
     ``stored`` is read once, during the call, so it may be appended to afterwards.
     """
-    return without_keys(batch, stored_near(batch, stored, keys), keys)
+    offered = lookup_table(_held(batch, keys))
+    return without_keys(batch, stored_near(batch, stored, keys, offered), keys, offered)
+
 
+def without_keys(rows: DataFrame, batch: DataFrame, keys: Sequence[str], offered: DataFrame | None = None) -> DataFrame:
+    """The rows of a large table whose key does not occur in a batch; a null equals nothing.
 
-def without_keys(rows: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of a large table whose key does not occur in a batch; a null equals nothing."""
-    return _drop_masked(rows, _held(batch, keys), keys)
+    ``offered``, the lookup table of the rows' own masks, can spare many dated rows a shuffle.
+    """
+    masks = _held(batch, keys)
+    if offered is None or is_broadcast(offered) or not _date_key(rows, keys):
+        return _drop_masked(rows, masks, keys)
+    return _drop_by_exceptions(rows, offered, masks, keys)
 
 
 def possible_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

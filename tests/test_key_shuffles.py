@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from stayscope.operators.keys import first_source_wins
+from stayscope.operators.keys import first_source_wins, new_keys_only
 from stayscope.sources.scratch import materialize
 from tests.support import assert_same_rows
 from tests.tasks import recorded_tasks
@@ -42,3 +42,20 @@ def test_null_keys_and_repeats_stay_and_a_null_source_comes_first(spark, monkeyp
     rows = spark.createDataFrame([*won, *unkeyed, (1, day, 1), (2, day, 0)], NIGHTS)
     assert_same_rows(first_source_wins(rows, KEY), won + unkeyed)
     assert first_source_wins(rows.limit(0), KEY).isEmpty()
+
+
+@pytest.mark.parametrize("stored_listings", [0, 3, LISTINGS - 3, LISTINGS])
+def test_a_batch_too_large_to_broadcast_shuffles_no_nights(
+    spark, year_of_nights, tmp_path, monkeypatch, with_settings, stored_listings
+):
+    monkeypatch.setattr(BROADCAST_BYTES, 8000)
+    with_settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    gap = (1, date(2026, 5, 5), 0)
+    odd = [gap, (1, None, 0), (None, date(2026, 5, 6), 0), (None, None, 0)]
+    batch = year_of_nights.union(materialize(spark.createDataFrame(odd, NIGHTS)))
+    stored = batch.where(f"ifnull(listing_id, 0) < {stored_listings}")
+    stored = stored.where("NOT (listing_id <=> 1 AND date <=> DATE '2026-05-05')")
+    with recorded_tasks(spark, tmp_path) as tasks:
+        new = materialize(new_keys_only(batch, stored, KEY))
+    assert_same_rows(new, map(tuple, batch.join(materialize(stored), KEY, "left_anti").collect()))
+    assert shuffled_rows(tasks) < LISTINGS * DAYS / 10
